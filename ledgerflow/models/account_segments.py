@@ -43,16 +43,16 @@ def segment_accounts(detail: DetailLayer, segments: int = 8, seed: int = 0) -> D
     """Each account's activity and its ``cluster``, learnt from the standardised logarithms."""
     activity = materialize(account_activity(detail))
     moments = activity.selectExpr(
-        "count(*) AS accounts",
-        *(f"struct(avg(log1p({name})), stddev_pop(log1p({name}))) AS {name}" for name in _MEASURES),
+        *(f"struct(avg(log1p({name})), stddev_pop(log1p({name})))" for name in _MEASURES)
     ).first()
-    if not moments.accounts:
+    # A measure that is the same for all accounts tells none of them apart.
+    features = [
+        (F.log1p(name) - mean) / deviation
+        for name, (mean, deviation) in zip(_MEASURES, moments, strict=True)
+        if deviation and deviation > 1e-12
+    ]
+    if not features:
         return activity.withColumn("cluster", F.lit(0))
-
-    features = []
-    for name in _MEASURES:
-        mean, deviation = moments[name]
-        features.append((F.log1p(name) - mean) / deviation if deviation > 1e-12 else F.lit(0.0))
     points = activity.withColumn("features", array_to_vector(F.array(*features)))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

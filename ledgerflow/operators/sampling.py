@@ -47,7 +47,7 @@ def _drawn_places(hashed: DataFrame, stratum: str, size: int, seed: int) -> Data
             f"sum(held) OVER (PARTITION BY {stratum}) AS stratum_rows",
         )
     )
-    start = f"pmod(xxhash64({seed}, {stratum}), stratum_rows)"
+    start = f"pmod(xxhash64('start', {seed}, {stratum}), stratum_rows)"
     places = f"transform(sequence(0, {size - 1}), n -> ({start} + n * stratum_rows) DIV {size})"
     return (
         counts.selectExpr("*", f"explode(array_distinct({places})) AS drawn")

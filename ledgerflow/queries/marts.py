@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime, time
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import timestamp
 from ledgerflow.jobs import daily_marts, restatements
+from ledgerflow.jobs.detail_load import MissingFeedError
 from ledgerflow.periods import ONE_DAY, Period
 from ledgerflow.plans.balance_reports import control_totals
 from ledgerflow.plans.extracts import POSTING_FEED
@@ -22,7 +24,7 @@ from ledgerflow.queries.context import (
     scratch_warehouse,
 )
 from ledgerflow.queries.detail import load_into_copy
-from ledgerflow.schemas import BALANCE_MART, RATES, TURNOVER_MART
+from ledgerflow.schemas import BALANCE_MART, RATES, TURNOVER_MART, TURNOVER_RESTATEMENT
 from ledgerflow.session import side_by_side
 
 RECOMPUTED_PERIOD = Period(date(2018, 1, 15), date(2018, 2, 14))
@@ -85,7 +87,7 @@ def late_posting_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_correction_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """The turnover rows whose rouble amounts change under the delivered exchange rates."""
+    """The turnover rows whose rouble amounts change under the delivered rates, if any came."""
     warehouse, detail = scratch_warehouse(spark), read_detail(spark, folder)
     side_by_side(
         spark,
@@ -94,4 +96,6 @@ def rate_correction_restatement(spark: SparkSession, folder: str) -> DataFrame:
             lambda: warehouse.table(RATES).replace(detail.rates),
         ],
     )
-    return restatements.correct_rates(warehouse, detail.accounts, folder)
+    with suppress(MissingFeedError):
+        restatements.correct_rates(warehouse, detail.accounts, folder)
+    return warehouse.read(TURNOVER_RESTATEMENT)

@@ -17,7 +17,6 @@ from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.sequences import with_row_id
 from ledgerflow.schemas import EXTRACT_LINES, REPORT_LINES, Table
 from ledgerflow.sources.layers import SourceFolder
-from ledgerflow.sources.locations import Location
 from ledgerflow.sources.scratch import materialize, materialize_counted
 
 _FILE_NAME = "^(.*?)([-_0-9]*)[.]csv"
@@ -80,6 +79,7 @@ def number_lines(text: DataFrame, table: Table) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    if f"{table.name}.parquet" in Location.of(spark, path).names():
-        return SourceFolder(spark, path).read(table)
+    archive = SourceFolder(spark, path)
+    if archive.has(table):
+        return archive.read(table)
     return number_lines(scan_text(spark.read, path), table)

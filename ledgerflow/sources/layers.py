@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import schemas
 from ledgerflow.schemas import Table
+from ledgerflow.sources.locations import Location
 
 
 class TableSource(Protocol):
@@ -25,10 +26,16 @@ class SourceFolder:
     spark: SparkSession
     path: str
 
+    def has(self, definition: Table) -> bool:
+        """Whether the folder holds a table."""
+        return Location.of(self.spark, self._path_of(definition)).exists()
+
     def read(self, definition: Table) -> DataFrame:
         """All rows of a table, in its declared schema."""
-        reader = self.spark.read.schema(definition.ddl)
-        return reader.parquet(f"{self.path}/{definition.name}.parquet")
+        return self.spark.read.schema(definition.ddl).parquet(self._path_of(definition))
+
+    def _path_of(self, definition: Table) -> str:
+        return f"{self.path}/{definition.name}.parquet"
 
 
 @dataclass(frozen=True)
