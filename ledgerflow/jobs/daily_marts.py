@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.periods import Period
 from ledgerflow.plans.balances import daily_balances, opening_balances
-from ledgerflow.plans.turnover import daily_turnover, posting_period
+from ledgerflow.plans.postings import posting_period
+from ledgerflow.plans.turnover import daily_turnover
 from ledgerflow.schemas import BALANCE_MART, TURNOVER_MART
 from ledgerflow.session import side_by_side
 from ledgerflow.sources.layers import DetailLayer

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -83,17 +84,23 @@ def load_delivery(
     Loading a delivery twice changes nothing, so a stopped load is resumed by running it again.
     """
     quarantine = warehouse.table(QUARANTINE)
-    steps = [partial(stage_feed, delivery, f, warehouse.table(f.table), quarantine) for f in feeds]
-    loaded: list[TableLoad] = []
+    # Nothing after a missing feed would be published, so it is not prepared either.
+    attempted = feeds[: len(list(takewhile(delivery.has, feeds))) + 1]
+    steps = [
+        partial(stage_feed, delivery, feed, warehouse.table(feed.table), quarantine)
+        for feed in attempted
+    ]
+    loads: list[TableLoad] = []
     with in_background(warehouse.spark, steps) as staged:
-        for feed, staging in zip(feeds, staged, strict=True):
+        for feed, staging in zip(attempted, staged, strict=True):
             try:
                 with warehouse.audit.run(f"load_{feed.name}") as run:
-                    loaded.append(staging.result().publish(run))
+                    loads.append(staging.result().publish(run))
             except Exception as error:
-                skipped = [TableLoad(later, SKIPPED) for later in feeds[len(loaded) + 1 :]]
-                raise LoadStoppedError([*loaded, TableLoad(feed, FAILED), *skipped], error) from error
-    return loaded
+                loads.append(TableLoad(feed, FAILED))
+                loads += [TableLoad(later, SKIPPED) for later in feeds[len(loads) :]]
+                raise LoadStoppedError(loads, error) from error
+    return loads
 
 
 def stage_feed(

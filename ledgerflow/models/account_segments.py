@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.plans.postings import legs, posting_period
 from ledgerflow.plans.rates import with_account_rate
-from ledgerflow.plans.turnover import legs, posting_period
 from ledgerflow.sources.layers import DetailLayer
 from ledgerflow.sources.scratch import materialize
 

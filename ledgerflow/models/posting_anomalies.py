@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import converted
-from ledgerflow.operators.joins import as_lookup
+from ledgerflow.operators.joins import salted_join
 from ledgerflow.operators.keys import with_copies
-from ledgerflow.plans.rates import with_account_rate
-from ledgerflow.plans.turnover import posting_period
+from ledgerflow.operators.skew import HotKeys
+from ledgerflow.plans.postings import rated_postings
 from ledgerflow.schemas import POSTINGS
 from ledgerflow.sources.layers import DetailLayer
 from ledgerflow.sources.scratch import materialize
@@ -32,11 +32,11 @@ _WEEKDAYS = range(7)
 def score_postings(detail: DetailLayer) -> DataFrame:
     """Every posting with its rouble amount, three surprises, their ``score`` and ``main_reason``."""
     payments = _payments(detail)
-    pair = ["debit_account_rk", "credit_account_rk"]
+    payer, pair = ["debit_account_rk"], ["debit_account_rk", "credit_account_rk"]
     partners = with_copies(detail.postings.select(*pair), "to_partner")
-    compared = payments.join(_habits(payments), "debit_account_rk").join(
-        as_lookup(partners, "credit_account_rk"), pair
-    )
+    hot_payers, hot_pairs = HotKeys(detail.postings, payer), HotKeys(detail.postings, pair)
+    compared = salted_join(payments, _habits(payments), payer, hot=hot_payers)
+    compared = salted_join(compared, partners, pair, hot=hot_pairs)
     others = f"(sized - 1 + {_PRIOR_POSTINGS})"
     surprises = compared.selectExpr(
         "*",
@@ -67,9 +67,8 @@ def score_postings(detail: DetailLayer) -> DataFrame:
 
 
 def _payments(detail: DetailLayer) -> DataFrame:
-    debits = detail.postings.selectExpr("*", "debit_account_rk AS account_rk")
-    rated = with_account_rate(debits, detail, posting_period(detail.postings), day="oper_date")
-    return rated.withColumn("debit_amount_rub", converted("debit_amount")).selectExpr(
+    rated = rated_postings(detail, sides=["debit"])
+    return rated.withColumn("debit_amount_rub", converted("debit_amount", "debit_rate")).selectExpr(
         *POSTINGS.columns,
         "debit_amount_rub",
         "log1p(abs(double(debit_amount_rub))) AS size",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import as_lookup, without_match
+from ledgerflow.operators.joins import salted_join, without_match
 from ledgerflow.sources.scratch import materialize, materialize_counted
 
 
@@ -19,7 +19,7 @@ def admit_in_order(claims: DataFrame, claimant: str, item: str) -> DataFrame:
     while True:
         firsts = claims.groupBy(item).agg(F.min(claimant).alias("ahead"))
         waiting, conflicts = materialize_counted(
-            claims.join(as_lookup(firsts, item), item)
+            salted_join(claims, firsts, [item])
             .where(f"{claimant} != ahead")
             .select(claimant, "ahead")
             .distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.cells import Dialect, parse_value, split_cells
 from ledgerflow.functions.constraints import any_of
+from ledgerflow.operators.joins import salted_join
 from ledgerflow.schemas import Field
 
 IS_DATA_LINE = "line_no != 1 AND line_text != ''"
@@ -20,8 +21,8 @@ IS_DATA_LINE = "line_no != 1 AND line_text != ''"
 
 def headers(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """The header ``names`` of each file that has a line 1; null if its quoting is broken."""
-    first_lines = lines.where("line_no = 1")
-    return first_lines.select("file_id", split_cells("line_text", dialect).alias("names"))
+    split = lines.where("line_no = 1").withColumn("names", split_cells("line_text", dialect))
+    return split.drop("line_no", "line_text")
 
 
 def layouts(file_headers: DataFrame, wanted: Iterable[str], is_usable: Column) -> DataFrame:
@@ -45,9 +46,9 @@ def read_cells(
 
     ``<column>_text`` is the cell, null if it is empty, and ``<column>_absent`` says that the file
     has no such header. ``bad_header`` and ``bad_cell_count`` mark lines that cannot be read.
-    The layouts come to the lines, so a file of any size stays spread over its tasks.
+    A file of any size stays spread over many tasks.
     """
-    split = lines.where(IS_DATA_LINE).join(file_layouts, "file_id", "left")
+    split = salted_join(lines.where(IS_DATA_LINE), file_layouts, ["file_id"], "left")
     split = split.withColumn("cells", split_cells("line_text", dialect))
     cells = []
     for index, column in enumerate(columns):

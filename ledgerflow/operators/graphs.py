@@ -11,7 +11,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import broadcast_if_small
+from ledgerflow.operators.joins import broadcast_if_small, salted_join
+from ledgerflow.operators.skew import HotKeys
 from ledgerflow.sources.scratch import materialize, materialize_counted, materialize_measured
 
 
@@ -27,24 +28,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining or not levels:
         groups = materialize(_neighbourhood_groups(links, seed=len(levels)))
         levels.append(groups)
-        contracted = (
-            links.join(groups.toDF("source", "source_group"), "source")
-            .join(groups.toDF("target", "target_group"), "target")
-            .where("source_group != target_group")
-            .selectExpr("source_group AS source", "target_group AS target")
-        )
-        links, remaining = materialize_counted(_undirected(contracted))
+        links, remaining = materialize_counted(_contracted(links, groups))
 
     labels = levels.pop()
     for groups in reversed(levels):
-        labels = groups.join(labels.toDF("label", "final"), "label", "left").selectExpr(
-            "node", "coalesce(final, label) AS label"
-        )
+        relabelled = salted_join(groups, labels.toDF("label", "final"), ["label"], "left")
+        labels = relabelled.selectExpr("node", "coalesce(final, label) AS label")
     labels = materialize(labels)
     components = materialize(
         labels.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
     )
-    return labels.join(components, "label").drop("label")
+    return salted_join(labels, components, ["label"]).drop("label")
 
 
 def page_rank(
@@ -61,8 +55,8 @@ def page_rank(
     if not node_count:
         return nodes.selectExpr("node", "double(0) AS score")
     shares = (
-        edges.where("source != target")
-        .join(nodes.withColumnRenamed("node", "source"), "source")
+        salted_join(edges, nodes.withColumnRenamed("node", "source"), ["source"])
+        .where("source != target")
         .selectExpr(
             "source AS node",
             "pmod(xxhash64(target), shards) AS shard",
@@ -105,12 +99,13 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
     reached, improved = materialize_counted(
         origins.selectExpr("node", "DATE'0001-01-01' AS day", "0 AS hops", "true AS improved")
     )
+    hubs = HotKeys(edges, ["source"])
     for hops in count(1):
         if not improved:
             break
         frontier = reached.where("improved").selectExpr("node AS source", "day AS since")
         offers = (
-            edges.join(broadcast_if_small(frontier, improved), "source")
+            salted_join(edges, broadcast_if_small(frontier, improved), ["source"], hot=hubs)
             .where("day >= since")
             .selectExpr("target AS node", "day", f"{hops} AS hops", "date(NULL) AS known")
         )
@@ -134,6 +129,16 @@ def _undirected(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links between different groups."""
+    relabelled = links
+    for end in ("source", "target"):
+        labels = groups.toDF(end, "label")
+        labelled = salted_join(relabelled, labels, [end], hot=HotKeys(links, [end]))
+        relabelled = labelled.drop(end).withColumnRenamed("label", end)
+    return _undirected(relabelled.where("source != target"))
+
+
 def _neighbourhood_groups(links: DataFrame, seed: int) -> DataFrame:
     """Label each node with whichever of itself and its neighbours has the least hash."""
     offers = links.selectExpr(

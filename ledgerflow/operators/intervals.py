@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.validity import each_day
-from ledgerflow.operators.joins import as_lookup
+from ledgerflow.operators.joins import broadcast_if_small, many_to_many_left_join, salted_join
+from ledgerflow.operators.skew import HotKeys, is_small
 
 
 def on_each_day(intervals: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def merge_adjacent(intervals: DataFrame, by: Sequence[str], *measures: Column) -
     )
 
 
-def left_join_over_time(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def left_join_over_time(left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys) -> DataFrame:
     """The left join on ``key`` of the rows valid on a day, for all days at once.
 
     A left row is cut wherever a right row of its key begins or ceases to be valid. Both sides are
@@ -59,25 +60,31 @@ def left_join_over_time(left: DataFrame, right: DataFrame, key: str) -> DataFram
         .groupBy(key)
         .agg(F.expr("sort_array(collect_set(cut)) AS cuts"))
     )
-    cuts = as_lookup(cuts, key)
-    right_pieces = _cut(right.join(cuts, key)).drop("valid_from", "valid_to")
-    left_pieces = _cut(left.join(cuts, key, "left"))
-    return left_pieces.join(right_pieces, [key, "piece"], "left").drop("piece")
+    hot_right = HotKeys(right, [key])
+    left_pieces = _cut(salted_join(left, cuts, [key], "left", hot_left))
+    right_pieces = _cut(salted_join(right, cuts, [key], "inner", hot_right))
+    right_pieces = right_pieces.drop("valid_from", "valid_to")
+    if is_small(right):
+        right_pieces = broadcast_if_small(right_pieces)
+    joined = many_to_many_left_join(left_pieces, right_pieces, [key, "piece"], hot_left, hot_right)
+    return joined.drop("piece")
 
 
 def _cut(intervals: DataFrame) -> DataFrame:
     """Split intervals at their ``cuts``. Piece n lies between the n-th cut and the next."""
-
-    def piece_of(day: str) -> str:
-        return f"IF(cuts IS NULL, 0, size(filter(cuts, cut -> cut <= {day})))"
-
-    pieces = intervals.withColumn(
-        "bounds",
-        F.expr(f"""explode(transform(
-            sequence({piece_of("valid_from")}, {piece_of("valid_to")}),
-            piece -> struct(
-              piece AS piece,
-              greatest(valid_from, get(cuts, piece - 1)) AS valid_from,
-              least(valid_to, date_sub(get(cuts, piece), 1)) AS valid_to)))"""),
+    others = [name for name in intervals.columns if name not in ("cuts", "valid_from", "valid_to")]
+    cuts = "coalesce(cuts, array())"
+    located = intervals.selectExpr(
+        *others,
+        "valid_to",
+        f"size(filter({cuts}, cut -> cut <= valid_from)) AS first_piece",
+        f"filter({cuts}, cut -> cut > valid_from AND cut <= valid_to) AS next_start",
+        "array_prepend(next_start, valid_from) AS start",
+    )
+    pieces = located.selectExpr("*", "posexplode(arrays_zip(start, next_start)) AS (step, bounds)")
+    return pieces.selectExpr(
+        *others,
+        "first_piece + step AS piece",
+        "bounds.start AS valid_from",
+        "coalesce(date_sub(bounds.next_start, 1), valid_to) AS valid_to",
     )
-    return pieces.drop("cuts", "valid_from", "valid_to").select("*", "bounds.*").drop("bounds")

@@ -2,42 +2,94 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.skew import HotKeys, is_small
+from ledgerflow.sources.scratch import materialize_counted
+
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their measured number allows it.
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if their measured number allows it; else the join shuffles.
 
-    This is for sides whose size Spark overestimates, such as a few rows filtered from a large
-    table. Beyond the bound the join shuffles, and adaptive execution splits its hot keys.
+    This is for sides whose size Spark may overestimate, such as a few rows of a large table.
+    Unless their number is given, or the estimate is small anyway, they are stored and counted.
     """
+    if row_count is None:
+        if is_small(rows):
+            return rows
+        rows, row_count = materialize_counted(rows)
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
-def as_lookup(rows: DataFrame, key: str) -> DataFrame:
-    """Prepare rows that were just grouped by ``key`` for a join with facts that have hot keys.
-
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, but Spark
-    would reuse the grouping's partitioning instead. Regenerating the key hides that partitioning,
-    at the price of shuffling the small side once more.
+def join_on(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, where: str = "true"
+) -> DataFrame:
+    """An equi-join with a further SQL condition. Only the left side's key columns are kept."""
+    renamed = {name: f"right_{name}" for name in key}
+    condition = " AND ".join([*(f"{name} = {other}" for name, other in renamed.items()), where])
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    where: str = "true",
+) -> DataFrame:
+    """An inner, left, semi or anti join in which no key of the facts is left to one task.
+
+    Spark broadcasts a small lookup, and the facts stay where they are. Otherwise the facts of a
+    hot key are spread over shards, and its lookup rows are copied to each. Pass ``hot`` to use
+    keys measured on an earlier, cheaper stage of the facts.
+    """
+    hot = HotKeys(facts, key) if hot is None else hot
+    if is_small(lookup) or not hot:
+        return join_on(facts, lookup, key, how, where)
+    # The partition's number spreads even exact copies, and is the same when a task is retried.
+    shard = f"int(pmod(xxhash64(spark_partition_id(), *), {hot.shard_count})) AS shard"
+    copies = f"explode(sequence(0, {hot.shard_count} - 1)) AS shard"
+    sides = facts.selectExpr("*", shard), lookup.selectExpr("*", copies)
+    return join_on(*sides, [*key, "shard"], how, where).drop("shard")
+
+
+def many_to_many_left_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
+) -> DataFrame:
+    """A left join in which either side may have hot keys.
+
+    Left rows cannot be copied to shards, as every copy without a match would come out. So the
+    right side's hot keys are joined the other way round, and their unmatched left rows added.
     """
-    return rows.withColumn(key, F.expr(f"explode(array({key}))"))
+    if is_small(right) or not hot_right:
+        return salted_join(left, right, key, "left", hot_left)
+    is_hot = hot_right.condition
+    hot_keys = right.where(is_hot).select(*key).distinct()
+    return union_all(
+        [
+            salted_join(left.where(~is_hot), right.where(~is_hot), key, "left", hot_left),
+            salted_join(right.where(is_hot), left.where(is_hot), key, "inner", hot_right),
+            salted_join(left.where(is_hot), hot_keys, key, "left_anti", hot_left),
+        ]
+    )
 
 
 def with_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return _filter_by_keys(rows, others, key, "left_semi")
+    return salted_join(rows, others.select(key).distinct(), [key], "left_semi")
 
 
 def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in none of ``others``. A null key matches nothing."""
-    return _filter_by_keys(rows, others, key, "left_anti")
+    return salted_join(rows, others.select(key).distinct(), [key], "left_anti")
 
 
 def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -56,8 +108,3 @@ def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, repeats included. Columns match by name and are null if absent."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
-def _filter_by_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
-    keys = as_lookup(others.select(key).distinct(), key)
-    return rows.join(keys, key, how).selectExpr(*rows.columns)

@@ -1,89 +1,121 @@
 """Window calculations over sequences that may be too long for one task.
 
 A plain window sends all rows of a key to one task, which fails when one account or process holds
-a large share of a table. Here the rows are sorted across the cluster and cut into blocks of even
-size. Each block is then preceded by a few carry rows that sum up the earlier blocks of its key,
-so that an ordinary window per key and block gives the exact result.
+a large share of a table. Here the rows of such keys are sorted across the cluster and cut into
+blocks of even size. Each block is preceded by a few carry rows that sum up the earlier blocks of
+its key, so that an ordinary window per key and block gives the exact result. Every other key is a
+single block and costs no more than in a plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import union_all
+from ledgerflow.operators.skew import HotKeys
 from ledgerflow.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in a total ``order`` within each ``key``, with the number of their ``block``."""
+    """Rows in ``order`` within each ``key``: the ``short`` keys whole, the ``long`` ones in blocks."""
 
-    rows: DataFrame
     key: Sequence[str]
     order: Sequence[str]
+    short: DataFrame
+    long: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Cut rows into blocks, ascending with nulls first. No two rows of a key may tie.
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
+    ) -> Sequences:
+        """Put rows in ascending order, nulls first. No two rows of a key may tie.
 
-        The cuts come from a sample, so the blocks are stored to keep them the same for every
-        later read and retry.
+        The long keys are the ``hot`` ones, by default measured on the rows. Their cuts come from
+        a sample, so the blocks are stored to keep them the same for every later read and retry.
         """
-        ranges = rows.repartitionByRange(*key, *order)
-        return cls(materialize(ranges.withColumn("block", F.spark_partition_id())), key, order)
+        hot = HotKeys(rows, key) if hot is None else hot
+        if not hot:
+            return cls(key, order, rows)
+        ranges = rows.where(hot.condition).repartitionByRange(*key, *order)
+        blocks = materialize(ranges.withColumn("block", F.spark_partition_id()))
+        return cls(key, order, rows.where(~hot.condition), blocks)
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows, with the columns added so far."""
+        return self.short if self.long is None else self.short.unionByName(self.long.drop("block"))
 
     def with_running(
         self, aggregates: Mapping[str, tuple[str, str]], include_current: bool = True
     ) -> Sequences:
         """Add running aggregates, given as name: ('sum', 'min' or 'max', SQL expression)."""
-        terms = self.rows.withColumns({name: F.expr(sql) for name, (_, sql) in aggregates.items()})
-        folds = {name: F.expr(f"{fold}({name})") for name, (fold, _) in aggregates.items()}
-        per_block = terms.groupBy(*self.key, "block").agg(
-            *(fold.alias(name) for name, fold in folds.items())
-        )
-        across_blocks = Window.partitionBy(*self.key).orderBy("block")
-        carries = per_block.select(
-            *self.key,
-            F.lead("block").over(across_blocks).alias("block"),
-            *(fold.over(across_blocks).alias(name) for name, fold in folds.items()),
-        )
-        frame = self._in_block().rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-        return self._continued(terms, carries, {name: f.over(frame) for name, f in folds.items()})
+        folds = {name: f"{fold}({name})" for name, (fold, _) in aggregates.items()}
+
+        def carries(terms: DataFrame) -> DataFrame:
+            across_blocks = _window(self.key, ["block"])
+            per_block = terms.groupBy(*self.key, "block").agg(
+                *(F.expr(f"{fold} AS {name}") for name, fold in folds.items())
+            )
+            return per_block.selectExpr(
+                *self.key,
+                f"lead(block) OVER ({across_blocks}) AS block",
+                *(f"{fold} OVER ({across_blocks}) AS {name}" for name, fold in folds.items()),
+            )
+
+        values = {name: value for name, (_, value) in aggregates.items()}
+        frame = f"UNBOUNDED PRECEDING AND {'CURRENT ROW' if include_current else '1 PRECEDING'}"
+        return self._with_windows(values, folds, frame, carries)
 
     def with_preceding(self, name: str, value: str, count: int) -> Sequences:
         """Add an array of a never-null expression's values in up to ``count`` preceding rows."""
-        terms = self.rows.withColumn(name, F.expr(value))
-        from_end = Window.partitionBy(*self.key, "block").orderBy(*map(F.desc, self.order))
-        tails = terms.withColumn("place", F.row_number().over(from_end)).where(f"place <= {count}")
-        across_blocks = Window.partitionBy(*self.key).orderBy(*self.order)
-        latest = F.collect_list(F.struct(*self.order, name))
-        carries = (
-            tails.select(
-                *self.key,
-                "place",
-                F.lead("block").over(across_blocks).alias("block"),
-                latest.over(across_blocks.rowsBetween(1 - count, 0)).alias("latest"),
+
+        def carries(terms: DataFrame) -> DataFrame:
+            from_end = _window([*self.key, "block"], [f"{column} DESC" for column in self.order])
+            across_blocks = _window(self.key, self.order)
+            return (
+                terms.selectExpr("*", f"row_number() OVER ({from_end}) AS place")
+                .where(f"place <= {count}")
+                .selectExpr(
+                    *self.key,
+                    "place",
+                    f"lead(block) OVER ({across_blocks}) AS block",
+                    f"collect_list(struct({', '.join(self.order)}, {name}))"
+                    f" OVER ({across_blocks} ROWS {count - 1} PRECEDING) AS latest",
+                )
+                .where("place = 1")
+                .selectExpr(*self.key, "block", "inline(latest)")
             )
-            .where("place = 1")
-            .select(*self.key, "block", F.inline("latest"))
-        )
-        preceding = F.collect_list(name).over(self._in_block().rowsBetween(-count, -1))
-        return self._continued(terms, carries, {name: preceding})
 
-    def _in_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.key, "block").orderBy(F.desc("is_carry"), *self.order)
+        frame = f"{count} PRECEDING AND 1 PRECEDING"
+        return self._with_windows({name: value}, {name: f"collect_list({name})"}, frame, carries)
 
-    def _continued(
-        self, terms: DataFrame, carries: DataFrame, windows: dict[str, Column]
+    def _with_windows(
+        self,
+        values: Mapping[str, str],
+        folds: Mapping[str, str],
+        frame: str,
+        carries: Callable[[DataFrame], DataFrame],
     ) -> Sequences:
-        carries = carries.where("block IS NOT NULL").selectExpr("*", "true AS is_carry")
-        both = terms.selectExpr("*", "false AS is_carry").unionByName(
-            carries, allowMissingColumns=True
-        )
-        return replace(self, rows=both.withColumns(windows).where("NOT is_carry").drop("is_carry"))
+        """Add each value as a column, then replace it by its fold over the frame."""
+        terms = {name: F.expr(value) for name, value in values.items()}
+
+        def folded(rows: DataFrame, window: str) -> DataFrame:
+            over = f"OVER ({window} ROWS BETWEEN {frame})"
+            return rows.withColumns({name: F.expr(f"{fold} {over}") for name, fold in folds.items()})
+
+        short = folded(self.short.withColumns(terms), _window(self.key, self.order))
+        if self.long is None:
+            return replace(self, short=short)
+        blocks = self.long.withColumns(terms)
+        carried_in = carries(blocks).where("block IS NOT NULL")
+        continued = union_all([blocks.selectExpr("*", "true AS is_own"), carried_in])
+        long = folded(continued, _window([*self.key, "block"], ["is_own NULLS FIRST", *self.order]))
+        return replace(self, short=short, long=long.where("is_own").drop("is_own"))
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:
@@ -92,3 +124,7 @@ def with_row_id(rows: DataFrame) -> DataFrame:
     Apply it before any shuffle: only the order of a scan is the same when a task is retried.
     """
     return rows.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def _window(partition: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"

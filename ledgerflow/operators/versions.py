@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.validity import each_day, valid_during, valid_on
-from ledgerflow.operators.joins import as_lookup
+from ledgerflow.operators.joins import join_on, salted_join
 from ledgerflow.operators.keys import last_per_key
+from ledgerflow.operators.skew import HotKeys
 from ledgerflow.periods import Period
 from ledgerflow.schemas import Versioning
 
@@ -96,11 +97,19 @@ def timeline(
     ).where("valid_from <= valid_to")
 
 
-def join_timeline(facts: DataFrame, intervals: DataFrame, key: str, day: str) -> DataFrame:
-    """Add to each fact the columns of the timeline interval that holds its day; nulls if none."""
-    lookup = as_lookup(intervals, key).withColumnRenamed(key, "timeline_key")
-    applies = F.expr(f"{key} = timeline_key AND {day} >= valid_from AND {day} <= valid_to")
-    return facts.join(lookup, applies, "left").drop("timeline_key", "valid_from", "valid_to")
+def join_timeline(
+    facts: DataFrame, intervals: DataFrame, key: str, day: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Add to each fact the columns of the timeline interval that holds its day; nulls if none.
+
+    Facts with one row per key and day cannot be skewed. For any others, pass their ``hot`` keys.
+    """
+    applies = f"{day} >= valid_from AND {day} <= valid_to"
+    if hot is None:
+        joined = join_on(facts, intervals, [key], "left", applies)
+    else:
+        joined = salted_join(facts, intervals, [key], "left", hot, applies)
+    return joined.drop("valid_from", "valid_to")
 
 
 def overlapping_versions(versions: DataFrame, versioning: Versioning) -> DataFrame:

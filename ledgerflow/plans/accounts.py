@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.accounts import currency_class, direction, is_rouble, ledger_account
 from ledgerflow.operators import versions
 from ledgerflow.operators.intervals import merge_adjacent
-from ledgerflow.operators.joins import union_all
+from ledgerflow.operators.joins import broadcast_if_small, union_all
+from ledgerflow.operators.skew import HotKeys
 from ledgerflow.periods import Period
 from ledgerflow.schemas import ACCOUNTS, CURRENCIES, LEDGER, RATES
 from ledgerflow.sources.layers import DetailLayer
@@ -35,10 +36,14 @@ def with_account(
     period: Period,
     columns: Sequence[str],
     day: str = "on_date",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add columns of the account's version on each fact's day, which lies in ``period``."""
+    """Add columns of the account's version on each fact's day, which lies in ``period``.
+
+    Facts that are not summed per account and day must come with their ``hot`` accounts.
+    """
     intervals = account_timeline(accounts, period, columns)
-    return versions.join_timeline(facts, intervals, "account_rk", day)
+    return versions.join_timeline(facts, intervals, "account_rk", day, hot)
 
 
 def ledger_entries(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,16 +54,15 @@ def ledger_entries(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_ledger(rows: DataFrame, ledger: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add columns of the ledger account's latest dictionary row, whatever its validity."""
     latest = versions.latest_version(ledger.select(*LEDGER.key, *columns), LEDGER.versioning)
-    return rows.join(ledger_entries(latest, columns), "ledger_account", "left")
+    return rows.join(broadcast_if_small(ledger_entries(latest, columns)), "ledger_account", "left")
 
 
 def snapshot(detail: DetailLayer, day: date) -> DataFrame:
     """The accounts valid on a day, with their currency and their place in the ledger."""
     accounts = versions.version_on(detail.accounts, ACCOUNTS.versioning, day)
     currencies = versions.version_on(detail.currencies, CURRENCIES.versioning, day)
-    named = described(accounts).join(
-        currencies.select("currency_rk", "code_iso_char"), "currency_rk", "left"
-    )
+    codes = broadcast_if_small(currencies.select("currency_rk", "code_iso_char"))
+    named = described(accounts).join(codes, "currency_rk", "left")
     return with_ledger(named, detail.ledger, ["chapter", "ledger_account_name"]).select(
         "account_rk",
         "account_number",
@@ -86,23 +90,17 @@ _ACCOUNT_RULES = {
     "reversed_validity": "data_actual_end_date < data_actual_date",
     "unknown_ledger": "in_ledger IS NULL",
     "side_mismatch": "characteristic != char_type",
-    "unknown_currency": "has_codes IS NULL",
-    "code_mismatch": "has_codes AND code_is_known IS NULL",
+    "unknown_currency": "codes IS NULL",
+    "code_mismatch": "size(codes) > 0 AND NOT array_contains(codes, currency_code)",
 }
 
 
 def rule_violations(detail: DetailLayer) -> DataFrame:
     """One row per account version and rule that it breaks, judged against the dictionaries."""
-    currencies = detail.currencies.groupBy("currency_rk").agg(
-        F.expr("count(currency_code) > 0 AS has_codes")
-    )
-    codes = detail.currencies.selectExpr("currency_rk", "currency_code", "true AS code_is_known")
+    codes = detail.currencies.groupBy("currency_rk").agg(F.expr("collect_set(currency_code) AS codes"))
     ledger = detail.ledger.selectExpr("*", "true AS in_ledger")
-    accounts = (
-        with_ledger(described(detail.accounts), ledger, ["in_ledger", "characteristic"])
-        .join(currencies, "currency_rk", "left")
-        .join(codes.distinct(), ["currency_rk", "currency_code"], "left")
-    )
+    accounts = with_ledger(described(detail.accounts), ledger, ["in_ledger", "characteristic"])
+    accounts = accounts.join(broadcast_if_small(codes), "currency_rk", "left")
     broken = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in _ACCOUNT_RULES.items())
     return accounts.selectExpr(
         "account_rk", "data_actual_date", f"explode(array({broken})) AS rule"

@@ -57,16 +57,22 @@ def final_stretches(accounts: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def opening_movements(intervals: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
-    """One movement at the start of each stretch, which brings in the opening balance if it may."""
-    applies = f"valid_from = DATE'{period.first}' AND direction != 0"
-    return intervals.join(opening.drop("on_date"), "account_rk", "left").selectExpr(
+def movements(
+    intervals: DataFrame, opening: DataFrame, turnover: DataFrame, period: Period
+) -> DataFrame:
+    """All changes of balance in the stretches: their turnover, and one at the start of each.
+
+    The one at the start brings in the opening balance on the period's first day, and is else nil.
+    """
+    opens = f"valid_from = DATE'{period.first}' AND direction != 0"
+    starts = intervals.join(opening.drop("on_date"), "account_rk", "left").selectExpr(
         *intervals.columns,
         "valid_from AS on_date",
         "false AS is_turnover",
-        f"IF({applies}, balance_out, NULL) AS change",
-        f"IF({applies}, balance_out_rub, NULL) AS change_rub",
+        f"IF({opens}, balance_out, NULL) AS change",
+        f"IF({opens}, balance_out_rub, NULL) AS change_rub",
     )
+    return starts.unionByName(turnover_movements(intervals, turnover))
 
 
 def turnover_movements(intervals: DataFrame, turnover: DataFrame) -> DataFrame:
@@ -88,9 +94,9 @@ def turnover_movements(intervals: DataFrame, turnover: DataFrame) -> DataFrame:
     )
 
 
-def summed_movements(movements: DataFrame) -> DataFrame:
+def summed_movements(changes: DataFrame) -> DataFrame:
     """The balance that each account's movements add up to."""
-    return movements.groupBy("account_rk").agg(
+    return changes.groupBy("account_rk").agg(
         total("change").alias("balance_out"), total("change_rub").alias("balance_out_rub")
     )
 
@@ -107,13 +113,10 @@ def balance_intervals(
     ``opening`` holds the balances of the period's eve. The result grows with the movements, and
     not with accounts times days. It has ``direction`` and further ``columns`` of the version.
     """
-    intervals = stretches(accounts, period, columns)
-    movements = opening_movements(intervals, opening, period).unionByName(
-        turnover_movements(intervals, turnover)
-    )
+    changes = movements(stretches(accounts, period, columns), opening, turnover, period)
     in_order = "PARTITION BY account_rk, carried_since ORDER BY on_date, is_turnover"
     so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
-    return movements.select(
+    return changes.select(
         "account_rk",
         F.expr("on_date AS valid_from"),
         F.expr(f"least(valid_to, date_sub(lead(on_date) OVER ({in_order}), 1)) AS valid_to"),
@@ -136,11 +139,8 @@ def closing_balances(
     accounts: DataFrame, opening: DataFrame, turnover: DataFrame, period: Period
 ) -> DataFrame:
     """The balance mart's rows for a period's last day alone, which take no window, just a sum."""
-    intervals = final_stretches(accounts, period)
-    movements = opening_movements(intervals, opening, period).unionByName(
-        turnover_movements(intervals, turnover)
-    )
-    return summed_movements(movements).selectExpr(f"DATE'{period.last}' AS on_date", "*")
+    changes = movements(final_stretches(accounts, period), opening, turnover, period)
+    return summed_movements(changes).selectExpr(f"DATE'{period.last}' AS on_date", "*")
 
 
 def intervals_from_detail(detail: DetailLayer, period: Period, *columns: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.accounts import with_account
-from ledgerflow.plans.turnover import legs, native_turnover, posting_period
+from ledgerflow.plans.postings import hot_accounts, legs, posting_period
+from ledgerflow.plans.turnover import native_turnover
 from ledgerflow.sources.layers import DetailLayer
 from ledgerflow.sources.scratch import materialize
 
@@ -53,8 +54,8 @@ def amount_quantiles(detail: DetailLayer, accuracy: int = 10_000) -> DataFrame:
         "debit_account_rk AS account_rk",
         "debit_amount AS amount",
     )
-    period = posting_period(detail.postings)
-    debits = with_account(debits, detail.accounts, period, ["currency_code"], day="oper_date")
+    period, hot = posting_period(detail.postings), hot_accounts(detail.postings)
+    debits = with_account(debits, detail.accounts, period, ["currency_code"], "oper_date", hot)
     estimates = materialize(
         debits.groupBy(*group).agg(
             F.expr("count(*) AS postings"),

@@ -5,20 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.functions.cells import EXTRACT_DIALECT, date_format_of, parse_value, split_cells
+from ledgerflow.functions.cells import EXTRACT_DIALECT, date_format_of, parse_value
 from ledgerflow.functions.constraints import NULL_VALUE, TOO_LONG, breaks
 from ledgerflow.functions.times import timestamp
 from ledgerflow.operators import delimited
-from ledgerflow.operators.joins import broadcast_if_small, union_all
+from ledgerflow.operators.joins import union_all
 from ledgerflow.operators.keys import last_per_key, repeated_keys
 from ledgerflow.schemas import Field, Table
 from ledgerflow.sources.layers import TableSource
+from ledgerflow.sources.scratch import materialize_measured
 
 UPSERT, RELOAD = "upsert", "reload"
 
@@ -87,23 +87,28 @@ DELIVERY_ORDER = ("file_id", "line_no")
 
 
 class Delivery:
-    """The lines of a set of delivered files. Lines of unknown feeds are ignored."""
+    """The lines of a set of delivered files. Lines of unknown feeds are ignored.
+
+    The files' headers are set aside once. Spark then knows their true size, and sends them to the
+    lines if they are small instead of shuffling the lines.
+    """
 
     def __init__(self, lines: DataFrame) -> None:
         self.lines = lines.where(F.col("feed").isin([feed.name for feed in FEEDS]))
+        self.headers, self._feeds_with_headers = materialize_measured(
+            delimited.headers(self.lines, EXTRACT_DIALECT), F.collect_set("feed")
+        )
 
     def has(self, feed: Feed) -> bool:
         """Whether any line of a feed has arrived."""
-        return feed.name in self._header_counts
+        return feed.name in self._feeds_with_headers or not _of(self.lines, feed).isEmpty()
 
     def cells(self, feed: Feed) -> DataFrame:
         """A feed's data lines, with the text of each column's cell."""
-        lines = self.lines.where(f"feed = '{feed.name}'")
         is_usable = F.expr(f"size(array_except({_array(feed.required_headers)}, names)) = 0")
-        layouts = delimited.layouts(delimited.headers(lines, EXTRACT_DIALECT), feed.fields, is_usable)
-        layouts = broadcast_if_small(layouts, self._header_counts.get(feed.name, 0))
+        layouts = delimited.layouts(_of(self.headers, feed), feed.fields, is_usable)
         columns = [f.name for f in feed.fields.values()]
-        return delimited.read_cells(lines, layouts, columns, EXTRACT_DIALECT)
+        return delimited.read_cells(_of(self.lines, feed), layouts, columns, EXTRACT_DIALECT)
 
     def check(self, feed: Feed) -> DataFrame:
         """A feed's data lines as typed rows. Bad ones have a ``reason`` and keep their text."""
@@ -129,10 +134,6 @@ class Delivery:
             *values,
         )
 
-    @cached_property
-    def _header_counts(self) -> dict[str, int]:
-        return dict(self.lines.groupBy("feed").agg(F.expr("count_if(line_no = 1)")).collect())
-
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked lines that may be loaded, with their place in the delivery."""
@@ -168,15 +169,14 @@ def header_check(delivery: Delivery) -> DataFrame:
     files = delivery.lines.groupBy("feed", "file_id").agg(
         F.expr(f"count_if({delimited.IS_DATA_LINE}) AS data_lines")
     )
-    first_lines = delivery.lines.where("line_no = 1").drop("line_no")
-    names = F.coalesce(split_cells("line_text", EXTRACT_DIALECT), F.expr(_array([])))
+    names = F.expr("coalesce(names, array())")
     required = _array_per_feed({feed.name: feed.required_headers for feed in FEEDS})
     known = _array_per_feed({feed.name: feed.fields for feed in FEEDS})
 
     def listed(these: Column, but_not: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(these, but_not)), ",")
 
-    return files.join(first_lines, ["feed", "file_id"], "left").select(
+    return files.join(delivery.headers, ["feed", "file_id"], "left").select(
         "feed",
         "file_id",
         listed(required, names).alias("missing_required"),
@@ -258,6 +258,10 @@ def upsert_preview(delivery: Delivery, stored: TableSource) -> DataFrame:
     )
 
 
+def _of(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.where(f"feed = '{feed.name}'")
+
+
 def _value_columns(feed: Feed) -> list[str]:
     return [name for name in feed.table.columns if name not in feed.table.key]
 

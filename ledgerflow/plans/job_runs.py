@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import epoch_micros
-from ledgerflow.operators.joins import as_lookup
+from ledgerflow.operators.joins import salted_join
 from ledgerflow.operators.keys import last_per_key
 from ledgerflow.operators.sequences import Sequences
 from ledgerflow.schemas import FAILED, STARTED, SUCCESS
@@ -111,7 +111,7 @@ def judge_starts(log: DataFrame, patience: timedelta) -> DataFrame:
         return f"last_{status} >= at OR next_{status} <= at + {limit}"
 
     starts = timed.where(f"status = '{STARTED}'")
-    return starts.join(as_lookup(outcomes, "slot"), ["process_name", "slot"], "left").selectExpr(
+    return salted_join(starts, outcomes, ["process_name", "slot"], "left").selectExpr(
         "log_id",
         "process_name",
         "start_time",

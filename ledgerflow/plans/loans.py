@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import total
 from ledgerflow.functions.validity import END_OF_TIME, closed_end, effective_on
 from ledgerflow.operators.intervals import left_join_over_time, on_days
-from ledgerflow.operators.joins import not_in, union_all
+from ledgerflow.operators.joins import many_to_many_left_join, not_in, union_all
 from ledgerflow.operators.keys import last_per_key, with_copies
+from ledgerflow.operators.skew import HotKeys
 from ledgerflow.periods import Period
 from ledgerflow.schemas import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS
 from ledgerflow.sources.layers import LoanSources
@@ -41,12 +42,15 @@ def holiday_mart(loans: LoanSources, as_of: date) -> DataFrame:
 def mart_size(loans: LoanSources, as_of: date) -> DataFrame:
     """The ``row_count`` that the mart would have on a day, from the sources' ids alone."""
     valid = current(loans, as_of)
-    holidays = with_copies(valid.holidays.select("deal_rk"), "holiday_copies")
+    holidays = with_copies(valid.holidays.select("deal_rk"), "holidays")
+    products = with_copies(valid.products.select("product_rk"), "products")
     return (
-        with_copies(valid.deals.select("deal_rk", "product_rk"), "deal_copies")
+        with_copies(valid.deals.select("deal_rk", "product_rk"), "deals")
         .join(holidays, "deal_rk", "left")
-        .join(with_copies(valid.products.select("product_rk"), "product_copies"), "product_rk", "left")
-        .selectExpr(f"coalesce(sum({_MART_COPIES}), 0) AS row_count")
+        .groupBy("product_rk")
+        .agg(F.expr("sum(deals * coalesce(holidays, 1)) AS combinations"))
+        .join(products, "product_rk", "left")
+        .selectExpr("coalesce(sum(combinations * coalesce(products, 1)), 0) AS row_count")
     )
 
 
@@ -86,8 +90,9 @@ def holidays_missing_from(mart: DataFrame, holidays: DataFrame, limit: int = 100
 
 def mart_difference(loans: LoanSources, old_as_of: date, new_as_of: date) -> DataFrame:
     """Per deal, how many mart rows go and come between two as-of dates. Repeats count."""
+    copies = "deal_copies * coalesce(holiday_copies, 1) * coalesce(product_copies, 1)"
     both = union_all(
-        _distinct_mart(loans, as_of).selectExpr(*LOAN_MART.columns, f"{_MART_COPIES} AS {state}")
+        _joined(current(loans, as_of), count_copies=True).selectExpr("*", f"{copies} AS {state}")
         for state, as_of in (("old", old_as_of), ("new", new_as_of))
     )
     per_row = both.groupBy(*LOAN_MART.columns).agg(
@@ -113,8 +118,10 @@ def mart_history(loans: LoanSources) -> DataFrame:
     deals = _as_intervals(loans.deals, "deal_rk", "client_rk", "product_rk", "deal_sum")
     holidays = _as_intervals(loans.holidays, "deal_rk", *holiday_terms)
     products = _as_intervals(loans.products, "product_rk", "product_name")
-    with_holidays = left_join_over_time(deals, holidays, "deal_rk")
-    return left_join_over_time(with_holidays, products, "product_rk").selectExpr(
+    periods = deals
+    for side, key in ((products, "product_rk"), (holidays, "deal_rk")):
+        periods = left_join_over_time(periods, side, key, HotKeys(deals, [key]))
+    return periods.selectExpr(
         "deal_rk",
         "valid_from",
         f"nullif(valid_to, {END_OF_TIME}) AS valid_to",
@@ -197,37 +204,25 @@ def rival_versions(loans: LoanSources) -> DataFrame:
     )
 
 
-_MART_COPIES = "deal_copies * coalesce(holiday_copies, 1) * coalesce(product_copies, 1)"
+def _joined(valid: LoanSources, count_copies: bool = False) -> DataFrame:
+    """The joined sources. Copies of a row can be counted, as ``<source>_copies``, and joined once."""
 
-
-def _joined(valid: LoanSources) -> DataFrame:
-    def with_own_dates(rows: DataFrame, name: str) -> DataFrame:
+    def prepared(rows: DataFrame, name: str) -> DataFrame:
+        rows = with_copies(rows, f"{name}_copies") if count_copies else rows
         return rows.withColumnsRenamed(
             {"effective_from_date": f"{name}_from", "effective_to_date": f"{name}_to"}
         )
 
-    return (
-        with_own_dates(valid.deals, "deal")
-        .join(with_own_dates(valid.holidays, "holiday"), "deal_rk", "left")
-        .join(with_own_dates(valid.products, "product"), "product_rk", "left")
-        .selectExpr(
-            "*",
-            "deal_num AS deal_number",
-            "greatest(deal_from, holiday_from, product_from) AS effective_from_date",
-            f"least(deal_to, holiday_to, product_to, {END_OF_TIME}) AS effective_to_date",
-        )
-    )
+    def join(mart: DataFrame, rows: DataFrame, name: str, key: str) -> DataFrame:
+        hot_left, hot_right = HotKeys(valid.deals, [key]), HotKeys(rows, [key])
+        return many_to_many_left_join(mart, prepared(rows, name), [key], hot_left, hot_right)
 
-
-def _distinct_mart(loans: LoanSources, as_of: date) -> DataFrame:
-    """The mart of the sources' distinct rows, so that copies are counted and not multiplied out."""
-    valid = current(loans, as_of)
-    return _joined(
-        LoanSources(
-            with_copies(valid.deals, "deal_copies"),
-            with_copies(valid.holidays, "holiday_copies"),
-            with_copies(valid.products, "product_copies"),
-        )
+    with_holidays = join(prepared(valid.deals, "deal"), valid.holidays, "holiday", "deal_rk")
+    return join(with_holidays, valid.products, "product", "product_rk").selectExpr(
+        "*",
+        "deal_num AS deal_number",
+        "greatest(deal_from, holiday_from, product_from) AS effective_from_date",
+        f"least(deal_to, holiday_to, product_to, {END_OF_TIME}) AS effective_to_date",
     )
 
 

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.accounts import ledger_account
 from ledgerflow.functions.money import money, total
-from ledgerflow.operators.joins import as_lookup
+from ledgerflow.operators.joins import salted_join
 from ledgerflow.operators.keys import repeated_keys
 from ledgerflow.operators.sampling import sample_per_stratum
 from ledgerflow.operators.sequences import Sequences, with_row_id
+from ledgerflow.operators.skew import HotKeys
 from ledgerflow.operators.versions import version_on
 from ledgerflow.plans.accounts import with_account
-from ledgerflow.plans.rates import with_account_rate, with_both_rates
-from ledgerflow.plans.turnover import legs, native_turnover, posting_period
+from ledgerflow.plans.postings import legs, posting_period, rated_postings
+from ledgerflow.plans.rates import with_account_rate
+from ledgerflow.plans.turnover import native_turnover
 from ledgerflow.schemas import ACCOUNTS, POSTINGS
 from ledgerflow.sources.layers import DetailLayer
+from ledgerflow.sources.scratch import materialize
 
 _BOOKING = ("oper_date", "credit_account_rk", "debit_account_rk", "credit_amount", "debit_amount")
 
@@ -82,10 +85,9 @@ def stray_accounts(detail: DetailLayer) -> DataFrame:
 
 def double_entry(detail: DetailLayer, tolerance: int = 1) -> DataFrame:
     """Per day, both sides' rouble totals and the postings whose legs differ by over ``tolerance``."""
-    rated = with_both_rates(detail.postings, detail, posting_period(detail.postings))
     # The exact products have 38 digits. Dropping one unused digit leaves room to subtract them
     # without losing a decimal place.
-    valued = rated.selectExpr(
+    valued = rated_postings(detail).selectExpr(
         "oper_date",
         "CAST(credit_amount * credit_rate AS decimal(37,16)) AS credit",
         "CAST(debit_amount * debit_rate AS decimal(37,16)) AS debit",
@@ -127,11 +129,11 @@ def match_reversals(postings: DataFrame) -> DataFrame:
         "abs(debit_amount) AS debit_size",
         "credit_amount < 0 AS is_reversal",
     )
-    reversed_queues = as_lookup(signed.where("is_reversal").select(*queue).distinct(), queue[0])
-    involved = with_row_id(signed).join(reversed_queues, queue, "left_semi")
-    counted = Sequences.of(
-        involved, queue, ["oper_date", "received_at", "is_reversal", "row_id"]
-    ).with_running(
+    hot = HotKeys(signed, queue)
+    reversed_queues = signed.where("is_reversal").select(*queue).distinct()
+    involved = salted_join(with_row_id(signed), reversed_queues, queue, "left_semi", hot)
+    in_time = ["oper_date", "received_at", "is_reversal", "row_id"]
+    counted = Sequences.of(materialize(involved), queue, in_time).with_running(
         {"reversals": ("sum", "int(is_reversal)"), "originals": ("sum", "int(NOT is_reversal)")}
     )
     originals = counted.rows.where("NOT is_reversal").selectExpr(

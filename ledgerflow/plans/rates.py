@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.accounts import is_rouble
 from ledgerflow.functions.validity import each_day
 from ledgerflow.operators.intervals import merge_adjacent
-from ledgerflow.operators.joins import union_all
+from ledgerflow.operators.joins import broadcast_if_small, union_all
+from ledgerflow.operators.skew import HotKeys
 from ledgerflow.operators.versions import daily_versions
 from ledgerflow.periods import Period
 from ledgerflow.plans.accounts import with_account
@@ -32,7 +33,7 @@ def with_currency_rate(
     facts: DataFrame, rates: DataFrame, period: Period, day: str = "on_date"
 ) -> DataFrame:
     """Add the day's rate of ``currency_rk``: as quoted, and as the ``rate`` that defaults to 1."""
-    quotes = daily_rates(rates, period).withColumnRenamed("on_date", day)
+    quotes = broadcast_if_small(daily_rates(rates, period).withColumnRenamed("on_date", day))
     return facts.join(quotes, ["currency_rk", day], "left").selectExpr(
         "*", f"coalesce(quoted_rate, {DEFAULT_RATE}) AS rate"
     )
@@ -44,24 +45,13 @@ def with_account_rate(
     period: Period,
     columns: Sequence[str] = (),
     day: str = "on_date",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the day's rate of ``account_rk``, and further columns of the account's version."""
-    known = with_account(facts, detail.accounts, period, ["currency_rk", *columns], day)
+    known = with_account(facts, detail.accounts, period, ["currency_rk", *columns], day, hot)
     return with_currency_rate(known, detail.rates, period, day)
 
 
-def with_both_rates(
-    postings: DataFrame, detail: DetailLayer, period: Period, columns: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``credit_rate``, ``debit_rate`` and, prefixed alike, further columns of both accounts."""
-    for side in ("credit", "debit"):
-        leg = postings.selectExpr("*", f"{side}_account_rk AS account_rk")
-        postings = with_account_rate(leg, detail, period, columns, day="oper_date").selectExpr(
-            *postings.columns, *(f"{name} AS {side}_{name}" for name in ("rate", *columns))
-        )
-    return postings
-
-
 def days_with_changed_rates(old: DataFrame, new: DataFrame, period: Period) -> DataFrame:
     """The days (``on_date``) on which two rate tables convert some currency differently."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Headers match columns ignoring case and order, and absent columns are null.
     """
     known = ", ".join(f"'{name}'" for name in REPORT.columns)
+    lower_case = F.translate("line_text", ascii_uppercase, ascii_lowercase)
     layouts = delimited.layouts(
-        delimited.headers(lines.withColumn("line_text", F.lower("line_text")), REPORT_DIALECT),
+        delimited.headers(lines.withColumn("line_text", lower_case), REPORT_DIALECT),
         REPORT.columns,
         is_usable=F.expr(f"size(array_intersect(names, array({known}))) = size(names)"),
     )

@@ -11,8 +11,7 @@ from ledgerflow.functions.money import or_zero, total
 from ledgerflow.operators.joins import union_all
 from ledgerflow.operators.sequences import Sequences, with_row_id
 from ledgerflow.plans.accounts import with_account
-from ledgerflow.plans.rates import with_both_rates
-from ledgerflow.plans.turnover import legs, posting_period
+from ledgerflow.plans.postings import hot_accounts, legs, posting_period, rated_postings
 from ledgerflow.sources.layers import DetailLayer
 
 _LINE = ("oper_date", "received_at", "side", "counterparty_rk")
@@ -25,13 +24,9 @@ def account_statements(detail: DetailLayer, opening_day: date) -> DataFrame:
     without a version, or with an unknown side, leaves it unchanged.
     """
     postings = detail.postings.where(f"oper_date > DATE'{opening_day}'")
-    sided = with_account(
-        legs(with_row_id(postings)),
-        detail.accounts,
-        posting_period(postings),
-        ["direction"],
-        day="oper_date",
-    )
+    period, hot = posting_period(postings), hot_accounts(postings)
+    numbered = legs(with_row_id(postings))
+    sided = with_account(numbered, detail.accounts, period, ["direction"], "oper_date", hot)
     lines = sided.selectExpr(
         "account_rk",
         *_LINE,
@@ -44,9 +39,8 @@ def account_statements(detail: DetailLayer, opening_day: date) -> DataFrame:
     opening = detail.balances.where(f"on_date = DATE'{opening_day}'").selectExpr(
         "account_rk", "balance_out AS amount", "1 AS effect"
     )
-    statements = Sequences.of(
-        union_all([lines, opening]), ["account_rk"], [*_LINE, "lacks_amount", "amount", "row_id"]
-    ).with_running(
+    order = [*_LINE, "lacks_amount", "amount", "row_id"]
+    statements = Sequences.of(union_all([lines, opening]), ["account_rk"], order, hot).with_running(
         {
             "line_no": ("sum", "int(row_id IS NOT NULL)"),
             "balance": ("sum", "CASE effect WHEN 1 THEN amount WHEN -1 THEN -amount END"),
@@ -59,9 +53,8 @@ def account_statements(detail: DetailLayer, opening_day: date) -> DataFrame:
 
 def correspondence(detail: DetailLayer) -> DataFrame:
     """Per month, what moved between each pair of a debit and a credit ledger account."""
-    period = posting_period(detail.postings)
     return (
-        with_both_rates(detail.postings, detail, period, ["ledger_account"])
+        rated_postings(detail, ["ledger_account"])
         .groupBy(
             F.expr("trunc(oper_date, 'month') AS month_start"),
             F.expr("debit_ledger_account AS debit_ledger"),

@@ -8,28 +8,12 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import converted, money, total
 from ledgerflow.periods import Period
 from ledgerflow.plans.accounts import with_account
+from ledgerflow.plans.postings import legs, posting_period
 from ledgerflow.plans.rates import with_account_rate, with_currency_rate
 from ledgerflow.schemas import TURNOVER_MART
 from ledgerflow.sources.layers import DetailLayer
 
 
-def posting_period(postings: DataFrame) -> Period:
-    """The period from the first to the last business day of the postings."""
-    return Period.spanning(postings, "oper_date")
-
-
-def legs(postings: DataFrame) -> DataFrame:
-    """Two rows per posting, from one scan: ``side``, ``account_rk``, the other account, ``amount``."""
-    sides = postings.selectExpr("*", "explode(array(true, false)) AS is_credit")
-    return sides.selectExpr(
-        "* EXCEPT (credit_account_rk, debit_account_rk, credit_amount, debit_amount)",
-        "IF(is_credit, 'credit', 'debit') AS side",
-        "IF(is_credit, credit_account_rk, debit_account_rk) AS account_rk",
-        "IF(is_credit, debit_account_rk, credit_account_rk) AS counterparty_rk",
-        "IF(is_credit, credit_amount, debit_amount) AS amount",
-    )
-
-
 def native_turnover(postings: DataFrame) -> DataFrame:
     """Per day and account, its ``legs`` and the sum of each side in the account's currency.
 
@@ -102,29 +86,6 @@ def changed_turnover(reconverted: DataFrame) -> DataFrame:
     return changed.where("old_credit_rub != new_credit_rub OR old_debit_rub != new_debit_rub")
 
 
-def legs_in_roubles(detail: DetailLayer) -> DataFrame:
-    """Every posting leg with the account version and the rate of its day."""
-    enriched = with_account_rate(
-        legs(detail.postings),
-        detail,
-        posting_period(detail.postings),
-        ["ledger_account", "currency_code"],
-        day="oper_date",
-    )
-    return enriched.select(
-        "oper_date",
-        "side",
-        "account_rk",
-        "counterparty_rk",
-        "ledger_account",
-        "currency_code",
-        "amount",
-        "rate",
-        F.expr("quoted_rate IS NULL AS rate_defaulted"),
-        converted("amount").alias("amount_rub"),
-    )
-
-
 def top_accounts(detail: DetailLayer, count: int = 10) -> DataFrame:
     """The accounts with the greatest rouble turnover in each month and ledger account."""
     group = ["month_start", "ledger_account"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import accounts, balance_reports, statements, turnover
+from ledgerflow.plans import accounts, balance_reports, postings, statements, turnover
 from ledgerflow.queries.context import JANUARY, QUARTER, YEAR_END, read_detail
 
 
@@ -15,7 +15,7 @@ def account_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def posting_legs_in_roubles(spark: SparkSession, folder: str) -> DataFrame:
     """Both legs of every posting, with the account version and the rate of their day."""
-    return turnover.legs_in_roubles(read_detail(spark, folder))
+    return postings.legs_in_roubles(read_detail(spark, folder))
 
 
 def account_statement(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def top_accounts_by_turnover(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's trailing 7-day and 30-day rouble turnover on every day it moved."""
     detail = read_detail(spark, folder)
-    daily = turnover.daily_turnover(detail, turnover.posting_period(detail.postings))
+    daily = turnover.daily_turnover(detail, postings.posting_period(detail.postings))
     return turnover.trailing_turnover(daily)
 
 

@@ -12,6 +12,7 @@ from ledgerflow.operators.intervals import on_each_day
 from ledgerflow.operators.keys import with_copies
 from ledgerflow.periods import Period
 from ledgerflow.plans import accounts, balances, rates, trial_balance, turnover
+from ledgerflow.plans.postings import legs, posting_period
 from ledgerflow.queries.context import JANUARY, QUARTER, read_detail, read_table
 from ledgerflow.schemas import ACCOUNTS, POSTINGS
 from ledgerflow.sources.layers import DetailLayer
@@ -134,14 +135,14 @@ def nonzero_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def grouped_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's total on each side over all days, in its own currency."""
-    legs = turnover.legs(read_table(spark, folder, POSTINGS))
-    return legs.groupBy("account_rk", "side").agg(total("amount").alias("amount"))
+    by_side = legs(read_table(spark, folder, POSTINGS)).groupBy("account_rk", "side")
+    return by_side.agg(total("amount").alias("amount"))
 
 
 def rate_weighted_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's rouble credit and debit over all days, rounded only after summing."""
     detail = read_detail(spark, folder)
-    days, period = turnover.native_turnover(detail.postings), turnover.posting_period(detail.postings)
+    days, period = turnover.native_turnover(detail.postings), posting_period(detail.postings)
     sums = (total(f"{side} * rate").alias(f"{side}_rub") for side in ("credit_amount", "debet_amount"))
     return rates.with_account_rate(days, detail, period).groupBy("account_rk").agg(*sums)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.times import timestamp
 from ledgerflow.jobs import daily_marts, restatements
 from ledgerflow.jobs.detail_load import MissingFeedError
-from ledgerflow.periods import ONE_DAY, Period
+from ledgerflow.periods import Period
 from ledgerflow.plans.balance_reports import control_totals
 from ledgerflow.plans.extracts import POSTING_FEED
 from ledgerflow.queries.context import (
@@ -28,7 +28,7 @@ from ledgerflow.schemas import BALANCE_MART, RATES, TURNOVER_MART, TURNOVER_REST
 from ledgerflow.session import side_by_side
 
 RECOMPUTED_PERIOD = Period(date(2018, 1, 15), date(2018, 2, 14))
-FINISHED_BEFORE_STOP = Period(QUARTER.first, date(2018, 2, 14))
+DAY_OF_STOP = Period.day(date(2018, 2, 15))
 JANUARY_CUT_OFF = datetime.combine(FEBRUARY.first, time.min)
 
 
@@ -63,8 +63,10 @@ def mart_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def mart_backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Daily control totals after resuming a quarter's backfill that stopped between the marts."""
     warehouse, detail = scratch_warehouse(spark), read_detail(spark, folder)
-    daily_marts.backfill(warehouse, detail, FINISHED_BEFORE_STOP)
-    daily_marts.fill_turnover(warehouse, detail, Period.day(FINISHED_BEFORE_STOP.last + ONE_DAY))
+    with suppress(InterruptedError), warehouse.audit.run("backfill", str(QUARTER)):
+        daily_marts.backfill(warehouse, detail, Period(QUARTER.first, DAY_OF_STOP.eve))
+        daily_marts.fill_turnover(warehouse, detail, DAY_OF_STOP)
+        raise InterruptedError("recovery drill: stopped between the two marts")
     daily_marts.resume_backfill(warehouse, detail, QUARTER)
     return control_totals(warehouse.read(TURNOVER_MART), warehouse.read(BALANCE_MART), QUARTER)
 

@@ -13,13 +13,15 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # Adaptive execution sizes the shuffles and splits the join partitions of very busy accounts,
-# also where splitting costs another shuffle.
+# also where splitting costs another shuffle. Jobs repeat many small plans, so generated code is
+# kept for longer, and expressions don't record the Python line that built them.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 

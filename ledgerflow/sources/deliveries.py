@@ -73,9 +73,9 @@ def number_lines(text: DataFrame, table: Table) -> DataFrame:
     lines_before = f"sum(lines) OVER (PARTITION BY {', '.join(file)} ORDER BY split_start) - lines"
     clash = "raise_error(concat(file_name, ' and ', other_name, ' end in the same number'))"
     shift = f"IF(file_name = other_name, {lines_before} + 1 - first_id, {clash}) AS shift"
-    shifts = broadcast_if_small(*materialize_counted(splits.selectExpr(*file, "split_start", shift)))
-    numbered = landed.join(shifts, [*file, "split_start"]).selectExpr("*", "row_id + shift AS line_no")
-    return numbered.select(*table.columns)
+    shifts, split_count = materialize_counted(splits.selectExpr(*file, "split_start", shift))
+    shifted = landed.join(broadcast_if_small(shifts, split_count), [*file, "split_start"])
+    return shifted.selectExpr("*", "row_id + shift AS line_no").select(*table.columns)
 
 
 def _read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -62,12 +62,18 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
-    def new_work_folder(self, prefix: str) -> Location:
-        """A child with a new, unique name, removed when Spark exits unless it was moved away.
-
-        This is the only way in which the library ever removes anything.
-        """
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        self._file_system.deleteOnExit(folder._path)
-        return folder
+    def new_work_folder(self, prefix: str) -> WorkFolder:
+        """Create a child with a unique name, which Spark removes on exit unless it was moved."""
+        path = self._path_class(self._path, f"{prefix}-{uuid4().hex}")
+        self._file_system.mkdirs(path)
+        self._file_system.deleteOnExit(path)
+        return WorkFolder(self._file_system, path, self._path_class)
+
+
+class WorkFolder(Location):
+    """A folder that this process made for itself, the only kind that the library ever removes."""
+
+    def discard(self) -> None:
+        """Remove the folder now, with all that it holds."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

@@ -3,18 +3,39 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.locations import Location
+from ledgerflow.sources.locations import Location, WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[WorkFolder]] = ContextVar("scratch folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder that all executors can reach. It lasts until the application exits."""
-    return Location.of(spark, _shared_folder(spark)).new_work_folder(purpose)
+    """A new folder that all executors can reach. It lasts until its scope ends or Spark exits."""
+    folder = Location.of(spark, _shared_folder(spark)).new_work_folder(purpose)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders that a block makes, so that a long-lived job doesn't pile them up."""
+    folders: list[WorkFolder] = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Materialize rows and evaluate one aggregate over them in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")))

@@ -13,6 +13,7 @@ from ledgerflow.periods import distinct_days
 from ledgerflow.plans.extracts import BALANCE_FEED, DELIVERY_ORDER, Delivery, accepted, rejected
 from ledgerflow.schemas import BALANCES, EXTRACT_LINES, QUARANTINE, Field
 from ledgerflow.sources.deliveries import number_lines, scan_text
+from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.batches import for_each_batch
 
@@ -41,18 +42,15 @@ def keep_source_balances_current(warehouse: Warehouse, files: DataFrame) -> Data
 
     def apply(batch: DataFrame, batch_id: int) -> int:
         lines = batch if "line_no" in batch.columns else number_lines(batch, EXTRACT_LINES)
-        checked = Delivery(lines).check(BALANCE_FEED).persist()
-        try:
-            quarantine, receipt = warehouse.table(STREAM_QUARANTINE), f"balance-files-{batch_id}"
-            if not quarantine.has_receipt(receipt):
-                quarantine.append(rejected(checked), receipt)
-            table = warehouse.table(TRACED_BALANCES)
-            delivered = accepted(checked).withColumnsRenamed(_ORIGIN)
-            days = distinct_days(delivered, "on_date")
-            rivals = table.read(days).unionByName(delivered)
-            return table.replace(last_per_key(rivals, BALANCES.key, list(_ORIGIN.values())), days)
-        finally:
-            checked.unpersist()
+        checked = materialize(Delivery(lines).check(BALANCE_FEED))
+        quarantine, receipt = warehouse.table(STREAM_QUARANTINE), f"balance-files-{batch_id}"
+        if not quarantine.has_receipt(receipt):
+            quarantine.append(rejected(checked), receipt)
+        table = warehouse.table(TRACED_BALANCES)
+        delivered = accepted(checked).withColumnsRenamed(_ORIGIN)
+        days = distinct_days(delivered, "on_date")
+        rivals = table.read(days).unionByName(delivered)
+        return table.replace(last_per_key(rivals, BALANCES.key, list(_ORIGIN.values())), days)
 
     balance_files = files.where(F.col("feed") == BALANCE_FEED.name)
     return for_each_batch(warehouse, "stream_balance_files", balance_files, apply)

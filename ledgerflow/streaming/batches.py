@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.schemas import Table
-from ledgerflow.sources.scratch import scratch_folder
+from ledgerflow.sources.scratch import scratch_folder, scratch_scope
 from ledgerflow.sources.warehouse import Warehouse
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
@@ -31,7 +31,7 @@ def for_each_batch(
     """A writer that applies and audits each batch, and keeps its checkpoint in the warehouse."""
 
     def audited(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.audit.run(name, f"batch {batch_id}") as run:
+        with warehouse.audit.run(name, f"batch {batch_id}") as run, scratch_scope():
             run.rows = apply(batch, batch_id)
 
     checkpoint = str(warehouse.root / f"_checkpoints/{name}")

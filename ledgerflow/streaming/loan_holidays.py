@@ -6,42 +6,59 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.functions.validity import effective_on
 from ledgerflow.operators.joins import with_match, without_match
 from ledgerflow.plans.loans import holiday_mart
-from ledgerflow.schemas import HOLIDAYS, LOAN_MART
+from ledgerflow.schemas import HOLIDAYS, LOAN_MART, Field
 from ledgerflow.sources.layers import LoanSources
+from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.batches import for_each_batch
 
 ARRIVED_HOLIDAYS = replace(HOLIDAYS, name="loan_holiday_arrived")
 
+# The mart, laid out so that a batch rewrites only the buckets of the deals that it touches.
+BUCKETED_MART = replace(
+    LOAN_MART, fields=(*LOAN_MART.fields, Field("bucket", "int")), partition_by="bucket"
+)
+
 
 def keep_loan_mart_current(
-    warehouse: Warehouse, deals: DataFrame, products: DataFrame, as_of: date, holidays: DataFrame
+    warehouse: Warehouse,
+    deals: DataFrame,
+    products: DataFrame,
+    as_of: date,
+    holidays: DataFrame,
+    buckets: int = 16,
 ) -> DataStreamWriter:
     """Recompute, after each batch, the mart rows of the deals that got a valid holiday row.
 
-    The mart starts as the current deals without any holiday. Arrived rows are kept, once, so a
-    deal's rows always follow from all of its holidays however those were batched.
+    Arrived rows are kept, once, so a deal's rows always follow from all of its holidays however
+    those were batched. Every start rebuilds the mart from them, which also takes in changed deals
+    and products and a new number of ``buckets``; a large mart wants many.
     """
-    arrived = warehouse.table(ARRIVED_HOLIDAYS)
-    if not arrived.exists():
-        without_holidays = holiday_mart(LoanSources(deals, arrived.read(), products), as_of)
-        warehouse.table(LOAN_MART).replace(without_holidays)
+    arrived, mart = warehouse.table(ARRIVED_HOLIDAYS), warehouse.table(BUCKETED_MART)
+    bucket = F.expr(f"int(pmod(xxhash64(deal_rk), {buckets})) AS bucket")
+
+    def mart_rows(of_deals: DataFrame, their_holidays: DataFrame) -> DataFrame:
+        return holiday_mart(LoanSources(of_deals, their_holidays, products), as_of).select("*", bucket)
 
     def apply(batch: DataFrame, batch_id: int) -> int:
         receipt = f"holidays-{batch_id}"
         if not arrived.has_receipt(receipt):
             arrived.append(batch, receipt)
-        touched = LoanSources(
-            with_match(deals, batch, "deal_rk"), with_match(arrived.read(), batch, "deal_rk"), products
+        touched = materialize(batch.select("deal_rk").distinct())
+        their_buckets = [row.bucket for row in touched.select(bucket).distinct().collect()]
+        kept = without_match(mart.read(their_buckets), touched, "deal_rk")
+        renewed = mart_rows(
+            materialize(with_match(deals, touched, "deal_rk")),
+            materialize(with_match(arrived.read(), touched, "deal_rk")),
         )
-        mart = warehouse.table(LOAN_MART)
-        untouched = without_match(mart.read(), batch, "deal_rk")
-        return mart.replace(untouched.unionByName(holiday_mart(touched, as_of)))
+        return mart.replace(kept.unionByName(renewed), their_buckets)
 
+    mart.replace(mart_rows(deals, arrived.read()))
     valid = holidays.where(effective_on(HOLIDAYS.versioning, as_of))
     return for_each_batch(warehouse, "stream_loan_mart", valid, apply)

@@ -65,13 +65,14 @@ def keep_balances_current(
     """Keep every account's balance of a period's last day current, and the period's turnover.
 
     Rouble turnover is rounded per day, so a batch moves a balance by the difference between the
-    new and the old turnover of its days. Other days are not read.
+    new and the old turnover of its days. Other days are not read. The job writes the turnover
+    mart itself, so it runs instead of :func:`keep_turnover_current` and not beside it.
     """
     stretches = materialize(balance_plans.final_stretches(detail.accounts, period))
     if not warehouse.table(CURRENT_BALANCES).exists():
         opening = balance_plans.opening_balances(detail, period.eve)
-        seed = balance_plans.opening_movements(stretches, opening, period)
-        warehouse.table(CURRENT_BALANCES).replace(balance_plans.summed_movements(seed))
+        so_far = balance_plans.movements(stretches, opening, warehouse.read(TURNOVER_MART), period)
+        warehouse.table(CURRENT_BALANCES).replace(balance_plans.summed_movements(so_far))
 
     def moved(balances: DataFrame, old_turnover: DataFrame, new_turnover: DataFrame) -> DataFrame:
         undone = balance_plans.turnover_movements(stretches, old_turnover)
@@ -117,11 +118,7 @@ def track_arrivals(warehouse: Warehouse, postings: DataFrame) -> DataStreamWrite
 
     def apply(changed_hours: DataFrame, _: int) -> int:
         table = warehouse.table(POSTING_ARRIVALS)
-        changed_hours.persist()
-        try:
-            return table.replace(upsert(table.read(), changed_hours, POSTING_ARRIVALS.key))
-        finally:
-            changed_hours.unpersist()
+        return table.replace(upsert(table.read(), materialize(changed_hours), POSTING_ARRIVALS.key))
 
     return for_each_batch(warehouse, "stream_arrivals", hours, apply).outputMode("update")
 

@@ -10,7 +10,7 @@ from ledgerflow.session import build_session
 from ledgerflow.sources.warehouse import Warehouse
 from tests import example_bank
 from tests.awkward_data import awkward_tables
-from tests.helpers import write_folder
+from tests.helpers import AS_IF_LARGE, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -77,6 +77,5 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_blocks(configure):
-    """Keeps even tiny shuffles in several partitions, so that sequences span blocks."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def as_if_large(configure):
+    configure(AS_IF_LARGE)

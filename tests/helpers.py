@@ -22,6 +22,13 @@ SOURCE_TABLES = (
     schemas.REPORT_LINES,
 )
 
+# Settings under which tiny tables are treated like huge ones: nothing is broadcast, hot keys are
+# salted, and long sequences span several blocks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _TYPES = {
     "date": (pa.date32(), lambda value: date.fromisoformat(str(value))),
     "timestamp_ntz": (pa.timestamp("us"), lambda value: datetime.fromisoformat(str(value))),

@@ -16,6 +16,8 @@ from ledgerflow.periods import Period
 from ledgerflow.schemas import Versioning
 from tests.helpers import bag
 
+SIZES = {None: 7, "a": 1, "hot": 30, "z": 3}
+
 
 def day(number):
     return date(2018, 1, 1) + timedelta(days=number)
@@ -40,7 +42,7 @@ def test_a_timeline_holds_the_latest_starting_valid_version_of_every_day(spark,
 
 
 @pytest.fixture
-def sequences(spark, many_blocks):
+def sequences(spark, as_if_large):
     """A key with most of the rows, a null key and short keys, cut into several blocks."""
     random = Random(1)
     values = {key: [random.randrange(-9, 9) for _ in range(size)] for key, size in SIZES.items()}
@@ -48,13 +50,10 @@ def sequences(spark, many_blocks):
     random.shuffle(rows)
     frame = spark.createDataFrame(rows, "key string, position int, value int")
     blocks = Sequences.of(frame, ["key"], ["position"])
-    assert blocks.rows.where("key = 'hot'").select("block").distinct().count() > 3
+    assert blocks.long.where("key = 'hot'").select("block").distinct().count() > 3
     return blocks, values
 
 
-SIZES = {None: 7, "a": 1, "hot": 30, "z": 3}
-
-
 @pytest.mark.parametrize("include_current", [True, False])
 def test_running_aggregates_carry_across_blocks(sequences, include_current):
     blocks, values = sequences

@@ -7,7 +7,7 @@ from importlib.util import find_spec
 import pytest
 
 from ledgerflow.queries.catalog import ready_made_queries
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import AS_IF_LARGE, assert_same_table, run_sql
 
 QUERIES = ready_made_queries()
 
@@ -17,26 +17,36 @@ def sql_of(name):
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+CASES = [
+    pytest.param(name, tables, plans, id=f"{name}-{tables}-{plans}")
+    for tables, plans in (
+        ("sample_folder", "default"),
+        ("awkward_folder", "as_if_large"),
+        ("empty_folder", "default"),
+    )
+    for name in QUERIES
+    if sql_of(name)
+]
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Runs the selected queries a few at a time, since on tiny tables they mostly wait."""
+    sessions = {"default": spark, "as_if_large": spark.newSession()}
+    for setting, value in AS_IF_LARGE.items():
+        sessions["as_if_large"].conf.set(setting, value)
 
-    def run(name, folder):
-        return QUERIES[name](spark, folder).toArrow()
+    def start(name, tables, plans):
+        folder = request.getfixturevalue(tables)
+        return pool.submit(lambda: QUERIES[name](sessions[plans], folder).toArrow())
 
     pool = ThreadPoolExecutor(max_workers=4)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in cases
-    }
+    selected = (item for item in request.session.items if item.module is request.module)
+    yield {item.name: start(**item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder", "empty_folder"])
-def test_query_equals_its_sql(request, results, tables, name):
+@pytest.mark.parametrize(("name", "tables", "plans"), CASES)
+def test_query_equals_its_sql(request, results, name, tables, plans):
     expected = run_sql(request.getfixturevalue(tables), sql_of(name))
-    assert_same_table(results[name, tables].result(), expected)
+    assert_same_table(results[request.node.name].result(), expected)
