@@ -25,6 +25,12 @@ def headers(lines: DataFrame, dialect: Dialect) -> DataFrame:
     return split.drop("line_no", "line_text")
 
 
+def name_array(names: Iterable[str]) -> str:
+    """SQL for an array of header names, to compare a file's ``names`` with."""
+    quoted = ", ".join(f"'{name}'" for name in names)
+    return f"array({quoted})"
+
+
 def layouts(file_headers: DataFrame, wanted: Iterable[str], is_usable: Column) -> DataFrame:
     """One narrow row per file: whether it ``is_usable``, its width and where wanted names stand.
 

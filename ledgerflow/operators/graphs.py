@@ -6,12 +6,10 @@ costs one step. Neighbours are only ever combined by aggregates, so hubs are red
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import broadcast_if_small, salted_join
+from ledgerflow.operators.joins import broadcast_if_small, salted_join, union_all
 from ledgerflow.operators.skew import HotKeys
 from ledgerflow.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -94,35 +92,40 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     Returns each other ``node`` that is reached, with the earliest ``day`` and the fewest ``hops``
     of any path to it. Step n extends only the nodes whose earliest day improved in step n - 1,
-    and the search runs until none does.
+    and the search runs until none does. Edges that can improve nothing are dropped along the way.
     """
     reached, improved = materialize_counted(
         origins.selectExpr("node", "DATE'0001-01-01' AS day", "0 AS hops", "true AS improved")
     )
-    hubs = HotKeys(edges, ["source"])
-    for hops in count(1):
-        if not improved:
-            break
+    hubs, hops, next_pruning = HotKeys(edges, ["source"]), 0, 4
+    while improved:
+        if hops == next_pruning:
+            best = reached.selectExpr("node AS target", "day AS best_day")
+            useful = salted_join(edges, best, ["target"], "left_anti", where="day >= best_day")
+            edges = materialize(useful)
+            hubs, next_pruning = HotKeys(edges, ["source"]), 4 * hops
+        hops += 1
         frontier = reached.where("improved").selectExpr("node AS source", "day AS since")
-        offers = (
-            salted_join(edges, broadcast_if_small(frontier, improved), ["source"], hot=hubs)
-            .where("day >= since")
-            .selectExpr("target AS node", "day", f"{hops} AS hops", "date(NULL) AS known")
-        )
-        reached, improved = materialize_measured(
-            reached.selectExpr("node", "day", "hops", "day AS known")
-            .unionByName(offers)
-            .groupBy("node")
-            .agg(
-                F.expr("min(day) AS day"),
-                F.expr("min(hops) AS hops"),
-                F.expr("min(day) IS DISTINCT FROM min(known) AS improved"),
-            ),
-            F.count_if("improved"),
-        )
+        frontier = broadcast_if_small(frontier, improved)
+        followed = salted_join(edges, frontier, ["source"], hot=hubs, where="day >= since")
+        offers = followed.selectExpr("target AS node", "day", f"{hops} AS hops")
+        reached, improved = materialize_measured(_best_of(reached, offers), F.count_if("improved"))
     return reached.where("hops > 0").drop("improved")
 
 
+def _best_of(reached: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each node's earliest day and fewest hops, and whether an offer ``improved`` its day."""
+    return (
+        union_all([reached.selectExpr("node", "day", "hops", "day AS known_day"), offers])
+        .groupBy("node")
+        .agg(
+            F.expr("min(day) AS day"),
+            F.expr("min(hops) AS hops"),
+            F.expr("min(day) IS DISTINCT FROM min(known_day) AS improved"),
+        )
+    )
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(
         "least(source, target) AS source", "greatest(source, target) AS target"

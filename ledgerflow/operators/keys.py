@@ -33,3 +33,21 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> Dat
 def with_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """The distinct rows, each with the number of times that it occurs."""
     return rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {name}"))
+
+
+def count_changes(old: DataFrame, new: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by``, the rows of two tables and the surplus rows of each. Repeats count.
+
+    Both tables have the same columns, among them the number of ``copies`` that a row stands for.
+    """
+    columns = [name for name in old.columns if name != "copies"]
+    both = old.selectExpr(*columns, "copies AS old", "0 AS new").unionByName(
+        new.selectExpr(*columns, "0 AS old", "copies AS new")
+    )
+    per_row = both.groupBy(*columns).agg(F.expr("sum(old) AS old"), F.expr("sum(new) AS new"))
+    return per_row.groupBy(by).agg(
+        F.expr("sum(old) AS old_rows"),
+        F.expr("sum(new) AS new_rows"),
+        F.expr("sum(greatest(old - new, 0)) AS rows_removed"),
+        F.expr("sum(greatest(new - old, 0)) AS rows_added"),
+    )

@@ -14,7 +14,7 @@ from ledgerflow.functions.money import total
 from ledgerflow.functions.validity import END_OF_TIME, closed_end, effective_on
 from ledgerflow.operators.intervals import left_join_over_time, on_days
 from ledgerflow.operators.joins import many_to_many_left_join, not_in, union_all
-from ledgerflow.operators.keys import last_per_key, with_copies
+from ledgerflow.operators.keys import count_changes, last_per_key, with_copies
 from ledgerflow.operators.skew import HotKeys
 from ledgerflow.periods import Period
 from ledgerflow.schemas import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS
@@ -90,20 +90,12 @@ def holidays_missing_from(mart: DataFrame, holidays: DataFrame, limit: int = 100
 
 def mart_difference(loans: LoanSources, old_as_of: date, new_as_of: date) -> DataFrame:
     """Per deal, how many mart rows go and come between two as-of dates. Repeats count."""
-    copies = "deal_copies * coalesce(holiday_copies, 1) * coalesce(product_copies, 1)"
-    both = union_all(
-        _joined(current(loans, as_of), count_copies=True).selectExpr("*", f"{copies} AS {state}")
-        for state, as_of in (("old", old_as_of), ("new", new_as_of))
-    )
-    per_row = both.groupBy(*LOAN_MART.columns).agg(
-        F.expr("coalesce(sum(old), 0) AS old"), F.expr("coalesce(sum(new), 0) AS new")
-    )
-    per_deal = per_row.groupBy("deal_rk").agg(
-        F.expr("sum(old) AS old_rows"),
-        F.expr("sum(new) AS new_rows"),
-        F.expr("sum(greatest(old - new, 0)) AS rows_removed"),
-        F.expr("sum(greatest(new - old, 0)) AS rows_added"),
+    copies = "deal_copies * coalesce(holiday_copies, 1) * coalesce(product_copies, 1) AS copies"
+    old, new = (
+        _joined(current(loans, as_of), count_copies=True).selectExpr(*LOAN_MART.columns, copies)
+        for as_of in (old_as_of, new_as_of)
     )
+    per_deal = count_changes(old, new, "deal_rk")
     return per_deal.where("rows_removed > 0 OR rows_added > 0").selectExpr(
         "deal_rk",
         "CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END"

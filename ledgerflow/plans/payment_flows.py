@@ -26,12 +26,12 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
 
 
 def trace_unregistered_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The accounts that money from unregistered ones can have reached: how soon, and how directly."""
+    """How soon and how directly money from unregistered accounts can reach each registered one."""
     transfers = postings.where("credit_amount > 0").selectExpr(*_EDGE, "oper_date AS day")
     transfers = materialize(transfers.where("source != target").distinct())
     # Stored, or Spark would push the anti join below the deduplication and shuffle every transfer.
-    payers = materialize(transfers.selectExpr("source AS node").distinct())
-    origins = without_match(payers, accounts.selectExpr("account_rk AS node"), "node")
+    parties = materialize(transfers.selectExpr("explode(array(source, target)) AS node").distinct())
+    origins = without_match(parties, accounts.selectExpr("account_rk AS node"), "node")
     return graphs.earliest_arrivals(transfers, origins).selectExpr(
         "node AS account_rk", "day AS first_reached", "hops AS min_hops"
     )

@@ -33,12 +33,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     Headers match columns ignoring case and order, and absent columns are null.
     """
-    known = ", ".join(f"'{name}'" for name in REPORT.columns)
+    known = delimited.name_array(REPORT.columns)
     lower_case = F.translate("line_text", ascii_uppercase, ascii_lowercase)
     layouts = delimited.layouts(
         delimited.headers(lines.withColumn("line_text", lower_case), REPORT_DIALECT),
         REPORT.columns,
-        is_usable=F.expr(f"size(array_intersect(names, array({known}))) = size(names)"),
+        is_usable=F.expr(f"size(array_intersect(names, {known})) = size(names)"),
     )
     cells = delimited.read_cells(lines, layouts, REPORT.columns, REPORT_DIALECT)
     faults = {

@@ -108,6 +108,19 @@ def legacy_trial_balance(figures: DataFrame, detail: DetailLayer, month: Period)
     return _as_report(sums, month)
 
 
+def overstatement(figures: DataFrame, detail: DetailLayer, month: Period) -> DataFrame:
+    """The ledger accounts whose legacy totals are off, with the true totals and the excess."""
+    true = trial_balance(figures, detail, month).withColumn("is_true", F.lit(True))
+    legacy = legacy_trial_balance(figures, detail, month).withColumn("is_true", F.lit(False))
+    sums = []
+    for measure in REPORT_MEASURES:
+        amount = f"{measure}_total"
+        sums.append(total(amount, where="is_true").alias(measure))
+        sums.append(total(f"IF(is_true, -{amount}, {amount})").alias(f"{measure}_excess"))
+    is_off = " OR ".join(f"{measure}_excess != 0" for measure in REPORT_MEASURES)
+    return true.unionByName(legacy).groupBy(*_ROW).agg(*sums).where(is_off)
+
+
 def mixed_sides(report: DataFrame) -> DataFrame:
     """The ledger accounts that have several rows in a month because their accounts' sides differ."""
     sides = F.expr("array_join(sort_array(collect_set(characteristic)), ',') AS sides")

@@ -15,10 +15,10 @@ from ledgerflow.jobs.detail_load import (
     load_delivery,
     load_detail_layer,
 )
-from ledgerflow.plans import extracts
+from ledgerflow.plans import delivery_checks, extracts
 from ledgerflow.plans.extracts import FEEDS, Delivery, Feed
-from ledgerflow.queries.context import read_delivery, scratch_warehouse
-from ledgerflow.schemas import QUARANTINE, SUCCESS
+from ledgerflow.queries.context import read_delivery, read_table, scratch_warehouse
+from ledgerflow.schemas import POSTINGS, QUARANTINE, SUCCESS
 from ledgerflow.session import side_by_side
 from ledgerflow.sources.layers import SourceFolder
 from ledgerflow.sources.warehouse import Warehouse
@@ -93,28 +93,34 @@ def ledger_dictionary_reload(spark: SparkSession, folder: str) -> DataFrame:
 def extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the bad lines of all feeds, and give them with their reasons."""
     quarantine = scratch_warehouse(spark).table(QUARANTINE)
-    quarantine.replace(extracts.rejected_lines(read_delivery(spark, folder)))
+    quarantine.replace(delivery_checks.rejected_lines(read_delivery(spark, folder)))
     return quarantine.read()
 
 
 def extract_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered file's missing and unknown headers, which reveal schema drift."""
-    return extracts.header_check(read_delivery(spark, folder))
+    return delivery_checks.header_check(read_delivery(spark, folder))
 
 
 def extract_date_normalization(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling in the delivered date columns, with its format and its day."""
-    return extracts.date_spellings(read_delivery(spark, folder))
+    return delivery_checks.date_spellings(read_delivery(spark, folder))
 
 
 def extract_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that the delivery holds more than once, and the line that wins."""
-    return extracts.keys_delivered_twice(read_delivery(spark, folder))
+    return delivery_checks.keys_delivered_twice(read_delivery(spark, folder))
 
 
 def upsert_change_preview(spark: SparkSession, folder: str) -> DataFrame:
     """What loading the delivery would do to each key, without loading it."""
-    return extracts.upsert_preview(read_delivery(spark, folder), SourceFolder(spark, folder))
+    return delivery_checks.upsert_preview(read_delivery(spark, folder), SourceFolder(spark, folder))
+
+
+def posting_reload_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per business day, how many postings a reload would remove and add, without doing it."""
+    postings = read_table(spark, folder, POSTINGS)
+    return delivery_checks.reload_preview(read_delivery(spark, folder), postings)
 
 
 def load_into_copy(warehouse: Warehouse, folder: str, feed: Feed) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 
 from ledgerflow.plans import extracts
 from ledgerflow.plans.extracts import FEEDS, UPSERT, Feed
-from ledgerflow.queries.shared_sql import cells, parsed_number
+from ledgerflow.queries.shared_sql import cells, changed_rows, parsed_number
 from ledgerflow.schemas import Field
 
 # Each date format's name, shape and strptime pattern.
@@ -216,3 +216,7 @@ EXTRACT_DATE_NORMALIZATION = f"""
            parsed_date, cells
     FROM (SELECT *, {_parsed_date("raw_text")} AS parsed_date, count(*) AS cells
           FROM ({_for_feeds(_date_cells)}) WHERE raw_text <> '' GROUP BY feed, header, raw_text)"""
+
+POSTING_RELOAD_PREVIEW = f"""
+    WITH was AS (SELECT * EXCLUDE (received_at) FROM ft_posting_f), now AS ({POSTING_RELOAD})
+    {changed_rows("oper_date")}"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerflow.plans.loans import DEALS_WITHOUT_HOLIDAYS, HOLIDAYS_WITHOUT_DEALS
-from ledgerflow.queries.shared_sql import total
+from ledgerflow.queries.shared_sql import changed_rows, total
 
 YEAR_END, QUARTER_END, END_OF_TIME = "DATE '2017-12-31'", "DATE '2018-03-31'", "DATE '9999-12-31'"
 
@@ -59,15 +59,7 @@ HOLIDAYS_MISSING_FROM_MART = f"{HOLIDAYS_NOT_IN_MART} ORDER BY ALL NULLS LAST LI
 
 LOAN_MART_DIFF = f"""
     WITH was AS ({mart(YEAR_END)}), now AS ({LOAN_HOLIDAY_MART}),
-    counts AS (
-        SELECT deal_rk, count(*) FILTER (kind = 'old') AS old_rows,
-               count(*) FILTER (kind = 'new') AS new_rows,
-               count(*) FILTER (kind = 'removed') AS rows_removed,
-               count(*) FILTER (kind = 'added') AS rows_added
-        FROM (SELECT deal_rk, 'old' AS kind FROM was UNION ALL SELECT deal_rk, 'new' FROM now
-              UNION ALL SELECT deal_rk, 'removed' FROM (FROM was EXCEPT ALL FROM now)
-              UNION ALL SELECT deal_rk, 'added' FROM (FROM now EXCEPT ALL FROM was))
-        GROUP BY deal_rk)
+    counts AS ({changed_rows("deal_rk")})
     SELECT deal_rk, if(old_rows = 0, 'added', if(new_rows = 0, 'removed', 'changed')) AS change,
            * EXCLUDE (deal_rk)
     FROM counts WHERE rows_removed + rows_added > 0"""

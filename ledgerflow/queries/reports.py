@@ -41,6 +41,13 @@ def trial_balance_legacy(spark: SparkSession, folder: str) -> DataFrame:
     return plans.legacy_trial_balance(plans.figures_from_detail(detail, JANUARY), detail, JANUARY)
 
 
+def trial_balance_overstatement(spark: SparkSession, folder: str) -> DataFrame:
+    """By how much the old system's January totals exceed the true ones, per ledger account."""
+    detail = read_detail(spark, folder)
+    figures = materialize(plans.figures_from_detail(detail, JANUARY))
+    return plans.overstatement(figures, detail, JANUARY)
+
+
 def trial_balance_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """The report table after three months were reported and one of them was rerun."""
     warehouse, detail = scratch_warehouse(spark), read_detail(spark, folder)

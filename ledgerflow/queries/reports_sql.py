@@ -70,6 +70,19 @@ TRIAL_BALANCE_LEGACY = _report(f"""
                FROM {RATED_TURNOVER} WHERE on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31')
         USING (account_rk)""")
 
+_TRUE_AND_EXCESS = ", ".join(
+    f"{money(f'coalesce(first(report.{m}_total), 0)')} AS {m}, "
+    f"{money(f'coalesce(sum(legacy.{m}_total), 0) - {m}')} AS {m}_excess"
+    for m in REPORT_MEASURES
+)
+
+TRIAL_BALANCE_OVERSTATEMENT = f"""
+    SELECT ledger_account, characteristic, {_TRUE_AND_EXCESS}
+    FROM ({TRIAL_BALANCE}) AS report
+    FULL JOIN ({TRIAL_BALANCE_LEGACY}) AS legacy USING (ledger_account, characteristic)
+    GROUP BY ledger_account, characteristic
+    HAVING {" OR ".join(f"{measure}_excess <> 0" for measure in REPORT_MEASURES)}"""
+
 TRIAL_BALANCE_ROLLFORWARD = f"""
     SELECT *,
            {money("balance_in + if(characteristic = 'П', -1, 1) * (turn_deb - turn_cre)")} AS expected_out,

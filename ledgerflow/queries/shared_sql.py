@@ -81,6 +81,19 @@ def iso_code(currency: str, day: str) -> str:
         ORDER BY c.data_actual_date DESC LIMIT 1)"""
 
 
+def changed_rows(key: str) -> str:
+    """Per key, the rows of the tables ``was`` and ``now``, and the surplus rows of each."""
+    return f"""
+        SELECT {key}, count(*) FILTER (kind = 'old') AS old_rows,
+               count(*) FILTER (kind = 'new') AS new_rows,
+               count(*) FILTER (kind = 'removed') AS rows_removed,
+               count(*) FILTER (kind = 'added') AS rows_added
+        FROM (SELECT {key}, 'old' AS kind FROM was UNION ALL SELECT {key}, 'new' FROM now
+              UNION ALL SELECT {key}, 'removed' FROM (FROM was EXCEPT ALL FROM now)
+              UNION ALL SELECT {key}, 'added' FROM (FROM now EXCEPT ALL FROM was))
+        GROUP BY {key}"""
+
+
 def with_tables(query: str, **tables: str) -> str:
     """A query evaluated with other contents, given as queries, in place of the named tables."""
     contents = ", ".join(f"new_{name} AS MATERIALIZED ({sql})" for name, sql in tables.items())

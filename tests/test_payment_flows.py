@@ -72,9 +72,11 @@ def test_rank_is_the_same_when_a_hub_is_split_into_shards(spark):
 
 
 def test_funds_only_travel_forward_in_time(spark, tmp_path):
-    origins = {0, 1, 100}
-    # Account 103 is reached soonest by three hops and most directly by one. 104 was paid too soon.
-    transfers = [(100, 101, 2, 1), (101, 102, 2, 1), (102, 103, 3, 1), (100, 103, 9, 1), (103, 104, 2, 1)]
+    # 103 is reached soonest by three hops and most directly by one. 104 is paid too early, and 105
+    # is itself unregistered although it never pays.
+    origins = {0, 1, 100, 105}
+    transfers = [(100, 101, 2, 1), (101, 102, 2, 1), (102, 103, 3, 1), (100, 103, 9, 1)]
+    transfers += [(103, 104, 2, 1), (103, 105, 9, 1)]
     transfers += random_transfers(3, range(30), 150)
     arrivals, frontier = {}, {(origin, 0) for origin in origins}
     for hops in count(1):
