@@ -39,9 +39,9 @@ _ARGUMENTS = {
     "input": {"help": "the folder with the delivered files"},
     "day": {"type": date.fromisoformat, "help": "a date such as 2018-01-31"},
     "first": {"type": date.fromisoformat, "help": "the first day"},
-    "last": {"type": date.fromisoformat, "nargs": "?", "help": "the last day; by default the first"},
+    "last": {"type": date.fromisoformat, "nargs": "?", "help": "the last day, if not the first"},
     "job": {"choices": STREAMS},
-    "--since": {"type": datetime.fromisoformat, "required": True, "help": "when it was last filled"},
+    "--since": {"type": datetime.fromisoformat, "required": True, "help": "time of the last fill"},
     "--as-of": {"type": date.fromisoformat, "help": "by default today"},
     "--opening": {"type": date.fromisoformat, "help": "the day of the opening source balances"},
     "--output": {"help": "the folder for exports; by default <warehouse>/exports"},
@@ -82,27 +82,28 @@ def _load(warehouse: Warehouse, args: Namespace) -> str:
 @_command("seed", "day")
 def _seed(warehouse: Warehouse, args: Namespace) -> str:
     """Seed the balance mart with the source's balances of a day."""
-    return f"{daily_marts.seed_balances(warehouse, DetailLayer.read(warehouse), args.day)} rows"
+    detail = DetailLayer.read(warehouse, Period.day(args.day))
+    return f"{daily_marts.seed_balances(warehouse, detail, args.day)} rows"
 
 
 @_command("turnover", "first", "last")
 def _turnover(warehouse: Warehouse, args: Namespace) -> str:
     """Fill the turnover mart for a day or a period."""
-    detail = DetailLayer.read(warehouse)
-    return f"{daily_marts.fill_turnover(warehouse, detail, _period(args))} rows"
+    detail, period = _period_of_detail(warehouse, args)
+    return f"{daily_marts.fill_turnover(warehouse, detail, period)} rows"
 
 
 @_command("balances", "first", "last")
 def _balances(warehouse: Warehouse, args: Namespace) -> str:
     """Roll the balance mart forward through a day or a period."""
-    detail = DetailLayer.read(warehouse)
-    return f"{daily_marts.fill_balances(warehouse, detail, _period(args))} rows"
+    detail, period = _period_of_detail(warehouse, args)
+    return f"{daily_marts.fill_balances(warehouse, detail, period)} rows"
 
 
 @_command("backfill", "first", "last", "--resume")
 def _backfill(warehouse: Warehouse, args: Namespace) -> str:
     """Fill both daily marts for a period, seeding its eve if need be."""
-    detail, period = DetailLayer.read(warehouse), _period(args)
+    detail, period = _period_of_detail(warehouse, args)
     if args.resume:
         return f"filled {daily_marts.resume_backfill(warehouse, detail, period) or 'nothing'}"
     return f"{daily_marts.backfill(warehouse, detail, period)} balance rows"
@@ -111,8 +112,8 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> str:
 @_command("restate", "first", "last", "--since")
 def _restate(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Restate a filled period for the postings received since."""
-    detail = DetailLayer.read(warehouse)
-    return restatements.restate_late_postings(warehouse, detail, _period(args), args.since)
+    detail, period = _period_of_detail(warehouse, args)
+    return restatements.restate_late_postings(warehouse, detail, period, args.since)
 
 
 @_command("correct-rates", "input")
@@ -124,7 +125,8 @@ def _correct_rates(warehouse: Warehouse, args: Namespace) -> DataFrame:
 @_command("report", "day")
 def _report(warehouse: Warehouse, args: Namespace) -> str:
     """Build the trial balance of the month before a day."""
-    return f"{report.fill_report(warehouse, DetailLayer.read(warehouse), args.day)} rows"
+    detail = DetailLayer.read(warehouse, Period.month_before(args.day))
+    return f"{report.fill_report(warehouse, detail, args.day)} rows"
 
 
 @_command("export", "--output")
@@ -210,8 +212,9 @@ def _streaming_job(warehouse: Warehouse, args: Namespace) -> DataStreamWriter:
     return postings.keep_balances_current(warehouse, detail, period, arriving)
 
 
-def _period(args: Namespace) -> Period:
-    return Period(args.first, args.last or args.first)
+def _period_of_detail(warehouse: Warehouse, args: Namespace) -> tuple[DetailLayer, Period]:
+    period = Period(args.first, args.last or args.first)
+    return DetailLayer.read(warehouse, period), period
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Account sides: the Cyrillic capitals А and П. The Latin A looks the same but is no side.
-ASSET = "\N{CYRILLIC CAPITAL LETTER A}"
-LIABILITY = "\N{CYRILLIC CAPITAL LETTER PE}"
+# Account sides, in Cyrillic (U+0410 and U+041F). The Latin A looks the same but is no side.
+ASSET = "А"
+LIABILITY = "П"
 
 # The old and the current numeric code of the rouble.
 ROUBLE_CODES = ("810", "643")

@@ -133,4 +133,4 @@ def _as_decimal(text: str, dialect: Dialect) -> str:
     # Absurd exponents are settled here, because a cast would expand them digit by digit.
     zero = f"(?:-?0++(?:[.]0++)?[eE][-+]?[0-9]++|{plain}[eE]-0*+[0-9]{{6,}})"
     ordinary = f"{plain}(?:[eE][-+]?0*[0-9]{{1,5}})?"
-    return f"CASE WHEN {_matches(text, zero)} THEN '0' WHEN {_matches(text, ordinary)} THEN {text} END"
+    return f"IF({_matches(text, zero)}, '0', IF({_matches(text, ordinary)}, {text}, NULL))"

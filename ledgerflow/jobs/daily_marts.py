@@ -29,7 +29,8 @@ def fill_turnover(warehouse: Warehouse, detail: DetailLayer, period: Period | No
     """Recompute the turnover of a period, clearing days without any; by default the whole mart."""
     with warehouse.audit.run("fill_turnover", str(period or "all days")) as run:
         turnover = daily_turnover(detail, period or posting_period(detail.postings))
-        run.rows = warehouse.table(TURNOVER_MART).replace(turnover, period and period.days())
+        days = period.days() if period else None
+        run.rows = warehouse.table(TURNOVER_MART).replace(turnover, days)
     return run.rows
 
 
@@ -48,7 +49,9 @@ def rolled_forward(warehouse: Warehouse, detail: DetailLayer, period: Period) ->
     return daily_balances(detail.accounts, opening, turnover, period)
 
 
-def backfill(warehouse: Warehouse, detail: DetailLayer, period: Period, reseed: bool = False) -> int:
+def backfill(
+    warehouse: Warehouse, detail: DetailLayer, period: Period, reseed: bool = False
+) -> int:
     """Fill both marts for a whole period in one pass each, and return the balance rows written.
 
     The eve is seeded from the source if the mart does not hold it yet, or if ``reseed`` is set.
@@ -74,7 +77,7 @@ def resume_backfill(warehouse: Warehouse, detail: DetailLayer, period: Period) -
         for gap in _gaps(period, with_turnover):
             fill_turnover(warehouse, detail, gap)
         first_gap = next(_gaps(period, with_turnover & with_balances), None)
-        remaining = first_gap and Period(first_gap.first, period.last)
+        remaining = Period(first_gap.first, period.last) if first_gap else None
         run.rows = fill_balances(warehouse, detail, remaining) if remaining else 0
     return remaining
 

@@ -26,7 +26,7 @@ def close_month(
     month = Period.month_of(day_in_month)
     with warehouse.audit.run("close_month", str(month)) as run:
         load_detail_layer(warehouse, input_folder)
-        detail = DetailLayer.read(warehouse)
+        detail = DetailLayer.read(warehouse, month)
         is_first_month = month.eve - ONE_DAY not in warehouse.table(BALANCE_MART).days()
         backfill(warehouse, detail, month, reseed=is_first_month)
         run.rows = fill_report(warehouse, detail, month.last + ONE_DAY)

@@ -46,6 +46,7 @@ def export_report(
         work = parent.new_work_folder("_export")
         run.rows = _write_months(warehouse.read(REPORT), work / "parts", work / name)
         (work / name).move_to(parent / name)
+        work.discard()
     return str(parent / name)
 
 
@@ -78,7 +79,9 @@ def import_export(warehouse: Warehouse, path: str, copy: Table = REPORT_COPY_BY_
     return run.rows
 
 
-def _append_fit_files(warehouse: Warehouse, checked: DataFrame, copy: Table) -> tuple[DataFrame, int]:
+def _append_fit_files(
+    warehouse: Warehouse, checked: DataFrame, copy: Table
+) -> tuple[DataFrame, int]:
     table = warehouse.table(copy)
     checked = materialize(checked)
     stored = table.read() if table.exists() else None
@@ -99,8 +102,14 @@ def _write_months(report: DataFrame, parts: Location, target: Location) -> int:
         (target / "empty.csv").write_text(report_files.HEADER_LINE + LINE_END)
         return 0
     headers = lines.select("month", F.lit(True), F.lit(report_files.HEADER_LINE)).distinct()
-    files = lines.union(headers).repartition("month").sortWithinPartitions("month", F.desc("is_header"))
-    files.drop("is_header").write.partitionBy("month").text(str(parts), "none", LINE_END)
+    (
+        lines.union(headers)
+        .repartition("month")
+        .sortWithinPartitions("month", F.desc("is_header"))
+        .drop("is_header")
+        .write.partitionBy("month")
+        .text(str(parts), compression="none", lineSep=LINE_END)
+    )
     for folder in parts.names():
         if folder.startswith("month="):
             (part,) = (parts / folder).names()

@@ -85,7 +85,8 @@ def _restate_turnover(
         if not days:
             run.rows = changes.clear()
             return
-        both = at_new_rates(mart.read(days), accounts, old_rates, new_rates, Period(days[0], days[-1]))
+        period = Period(days[0], days[-1])
+        both = at_new_rates(mart.read(days), accounts, old_rates, new_rates, period)
         restated, _ = side_by_side(
             warehouse.spark,
             [lambda: mart.stage(both, days), lambda: changes.replace(changed_turnover(both))],

@@ -49,17 +49,17 @@ def score_newer_deals(loans: LoanSources, held_out_from: date) -> DataFrame:
     summary = ["count(*)", "count_if(took_holiday)", "coalesce(avg(size), 0)"]
     count, takers, usual_size = examples.where(is_training).selectExpr(*summary).first()
     if takers in (0, count):
-        share = F.lit((takers + 1) / (count + 2))
-        return examples.where(is_held_out).select("deal_rk", "took_holiday", share.alias("probability"))
+        share = F.lit((takers + 1) / (count + 2)).alias("probability")
+        return examples.where(is_held_out).select("deal_rk", "took_holiday", share)
 
     hasher = FeatureHasher(
         inputCols=["relative_size", "deal_type", "product", "department"],
         outputCol="features",
         numFeatures=_HASHED_FEATURES,
     )
-    relative_size = F.coalesce(F.col("size") - usual_size, F.lit(0.0))
+    relative_size = f"coalesce(size - {usual_size}D, 0) AS relative_size"
     vectors = hasher.transform(
-        examples.withColumns({"relative_size": relative_size, "label": F.expr("double(took_holiday)")})
+        examples.selectExpr("*", relative_size, "int(took_holiday) AS label")
     )
     learner = LogisticRegression(
         regParam=_PRIOR_PRECISION / count, standardization=False, maxIter=40, tol=1e-4

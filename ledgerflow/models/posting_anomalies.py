@@ -30,7 +30,7 @@ _WEEKDAYS = range(7)
 
 
 def score_postings(detail: DetailLayer) -> DataFrame:
-    """Every posting with its rouble amount, three surprises, their ``score`` and ``main_reason``."""
+    """Every posting with its rouble amount, three surprises, ``score`` and ``main_reason``."""
     payments = _payments(detail)
     payer, pair = ["debit_account_rk"], ["debit_account_rk", "credit_account_rk"]
     partners = with_copies(detail.postings.select(*pair), "to_partner")

@@ -19,7 +19,7 @@ from ledgerflow.sources.scratch import materialize
 
 
 def forecast_debit_turnover(detail: DetailLayer, training: Period, horizon: Period) -> DataFrame:
-    """``forecast_rub`` and ``actual_rub`` for each horizon day and ledger account seen in training."""
+    """Forecast and actual value per horizon day, for the ledger accounts seen in training."""
     series = _daily_series(detail, training, Period(training.first, horizon.last)).selectExpr(
         "*", "weekday(on_date) AS weekday", "greatest(weekday(on_date), 4) AS day_type"
     )

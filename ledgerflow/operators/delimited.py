@@ -70,7 +70,9 @@ def read_cells(
 
 def parse_cells(cells: DataFrame, fields: Iterable[Field], dialect: Dialect) -> DataFrame:
     """Add each field's typed value under its own name; null where its cell does not parse."""
-    return cells.withColumns({f.name: parse_value(f"{f.name}_text", f.type, dialect) for f in fields})
+    return cells.withColumns(
+        {f.name: parse_value(f"{f.name}_text", f.type, dialect) for f in fields}
+    )
 
 
 def unparsed(fields: Iterable[Field]) -> Column:

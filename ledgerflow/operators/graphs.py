@@ -69,7 +69,7 @@ def page_rank(
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     try:
         for _ in range(iterations):
-            senders = scores.selectExpr("node", "score", "explode(sequence(0, shards - 1)) AS shard")
+            senders = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
             sent = shares.join(senders, ["node", "shard"]).selectExpr(
                 "target AS node", "score * share AS received", "1 AS shards"
             )

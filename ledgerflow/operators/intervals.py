@@ -42,12 +42,16 @@ def merge_adjacent(intervals: DataFrame, by: Sequence[str], *measures: Column) -
     return (
         intervals.withColumn("days_skipped", days_skipped)
         .groupBy(*by, "days_skipped")
-        .agg(F.expr("min(valid_from) AS valid_from"), F.expr("max(valid_to) AS valid_to"), *measures)
+        .agg(
+            F.expr("min(valid_from) AS valid_from"), F.expr("max(valid_to) AS valid_to"), *measures
+        )
         .drop("days_skipped")
     )
 
 
-def left_join_over_time(left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys) -> DataFrame:
+def left_join_over_time(
+    left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys
+) -> DataFrame:
     """The left join on ``key`` of the rows valid on a day, for all days at once.
 
     A left row is cut wherever a right row of its key begins or ceases to be valid. Both sides are

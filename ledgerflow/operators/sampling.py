@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import broadcast_if_small
+from ledgerflow.operators.keys import with_copies
 from ledgerflow.sources.scratch import materialize_counted
 
 
 def sample_per_stratum(
-    rows: DataFrame, stratum: str, size: int, seed: int = 0, buckets: int = 1024
+    rows: DataFrame, stratum: str, size: int, seed: int = 0, buckets: int = 4096
 ) -> DataFrame:
     """Draw ``size`` rows of each stratum without replacement, or all if it has fewer.
 
@@ -22,11 +23,8 @@ def sample_per_stratum(
     hashed = rows.selectExpr("*", f"xxhash64({seed}, {', '.join(rows.columns)}) AS lot")
     hashed = hashed.selectExpr("*", f"pmod(lot, {buckets}) AS bucket")
     chosen, chosen_count = materialize_counted(_drawn_places(hashed, stratum, size, seed))
-    candidates = (
-        hashed.join(broadcast_if_small(chosen, chosen_count), [stratum, "bucket"], "left_semi")
-        .groupBy(*hashed.columns)
-        .agg(F.expr("count(*) AS copies"))
-    )
+    chosen = broadcast_if_small(chosen, chosen_count)
+    candidates = with_copies(hashed.join(chosen, [stratum, "bucket"], "left_semi"))
     in_bucket = f"PARTITION BY {stratum}, bucket ORDER BY lot, {', '.join(rows.columns)}"
     return (
         candidates.selectExpr("*", f"sum(copies) OVER ({in_bucket}) AS through")
@@ -37,20 +35,30 @@ def sample_per_stratum(
 
 
 def _drawn_places(hashed: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
-    """One row per draw: its stratum, its bucket and its ``place`` in that bucket, from 0."""
-    counts = (
-        hashed.groupBy(stratum, "bucket")
-        .agg(F.expr("count(*) AS held"))
+    """One row per draw: its stratum, its bucket and its ``place`` in that bucket, from 0.
+
+    Draw n takes the stratum's row number (start + n * stratum_rows) DIV draws.
+    """
+
+    def draws_before(row_number: str) -> str:
+        return f"(({row_number}) * draws - start + stratum_rows - 1) DIV stratum_rows"
+
+    return (
+        with_copies(hashed.select(stratum, "bucket"), "held")
         .selectExpr(
             "*",
             f"sum(held) OVER (PARTITION BY {stratum} ORDER BY bucket) - held AS before",
             f"sum(held) OVER (PARTITION BY {stratum}) AS stratum_rows",
         )
-    )
-    start = f"pmod(xxhash64('start', {seed}, {stratum}), stratum_rows)"
-    places = f"transform(sequence(0, {size - 1}), n -> ({start} + n * stratum_rows) DIV {size})"
-    return (
-        counts.selectExpr("*", f"explode(array_distinct({places})) AS drawn")
-        .where("drawn >= before AND drawn < before + held")
-        .selectExpr(stratum, "bucket", "drawn - before AS place", "stratum_rows")
+        .selectExpr(
+            "*",
+            f"least({size}, stratum_rows) AS draws",
+            f"pmod(xxhash64('start', {seed}, {stratum}), stratum_rows) AS start",
+            f"{draws_before('before')} AS first_draw",
+            f"{draws_before('before + held')} - 1 AS last_draw",
+        )
+        .where("first_draw <= last_draw")
+        .selectExpr("*", "explode(sequence(first_draw, last_draw)) AS draw")
+        .withColumn("place", F.expr("(start + draw * stratum_rows) DIV draws - before"))
+        .select(stratum, "bucket", "place", "stratum_rows")
     )

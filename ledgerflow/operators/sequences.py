@@ -22,7 +22,7 @@ from ledgerflow.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in ``order`` within each ``key``: the ``short`` keys whole, the ``long`` ones in blocks."""
+    """Rows in ``order`` within each ``key``: ``short`` keys whole, ``long`` ones in blocks."""
 
     key: Sequence[str]
     order: Sequence[str]
@@ -106,7 +106,9 @@ class Sequences:
 
         def folded(rows: DataFrame, window: str) -> DataFrame:
             over = f"OVER ({window} ROWS BETWEEN {frame})"
-            return rows.withColumns({name: F.expr(f"{fold} {over}") for name, fold in folds.items()})
+            return rows.withColumns(
+                {name: F.expr(f"{fold} {over}") for name, fold in folds.items()}
+            )
 
         short = folded(self.short.withColumns(terms), _window(self.key, self.order))
         if self.long is None:

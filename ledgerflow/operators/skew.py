@@ -37,7 +37,11 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
         self._rows = rows
-        self._partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        settings = rows.sparkSession.conf
+        self._partitions = int(
+            settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+            or settings.get("spark.sql.shuffle.partitions")
+        )
         buckets = self._partitions * _BUCKETS_PER_PARTITION
         self._bucket = f"pmod(xxhash64({', '.join(key)}), {buckets})"
 

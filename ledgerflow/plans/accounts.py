@@ -97,7 +97,9 @@ _ACCOUNT_RULES = {
 
 def rule_violations(detail: DetailLayer) -> DataFrame:
     """One row per account version and rule that it breaks, judged against the dictionaries."""
-    codes = detail.currencies.groupBy("currency_rk").agg(F.expr("collect_set(currency_code) AS codes"))
+    codes = detail.currencies.groupBy("currency_rk").agg(
+        F.expr("collect_set(currency_code) AS codes")
+    )
     ledger = detail.ledger.selectExpr("*", "true AS in_ledger")
     accounts = with_ledger(described(detail.accounts), ledger, ["in_ledger", "characteristic"])
     accounts = accounts.join(broadcast_if_small(codes), "currency_rk", "left")

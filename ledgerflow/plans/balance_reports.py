@@ -73,8 +73,9 @@ def revaluation(detail: DetailLayer, period: Period) -> DataFrame:
 
     A missing rate stays null here: a default of 1 would show up as a huge revaluation.
     """
-    foreign = intervals_from_detail(detail, period, "currency_rk", "is_rouble").where("NOT is_rouble")
-    month_ends = with_currency_rate(on_days(foreign, period.month_ends()), detail.rates, period)
+    intervals = intervals_from_detail(detail, period, "currency_rk", "is_rouble")
+    foreign = on_days(intervals.where("NOT is_rouble"), period.month_ends())
+    month_ends = with_currency_rate(foreign, detail.rates, period)
     return month_ends.withColumn("market_rub", converted("balance_out", "quoted_rate")).select(
         "on_date",
         "account_rk",

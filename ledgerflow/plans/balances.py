@@ -31,8 +31,8 @@ def opening_balances(detail: DetailLayer, day: date) -> DataFrame:
     """The source system's balances of a day, valued at their accounts' rates of that day."""
     period = Period.day(day)
     snapshot = detail.balances.where(period.holds("on_date")).drop("currency_rk")
-    valued = with_account_rate(snapshot, detail, period)
-    return valued.withColumn("balance_out_rub", converted("balance_out")).select(*BALANCE_MART.columns)
+    rated = with_account_rate(snapshot, detail, period)
+    return rated.select(*snapshot.columns, converted("balance_out").alias("balance_out_rub"))
 
 
 def stretches(accounts: DataFrame, period: Period, columns: Sequence[str] = ()) -> DataFrame:

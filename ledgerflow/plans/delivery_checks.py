@@ -57,7 +57,9 @@ def date_spellings(delivery: Delivery) -> DataFrame:
     """Each distinct text in a date column, with its count, its format and the day it names."""
 
     def date_cells(feed: Feed) -> DataFrame:
-        pairs = [f"'{header}', {f.name}_text" for header, f in feed.fields.items() if f.type == "date"]
+        pairs = [
+            f"'{header}', {f.name}_text" for header, f in feed.fields.items() if f.type == "date"
+        ]
         readable = delivery.cells(feed).where("NOT bad_cell_count")
         return readable.selectExpr(
             "feed", f"stack({len(pairs)}, {', '.join(pairs)}) AS (header, raw_text)"
@@ -81,7 +83,9 @@ def keys_delivered_twice(delivery: Delivery) -> DataFrame:
 
     def keyed_lines(feed: Feed) -> DataFrame:
         values = f"to_json(struct({', '.join(_value_columns(feed))})) AS row_values"
-        return accepted(delivery.check(feed)).selectExpr(*feed.labelled_key, *DELIVERY_ORDER, values)
+        return accepted(delivery.check(feed)).selectExpr(
+            *feed.labelled_key, *DELIVERY_ORDER, values
+        )
 
     repeats = repeated_keys(
         union_all(keyed_lines(feed) for feed in FEEDS if feed.table.key),
@@ -140,5 +144,7 @@ def _value_columns(feed: Feed) -> list[str]:
 
 
 def _array_per_feed(names: Mapping[str, Iterable[str]]) -> Column:
-    cases = " ".join(f"WHEN '{feed}' THEN {delimited.name_array(headers)}" for feed, headers in names.items())
+    cases = " ".join(
+        f"WHEN '{feed}' THEN {delimited.name_array(headers)}" for feed, headers in names.items()
+    )
     return F.expr(f"CASE feed {cases} END")

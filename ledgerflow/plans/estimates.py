@@ -103,7 +103,9 @@ def busiest_accounts(postings: DataFrame, share: float = 0.0015) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
     )
     return (
-        sides.selectExpr("side", "total_postings", f"inline(approx_top_k_estimate(sketch, {listed}))")
+        sides.selectExpr(
+            "side", "total_postings", f"inline(approx_top_k_estimate(sketch, {listed}))"
+        )
         .where(f"count >= {share} * total_postings")
         .selectExpr("side", "item AS account_rk", "count AS postings", "total_postings")
     )

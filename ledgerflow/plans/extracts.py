@@ -121,16 +121,15 @@ class Delivery:
             NULL_VALUE: breaks(fields, NULL_VALUE),
             TOO_LONG: breaks(fields, TOO_LONG),
         }
-        values = (
-            f"IF({f.name}_absent, 0, {f.name}) AS {f.name}" if f.name in feed.zero_if_absent else f.name
-            for f in fields
-        )
+        defaulted = {
+            name: f"IF({name}_absent, 0, {name}) AS {name}" for name in feed.zero_if_absent
+        }
         return delimited.with_first_reason(parsed, faults).selectExpr(
             "feed",
             *DELIVERY_ORDER,
             "reason",
             "IF(reason IS NULL, NULL, line_text) AS line_text",
-            *values,
+            *(defaulted.get(f.name, f.name) for f in fields),
         )
 
 

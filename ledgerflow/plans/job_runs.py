@@ -85,7 +85,7 @@ def volume_anomalies(log: DataFrame, history: int = 7, factor: int = 2) -> DataF
 
 
 def judge_starts(log: DataFrame, patience: timedelta) -> DataFrame:
-    """Every STARTED entry with its ``deadline`` and ``alert``, which is null after a timely success.
+    """Every STARTED entry with its ``deadline`` and its ``alert``, null after a timely success.
 
     Time is cut into slots as long as the patience. An outcome is in time if it is the last one
     of the start's own slot and not earlier, or the first of the next slot and not too late. So
@@ -96,7 +96,9 @@ def judge_starts(log: DataFrame, patience: timedelta) -> DataFrame:
         "*", f"(at - pmod(at, {limit})) DIV {limit} AS slot"
     )
     bounds = (
-        F.expr(f"{fold}(at) FILTER (WHERE status = '{status}' AND ahead = {ahead}) AS {name}_{status}")
+        F.expr(
+            f"{fold}(at) FILTER (WHERE status = '{status}' AND ahead = {ahead}) AS {name}_{status}"
+        )
         for status in (SUCCESS, FAILED)
         for name, fold, ahead in (("last", "max", 0), ("next", "min", 1))
     )
@@ -141,9 +143,8 @@ def _runs(log: DataFrame) -> DataFrame:
         },
         include_current=False,
     )
-    closes = (
-        f"previous.status = '{STARTED}' AND status IN ('{SUCCESS}', '{FAILED}') AND end_time IS NULL"
-    )
+    is_outcome = f"status IN ('{SUCCESS}', '{FAILED}') AND end_time IS NULL"
+    closes = f"previous.status = '{STARTED}' AND {is_outcome}"
     # An outcome takes over the id and the time of the start that it closes, and supersedes it.
     claims = in_order.rows.selectExpr(
         f"IF({closes}, previous.log_id, log_id) AS log_id",

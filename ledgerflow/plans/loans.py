@@ -58,7 +58,8 @@ def source_counts(loans: LoanSources, as_of: date) -> DataFrame:
     """One row with the sizes of the three sources and of their mart."""
     sources = {"deal": loans.deals, "holiday": loans.holidays, "product": loans.products}
     counts = (
-        rows.selectExpr("count(*)").scalar().alias(f"{name}_count") for name, rows in sources.items()
+        rows.selectExpr("count(*)").scalar().alias(f"{name}_count")
+        for name, rows in sources.items()
     )
     return mart_size(loans, as_of).select(*counts, F.expr("row_count AS dm_count"))
 
@@ -131,7 +132,9 @@ def holiday_exposure(loans: LoanSources, period: Period) -> DataFrame:
     A deal counts once, by its latest-starting valid row, then the greatest sum and product.
     """
     month_ends = period.month_ends()
-    versions = _as_intervals(loans.deals, "deal_rk", "effective_from_date", "deal_sum", "product_rk")
+    versions = _as_intervals(
+        loans.deals, "deal_rk", "effective_from_date", "deal_sum", "product_rk"
+    )
     deals = last_per_key(
         on_days(versions.where("deal_rk IS NOT NULL"), month_ends),
         ["deal_rk", "on_date"],
@@ -158,11 +161,12 @@ def holiday_exposure(loans: LoanSources, period: Period) -> DataFrame:
 
 
 def holiday_overruns(loans: LoanSources, as_of: date) -> DataFrame:
-    """The deals whose holidays ran, or on the as-of date still run, past their last possible day."""
+    """The deals whose holidays ran, or still run, past their last possible day."""
     valid = current(loans, as_of)
     end = f"coalesce(loan_holiday_fact_finish_date, DATE'{as_of}')"
+    days_over = f"datediff({end}, loan_holiday_last_possible_date) AS days_over"
     overruns = (
-        valid.holidays.selectExpr("*", f"datediff({end}, loan_holiday_last_possible_date) AS days_over")
+        valid.holidays.selectExpr("*", days_over)
         .where("deal_rk IS NOT NULL AND days_over > 0")
         .distinct()
         .groupBy("deal_rk")
@@ -197,7 +201,7 @@ def rival_versions(loans: LoanSources) -> DataFrame:
 
 
 def _joined(valid: LoanSources, count_copies: bool = False) -> DataFrame:
-    """The joined sources. Copies of a row can be counted, as ``<source>_copies``, and joined once."""
+    """The joined sources, optionally with repeated rows counted in ``<source>_copies``."""
 
     def prepared(rows: DataFrame, name: str) -> DataFrame:
         rows = with_copies(rows, f"{name}_copies") if count_copies else rows

@@ -84,7 +84,7 @@ def stray_accounts(detail: DetailLayer) -> DataFrame:
 
 
 def double_entry(detail: DetailLayer, tolerance: int = 1) -> DataFrame:
-    """Per day, both sides' rouble totals and the postings whose legs differ by over ``tolerance``."""
+    """Per day, both rouble totals and the postings whose legs differ by over ``tolerance``."""
     # The exact products have 38 digits. Dropping one unused digit leaves room to subtract them
     # without losing a decimal place.
     valued = rated_postings(detail).selectExpr(

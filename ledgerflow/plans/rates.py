@@ -56,7 +56,7 @@ def days_with_changed_rates(old: DataFrame, new: DataFrame, period: Period) -> D
     """The days (``on_date``) on which two rate tables convert some currency differently."""
 
     def applied(rates: DataFrame, name: str) -> DataFrame:
-        return daily_rates(rates, period).selectExpr("currency_rk", "on_date", f"quoted_rate AS {name}")
+        return daily_rates(rates, period).withColumnRenamed("quoted_rate", name)
 
     return (
         applied(old, "old")
@@ -75,7 +75,9 @@ def coverage_gaps(detail: DetailLayer, period: Period) -> DataFrame:
         .join(covered, ["currency_rk", "on_date"], "left_anti")
         .selectExpr("currency_rk", "on_date AS valid_from", "on_date AS valid_to")
     )
-    quotes = detail.rates.selectExpr("currency_rk", "data_actual_date AS valid_from", "reduced_cource")
+    quotes = detail.rates.selectExpr(
+        "currency_rk", "data_actual_date AS valid_from", "reduced_cource"
+    )
     # Quotes have no valid_to, so each sorts before a gap that begins on its day.
     in_order = "PARTITION BY currency_rk ORDER BY valid_from, valid_to NULLS FIRST"
     return (

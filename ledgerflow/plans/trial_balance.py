@@ -122,7 +122,7 @@ def overstatement(figures: DataFrame, detail: DetailLayer, month: Period) -> Dat
 
 
 def mixed_sides(report: DataFrame) -> DataFrame:
-    """The ledger accounts that have several rows in a month because their accounts' sides differ."""
+    """The ledger accounts with several rows in a month because their accounts' sides differ."""
     sides = F.expr("array_join(sort_array(collect_set(characteristic)), ',') AS sides")
     return repeated_keys(report, ["from_date", "ledger_account"], sides).drop("row_count")
 

@@ -81,7 +81,11 @@ def at_new_rates(
 def changed_turnover(reconverted: DataFrame) -> DataFrame:
     """Those rows of :func:`at_new_rates` whose rouble amounts differ from the old ones."""
     changed = reconverted.withColumnsRenamed(
-        {"rate": "new_rate", "credit_amount_rub": "new_credit_rub", "debet_amount_rub": "new_debit_rub"}
+        {
+            "rate": "new_rate",
+            "credit_amount_rub": "new_credit_rub",
+            "debet_amount_rub": "new_debit_rub",
+        }
     )
     return changed.where("old_credit_rub != new_credit_rub OR old_debit_rub != new_debit_rub")
 

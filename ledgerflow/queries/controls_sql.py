@@ -66,7 +66,8 @@ _CURRENCY_DAYS = f"""(
 
 RATE_COVERAGE_GAPS = f"""
     WITH uncovered AS (
-        SELECT *, on_date - (row_number() OVER (PARTITION BY currency_rk ORDER BY on_date))::INT AS run
+        SELECT *,
+            on_date - (row_number() OVER (PARTITION BY currency_rk ORDER BY on_date))::INT AS run
         FROM {with_quote(_CURRENCY_DAYS, "on_date")} WHERE quoted IS NULL)
     SELECT *, (SELECT arg_max(reduced_cource, data_actual_date) FROM md_exchange_rate_d AS r
                WHERE r.currency_rk = gap.currency_rk AND data_actual_date <= gap_from
@@ -95,7 +96,8 @@ UNKNOWN_POSTING_ACCOUNTS = f"""
            {total("if(side = 'credit', amount, 0)")} AS credit_amount,
            {total("if(side = 'debit', amount, 0)")} AS debit_amount
     FROM {with_version(LEGS, "oper_date")}
-    LEFT JOIN (SELECT account_rk, min(data_actual_date) AS opened, max(data_actual_end_date) AS closed
+    LEFT JOIN (SELECT account_rk,
+                      min(data_actual_date) AS opened, max(data_actual_end_date) AS closed
                FROM md_account_d GROUP BY account_rk) USING (account_rk)
     WHERE account_number IS NULL GROUP BY ALL"""
 
@@ -144,12 +146,12 @@ POSTING_REVERSAL_MATCHING = """
             AND (o.oper_date, o.received_at) <= (r.oper_date, r.received_at))
     SELECT * EXCLUDE (queue, turn, used) FROM reversals JOIN served USING (queue, turn)"""
 
-_ACCOUNTS_AT_QUARTER_END = "(SELECT DISTINCT account_rk, DATE '2018-03-31' AS as_of FROM md_account_d)"
+_ACCOUNTS = "(SELECT DISTINCT account_rk, DATE '2018-03-31' AS as_of FROM md_account_d)"
 
 DORMANT_ACCOUNTS = f"""
     SELECT account_rk, ledger_account, last_moved, (as_of - last_moved)::INTEGER AS idle_days,
            on_date AS balance_date, balance_out
-    FROM {with_version(_ACCOUNTS_AT_QUARTER_END, "as_of")}
+    FROM {with_version(_ACCOUNTS, "as_of")}
     LEFT JOIN (SELECT account_rk, max(oper_date) AS last_moved FROM {LEGS}
                WHERE amount <> 0 AND oper_date <= DATE '2018-03-31' GROUP BY ALL) USING (account_rk)
     LEFT JOIN (SELECT DISTINCT ON (account_rk) account_rk, on_date, balance_out FROM ft_balance_f

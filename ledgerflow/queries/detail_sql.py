@@ -61,7 +61,8 @@ def checked_lines(feed: Feed) -> str:
 
     def text(header: str, field: Field) -> str:
         cell = f"nullif(cells[list_position(names, '{header}')], '')"
-        return f"if('{header}' IN names, {cell}, '0')" if field.name in feed.zero_if_absent else cell
+        absent = "'0'" if field.name in feed.zero_if_absent else "NULL"
+        return f"if('{header}' IN names, {cell}, {absent})"
 
     def unparsed(group: Iterable[Field]) -> str:
         return _any(f"({f.name}_text IS NOT NULL AND {f.name} IS NULL)" for f in group)
@@ -135,7 +136,8 @@ def _attempts(feed: Feed) -> str:
     return f"""
         SELECT *, {_size(feed, "loaded")} AS rows_stored FROM (
             SELECT attempt, '{feed.name}' AS table_name,
-                   (attempt = 2 OR {extracts.ACCOUNT_FEED not in so_far}) AND {_arrived(*so_far)} AS loaded
+                   (attempt = 2 OR {extracts.ACCOUNT_FEED not in so_far})
+                       AND {_arrived(*so_far)} AS loaded
             FROM (VALUES (1), (2)) AS attempts(attempt))"""
 
 
@@ -180,7 +182,8 @@ def _repeated_keys(feed: Feed) -> str:
 
 def _change_preview(feed: Feed) -> str:
     changes = ", ".join(
-        f"if(delivered.{name} IS DISTINCT FROM stored.{name}, '{name}', NULL)" for name in _values(feed)
+        f"if(delivered.{name} IS DISTINCT FROM stored.{name}, '{name}', NULL)"
+        for name in _values(feed)
     )
     return f"""
         SELECT {", ".join(feed.labelled_key)},

@@ -16,20 +16,20 @@ from ledgerflow.queries.shared_sql import (
 )
 
 _QUARTER_BALANCES = f"(FROM {balance_mart('2018-03-31')} WHERE on_date >= DATE '2018-01-01')"
-_ACCOUNTS_AT_JANUARY_END = "(SELECT DISTINCT account_rk, DATE '2018-01-31' AS day FROM md_account_d)"
+_ACCOUNTS = "(SELECT DISTINCT account_rk, DATE '2018-01-31' AS day FROM md_account_d)"
 
 ACCOUNT_SNAPSHOT = f"""
     SELECT account_rk, account_number, char_type, currency_code,
            if(currency_code {ROUBLE}, 'rub', 'val') AS currency_class,
            {iso_code("account.currency_rk", "day")} AS code_iso_char,
            ledger_account, chapter, ledger_account_name
-    FROM {with_version(_ACCOUNTS_AT_JANUARY_END, "day")} AS account
+    FROM {with_version(_ACCOUNTS, "day")} AS account
     LEFT JOIN {LATEST_LEDGER} USING (ledger_account)
     WHERE account_number IS NOT NULL"""
 
 POSTING_LEGS_IN_ROUBLES = f"""
-    SELECT oper_date, side, account_rk, counterparty_rk, ledger_account, currency_code, amount, rate,
-           quoted IS NULL AS rate_defaulted, {money(times("amount"))} AS amount_rub
+    SELECT oper_date, side, account_rk, counterparty_rk, ledger_account, currency_code, amount,
+           rate, quoted IS NULL AS rate_defaulted, {money(times("amount"))} AS amount_rub
     FROM {with_rate(LEGS, "oper_date")}"""
 
 _SIGNED_AMOUNT = """
@@ -37,8 +37,8 @@ _SIGNED_AMOUNT = """
                                     WHEN 'Пdebit' THEN -1 WHEN 'Пcredit' THEN 1 END"""
 
 ACCOUNT_STATEMENT = f"""
-    SELECT account_rk, count(*) OVER so_far AS line_no, oper_date, received_at, side, counterparty_rk,
-           amount,
+    SELECT account_rk, count(*) OVER so_far AS line_no, oper_date, received_at, side,
+           counterparty_rk, amount,
            {money(f"coalesce(opening, 0) + coalesce(sum({_SIGNED_AMOUNT}) OVER so_far, 0)")}
                AS running_balance
     FROM {with_version(LEGS, "oper_date")}
@@ -81,14 +81,16 @@ ROLLING_TURNOVER = f"""
 AVERAGE_DAILY_BALANCE = f"""
     SELECT date_trunc('month', on_date)::DATE AS month_start, account_rk,
            count(*)::INTEGER AS days_valid,
-           sum(balance_out_rub)::VARCHAR::DOUBLE / day(last_day(min(on_date))) AS average_balance_rub,
+           sum(balance_out_rub)::VARCHAR::DOUBLE / day(last_day(min(on_date)))
+               AS average_balance_rub,
            min(balance_out_rub) AS lowest_balance_rub, max(balance_out_rub) AS highest_balance_rub
     FROM {_QUARTER_BALANCES} GROUP BY ALL"""
 
 _MONTH_END_BALANCES = f"(FROM {_QUARTER_BALANCES} WHERE on_date = last_day(on_date))"
 
 FX_REVALUATION = f"""
-    SELECT on_date, account_rk, currency_rk, balance_out, balance_out_rub AS book_rub, quoted AS rate,
+    SELECT on_date, account_rk, currency_rk, balance_out, balance_out_rub AS book_rub,
+           quoted AS rate,
            {money(times("balance_out", "quoted"))} AS market_rub,
            {money("market_rub - book_rub")} AS revaluation_rub
     FROM {with_rate(_MONTH_END_BALANCES, "on_date")} WHERE currency_code NOT {ROUBLE}"""
@@ -102,9 +104,13 @@ CURRENCY_POSITION = f"""
           FROM {with_version(_QUARTER_BALANCES, "on_date")} GROUP BY ALL) AS sums"""
 
 NEGATIVE_BALANCE_SPELLS = f"""
-    SELECT account_rk, min(on_date) AS first_day, max(on_date) AS last_day, count(*)::INTEGER AS days,
-           min(balance_out) AS lowest_balance, first(on_date ORDER BY balance_out, on_date) AS lowest_on,
+    SELECT account_rk, min(on_date) AS first_day, max(on_date) AS last_day,
+           count(*)::INTEGER AS days,
+           min(balance_out) AS lowest_balance,
+           first(on_date ORDER BY balance_out, on_date) AS lowest_on,
            max(on_date) = DATE '2018-03-31' AS ongoing
-    FROM (SELECT *, on_date - (row_number() OVER (PARTITION BY account_rk ORDER BY on_date))::INT AS run
-          FROM {_QUARTER_BALANCES} WHERE balance_out < 0)
+    FROM (
+        SELECT *,
+            on_date - (row_number() OVER (PARTITION BY account_rk ORDER BY on_date))::INT AS run
+        FROM {_QUARTER_BALANCES} WHERE balance_out < 0)
     GROUP BY account_rk, run"""

@@ -1,4 +1,4 @@
-"""The steps from postings to the trial balance, one query each, for tracing a figure to its source."""
+"""The steps from postings to the trial balance, one query each, for tracing a figure back."""
 
 from __future__ import annotations
 
@@ -143,7 +143,9 @@ def rate_weighted_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's rouble credit and debit over all days, rounded only after summing."""
     detail = read_detail(spark, folder)
     days, period = turnover.native_turnover(detail.postings), posting_period(detail.postings)
-    sums = (total(f"{side} * rate").alias(f"{side}_rub") for side in ("credit_amount", "debet_amount"))
+    sums = (
+        total(f"{side} * rate").alias(f"{side}_rub") for side in ("credit_amount", "debet_amount")
+    )
     return rates.with_account_rate(days, detail, period).groupBy("account_rk").agg(*sums)
 
 

@@ -16,7 +16,9 @@ from ledgerflow.queries.shared_sql import (
 from ledgerflow.schemas import REPORT_AMOUNTS
 
 _IN_JANUARY = "BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'"
-_BALANCES = with_rate("(SELECT * RENAME (currency_rk AS own_currency) FROM ft_balance_f)", "on_date")
+_BALANCES = with_rate(
+    "(SELECT * RENAME (currency_rk AS own_currency) FROM ft_balance_f)", "on_date"
+)
 
 DATE_SLICE = f"SELECT * FROM ft_posting_f WHERE oper_date {_IN_JANUARY}"
 
@@ -76,7 +78,8 @@ ROUND_MONEY = f"""
     SELECT on_date, account_rk, balance_out_rub, {money("round(balance_out_rub, 2)")} AS rounded
     FROM ({FX_CONVERSION})"""
 
-DAY_OFFSET = "SELECT on_date + 1 AS on_date, account_rk, balance_out AS balance_in FROM ft_balance_f"
+DAY_OFFSET = """
+    SELECT on_date + 1 AS on_date, account_rk, balance_out AS balance_in FROM ft_balance_f"""
 
 FULL_OUTER_MERGE = f"""
     SELECT oper_date AS on_date, account_rk, count(*) AS legs,
@@ -84,7 +87,8 @@ FULL_OUTER_MERGE = f"""
            {total("if(side = 'debit', amount, 0)")} AS debet_amount
     FROM {LEGS} GROUP BY ALL"""
 
-NONZERO_ACTIVITY = f"SELECT * FROM ({FULL_OUTER_MERGE}) WHERE (credit_amount, debet_amount) <> (0, 0)"
+NONZERO_ACTIVITY = f"""
+    SELECT * FROM ({FULL_OUTER_MERGE}) WHERE (credit_amount, debet_amount) <> (0, 0)"""
 
 GROUPED_SUM = f"SELECT account_rk, side, {total('amount')} AS amount FROM {LEGS} GROUP BY ALL"
 

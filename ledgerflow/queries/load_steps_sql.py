@@ -20,10 +20,13 @@ BLANK_TO_NULL = SOUND_REPORT_LINES
 def _broken_constraints(feed: Feed) -> str:
     fields = feed.fields.values()
     checks = [f"('null_value', '{f.name}', {f.name} IS NULL)" for f in fields if not f.nullable]
-    checks += [f"('too_long', '{f.name}', length({f.name}) > {f.length})" for f in fields if f.length]
+    checks += [
+        f"('too_long', '{f.name}', length({f.name}) > {f.length})" for f in fields if f.length
+    ]
     return f"""
         SELECT feed, file_id, line_no, rule, column_name
-        FROM {checked_lines(feed)}, (VALUES {", ".join(checks)}) AS checks(rule, column_name, broken)
+        FROM {checked_lines(feed)},
+            (VALUES {", ".join(checks)}) AS checks(rule, column_name, broken)
         WHERE broken AND reason IN ('null_value', 'too_long')"""
 
 

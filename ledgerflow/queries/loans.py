@@ -27,7 +27,7 @@ def loan_holiday_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loan_mart_rebuild_swap(spark: SparkSession, folder: str) -> DataFrame:
-    """The sizes of the year-end mart, of a quarter-end candidate, and of the mart after the swap."""
+    """The sizes of the year-end mart, a quarter-end candidate, and the mart after the swap."""
     warehouse, loans = scratch_warehouse(spark), read_loans(spark, folder)
     side_by_side(
         spark,

@@ -16,12 +16,13 @@ def effective(row: str, day: str) -> str:
 def mart(day: str) -> str:
     """The loan-holiday mart as of a day."""
     starts = "deal.effective_from_date, holiday.effective_from_date, product.effective_from_date"
-    ends = f"deal.effective_to_date, holiday.effective_to_date, product.effective_to_date, {END_OF_TIME}"
+    ends = "deal.effective_to_date, holiday.effective_to_date, product.effective_to_date"
     return f"""
         SELECT deal.deal_rk, list_max([{starts}]) AS effective_from_date,
-               list_min([{ends}])::VARCHAR AS effective_to_date,
+               list_min([{ends}, {END_OF_TIME}])::VARCHAR AS effective_to_date,
                agreement_rk, client_rk, department_rk, deal.product_rk, product_name, deal_type_cd,
-               deal_start_date, deal_name, deal_num AS deal_number, deal_sum, COLUMNS('^loan_holiday_')
+               deal_start_date, deal_name, deal_num AS deal_number, deal_sum,
+               COLUMNS('^loan_holiday_')
         FROM deal_info AS deal
         LEFT JOIN loan_holiday AS holiday
             ON holiday.deal_rk = deal.deal_rk AND {effective("holiday", day)}
@@ -42,14 +43,17 @@ LOAN_SOURCE_COUNTS = f"""
            count(*) FILTER (source = 'holiday') AS holiday_count,
            count(*) FILTER (source = 'product') AS product_count,
            count(*) FILTER (source = 'mart') AS dm_count
-    FROM (SELECT 'deal' AS source FROM deal_info UNION ALL SELECT 'holiday' FROM loan_holiday
-          UNION ALL SELECT 'product' FROM loan_product UNION ALL SELECT 'mart' FROM ({LOAN_HOLIDAY_MART}))"""
+    FROM (SELECT 'deal' AS source FROM deal_info
+          UNION ALL SELECT 'holiday' FROM loan_holiday
+          UNION ALL SELECT 'product' FROM loan_product
+          UNION ALL SELECT 'mart' FROM ({LOAN_HOLIDAY_MART}))"""
 
 LOAN_ORPHAN_REPORT = f"""
     SELECT '{DEALS_WITHOUT_HOLIDAYS}' AS issue, count(*) AS count
     FROM deal_info ANTI JOIN loan_holiday USING (deal_rk)
     UNION ALL
-    SELECT '{HOLIDAYS_WITHOUT_DEALS}', count(*) FROM loan_holiday ANTI JOIN deal_info USING (deal_rk)"""
+    SELECT '{HOLIDAYS_WITHOUT_DEALS}', count(*)
+    FROM loan_holiday ANTI JOIN deal_info USING (deal_rk)"""
 
 HOLIDAYS_NOT_IN_MART = f"""
     SELECT * FROM loan_holiday AS missing
@@ -66,7 +70,8 @@ LOAN_MART_DIFF = f"""
 
 LOAN_HOLIDAY_HISTORY = f"""
     WITH deals AS MATERIALIZED (
-        SELECT row_number() OVER () AS deal_row, *, coalesce(effective_to_date, {END_OF_TIME}) AS last_day
+        SELECT row_number() OVER () AS deal_row, *,
+               coalesce(effective_to_date, {END_OF_TIME}) AS last_day
         FROM deal_info WHERE effective_from_date <= last_day),
     changes AS (
         SELECT deal_rk, product_rk, unnest([effective_from_date, effective_to_date + 1]) AS day
@@ -78,14 +83,16 @@ LOAN_HOLIDAY_HISTORY = f"""
         UNION SELECT deal_row, day FROM deals JOIN changes USING (product_rk)),
     periods AS (
         SELECT deals.*, day AS valid_from,
-               coalesce(lead(day) OVER (PARTITION BY deal_row ORDER BY day) - 1, last_day) AS valid_to
+               coalesce(lead(day) OVER (PARTITION BY deal_row ORDER BY day) - 1, last_day)
+                   AS valid_to
         FROM deals JOIN starts USING (deal_row) WHERE day BETWEEN effective_from_date AND last_day)
     SELECT periods.deal_rk, valid_from, nullif(valid_to, {END_OF_TIME}) AS valid_to, client_rk,
            periods.product_rk, product_name, deal_sum,
            loan_holiday_type_cd, loan_holiday_start_date, loan_holiday_finish_flg
     FROM periods
     LEFT JOIN loan_holiday AS h ON h.deal_rk = periods.deal_rk AND {effective("h", "valid_from")}
-    LEFT JOIN loan_product AS p ON p.product_rk = periods.product_rk AND {effective("p", "valid_from")}"""
+    LEFT JOIN loan_product AS p ON p.product_rk = periods.product_rk
+        AND {effective("p", "valid_from")}"""
 
 LOAN_HOLIDAY_EXPOSURE = f"""
     WITH deals AS (
@@ -94,7 +101,8 @@ LOAN_HOLIDAY_EXPOSURE = f"""
         JOIN deal_info AS d ON {effective("d", "last_day(month)")} AND deal_rk IS NOT NULL
         QUALIFY 1 = row_number() OVER (
             PARTITION BY month, deal_rk
-            ORDER BY effective_from_date DESC, deal_sum DESC NULLS LAST, product_rk DESC NULLS LAST)),
+            ORDER BY effective_from_date DESC, deal_sum DESC NULLS LAST,
+                product_rk DESC NULLS LAST)),
     marked AS (
         SELECT *, EXISTS (
             FROM loan_holiday AS h

@@ -30,7 +30,8 @@ MART_BACKFILL_RESUME = f"""
         GROUP BY on_date)
     JOIN (
         SELECT on_date, count(account_rk) AS balance_rows, {total("balance_out_rub")} AS balance_rub
-        FROM {days("2018-01-01", "2018-03-31")} LEFT JOIN {balance_mart("2018-03-31")} USING (on_date)
+        FROM {days("2018-01-01", "2018-03-31")}
+        LEFT JOIN {balance_mart("2018-03-31")} USING (on_date)
         GROUP BY on_date) USING (on_date)"""
 
 TURNOVER_PERIOD_REPLACE = f"""

@@ -20,17 +20,20 @@ from ledgerflow.schemas import REPORT, REPORT_MEASURES, Field
 
 
 def _versions_with_balances(last_day: str) -> str:
-    """Each month through a day, with its account versions and their opening and closing balances."""
+    """Each month through a day, with its account versions and their two balances."""
     return f"""(
         WITH mart AS MATERIALIZED (FROM {balance_mart(last_day)})
         SELECT from_date, to_date, a.account_rk, data_actual_date, currency_code,
                left(account_number, 5) AS ledger_account, char_type AS characteristic,
                opening.balance_out_rub AS balance_in, closing.balance_out_rub AS balance_out
         FROM (SELECT month::DATE AS from_date, last_day(month) AS to_date
-              FROM generate_series(DATE '2018-01-01', DATE '{last_day}', INTERVAL 1 MONTH) AS m(month))
+              FROM generate_series(DATE '2018-01-01', DATE '{last_day}', INTERVAL 1 MONTH)
+                  AS m(month))
         JOIN md_account_d AS a ON data_actual_date <= to_date AND data_actual_end_date >= from_date
-        LEFT JOIN mart AS opening ON (opening.account_rk, opening.on_date) = (a.account_rk, from_date - 1)
-        LEFT JOIN mart AS closing ON (closing.account_rk, closing.on_date) = (a.account_rk, to_date))"""
+        LEFT JOIN mart AS opening
+            ON (opening.account_rk, opening.on_date) = (a.account_rk, from_date - 1)
+        LEFT JOIN mart AS closing
+            ON (closing.account_rk, closing.on_date) = (a.account_rk, to_date))"""
 
 
 def reported_accounts(last_day: str) -> str:
@@ -40,11 +43,16 @@ def reported_accounts(last_day: str) -> str:
         LEFT JOIN (SELECT date_trunc('month', on_date)::DATE AS from_date, account_rk,
                           sum(debet_amount_rub) AS turn_deb, sum(credit_amount_rub) AS turn_cre
                    FROM {RATED_TURNOVER} GROUP BY ALL) USING (from_date, account_rk)
-        QUALIFY data_actual_date = max(data_actual_date) OVER (PARTITION BY from_date, account_rk))"""
+        QUALIFY data_actual_date = max(data_actual_date)
+            OVER (PARTITION BY from_date, account_rk))"""
 
 
 def _report(terms: str) -> str:
-    classes = {"rub": f"currency_code {ROUBLE}", "val": f"currency_code NOT {ROUBLE}", "total": "true"}
+    classes = {
+        "rub": f"currency_code {ROUBLE}",
+        "val": f"currency_code NOT {ROUBLE}",
+        "total": "true",
+    }
     amounts = []
     for measure in REPORT_MEASURES:
         for name, counts in classes.items():
@@ -56,7 +64,8 @@ def _report(terms: str) -> str:
         FROM {terms} GROUP BY ALL"""
 
 
-_CHAPTERS = f"LEFT JOIN (SELECT ledger_account, chapter FROM {LATEST_LEDGER}) USING (ledger_account)"
+_CHAPTERS = f"""
+    LEFT JOIN (SELECT ledger_account, chapter FROM {LATEST_LEDGER}) USING (ledger_account)"""
 
 TRIAL_BALANCE = _report(f"{reported_accounts('2018-01-31')} {_CHAPTERS}")
 
@@ -85,7 +94,8 @@ TRIAL_BALANCE_OVERSTATEMENT = f"""
 
 TRIAL_BALANCE_ROLLFORWARD = f"""
     SELECT *,
-           {money("balance_in + if(characteristic = 'П', -1, 1) * (turn_deb - turn_cre)")} AS expected_out,
+           {money("balance_in + if(characteristic = 'П', -1, 1) * (turn_deb - turn_cre)")}
+               AS expected_out,
            {money("balance_out - expected_out")} AS difference
     FROM (SELECT account_rk, ledger_account, characteristic,
                  {", ".join(money(f"coalesce({m}, 0)") + f" AS {m}" for m in REPORT_MEASURES)}
@@ -98,7 +108,8 @@ LEDGER_HIERARCHY_ROLLUP = f"""
            if(depth >= 3, ledger1_account, NULL) AS ledger1_account, count(*) AS ledger_accounts,
            {", ".join(total(f"{m}_total") + f" AS {m}" for m in REPORT_MEASURES)}
     FROM ({TRIAL_BALANCE}) AS report LEFT JOIN {LATEST_LEDGER} AS ledger USING (ledger_account),
-         (VALUES ('total', 0), ('chapter', 1), ('section', 2), ('ledger1', 3)) AS levels(level, depth)
+         (VALUES ('total', 0), ('chapter', 1), ('section', 2), ('ledger1', 3))
+             AS levels(level, depth)
     GROUP BY ALL"""
 
 _LOADED_TABLES = {feed.name: loaded(feed) for feed in FEEDS} | {"ft_posting_f": RELOADED_POSTINGS}
@@ -117,7 +128,8 @@ def _written_cell(field: Field) -> str:
     elif field.type != "date":
         units, sign = f"(abs({name}) * 100000000)::HUGEINT", f"if({name} < 0, '-', '')"
         text = f"""CASE WHEN {units} < 10 THEN concat({sign}, {units}, 'E-8')
-                        WHEN {units} < 100 THEN concat({sign}, {units} // 10, '.', {units} % 10, 'E-7')
+                        WHEN {units} < 100
+                            THEN concat({sign}, {units} // 10, '.', {units} % 10, 'E-7')
                         ELSE {text} END"""
     return f"coalesce({text}, '')"
 
@@ -125,7 +137,8 @@ def _written_cell(field: Field) -> str:
 TRIAL_BALANCE_EXPORT = f"""
     SELECT '{",".join(REPORT.columns)}' AS line_text, true AS is_header
     UNION ALL
-    SELECT concat_ws(',', {", ".join(map(_written_cell, REPORT.fields))}), false FROM ({TRIAL_BALANCE})"""
+    SELECT concat_ws(',', {", ".join(map(_written_cell, REPORT.fields))}), false
+    FROM ({TRIAL_BALANCE})"""
 
 TRIAL_BALANCE_ROUND_TRIP = f"""
     SELECT * REPLACE (nullif(chapter, '') AS chapter, nullif(characteristic, '') AS characteristic)
@@ -155,8 +168,10 @@ _JUDGED_FILES = f"""
         SELECT file_id, first({cells("lower(line_text)", ",")}) FILTER (line_no = 1) AS names
         FROM report_lines GROUP BY file_id),
     typed AS MATERIALIZED (
-        SELECT file_id, line_no, cells, {", ".join(f"{_value(f)} AS {f.name}" for f in REPORT.fields)}
-        FROM (SELECT *, {cells("line_text", ",")} AS cells FROM report_lines) JOIN headers USING (file_id)
+        SELECT file_id, line_no, cells,
+               {", ".join(f"{_value(f)} AS {f.name}" for f in REPORT.fields)}
+        FROM (SELECT *, {cells("line_text", ",")} AS cells FROM report_lines)
+        JOIN headers USING (file_id)
         WHERE line_no <> 1 AND line_text <> ''),
     files AS MATERIALIZED (
         SELECT file_id, row_number() OVER (ORDER BY file_id) AS turn, count(line_no) AS data_lines,
@@ -166,14 +181,17 @@ _JUDGED_FILES = f"""
                     WHEN data_lines = 0 THEN NULL
                     WHEN bool_or(len(cells) IS DISTINCT FROM len(names)) THEN 'cell_count'
                     WHEN bool_or({_BAD_VALUE}) THEN 'bad_value'
-                    WHEN count(from_date || ledger_account || to_date) < data_lines THEN 'null_value'
-                    WHEN count(DISTINCT (from_date, ledger_account)) < data_lines THEN 'repeated_key'
+                    WHEN count(from_date || ledger_account || to_date) < data_lines
+                        THEN 'null_value'
+                    WHEN count(DISTINCT (from_date, ledger_account)) < data_lines
+                        THEN 'repeated_key'
                END AS fault
         FROM headers LEFT JOIN typed USING (file_id) GROUP BY file_id, names),
     judged AS (
         SELECT 0::BIGINT AS turn, NULL::VARCHAR AS reason, []::VARCHAR[] AS taken
         UNION ALL
-        SELECT files.turn, coalesce(fault, if(list_has_any(taken, keys), 'key_exists', NULL)) AS verdict,
+        SELECT files.turn,
+               coalesce(fault, if(list_has_any(taken, keys), 'key_exists', NULL)) AS verdict,
                if(verdict IS NULL, taken || keys, taken)
         FROM judged JOIN files ON files.turn = judged.turn + 1)"""
 

@@ -77,7 +77,8 @@ def iso_code(currency: str, day: str) -> str:
     """The letter code of a currency on a day."""
     return f"""(
         SELECT code_iso_char FROM md_currency_d AS c
-        WHERE c.currency_rk = {currency} AND {day} BETWEEN c.data_actual_date AND c.data_actual_end_date
+        WHERE c.currency_rk = {currency}
+          AND {day} BETWEEN c.data_actual_date AND c.data_actual_end_date
         ORDER BY c.data_actual_date DESC LIMIT 1)"""
 
 
@@ -139,9 +140,8 @@ def balance_mart(last_day: str) -> str:
     def step(suffix: str) -> str:
         previous = f"coalesce(before.balance_out{suffix}, 0)"
         net = f"coalesce(moved.debet_amount{suffix} - moved.credit_amount{suffix}, 0)"
-        return money(
-            f"CASE today.side WHEN 'А' THEN {previous} + {net} WHEN 'П' THEN {previous} - {net} ELSE 0 END"
-        )
+        sides = f"WHEN 'А' THEN {previous} + {net} WHEN 'П' THEN {previous} - {net}"
+        return money(f"CASE today.side {sides} ELSE 0 END")
 
     # Each day also has a row without an account, which carries the recursion over empty days.
     return f"""(

@@ -43,7 +43,8 @@ def stream_account_balances(spark: SparkSession, folder: str) -> DataFrame:
 def stream_posting_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour, how many postings arrived, how late, and how far back they reached."""
     warehouse = scratch_warehouse(spark)
-    _as_received(read_table(spark, folder, POSTINGS), partial(posting_jobs.track_arrivals, warehouse))
+    job = partial(posting_jobs.track_arrivals, warehouse)
+    _as_received(read_table(spark, folder, POSTINGS), job)
     return warehouse.read(posting_jobs.POSTING_ARRIVALS)
 
 
@@ -52,7 +53,8 @@ def stream_balance_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     warehouse.table(BALANCES).replace(read_table(spark, folder, BALANCES))
     files = read_extracts(spark, folder).where(F.col("feed") == BALANCES.name)
-    replay(files, EXTRACT_LINES, -F.col("file_id"), partial(keep_source_balances_current, warehouse))
+    job = partial(keep_source_balances_current, warehouse)
+    replay(files, EXTRACT_LINES, -F.col("file_id"), job)
     return warehouse.read(TRACED_BALANCES)
 
 

@@ -11,7 +11,8 @@ STREAM_DAILY_TURNOVER = DAILY_TURNOVER
 STREAM_LOAN_HOLIDAY_MART = LOAN_HOLIDAY_MART
 
 STREAM_ACCOUNT_BALANCES = f"""
-    SELECT * EXCLUDE (on_date) FROM {balance_mart("2018-03-31")} WHERE on_date = DATE '2018-03-31'"""
+    SELECT * EXCLUDE (on_date) FROM {balance_mart("2018-03-31")}
+    WHERE on_date = DATE '2018-03-31'"""
 
 STREAM_POSTING_ARRIVALS = """
     SELECT date_trunc('hour', received_at) AS window_start, count(*) AS postings,
@@ -23,7 +24,8 @@ STREAM_POSTING_ARRIVALS = """
 STREAM_BALANCE_UPSERT = f"""
     SELECT DISTINCT ON (on_date, account_rk) on_date, account_rk, currency_rk, balance_out,
            file_id AS source_file_id, line_no AS source_line_no
-    FROM (FROM {checked_lines(BALANCE_FEED)} WHERE reason IS NULL UNION ALL BY NAME FROM ft_balance_f)
+    FROM (FROM {checked_lines(BALANCE_FEED)} WHERE reason IS NULL
+          UNION ALL BY NAME FROM ft_balance_f)
     ORDER BY file_id DESC NULLS LAST, line_no DESC"""
 
 STREAM_RUN_ALERTS = """

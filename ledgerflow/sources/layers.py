@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import schemas
+from ledgerflow.periods import Period
 from ledgerflow.schemas import Table
 from ledgerflow.sources.locations import Location
 
@@ -15,8 +16,8 @@ from ledgerflow.sources.locations import Location
 class TableSource(Protocol):
     """Anything that tables can be read from."""
 
-    def read(self, definition: Table) -> DataFrame:
-        """All rows of a table."""
+    def read(self, definition: Table, period: Period | None = None) -> DataFrame:
+        """All rows of a table, or a period of one that is partitioned by day."""
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,10 @@ class SourceFolder:
         """Whether the folder holds a table."""
         return Location.of(self.spark, self._path_of(definition)).exists()
 
-    def read(self, definition: Table) -> DataFrame:
-        """All rows of a table, in its declared schema."""
-        return self.spark.read.schema(definition.ddl).parquet(self._path_of(definition))
+    def read(self, definition: Table, period: Period | None = None) -> DataFrame:
+        """All rows of a table, or a period of a daily one, in its declared schema."""
+        rows = self.spark.read.schema(definition.ddl).parquet(self._path_of(definition))
+        return rows.where(period.holds(definition.partition_by)) if period else rows
 
     def _path_of(self, definition: Table) -> str:
         return f"{self.path}/{definition.name}.parquet"
@@ -50,11 +52,16 @@ class DetailLayer:
     ledger: DataFrame
 
     @classmethod
-    def read(cls, source: TableSource) -> DetailLayer:
-        """The layer as a source holds it now."""
+    def read(cls, source: TableSource, period: Period | None = None) -> DetailLayer:
+        """The layer as a source holds it now.
+
+        With a ``period``, only the facts of its days and its eve are opened, so a nightly job does
+        not list the files of years.
+        """
+        days = Period(period.eve, period.last) if period else None
         return cls(
-            balances=source.read(schemas.BALANCES),
-            postings=source.read(schemas.POSTINGS),
+            balances=source.read(schemas.BALANCES, days),
+            postings=source.read(schemas.POSTINGS, days),
             accounts=source.read(schemas.ACCOUNTS),
             currencies=source.read(schemas.CURRENCIES),
             rates=source.read(schemas.RATES),

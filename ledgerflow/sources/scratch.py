@@ -27,7 +27,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch folders that a block makes, so that a long-lived job doesn't pile them up."""
+    """Discard the scratch folders made in a block, which a long-lived job would pile up."""
     folders: list[WorkFolder] = []
     token = _made_in_scope.set(folders)
     try:

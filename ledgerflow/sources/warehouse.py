@@ -22,9 +22,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.periods import Period
 from ledgerflow.schemas import Field, Table
 from ledgerflow.sources.audit import AuditLog, utc_now
-from ledgerflow.sources.locations import Location
+from ledgerflow.sources.locations import Location, WorkFolder
 
 
 class Warehouse:
@@ -41,9 +42,9 @@ class Warehouse:
         table.finish_publishing()
         return table
 
-    def read(self, definition: Table) -> DataFrame:
-        """All rows of a table; none if it was never written."""
-        return self.table(definition).read()
+    def read(self, definition: Table, period: Period | None = None) -> DataFrame:
+        """All rows of a table, or a period of a daily one; none if it was never written."""
+        return self.table(definition).read(period.days() if period else None)
 
     def create_table(self, name: str, rows: DataFrame) -> StoredTable:
         """Store a query's result as a new table with the query's columns."""
@@ -98,7 +99,11 @@ class StoredTable:
         """Add rows to an unpartitioned table, all or none, creating it if it is absent."""
         if self.definition.partition_by:
             raise ValueError(f"{self.definition.name} is written by replacing partitions")
-        return self.stage(rows, partitions=()).publish(receipt)
+        staged = self.stage(rows, partitions=())
+        if staged.row_count or receipt or not self.exists():
+            return staged.publish(receipt)
+        staged.folder.discard()
+        return 0
 
     def stage(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> StagedWrite:
         """Write rows beside the live table, which stays untouched until they are published.
@@ -107,7 +112,11 @@ class StoredTable:
         partitions that they fall in, and named partitions that get no rows will be cleared.
         """
         folder = (self._root / "_staging").new_work_folder(self.definition.name)
-        row_count = self._write(rows, folder)
+        try:
+            row_count = self._write(rows, folder)
+        except Exception:
+            folder.discard()
+            raise
         if partitions is None:
             return StagedWrite(self, folder, self._incoming_table, row_count)
         for name in {self._partition_name(value) for value in partitions} - set(folder.names()):
@@ -179,7 +188,7 @@ class StagedWrite:
     """A complete write that can be inspected before it is published, or simply abandoned."""
 
     table: StoredTable
-    folder: Location
+    folder: WorkFolder
     destination: Location
     row_count: int
 

@@ -44,7 +44,8 @@ def keep_loan_mart_current(
     bucket = F.expr(f"int(pmod(xxhash64(deal_rk), {buckets})) AS bucket")
 
     def mart_rows(of_deals: DataFrame, their_holidays: DataFrame) -> DataFrame:
-        return holiday_mart(LoanSources(of_deals, their_holidays, products), as_of).select("*", bucket)
+        sources = LoanSources(of_deals, their_holidays, products)
+        return holiday_mart(sources, as_of).select("*", bucket)
 
     def apply(batch: DataFrame, batch_id: int) -> int:
         receipt = f"holidays-{batch_id}"

@@ -92,7 +92,8 @@ def keep_balances_current(
         turnover = _stage_turnover(mart, batch, detail, days)
         # Balances go first, because a repeat can only redo them while the old turnover is live.
         if not balances.has_receipt(receipt):
-            balances.stage(moved(balances.read(), mart.read(days), turnover.read())).publish(receipt)
+            updated = moved(balances.read(), mart.read(days), turnover.read())
+            balances.stage(updated).publish(receipt)
         return turnover.publish(receipt)
 
     in_period = postings.where(period.holds("oper_date"))

@@ -28,7 +28,12 @@ SEEN_ENTRIES = Table(
 
 ALERTS = Table(
     "run_alerts",
-    (*_START, Field("deadline", "timestamp_ntz"), Field("alert", "string"), Field("revision", "bigint")),
+    (
+        *_START,
+        Field("deadline", "timestamp_ntz"),
+        Field("alert", "string"),
+        Field("revision", "bigint"),
+    ),
     key=("log_id", "revision"),
 )
 
@@ -87,6 +92,9 @@ class RunAlerts:
 
     def _record(self, verdicts: DataFrame, first_day: date) -> int:
         standing = self.current().where(f"start_time >= TIMESTAMP_NTZ'{first_day} 00:00:00'")
-        news = verdicts.join(standing.selectExpr("log_id", "alert AS standing"), "log_id", "left")
-        news = news.where("alert IS DISTINCT FROM standing")
-        return self.warehouse.table(ALERTS).append(news.withColumn("revision", F.lit(time.time_ns())))
+        news = (
+            verdicts.join(standing.selectExpr("log_id", "alert AS standing"), "log_id", "left")
+            .where("alert IS DISTINCT FROM standing")
+            .withColumn("revision", F.lit(time.time_ns()))
+        )
+        return self.warehouse.table(ALERTS).append(news)

@@ -20,8 +20,10 @@ DAYS = [
     )
 ]
 ENDS = [*DAYS, *[date(2050, 12, 31)] * 4, date(9999, 12, 31)]
-AMOUNTS = [None, "0", "5", "5", "-5", "-5", "0.00000001", "-0.00000012", "2.345", "98765432101.23456789"]
-NUMBERS = [*(f"{ledger}810000000000001" for ledger in (10101, 10101, 20202, 30303)), " 101", '0,"\n1']
+PLAIN_AMOUNTS = [None, "0", "5", "5", "-5", "-5"]
+AMOUNTS = [*PLAIN_AMOUNTS, "0.00000001", "-0.00000012", "2.345", "98765432101.23456789"]
+LEDGERS = [10101, 10101, 20202, 30303]
+NUMBERS = [*(f"{ledger}810000000000001" for ledger in LEDGERS), " 101", '0,"\n1']
 CODES = ["810", "643", "840", "036"]
 
 GOOD_CELLS = {
@@ -119,7 +121,9 @@ def _postings(random):
         debit = credit if random.random() < 0.8 else random.choice(AMOUNTS)
         delay = timedelta(hours=random.choice([-1, 0, 0, 0.5, 24, 24 * 17, 24 * 40]))
         received = datetime.combine(day, datetime.min.time()) + delay
-        rows.append((day, random.choice(accounts), random.choice(accounts), credit, debit, received))
+        rows.append(
+            (day, random.choice(accounts), random.choice(accounts), credit, debit, received)
+        )
     return _with_repeats(random, rows)
 
 

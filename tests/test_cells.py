@@ -1,4 +1,4 @@
-"""Splitting, parsing and writing CSV cells. The broken lines and values are made up for the tests."""
+"""Splitting, parsing and writing CSV cells. The broken input is made up for the tests."""
 
 from datetime import date
 from decimal import Decimal
@@ -36,7 +36,9 @@ def test_quotes_enclose_whole_cells_only(spark):
 
 def test_a_very_long_quoted_line_is_split_whole(spark):
     line = '"' + 'x""' * 100_000 + '"' + ';"y"' * 50_000
-    assert_maps(spark, split_cells("value", EXTRACT_DIALECT), {line: ['x"' * 100_000, *"y" * 50_000]})
+    assert_maps(
+        spark, split_cells("value", EXTRACT_DIALECT), {line: ['x"' * 100_000, *"y" * 50_000]}
+    )
 
 
 def test_dates_are_never_rolled_over_or_guessed(spark):
@@ -56,7 +58,14 @@ def test_numbers_are_plain_digits_that_fit(spark):
 
 
 def test_report_numbers_may_have_any_exponent(spark):
-    cases = {"0E-8": 0, "1.5e+2": 150, "0E99": 0, "1E-999999999": 0, "1E999999999": None, "1E": None}
+    cases = {
+        "0E-8": 0,
+        "1.5e+2": 150,
+        "0E99": 0,
+        "1E-999999999": 0,
+        "1E999999999": None,
+        "1E": None,
+    }
     assert_maps(spark, parse_value("value", MONEY, REPORT_DIALECT), cases)
 
 
@@ -64,7 +73,9 @@ def test_cells_are_quoted_only_where_they_must_be(spark):
     texts = {None: "", "": "", " 01 ": " 01 ", "a,b": '"a,b"', 'a"': '"a"""', "a\nb": '"a\nb"'}
     assert_maps(spark, format_cell(Field("value", "string"), REPORT_DIALECT), texts)
     amounts = {Decimal(text): text for text in ("0E-8", "-1.2E-7", "0.00000100", "1234.50000000")}
-    assert_maps(spark, format_cell(Field("value", MONEY), REPORT_DIALECT), amounts | {None: ""}, MONEY)
+    assert_maps(
+        spark, format_cell(Field("value", MONEY), REPORT_DIALECT), amounts | {None: ""}, MONEY
+    )
 
 
 def test_violations_name_every_broken_constraint(spark):
@@ -72,7 +83,9 @@ def test_violations_name_every_broken_constraint(spark):
         (1, "я" * 100, "2018-01-01", None, None, None, None),
         (2, "я" * 101, None, None, "DONE", None, None),
     ]
-    found = dict(frame(spark, ETL_LOGS, rows).select("log_id", violations(ETL_LOGS.fields)).collect())
+    found = dict(
+        frame(spark, ETL_LOGS, rows).select("log_id", violations(ETL_LOGS.fields)).collect()
+    )
     assert found == {
         1: [],
         2: [("too_long", "process_name"), ("null_value", "start_time"), ("not_allowed", "status")],

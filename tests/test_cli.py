@@ -28,7 +28,8 @@ def test_a_month_step_by_step(run, tmp_path):
     assert run("seed", "2019-12-31") == "5 rows"
     assert run("turnover", "2020-01-01") == "2 rows"
     assert run("balances", "2020-01-01") == "4 rows"
-    assert run("backfill", "2020-01-01", "2020-01-31", "--resume") == "filled 2020-01-02..2020-01-31"
+    resumed = run("backfill", "2020-01-01", "2020-01-31", "--resume")
+    assert resumed == "filled 2020-01-02..2020-01-31"
     assert run("report", "2020-02-01") == "3 rows"
     export = run("export", "--output", tmp_path / "out")
     assert Path(export, "2020-01.csv").exists()
@@ -46,7 +47,9 @@ def test_loan_mart_commands(run, awkward_folder):
 
 def test_a_stream_can_run_until_the_waiting_files_are_done(run, tmp_path):
     (tmp_path / "inbox").mkdir()
-    pq.write_table(arrow_table(POSTINGS, example_bank.TABLES[POSTINGS]), tmp_path / "inbox/a.parquet")
+    pq.write_table(
+        arrow_table(POSTINGS, example_bank.TABLES[POSTINGS]), tmp_path / "inbox/a.parquet"
+    )
     assert run("stream", "arrivals", tmp_path / "inbox", "--once") == "stopped"
     assert pq.read_table(tmp_path / "warehouse/dm_posting_arrivals").num_rows == 4
 

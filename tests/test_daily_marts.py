@@ -43,7 +43,10 @@ def test_figures_worked_out_by_hand(warehouse, bank):
         ]
     )
     assert balances_on(warehouse, FIFTH) == CLOSING
-    assert audit_trail(warehouse, "fill_turnover") == [("STARTED", None, None), ("SUCCESS", 6, None)]
+    assert audit_trail(warehouse, "fill_turnover") == [
+        ("STARTED", None, None),
+        ("SUCCESS", 6, None),
+    ]
 
 
 def test_nightly_runs_and_reruns_equal_one_backfill(warehouse, bank):
@@ -90,7 +93,10 @@ def test_corrected_rates_restate_only_their_days(warehouse, bank, tmp_path):
     warehouse.table(RATES).replace(bank.rates)
     daily_marts.fill_turnover(warehouse, bank)
     earlier = {path for path in mart_files(warehouse) if str(FIRST) in path}
-    lines = ["DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_RK;REDUCED_COURCE", "2.1.2020;9.1.2020;2;70"]
+    lines = [
+        "DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_RK;REDUCED_COURCE",
+        "2.1.2020;9.1.2020;2;70",
+    ]
     folder = write_files(tmp_path / "in", {"md_exchange_rate_d.csv": lines})
 
     changes = restatements.correct_rates(warehouse, bank.accounts, folder)

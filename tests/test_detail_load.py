@@ -18,7 +18,9 @@ from tests.helpers import audit_trail, bag, data_files, frame, write_files
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     lines = ["" if number % 50 == 7 else f"строка {number}" for number in range(1, 500)]
-    folder = write_files(tmp_path, {"a_f_2.csv": lines, "a_f_2018-01-31.csv": lines[:9], "x.txt": "x"})
+    folder = write_files(
+        tmp_path, {"a_f_2.csv": lines, "a_f_2018-01-31.csv": lines[:9], "x.txt": "x"}
+    )
     (tmp_path / "b1_f.csv.gz").write_bytes(gzip.compress("﻿A\nB".encode()))
     expected = [("a_f", 2, number, line) for number, line in enumerate(lines, start=1)]
     expected += [("a_f", 20180131, number, line) for number, line in enumerate(lines[:9], start=1)]
@@ -59,7 +61,9 @@ def test_the_last_delivered_row_wins_and_other_days_are_not_rewritten(spark, war
 
 
 def test_a_load_stops_at_a_missing_file_and_a_second_one_completes_it(spark, warehouse, tmp_path):
-    early = {name: lines for name, lines in example_bank.EXTRACTS.items() if "account_d" not in name}
+    early = {
+        name: lines for name, lines in example_bank.EXTRACTS.items() if "account_d" not in name
+    }
     with pytest.raises(LoadStoppedError, match="md_account_d") as stop:
         load_detail_layer(warehouse, write_files(tmp_path / "in", early))
     statuses = [table.status for table in stop.value.tables]
@@ -68,7 +72,9 @@ def test_a_load_stops_at_a_missing_file_and_a_second_one_completes_it(spark, war
 
     load_detail_layer(warehouse, write_files(tmp_path / "in", example_bank.EXTRACTS))
     assert warehouse.read(POSTINGS).count() == 4
-    assert bag(warehouse.read(ACCOUNTS)) == bag(frame(spark, ACCOUNTS, example_bank.TABLES[ACCOUNTS]))
+    assert bag(warehouse.read(ACCOUNTS)) == bag(
+        frame(spark, ACCOUNTS, example_bank.TABLES[ACCOUNTS])
+    )
     assert warehouse.read(CURRENCIES).first().currency_code == "036"
     assert warehouse.read(QUARANTINE).count() == 1
     trail = audit_trail(warehouse, "load_md_account_d")

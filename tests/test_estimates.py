@@ -57,7 +57,8 @@ def test_busiest_accounts(spark, folder):
     true = bag(run_sql(folder, f"SELECT side, account_rk FROM {LEGS}"))
     postings = true.total() // 2
     rows = insights.approx_busiest_accounts(spark, folder).collect()
-    assert {key for key, count in true.items() if count >= 0.002 * postings} <= {r[:2] for r in rows}
+    busy = {key for key, count in true.items() if count >= 0.002 * postings}
+    assert busy <= {row[:2] for row in rows}
     for row in rows:
         assert row.total_postings == postings
         assert true[row[:2]] >= 0.001 * postings
@@ -66,8 +67,10 @@ def test_busiest_accounts(spark, folder):
 
 def test_busiest_accounts_among_more_accounts_than_a_sketch_holds(spark, tmp_path):
     # Account -1 has a third of the postings, -2 has 0.2% and -3 a little under 0.1%.
-    account = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 498 = 1 THEN -2 WHEN id % 1002 = 2 THEN -3 ELSE id END"
-    postings = spark.range(600_000).selectExpr(f"{account} AS credit_account_rk", "id AS debit_account_rk")
+    account = "IF(id % 3 = 0, -1, IF(id % 498 = 1, -2, IF(id % 1002 = 2, -3, id)))"
+    postings = spark.range(600_000).selectExpr(
+        f"{account} AS credit_account_rk", "id AS debit_account_rk"
+    )
     postings.write.parquet(f"{tmp_path}/{POSTINGS.name}.parquet")
     rows = insights.approx_busiest_accounts(spark, str(tmp_path)).collect()
     expected = {("credit", -1): 200_000, ("credit", -2): 1_205}

@@ -53,6 +53,8 @@ def test_a_swap_that_stops_halfway_is_completed(warehouse, loans, monkeypatch):
 
 @pytest.mark.parametrize("day", [EARLIER, date(2018, 1, 15), LATER, date.max])
 def test_the_history_of_a_day_is_the_mart_of_that_day(loans, day):
-    covering = mart_history(loans).where(f"valid_from <= '{day}' AND (valid_to < '{day}') IS NOT TRUE")
+    covering = mart_history(loans).where(
+        f"valid_from <= '{day}' AND (valid_to < '{day}') IS NOT TRUE"
+    )
     rows = covering.drop("valid_from", "valid_to")
     assert bag(rows) == bag(holiday_mart(loans, day).select(*rows.columns))

@@ -45,8 +45,8 @@ def test_take_up_beats_the_baselines_on_newer_deals(spark, larger_folder):
     assert scored.took_holiday.equals(scored.label)
     by_size = area_under_curve(scored.label, scored.deal_sum)
     assert area_under_curve(scored.label, scored.probability) > by_size - 0.01
-    training_share = deals.label[~deals.held_out].mean()
-    assert log_loss(scored.label, scored.probability) < 0.95 * log_loss(scored.label, training_share)
+    baseline = log_loss(scored.label, deals.label[~deals.held_out].mean())
+    assert log_loss(scored.label, scored.probability) < 0.95 * baseline
 
 
 def test_take_up_never_sees_the_labels_of_newer_deals(spark, sample_folder):
@@ -114,7 +114,10 @@ def test_the_forecast_never_sees_later_postings(spark, awkward_folder):
     detail, training = read_detail(spark, awkward_folder), Period(JANUARY.first, date(2018, 1, 2))
     blinded = replace(detail, postings=detail.postings.where(training.holds("oper_date")))
     full, blind = (
-        {row[:2]: row.forecast_rub for row in forecast_debit_turnover(layer, training, MARCH).collect()}
+        {
+            row[:2]: row.forecast_rub
+            for row in forecast_debit_turnover(layer, training, MARCH).collect()
+        }
         for layer in (detail, blinded)
     )
     assert any(full.values())
@@ -134,7 +137,9 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark, tmp_path):
         (mondays[4], 999, 2, 1, 206, mondays[4]),
         (date(2018, 1, 7), 103, 3, 1, 309, mondays[1]),
     ]
-    scored = insights.posting_anomaly_scores(spark, write_folder(tmp_path, {POSTINGS: usual + planted}))
+    scored = insights.posting_anomaly_scores(
+        spark, write_folder(tmp_path, {POSTINGS: usual + planted})
+    )
     top = scored.orderBy("score", ascending=False).select("debit_account_rk", "main_reason").take(3)
     assert dict(top) == {1: "amount", 2: "partner", 3: "timing"}
 

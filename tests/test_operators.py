@@ -34,7 +34,9 @@ def test_a_timeline_holds_the_latest_starting_valid_version_of_every_day(spark,
     expected = Counter()
     for key in range(60):
         for today in (period or Period(day(0), day(50))).days():
-            valid = [v for k, start, end, v in versions if k == key and end and start <= today <= end]
+            valid = [
+                v for k, start, end, v in versions if k == key and end and start <= today <= end
+            ]
             expected.update([(key, max(valid), today)] if valid else [])
     rows = spark.createDataFrame(versions, "id int, first date, last date, value int")
     intervals = timeline(rows, Versioning("id", "first", "last"), ["value"], period)

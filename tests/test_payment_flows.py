@@ -27,7 +27,12 @@ def random_transfers(seed, accounts, number):
     random = Random(seed)
     amounts = [1, 1, 1, 1, 0, -1, None]
     return [
-        (random.choice(accounts), random.choice(accounts), random.randint(1, 6), random.choice(amounts))
+        (
+            random.choice(accounts),
+            random.choice(accounts),
+            random.randint(1, 6),
+            random.choice(amounts),
+        )
         for _ in range(number)
     ]
 
@@ -66,7 +71,9 @@ def test_rank_with_repeats_loops_and_dead_ends(spark, tmp_path):
 
 def test_rank_is_the_same_when_a_hub_is_split_into_shards(spark):
     pairs = [(0, node) for node in range(1, 30)] + [(node, node % 5) for node in range(1, 20)]
-    edges = spark.createDataFrame([(*pair, 1) for pair in pairs], "source long, target long, weight long")
+    edges = spark.createDataFrame(
+        [(*pair, 1) for pair in pairs], "source long, target long, weight long"
+    )
     scores = dict(page_rank(edges, iterations=3, shard_edges=4).collect())
     assert scores == pytest.approx(brute_force_rank(pairs, 3), rel=1e-12)
 

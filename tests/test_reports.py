@@ -41,7 +41,9 @@ BY_HAND = {
 
 def measures(report, names=REPORT_MEASURES):
     return {
-        row.ledger_account: [tuple(row[f"{name}_{kind}"] for kind in REPORT_CLASSES) for name in names]
+        row.ledger_account: [
+            tuple(row[f"{name}_{kind}"] for kind in REPORT_CLASSES) for name in names
+        ]
         for row in report.collect()
     }
 
@@ -57,7 +59,9 @@ def test_the_report_and_its_mixed_sides_even_when_logging_fails(warehouse, bank)
     one_ledger = bank.accounts.withColumn("account_number", F.lit("10001"))
     assert fill_report(warehouse, replace(bank, accounts=one_ledger), date(2020, 2, 1)) == 2
     assert warehouse.read(REPORT).count() == 2
-    assert warehouse.read(MIXED_SIDES).collect() == [(JANUARY.first, "10001", f"{ASSET},{LIABILITY}")]
+    assert warehouse.read(MIXED_SIDES).collect() == [
+        (JANUARY.first, "10001", f"{ASSET},{LIABILITY}")
+    ]
 
 
 def test_legacy_figures_count_a_balance_once_per_day_with_turnover(bank):
@@ -81,7 +85,10 @@ def test_a_stopped_close_is_completed_and_the_next_month_carries_on(warehouse, t
     export = close_month(warehouse, folder, date(2020, 2, 29), str(tmp_path / "out"))
     february = measures(warehouse.table(REPORT).read([date(2020, 2, 1)]), ["balance_in"])
     assert february == {ledger: figures[-1:] for ledger, figures in BY_HAND.items()}
-    assert sorted(path.name for path in Path(export).glob("*.csv")) == ["2020-01.csv", "2020-02.csv"]
+    assert sorted(path.name for path in Path(export).glob("*.csv")) == [
+        "2020-01.csv",
+        "2020-02.csv",
+    ]
     outcomes = [entry[:2] for entry in audit_trail(warehouse, "close_month")[1::2]]
     assert outcomes == [("FAILED", None), ("SUCCESS", 3), ("SUCCESS", 3)]
 
@@ -110,7 +117,8 @@ def test_an_export_is_plain_csv_and_imports_once_without_loss(spark, warehouse,
     with pytest.raises(ImportRefusedError, match="key_exists"):
         import_export(warehouse, export)
     assert bag(warehouse.read(REPORT_COPY)) == bag(warehouse.read(REPORT))
-    assert [entry[0] for entry in audit_trail(warehouse, "import_export")[1::2]] == ["SUCCESS", "FAILED"]
+    outcomes = [entry[0] for entry in audit_trail(warehouse, "import_export")[1::2]]
+    assert outcomes == ["SUCCESS", "FAILED"]
 
 
 def test_there_is_nothing_to_export_before_the_first_report(warehouse):
@@ -121,15 +129,23 @@ def test_there_is_nothing_to_export_before_the_first_report(warehouse):
 
 def test_a_refused_file_blocks_no_later_one(warehouse, tmp_path):
     def report(*ledgers):
-        return ["LEDGER_ACCOUNT,from_date,to_date", *(f"{n},2016-01-01,2016-01-31" for n in ledgers)]
+        return [
+            "LEDGER_ACCOUNT,from_date,to_date", *(f"{n},2016-01-01,2016-01-31" for n in ledgers)
+        ]
 
     first = write_files(tmp_path / "first", {"january.csv": report(1)})
     import_reports(warehouse, f"{first}/january.csv")
-    later = {"r1.csv": report(1, 2), "r2.csv": report(2, 3), "r3.csv": report(3, 4), "r4.csv": report(4)}
+    later = {
+        "r1.csv": report(1, 2),
+        "r2.csv": report(2, 3),
+        "r3.csv": report(3, 4),
+        "r4.csv": report(4),
+    }
     verdicts = import_reports(warehouse, write_files(tmp_path / "later", later))
 
     reasons = dict(verdicts.select("file_id", "reason").collect())
     assert reasons == {1: "key_exists", 2: None, 3: "key_exists", 4: None}
-    assert sorted(row.ledger_account for row in warehouse.read(REPORT_COPY).collect()) == list("1234")
+    imported = [row.ledger_account for row in warehouse.read(REPORT_COPY).collect()]
+    assert sorted(imported) == list("1234")
     logged = sorted(entry[:2] for entry in audit_trail(warehouse, "import_report_file"))
     assert logged == [("FAILED", 0), ("FAILED", 0), ("SUCCESS", 1), ("SUCCESS", 1), ("SUCCESS", 2)]

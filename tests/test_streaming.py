@@ -75,18 +75,25 @@ def test_turnover(spark, warehouse, awkward_folder, feed, assert_equals_sql):
 def test_balances(spark, warehouse, awkward_folder, feed, assert_equals_sql):
     detail = read_detail(spark, awkward_folder)
     feed(POSTINGS, partial(postings.keep_balances_current, warehouse, detail, QUARTER))
-    assert_equals_sql(warehouse.read(postings.CURRENT_BALANCES), streams_sql.STREAM_ACCOUNT_BALANCES)
+    assert_equals_sql(
+        warehouse.read(postings.CURRENT_BALANCES), streams_sql.STREAM_ACCOUNT_BALANCES
+    )
 
 
 def test_arrivals(warehouse, feed, assert_equals_sql, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     feed(POSTINGS, partial(postings.track_arrivals, warehouse))
-    assert_equals_sql(warehouse.read(postings.POSTING_ARRIVALS), streams_sql.STREAM_POSTING_ARRIVALS)
+    assert_equals_sql(
+        warehouse.read(postings.POSTING_ARRIVALS), streams_sql.STREAM_POSTING_ARRIVALS
+    )
 
 
 def test_loan_mart(spark, warehouse, awkward_folder, feed, assert_equals_sql):
     loans = read_loans(spark, awkward_folder)
-    feed(HOLIDAYS, partial(keep_loan_mart_current, warehouse, loans.deals, loans.products, QUARTER.last))
+    feed(
+        HOLIDAYS,
+        partial(keep_loan_mart_current, warehouse, loans.deals, loans.products, QUARTER.last),
+    )
     assert_equals_sql(stored_mart(warehouse), streams_sql.STREAM_LOAN_HOLIDAY_MART)
 
 
@@ -100,7 +107,9 @@ def test_alerts(warehouse, feed, assert_equals_sql, configure):
     assert alerts.finish() == 0
 
 
-def test_an_alert_is_written_once_when_due_and_withdrawn_by_a_late_success(spark, warehouse, tmp_path):
+def test_an_alert_is_written_once_when_due_and_withdrawn_by_a_late_success(
+    spark, warehouse, tmp_path
+):
     alerts, inbox = RunAlerts(warehouse), tmp_path / "inbox"
     inbox.mkdir()
 
