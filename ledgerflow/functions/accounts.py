@@ -33,3 +33,9 @@ def currency_class(currency_code: str = "currency_code") -> Column:
 def direction(side: str = "char_type") -> Column:
     """How a debit moves the balance: 1 for assets, -1 for liabilities, 0 for an unknown side."""
     return F.expr(f"CASE {side} WHEN '{ASSET}' THEN 1 WHEN '{LIABILITY}' THEN -1 ELSE 0 END")
+
+
+def signed_movement(debit: str, credit: str) -> Column:
+    """How a debit and a credit change a balance, by ``direction``; null for an unknown side."""
+    sides = f"WHEN 1 THEN {debit} - {credit} WHEN -1 THEN {credit} - {debit}"
+    return F.expr(f"CASE direction {sides} END")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import broadcast_if_small, salted_join, union_all
-from ledgerflow.operators.skew import HotKeys
+from ledgerflow.operators.joins import salted_join, union_all
+from ledgerflow.operators.skew import HotKeys, is_small
 from ledgerflow.sources.scratch import materialize, materialize_counted, materialize_measured
 
 
@@ -31,8 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = levels.pop()
     for groups in reversed(levels):
         relabelled = salted_join(groups, labels.toDF("label", "final"), ["label"], "left")
-        labels = relabelled.selectExpr("node", "coalesce(final, label) AS label")
-    labels = materialize(labels)
+        labels = materialize(relabelled.selectExpr("node", "coalesce(final, label) AS label"))
     components = materialize(
         labels.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
     )
@@ -106,7 +105,8 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
             hubs, next_pruning = HotKeys(edges, ["source"]), 4 * hops
         hops += 1
         frontier = reached.where("improved").selectExpr("node AS source", "day AS since")
-        frontier = broadcast_if_small(frontier, improved)
+        # Only when it is stored by itself can Spark see that the frontier is small.
+        frontier = frontier if is_small(frontier) else materialize(frontier)
         followed = salted_join(edges, frontier, ["source"], hot=hubs, where="day >= since")
         offers = followed.selectExpr("target AS node", "day", f"{hops} AS hops")
         reached, improved = materialize_measured(_best_of(reached, offers), F.count_if("improved"))

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.validity import each_day
-from ledgerflow.operators.joins import broadcast_if_small, many_to_many_left_join, salted_join
+from ledgerflow.operators.joins import many_to_many_left_join, salted_join
 from ledgerflow.operators.skew import HotKeys, is_small
+from ledgerflow.sources.scratch import materialize
 
 
 def on_each_day(intervals: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def left_join_over_time(
     right_pieces = _cut(salted_join(right, cuts, [key], "inner", hot_right))
     right_pieces = right_pieces.drop("valid_from", "valid_to")
     if is_small(right):
-        right_pieces = broadcast_if_small(right_pieces)
+        # Spark overestimates the result of a join, and would shuffle the left side for nothing.
+        right_pieces = materialize(right_pieces)
     joined = many_to_many_left_join(left_pieces, right_pieces, [key, "piece"], hot_left, hot_right)
     return joined.drop("piece")
 

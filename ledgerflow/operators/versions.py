@@ -106,10 +106,8 @@ def join_timeline(
     """
     applies = f"{day} >= valid_from AND {day} <= valid_to"
     if hot is None:
-        joined = join_on(facts, intervals, [key], "left", applies)
-    else:
-        joined = salted_join(facts, intervals, [key], "left", hot, applies)
-    return joined.drop("valid_from", "valid_to")
+        return join_on(facts, intervals, [key], "left", applies)
+    return salted_join(facts, intervals, [key], "left", hot, applies)
 
 
 def overlapping_versions(versions: DataFrame, versioning: Versioning) -> DataFrame:

@@ -43,7 +43,8 @@ def with_account(
     Facts that are not summed per account and day must come with their ``hot`` accounts.
     """
     intervals = account_timeline(accounts, period, columns)
-    return versions.join_timeline(facts, intervals, "account_rk", day, hot)
+    joined = versions.join_timeline(facts, intervals, "account_rk", day, hot)
+    return joined.drop("valid_from", "valid_to")
 
 
 def ledger_entries(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:

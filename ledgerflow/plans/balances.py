@@ -17,8 +17,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.accounts import signed_movement
 from ledgerflow.functions.money import converted, or_zero, total
 from ledgerflow.operators.intervals import on_each_day
+from ledgerflow.operators.versions import join_timeline
 from ledgerflow.periods import Period
 from ledgerflow.plans.accounts import account_timeline
 from ledgerflow.plans.rates import with_account_rate
@@ -57,43 +59,45 @@ def final_stretches(accounts: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def movements(
-    intervals: DataFrame, opening: DataFrame, turnover: DataFrame, period: Period
-) -> DataFrame:
-    """All changes of balance in the stretches: their turnover, and one at the start of each.
-
-    The one at the start brings in the opening balance on the period's first day, and is else nil.
-    """
+def starting_movements(intervals: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
+    """A movement at the start of each stretch: the opening balance on the first day, else nil."""
     opens = f"valid_from = DATE'{period.first}' AND direction != 0"
-    starts = intervals.join(opening.drop("on_date"), "account_rk", "left").selectExpr(
+    return intervals.join(opening.drop("on_date"), "account_rk", "left").selectExpr(
         *intervals.columns,
         "valid_from AS on_date",
         "false AS is_turnover",
         f"IF({opens}, balance_out, NULL) AS change",
         f"IF({opens}, balance_out_rub, NULL) AS change_rub",
     )
-    return starts.unionByName(turnover_movements(intervals, turnover))
 
 
-def turnover_movements(intervals: DataFrame, turnover: DataFrame) -> DataFrame:
-    """The signed ``change`` of balance from each turnover row that falls in a stretch."""
+def with_changes(turnover: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Turnover rows with their stretch and their ``change`` of balance; nulls outside a stretch."""
+    return join_timeline(turnover, intervals, "account_rk", "on_date").withColumns(
+        {
+            "change": signed_movement("debet_amount", "credit_amount"),
+            "change_rub": signed_movement("debet_amount_rub", "credit_amount_rub"),
+        }
+    )
 
-    def signed(debit: str, credit: str) -> str:
-        return f"CASE direction WHEN 1 THEN {debit} - {credit} WHEN -1 THEN {credit} - {debit} END"
 
+def turnover_movements(intervals: DataFrame, turnover: DataFrame) -> DataFrame:
+    """A movement for each turnover row that falls in a stretch."""
     return (
-        turnover.join(intervals, "account_rk")
-        .where("on_date >= valid_from AND on_date <= valid_to")
-        .selectExpr(
-            *intervals.columns,
-            "on_date",
-            "true AS is_turnover",
-            f"{signed('debet_amount', 'credit_amount')} AS change",
-            f"{signed('debet_amount_rub', 'credit_amount_rub')} AS change_rub",
-        )
+        with_changes(turnover, intervals)
+        .where("valid_from IS NOT NULL")
+        .selectExpr(*intervals.columns, "on_date", "true AS is_turnover", "change", "change_rub")
     )
 
 
+def movements(
+    intervals: DataFrame, opening: DataFrame, turnover: DataFrame, period: Period
+) -> DataFrame:
+    """All changes of balance in the stretches."""
+    starts = starting_movements(intervals, opening, period)
+    return starts.unionByName(turnover_movements(intervals, turnover))
+
+
 def summed_movements(changes: DataFrame) -> DataFrame:
     """The balance that each account's movements add up to."""
     return changes.groupBy("account_rk").agg(

@@ -14,7 +14,7 @@ from ledgerflow.plans.accounts import with_account
 from ledgerflow.plans.postings import hot_accounts, legs, posting_period, rated_postings
 from ledgerflow.sources.layers import DetailLayer
 
-_LINE = ("oper_date", "received_at", "side", "counterparty_rk")
+_LINE = ("oper_date", "received_at", "is_debit", "counterparty_rk")
 
 
 def account_statements(detail: DetailLayer, opening_day: date) -> DataFrame:
@@ -27,13 +27,13 @@ def account_statements(detail: DetailLayer, opening_day: date) -> DataFrame:
     period, hot = posting_period(postings), hot_accounts(postings)
     numbered = legs(with_row_id(postings))
     sided = with_account(numbered, detail.accounts, period, ["direction"], "oper_date", hot)
-    lines = sided.selectExpr(
+    lines = sided.selectExpr("*", "NOT is_credit AS is_debit").selectExpr(
         "account_rk",
         *_LINE,
         "amount IS NULL AS lacks_amount",
         "amount",
         "row_id",
-        "IF(is_credit, -direction, direction) AS effect",
+        "IF(is_debit, direction, -direction) AS effect",
     )
     # The opening balance has no date, so it sorts before the account's first line.
     opening = detail.balances.where(f"on_date = DATE'{opening_day}'").selectExpr(
@@ -47,7 +47,14 @@ def account_statements(detail: DetailLayer, opening_day: date) -> DataFrame:
         }
     )
     return statements.rows.where("row_id IS NOT NULL").select(
-        "account_rk", "line_no", *_LINE, "amount", or_zero("balance").alias("running_balance")
+        "account_rk",
+        "line_no",
+        "oper_date",
+        "received_at",
+        F.expr("IF(is_debit, 'debit', 'credit') AS side"),
+        "counterparty_rk",
+        "amount",
+        or_zero("balance").alias("running_balance"),
     )
 
 

@@ -17,12 +17,23 @@ from ledgerflow.operators.keys import repeated_keys
 from ledgerflow.operators.versions import latest_version
 from ledgerflow.periods import Period
 from ledgerflow.plans.accounts import described, ledger_entries, with_ledger
-from ledgerflow.plans.balances import closing_balances, opening_balances
+from ledgerflow.plans.balances import (
+    final_stretches,
+    opening_balances,
+    starting_movements,
+    with_changes,
+)
 from ledgerflow.plans.turnover import daily_turnover
 from ledgerflow.schemas import ACCOUNTS, REPORT, REPORT_AMOUNTS, REPORT_MEASURES
 from ledgerflow.sources.layers import DetailLayer
 
 _ROW = ("ledger_account", "characteristic")
+_TURNOVER_TERMS = (
+    "account_rk",
+    "on_date",
+    "debet_amount_rub AS turn_deb",
+    "credit_amount_rub AS turn_cre",
+)
 
 
 def account_figures(balances: DataFrame, turnover: DataFrame, month: Period) -> DataFrame:
@@ -34,29 +45,26 @@ def account_figures(balances: DataFrame, turnover: DataFrame, month: Period) ->
     opening = balances.where(Period.day(month.eve).holds("on_date"))
     closing = balances.where(Period.day(month.last).holds("on_date"))
     moved = turnover.where(month.holds("on_date"))
-    stacked = union_all(
-        [
-            opening.selectExpr("account_rk", "balance_out_rub AS balance_in"),
-            closing.selectExpr("account_rk", "balance_out_rub AS balance_out"),
-            moved.selectExpr(
-                "account_rk",
-                "on_date",
-                "debet_amount_rub AS turn_deb",
-                "credit_amount_rub AS turn_cre",
-            ),
-        ]
-    )
-    return stacked.groupBy("account_rk").agg(
-        F.expr("count(on_date) AS turnover_days"),
-        *(money(f"sum({measure})").alias(measure) for measure in REPORT_MEASURES),
+    return _per_account(
+        opening.selectExpr("account_rk", "balance_out_rub AS balance_in"),
+        closing.selectExpr("account_rk", "balance_out_rub AS balance_out"),
+        moved.selectExpr(*_TURNOVER_TERMS),
     )
 
 
 def figures_from_detail(detail: DetailLayer, month: Period) -> DataFrame:
-    """The account figures of a month that opens with a source snapshot, without stored marts."""
-    opening, turnover = opening_balances(detail, month.eve), daily_turnover(detail, month)
-    closing = closing_balances(detail.accounts, opening, turnover, month)
-    return account_figures(opening.unionByName(closing), turnover, month)
+    """The account figures of a month that opens with a source snapshot, without stored marts.
+
+    A closing balance is a sum of movements, so it is added up along with the turnover.
+    """
+    opening, carried = opening_balances(detail, month.eve), final_stretches(detail.accounts, month)
+    starts = starting_movements(carried, opening, month)
+    moved = with_changes(daily_turnover(detail, month), carried)
+    return _per_account(
+        opening.selectExpr("account_rk", "balance_out_rub AS balance_in"),
+        starts.selectExpr("account_rk", "coalesce(change_rub, 0) AS balance_out"),
+        moved.selectExpr(*_TURNOVER_TERMS, "change_rub AS balance_out"),
+    )
 
 
 def reported_accounts(figures: DataFrame, accounts: DataFrame, month: Period) -> DataFrame:
@@ -163,6 +171,12 @@ def hierarchy_rollup(report: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _per_account(*terms: DataFrame) -> DataFrame:
+    sums = (money(f"sum({measure})").alias(measure) for measure in REPORT_MEASURES)
+    days = F.expr("count(on_date) AS turnover_days")
+    return union_all(terms).groupBy("account_rk").agg(days, *sums)
+
+
 def _versions_in(accounts: DataFrame, month: Period) -> DataFrame:
     return described(accounts.where(valid_during(ACCOUNTS.versioning, month))).selectExpr(
         *ACCOUNTS.key, "ledger_account", "char_type AS characteristic", "is_rouble"

@@ -116,7 +116,9 @@ def trailing_turnover(turnover: DataFrame) -> DataFrame:
     in_order = "PARTITION BY account_rk ORDER BY day_number"
 
     def trailing(aggregate: str, days: int) -> str:
-        return f"{aggregate} OVER ({in_order} RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"
+        """The difference of two running totals, as Spark sums a sliding frame anew for each row."""
+        before = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING"
+        return f"{aggregate} OVER ({in_order}) - nvl({aggregate} OVER ({in_order} {before}), 0)"
 
     return turnover.selectExpr("*", "unix_date(on_date) AS day_number").select(
         "on_date",

@@ -6,6 +6,8 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.jobs.detail_load import (
     LoadStoppedError,
@@ -37,7 +39,8 @@ def detail_layer_load(spark: SparkSession, folder: str) -> DataFrame:
         + (before, load.rows_accepted, load.rows_rejected, after)
         for position, (load, before, after) in enumerate(outcomes, start=1)
     ]
-    return spark.createDataFrame(
+    return _as_table(
+        spark,
         summary,
         "position int, table_name string, write_mode string, status string, "
         "rows_before bigint, rows_accepted bigint, rows_rejected bigint, rows_after bigint",
@@ -55,8 +58,8 @@ def detail_load_resume(spark: SparkSession, folder: str) -> DataFrame:
         loads = _until_missing_feed(partial(load_delivery, warehouse, delivery))
         for load, size in zip(loads, _stored_sizes(warehouse), strict=True):
             states.append((attempt, load.feed.name, load.status == SUCCESS, size))
-    return spark.createDataFrame(
-        states, "attempt int, table_name string, loaded boolean, rows_stored bigint"
+    return _as_table(
+        spark, states, "attempt int, table_name string, loaded boolean, rows_stored bigint"
     )
 
 
@@ -146,3 +149,10 @@ def _until_missing_feed(load: Callable[[], list[TableLoad]]) -> list[TableLoad]:
 
 def _stored_sizes(warehouse: Warehouse) -> list[int]:
     return side_by_side(warehouse.spark, (warehouse.read(table).count for table in DETAIL_TABLES))
+
+
+def _as_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A few rows as literals, since ``createDataFrame`` would start Python on the executors."""
+    schema = StructType.fromDDL(ddl)
+    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.tvf.inline(literals).toDF(*schema.names).to(schema)

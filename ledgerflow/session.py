@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,10 +41,13 @@ def in_background(
 ) -> Iterator[list[Future[T]]]:
     """Start independent Spark actions at once, so that small ones don't queue behind large ones.
 
-    The actions inherit the caller's job group and tags. Leaving the block waits for all of them.
+    They inherit the caller's job group, tags and scratch scope. Leaving the block waits for all.
     """
     with ThreadPoolExecutor() as pool:
-        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

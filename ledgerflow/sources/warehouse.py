@@ -177,9 +177,10 @@ class StoredTable:
         else:
             wanted = {self._partition_name(value) for value in partitions}
             paths = [f"{base}/{name}" for name in folder.names() if name in wanted]
-        reader = self._spark.read.schema(self.definition.ddl)
-        if paths:
-            reader = reader.option("basePath", base)
+        if not paths:
+            nulls = (f"CAST(NULL AS {f.type}) AS {f.name}" for f in self.definition.fields)
+            return self._spark.range(0).selectExpr(*nulls)
+        reader = self._spark.read.schema(self.definition.ddl).option("basePath", base)
         return reader.parquet(*paths).selectExpr(*self.definition.columns)
 
 
