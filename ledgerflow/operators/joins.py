@@ -67,7 +67,7 @@ def many_to_many_left_join(
     """A left join in which either side may have hot keys.
 
     Left rows cannot be copied to shards, as every copy without a match would come out. So the
-    right side's hot keys are joined the other way round, and their unmatched left rows added.
+    right side's hot keys are joined with sides swapped, and their unmatched left rows added.
     """
     if is_small(right) or not hot_right:
         return salted_join(left, right, key, "left", hot_left)

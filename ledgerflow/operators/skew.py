@@ -20,19 +20,23 @@ _BUCKETS_PER_PARTITION = 8
 # A hot key is cut finer than it must be, since its shards land in partitions at random.
 _SHARDS_PER_PARTITION = 4
 
+# Of a large table, about this much is counted. The least share allows for a size overestimate.
+_COUNTED_BYTES = 2**30
+_LEAST_COUNTED_SHARE = 0.001
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's threshold for broadcasting."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _estimated_bytes(rows) <= threshold
 
 
 class HotKeys:
     """The keys that alone would overfill a shuffle partition; false if there are none.
 
     They are counted in one scan of the key columns, when first needed and unless the table is
-    small. The few other keys that share a hot key's bucket count as hot as well, which is
-    harmless. The expressions apply to any table with the same key columns.
+    small. The answer need not be exact, since it only decides where rows go and never what comes
+    out. The expressions apply to any table with the same key columns.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -67,10 +71,16 @@ class HotKeys:
     def _shards(self) -> dict[int, int]:
         if is_small(self._rows):
             return {}
-        sizes = dict(self._rows.groupBy(F.expr(self._bucket)).count().collect())
+        share = max(_COUNTED_BYTES / max(_estimated_bytes(self._rows), 1), _LEAST_COUNTED_SHARE)
+        counted = self._rows if share >= 1 else self._rows.sample(share, seed=0)
+        sizes = dict(counted.groupBy(F.expr(self._bucket)).count().collect())
         even_share = sum(sizes.values()) / self._partitions
         return {
             bucket: ceil(_SHARDS_PER_PARTITION * sizes[bucket] / even_share)
             for bucket in sorted(sizes, key=sizes.get, reverse=True)
             if sizes[bucket] > even_share
         }
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

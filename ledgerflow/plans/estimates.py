@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.constraints import any_of
+from ledgerflow.functions.money import money
+from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.plans.accounts import with_account
 from ledgerflow.plans.postings import hot_accounts, legs, posting_period
 from ledgerflow.plans.turnover import native_turnover
+from ledgerflow.schemas import MONEY
 from ledgerflow.sources.layers import DetailLayer
 from ledgerflow.sources.scratch import materialize
 
@@ -16,8 +20,8 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Amounts below this have at most 15 digits, so they survive the quantile sketch's doubles.
 _EXACT_AS_DOUBLE = 10_000_000
 
-# How many tasks' sketches one task merges, before the results are merged in turn.
-_MERGE_FAN_IN = 256
+# Sketches are merged in two levels, so that no task has to merge those of all other tasks.
+_BRANCH = "spark_partition_id() DIV 256 AS branch"
 
 
 def active_accounts(detail: DetailLayer, precision: int = 14) -> DataFrame:
@@ -42,44 +46,38 @@ def active_accounts(detail: DetailLayer, precision: int = 14) -> DataFrame:
     )
 
 
-def amount_quantiles(detail: DetailLayer, accuracy: int = 10_000) -> DataFrame:
-    """The median and upper quantiles of debit amounts per month and currency.
+def amount_quantiles(detail: DetailLayer, sketch_size: int = 16_384) -> DataFrame:
+    """The median and upper quantiles of debit amounts per month and currency, from KLL sketches.
 
-    Each is an amount that occurs, with a rank error of about 1 / ``accuracy`` of the group.
+    Each is an amount that occurs, and its rank is off by under about 3 / ``sketch_size``.
     """
-    group = ["month_start", "currency_code"]
     debits = detail.postings.where("debit_amount IS NOT NULL").selectExpr(
-        "oper_date",
-        "trunc(oper_date, 'month') AS month_start",
-        "debit_account_rk AS account_rk",
-        "debit_amount AS amount",
+        "oper_date", "debit_account_rk AS account_rk", "debit_amount AS amount"
     )
     period, hot = posting_period(detail.postings), hot_accounts(detail.postings)
     debits = with_account(debits, detail.accounts, period, ["currency_code"], "oper_date", hot)
-    estimates = materialize(
-        debits.groupBy(*group).agg(
+    amounts = debits.selectExpr(
+        "struct(trunc(oper_date, 'month') AS month_start, currency_code) AS category", "amount"
+    )
+    sketches = (
+        amounts.selectExpr("*", _BRANCH)
+        .groupBy("category", "branch")
+        .agg(
             F.expr("count(*) AS postings"),
-            F.percentile_approx("amount", list(_QUANTILES.values()), accuracy).alias("estimates"),
+            F.expr(f"kll_sketch_agg_double(double(amount), {sketch_size}) AS sketch"),
+        )
+        .groupBy("category")
+        .agg(
+            F.expr("sum(postings) AS postings"),
+            F.expr(f"kll_merge_agg_double(sketch, {sketch_size}) AS sketch"),
         )
     )
-    picks = {name: f"estimates[{index}]" for index, name in enumerate(_QUANTILES)}
-    is_large = f"exists(estimates, amount -> abs(amount) >= {_EXACT_AS_DOUBLE})"
-    if estimates.where(is_large).isEmpty():
-        return estimates.selectExpr(*group, "postings", *(f"{e} AS {n}" for n, e in picks.items()))
-
-    # A large estimate may have lost its last digits, so it is replaced by the amount behind it.
-    large = debits.where(f"amount >= {_EXACT_AS_DOUBLE} OR amount <= -{_EXACT_AS_DOUBLE}")
-    large = large.select(F.struct(*group).alias("group_key"), "amount")
-    restored = (
-        F.expr(f"coalesce(min(IF(double(amount) = double({e}), amount, NULL)), min({e})) AS {n}")
-        for n, e in picks.items()
-    )
-    candidates = large.join(estimates.withColumn("group_key", F.struct(*group)), "group_key")
-    return (
-        estimates.unionByName(candidates, allowMissingColumns=True)
-        .groupBy(*group, "postings")
-        .agg(*restored)
+    quantiles = (
+        f"kll_sketch_get_quantile_double(sketch, {share}D) AS {name}"
+        for name, share in _QUANTILES.items()
     )
+    estimates = materialize(sketches.selectExpr("category", "postings", *quantiles))
+    return _as_amounts(estimates, amounts).select("category.*", "postings", *_QUANTILES)
 
 
 def busiest_accounts(postings: DataFrame, share: float = 0.0015) -> DataFrame:
@@ -91,7 +89,7 @@ def busiest_accounts(postings: DataFrame, share: float = 0.0015) -> DataFrame:
     tracked, listed = int(15 / share), int(2 / share)
     partial = (
         legs(postings)
-        .selectExpr("side", "account_rk", f"spark_partition_id() DIV {_MERGE_FAN_IN} AS branch")
+        .selectExpr("side", "account_rk", _BRANCH)
         .groupBy("side", "branch")
         .agg(
             F.expr("count(*) AS postings"),
@@ -109,3 +107,18 @@ def busiest_accounts(postings: DataFrame, share: float = 0.0015) -> DataFrame:
         .where(f"count >= {share} * total_postings")
         .selectExpr("side", "item AS account_rk", "count AS postings", "total_postings")
     )
+
+
+def _as_amounts(estimates: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Quantiles as decimals. A large one may have lost its last digits, and is looked up again."""
+    candidates = estimates.withColumn("amount", money("NULL"))
+    is_large = any_of(f"abs({name}) >= {_EXACT_AS_DOUBLE}" for name in _QUANTILES)
+    if not estimates.where(is_large).isEmpty():
+        large = amounts.where(f"amount >= {_EXACT_AS_DOUBLE} OR amount <= -{_EXACT_AS_DOUBLE}")
+        candidates = candidates.unionByName(large.join(broadcast_if_small(estimates), "category"))
+
+    def exact(name: str) -> Column:
+        found = F.expr(f"min(amount) FILTER (WHERE double(amount) = {name})")
+        return F.coalesce(found, F.min(name).try_cast(MONEY)).alias(name)
+
+    return candidates.groupBy("category", "postings").agg(*map(exact, _QUANTILES))

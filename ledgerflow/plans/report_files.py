@@ -12,7 +12,7 @@ from ledgerflow.functions.cells import REPORT_DIALECT, format_cell
 from ledgerflow.functions.constraints import NULL_VALUE, TOO_LONG, breaks
 from ledgerflow.operators import delimited
 from ledgerflow.operators.claims import admit_in_order
-from ledgerflow.operators.joins import union_all, without_match
+from ledgerflow.operators.joins import union_all, with_match, without_match
 from ledgerflow.schemas import FAILED, REPORT, SUCCESS
 from ledgerflow.sources.scratch import materialize
 
@@ -75,12 +75,13 @@ def import_verdicts(
         .groupBy("file_id")
         .agg(F.expr("sum(data_lines) AS data_lines"), first_fault)
     )
-    keys = checked.where("is_data").select("file_id", F.struct(*key).alias("row_key"))
+    row_key = F.struct(*key).alias("row_key")
+    keys = checked.where("is_data").select("file_id", row_key)
     candidates = files.where("fault IS NULL")
     if stored is not None:
-        taken = keys.join(stored.select(F.struct(*key).alias("row_key")), "row_key", "left_semi")
+        taken = with_match(keys, stored.select(row_key), "row_key")
         candidates = materialize(without_match(candidates, taken, "file_id"))
-    admitted = admit_in_order(keys.join(candidates, "file_id", "left_semi"), "file_id", "row_key")
+    admitted = admit_in_order(with_match(keys, candidates, "file_id"), "file_id", "row_key")
     judged = files.join(admitted.selectExpr("file_id", "true AS admitted"), "file_id", "left")
     reason = "coalesce(fault, IF(admitted OR data_lines = 0, NULL, 'key_exists'))"
     return judged.selectExpr("*", f"{reason} AS reason").selectExpr(
@@ -95,4 +96,4 @@ def import_verdicts(
 def imported_rows(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The report rows of the files that were judged fit."""
     successful = verdicts.where(f"status = '{SUCCESS}'")
-    return checked.where("is_data").join(successful, "file_id", "left_semi").select(*REPORT.columns)
+    return with_match(checked.where("is_data"), successful, "file_id").selectExpr(*REPORT.columns)

@@ -47,9 +47,11 @@ def replay(
     Rows with equal numbers share a batch. A batch is a folder of files that lands in one rename.
     """
     spark = rows.sparkSession
-    shares = [n / batches for n in range(1, batches)]
-    (cuts,) = rows.select(F.percentile_approx(arrival, [0.0, *shares])).first()
-    batch = sum((F.when(arrival > cut, 1).otherwise(0) for cut in (cuts or [])[1:]), F.lit(0))
+    shares = [number / batches for number in range(1, batches + 1)]
+    (batch_ends,) = rows.select(F.percentile_approx(arrival, shares, accuracy=100)).first()
+    batch = F.lit(0)
+    for number, end in enumerate((batch_ends or [])[:-1], start=1):
+        batch = F.when(arrival > end, number).otherwise(batch)
 
     folder = scratch_folder(spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"

@@ -14,6 +14,7 @@ from ledgerflow.operators.keys import last_per_key, upsert
 from ledgerflow.periods import ONE_DAY, distinct_days
 from ledgerflow.plans.job_runs import judge_starts
 from ledgerflow.schemas import ETL_LOGS, Field, Table
+from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.batches import for_each_batch
 
@@ -75,7 +76,7 @@ class RunAlerts:
             return 0
         seen = self.warehouse.table(SEEN_ENTRIES)
         first_day = self._first_day_affected_by(min(days[0], max(seen.days(), default=days[0])))
-        entries = upsert(self._seen_since(first_day), batch, SEEN_ENTRIES.key)
+        entries = materialize(upsert(self._seen_since(first_day), batch, SEEN_ENTRIES.key))
         newest = entries.selectExpr("max(start_time)").scalar()
         due = judge_starts(entries, self.patience).where(F.col("deadline") < newest)
         # Entries are stored last, so that a repeated batch judges the same days again.

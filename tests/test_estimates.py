@@ -2,11 +2,14 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from dataclasses import replace
+from decimal import Decimal
 from math import sqrt
 
 import pytest
 
 from ledgerflow.operators.sampling import sample_per_stratum
+from ledgerflow.plans.estimates import amount_quantiles
 from ledgerflow.plans.posting_controls import audit_sample
 from ledgerflow.queries import controls, insights
 from ledgerflow.queries.context import read_table
@@ -53,6 +56,22 @@ def test_quantiles_are_amounts_near_their_rank(spark, folder):
     assert not groups
 
 
+def test_quantiles_of_more_amounts_and_tasks_than_one_sketch_holds(spark, bank):
+    size = 600_000
+    postings = spark.range(0, size, 1, 300).selectExpr(
+        "DATE'2020-01-02' AS oper_date",
+        "1L AS credit_account_rk",
+        "1L AS debit_account_rk",
+        "NULL AS credit_amount",
+        f"CAST(id * 7919 % {size} + 0.00000001 AS decimal(23,8)) AS debit_amount",
+    )
+    (row,) = amount_quantiles(replace(bank, postings=postings)).collect()
+    assert row.postings == size
+    for estimate, share in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
+        assert estimate % 1 == Decimal("0.00000001")
+        assert abs(float(estimate) - share * size) <= 0.001 * size
+
+
 def test_busiest_accounts(spark, folder):
     true = bag(run_sql(folder, f"SELECT side, account_rk FROM {LEGS}"))
     postings = true.total() // 2

@@ -40,7 +40,7 @@ def results(request, spark):
         folder = request.getfixturevalue(tables)
         return pool.submit(lambda: QUERIES[name](sessions[plans], folder).toArrow())
 
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     selected = (item for item in request.session.items if item.module is request.module)
     yield {item.name: start(**item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from functools import partial
+from itertools import chain
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,12 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerflow.queries import streams_sql
-from ledgerflow.queries.context import QUARTER, read_detail, read_loans
+from ledgerflow.queries.context import QUARTER, read_detail, read_loans, read_table
 from ledgerflow.queries.loans import stored_mart
 from ledgerflow.schemas import ETL_LOGS, HOLIDAYS, POSTINGS, TURNOVER_MART
+from ledgerflow.sources.scratch import scratch_folder
 from ledgerflow.sources.warehouse import StagedWrite
 from ledgerflow.streaming import balance_files, postings
-from ledgerflow.streaming.batches import watch_folder
+from ledgerflow.streaming.batches import for_each_batch, replay, watch_folder
 from ledgerflow.streaming.loan_holidays import keep_loan_mart_current
 from ledgerflow.streaming.run_alerts import ALERTS, RunAlerts
 from tests.helpers import arrow_table, assert_same_table, bag, run_sql, write_files
@@ -66,6 +68,19 @@ def assert_equals_sql(awkward_folder):
     return lambda rows, sql: assert_same_table(rows.toArrow(), run_sql(awkward_folder, sql))
 
 
+def test_a_replay_comes_in_ordered_batches_and_keeps_no_scratch(spark, warehouse, awkward_folder):
+    log, batches, scratch = read_table(spark, awkward_folder, ETL_LOGS), [], []
+
+    def remember(batch, _):
+        batches.append(sorted(row.log_id for row in batch.collect()))
+        scratch.append(scratch_folder(spark, "test"))
+
+    replay(log, ETL_LOGS, log.log_id, partial(for_each_batch, warehouse, "test", apply=remember))
+    assert len(batches) == 3
+    assert list(chain(*batches)) == sorted(row.log_id for row in log.collect())
+    assert not any(folder.exists() for folder in scratch)
+
+
 def test_turnover(spark, warehouse, awkward_folder, feed, assert_equals_sql):
     detail = read_detail(spark, awkward_folder)
     feed(POSTINGS, partial(postings.keep_turnover_current, warehouse, detail))
