@@ -102,7 +102,7 @@ def _balances(warehouse: Warehouse, args: Namespace) -> str:
 
 @_command("backfill", "first", "last", "--resume")
 def _backfill(warehouse: Warehouse, args: Namespace) -> str:
-    """Fill both daily marts for a period, seeding its eve if need be."""
+    """Fill both daily marts for a period, seeding its eve if the marts start there."""
     detail, period = _period_of_detail(warehouse, args)
     if args.resume:
         return f"filled {daily_marts.resume_backfill(warehouse, detail, period) or 'nothing'}"

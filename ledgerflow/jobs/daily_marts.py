@@ -54,10 +54,10 @@ def backfill(
 ) -> int:
     """Fill both marts for a whole period in one pass each, and return the balance rows written.
 
-    The eve is seeded from the source if the mart does not hold it yet, or if ``reseed`` is set.
+    The eve is seeded from the source if the balance mart starts there, or if ``reseed`` is set.
     """
     steps = [lambda: fill_turnover(warehouse, detail, period)]
-    if reseed or period.eve not in warehouse.table(BALANCE_MART).days():
+    if reseed or _needs_seed(period, warehouse.table(BALANCE_MART).days()):
         steps.append(lambda: seed_balances(warehouse, detail, period.eve))
     side_by_side(warehouse.spark, steps)
     return fill_balances(warehouse, detail, period)
@@ -72,7 +72,7 @@ def resume_backfill(warehouse: Warehouse, detail: DetailLayer, period: Period) -
     with warehouse.audit.run("resume_backfill", str(period)) as run:
         with_turnover = warehouse.table(TURNOVER_MART).days()
         with_balances = warehouse.table(BALANCE_MART).days()
-        if period.eve not in with_balances:
+        if _needs_seed(period, with_balances):
             seed_balances(warehouse, detail, period.eve)
         for gap in _gaps(period, with_turnover):
             fill_turnover(warehouse, detail, gap)
@@ -82,6 +82,14 @@ def resume_backfill(warehouse: Warehouse, detail: DetailLayer, period: Period) -
     return remaining
 
 
+def _needs_seed(period: Period, stored: set[date]) -> bool:
+    """Seeding after a skipped day would silently restart every balance, so that is refused."""
+    last_stored = max((day for day in stored if day <= period.eve), default=None)
+    if last_stored not in (None, period.eve):
+        raise ValueError(f"balances end on {last_stored}: fill or seed {period.eve} first")
+    return last_stored is None
+
+
 def _gaps(period: Period, stored: set[date]) -> Iterator[Period]:
     for is_stored, group in groupby(period.days(), key=lambda day: day in stored):
         if not is_stored:

@@ -44,6 +44,7 @@ class LoadStoppedError(RuntimeError):
         failed = next(table for table in tables if table.status == FAILED)
         super().__init__(f"the load stopped at {failed.feed.name}: {cause}")
         self.tables = tables
+        self.is_missing_feed = isinstance(cause, MissingFeedError)
 
 
 @dataclass(frozen=True)

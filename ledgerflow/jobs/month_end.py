@@ -20,14 +20,14 @@ def close_month(
     """Load the extracts, fill the month's marts, build its report, export it and return the path.
 
     A failed stage stops the later ones. Every stage can be repeated, so running the close again
-    completes it. The month opens with the source's balances, unless the mart has already rolled
-    its own up to the eve.
+    completes it. The warehouse's first month opens with the source's balances, and every later
+    one with the balances that the mart has rolled forward.
     """
     month = Period.month_of(day_in_month)
     with warehouse.audit.run("close_month", str(month)) as run:
         load_detail_layer(warehouse, input_folder)
         detail = DetailLayer.read(warehouse, month)
-        is_first_month = month.eve - ONE_DAY not in warehouse.table(BALANCE_MART).days()
+        is_first_month = all(day >= month.eve for day in warehouse.table(BALANCE_MART).days())
         backfill(warehouse, detail, month, reseed=is_first_month)
         run.rows = fill_report(warehouse, detail, month.last + ONE_DAY)
         return export_report(warehouse, export_folder)

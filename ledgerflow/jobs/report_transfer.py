@@ -113,5 +113,6 @@ def _write_months(report: DataFrame, parts: Location, target: Location) -> int:
     for folder in parts.names():
         if folder.startswith("month="):
             (part,) = (parts / folder).names()
-            (parts / folder / part).move_to(target / f"{folder.removeprefix('month=')}.csv")
+            name = f"{folder.removeprefix('month=')}.csv"
+            (parts / folder / part).without_checksum().move_to(target / name)
     return row_count

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.jobs.detail_load import (
     LoadStoppedError,
-    MissingFeedError,
     TableLoad,
     copy_tables,
     load_delivery,
@@ -142,7 +141,7 @@ def _until_missing_feed(load: Callable[[], list[TableLoad]]) -> list[TableLoad]:
     try:
         return load()
     except LoadStoppedError as stop:
-        if not isinstance(stop.__cause__, MissingFeedError):
+        if not stop.is_missing_feed:
             raise
         return stop.tables
 

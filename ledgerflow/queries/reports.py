@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs.daily_marts import backfill
-from ledgerflow.jobs.detail_load import LoadStoppedError, MissingFeedError, copy_tables
+from ledgerflow.jobs.detail_load import LoadStoppedError, copy_tables
 from ledgerflow.jobs.month_end import close_month
 from ledgerflow.jobs.report import fill_report
 from ledgerflow.jobs.report_transfer import (
@@ -111,7 +111,7 @@ def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
     try:
         close_month(warehouse, folder, JANUARY.first)
     except LoadStoppedError as stop:
-        if not isinstance(stop.__cause__, MissingFeedError):
+        if not stop.is_missing_feed:
             raise
     return warehouse.read(REPORT)
 

@@ -38,7 +38,7 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     That takes reading each file whole, which is safe because a file holds one month's report.
     """
     files = scan_text(spark.read.option("wholetext", True), folder)
-    line = rf'((?:{QUOTED_CELL}|[^"\r]++)*+)\r\n'
+    line = rf'(?!\z)((?:{QUOTED_CELL}|[^"\r\n]++|")*+)(?:\r\n?|\n|\z)'
     lines = files.select("file_id", F.posexplode(F.regexp_extract_all("line_text", F.lit(line))))
     return lines.selectExpr("file_id", "bigint(pos + 1) AS line_no", "col AS line_text")
 

@@ -62,6 +62,15 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def without_checksum(self) -> Location:
+        """This file apart from the hidden checksum that Hadoop keeps beside it on a local disk.
+
+        A file that people may edit must leave it behind, or Spark would take the edit for damage.
+        """
+        is_local = self._file_system.getScheme() == "file"
+        file_system = self._file_system.getRawFileSystem() if is_local else self._file_system
+        return Location(file_system, self._path, self._path_class)
+
     def new_work_folder(self, prefix: str) -> WorkFolder:
         """Create a child with a unique name, which Spark removes on exit unless it was moved."""
         path = self._path_class(self._path, f"{prefix}-{uuid4().hex}")

@@ -58,6 +58,12 @@ def test_nightly_runs_and_reruns_equal_one_backfill(warehouse, bank):
     assert bag(warehouse.read(BALANCE_MART)) == at_once
 
 
+def test_a_skipped_day_is_not_papered_over_with_a_new_seed(warehouse, bank):
+    daily_marts.seed_balances(warehouse, bank, JANUARY.eve)
+    with pytest.raises(ValueError, match="fill or seed 2020-01-01"):
+        daily_marts.backfill(warehouse, bank, Period.day(SECOND))
+
+
 def test_a_resumed_backfill_leaves_finished_days_unwritten(warehouse, bank):
     daily_marts.backfill(warehouse, bank, Period.day(FIRST))
     broken = bank.accounts.withColumn("char_type", F.raise_error("lost").cast("string"))

@@ -121,6 +121,21 @@ def test_an_export_is_plain_csv_and_imports_once_without_loss(spark, warehouse,
     assert outcomes == ["SUCCESS", "FAILED"]
 
 
+def test_an_export_can_be_edited_by_hand_before_its_import(spark, warehouse):
+    rows = [("2020-01-01", "2020-01-31", "Б", ledger, ASSET, *[1] * 24) for ledger in ("1", "2")]
+    warehouse.table(REPORT).replace(frame(spark, REPORT, rows))
+    file = Path(export_report(warehouse), "2020-01.csv")
+    # The editor has also changed the line ends and dropped the last one.
+    edited = "\n".join(file.read_text("utf-8").replace("1.00000000", "7").splitlines())
+
+    file.write_text(edited.replace("Б", '"Б', 1), "utf-8")
+    with pytest.raises(ImportRefusedError, match="cell_count"):
+        import_export(warehouse, str(file.parent))
+    file.write_text(edited, "utf-8")
+    assert import_export(warehouse, str(file.parent)) == 2
+    assert {row.r_balance_out_total for row in warehouse.read(REPORT_COPY).collect()} == {7}
+
+
 def test_there_is_nothing_to_export_before_the_first_report(warehouse):
     with pytest.raises(FileNotFoundError):
         export_report(warehouse)
