@@ -115,7 +115,7 @@ def stage_feed(
         checked.sparkSession,
         [
             lambda: _stage_rows(checked, feed, table),
-            lambda: quarantine.stage(rejected(checked), [feed.name]),
+            lambda: quarantine.stage(rejected(checked).hint("rebalance"), [feed.name]),
         ],
     )
     return StagedFeed(feed, line_count, rows, rejects)

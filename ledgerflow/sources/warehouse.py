@@ -14,7 +14,7 @@ opens the table completes it. Each table must have one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
@@ -87,7 +87,7 @@ class StoredTable:
         """Whether this is the receipt of the last write that carried one."""
         return (self._live / f"_receipt/{receipt}").exists()
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> int:
+    def replace(self, rows: DataFrame, partitions: Collection[object] | None = None) -> int:
         """Replace the whole table, or only some partitions, and return the rows written."""
         return self.stage(rows, partitions).publish()
 
@@ -105,12 +105,17 @@ class StoredTable:
         staged.folder.discard()
         return 0
 
-    def stage(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> StagedWrite:
+    def stage(self, rows: DataFrame, partitions: Collection[object] | None = None) -> StagedWrite:
         """Write rows beside the live table, which stays untouched until they are published.
 
         Without ``partitions`` they will replace the whole table. Otherwise they will replace the
         partitions that they fall in, and named partitions that get no rows will be cleared.
         """
+        fields = self.definition.fields
+        rows = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in fields))
+        if self.definition.partition_by and (partitions is None or len(partitions) > 1):
+            # Else every task would write a small file to every partition. Large ones are split.
+            rows = rows.hint("rebalance", self.definition.partition_by)
         folder = (self._root / "_staging").new_work_folder(self.definition.name)
         try:
             row_count = self._write(rows, folder)
@@ -158,15 +163,9 @@ class StoredTable:
         return f"{self.definition.partition_by}={value}"
 
     def _write(self, rows: DataFrame, folder: Location) -> int:
-        conformed = rows.selectExpr(
-            *(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in self.definition.fields)
-        )
         layout = [self.definition.partition_by] if self.definition.partition_by else []
-        if layout:
-            # Gives files of even size: a large partition is split, small ones share a task.
-            conformed = conformed.hint("rebalance", *layout)
         written = Observation()
-        counted = conformed.observe(written, F.expr("count(*) AS row_count"))
+        counted = rows.observe(written, F.expr("count(*) AS row_count"))
         counted.write.mode("append").partitionBy(*layout).parquet(str(folder))
         return written.get["row_count"]
 
