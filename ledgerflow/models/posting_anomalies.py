@@ -1,14 +1,16 @@
 """How unusual each posting is for the account that pays it.
 
 Three habits are learnt per debited account: the size of its payments, whom it pays, and on which
-weekdays. Each gives a surprise, the negative logarithm of a likelihood, and the score is their
-sum. A posting is always compared with the account's other postings, so it cannot vouch for
-itself, and habits are blended with the bank's, so a quiet account is not judged on thin evidence.
+weekdays. Each gives a surprise, the negative logarithm of the chance that the account does
+something at least as unusual, and the score is their sum. So a new partner is no surprise for an
+account that pays new partners all the time. Sizes and weekdays are learnt from the account's other
+postings, so that a posting cannot vouch for itself, and are blended with those of the whole bank,
+so that a quiet account is not judged on thin evidence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import converted
@@ -23,34 +25,25 @@ from ledgerflow.sources.scratch import materialize
 # How many postings' worth of the bank's habits are blended into each account's.
 _PRIOR_POSTINGS = 2
 
-# Degrees of freedom of Student's t for log amounts; few, because payments have heavy tails.
-_TAIL_DEGREES = 6
+# Even an account that always pays the same sum is allowed a spread of about a tenth.
+_LEAST_VARIANCE = 0.01
 
 _WEEKDAYS = range(7)
+_PAYER = ("debit_account_rk",)
+_PAIR = ("debit_account_rk", "credit_account_rk")
 
 
 def score_postings(detail: DetailLayer) -> DataFrame:
     """Every posting with its rouble amount, three surprises, ``score`` and ``main_reason``."""
-    payments = _payments(detail)
-    payer, pair = ["debit_account_rk"], ["debit_account_rk", "credit_account_rk"]
-    partners = with_copies(detail.postings.select(*pair), "to_partner")
-    hot_payers, hot_pairs = HotKeys(detail.postings, payer), HotKeys(detail.postings, pair)
-    compared = salted_join(payments, _habits(payments), payer, hot=hot_payers)
-    compared = salted_join(compared, partners, pair, hot=hot_pairs)
-    others = f"(sized - 1 + {_PRIOR_POSTINGS})"
-    surprises = compared.selectExpr(
-        "*",
-        f"(size_sum - size + {_PRIOR_POSTINGS} * bank.size) / {others} AS usual_size",
-        f"(square_sum - size * size + {_PRIOR_POSTINGS} * bank.square) / {others}"
-        " - usual_size * usual_size AS variance",
-        f"""coalesce({(_TAIL_DEGREES + 1) / 2} * log1p(
-              pow(size - usual_size, 2) / greatest(variance, 0.01) / {_TAIL_DEGREES}), 0)
-            AS amount_surprise""",
-        "ln(payments / to_partner) AS partner_surprise",
-        f"""ln((payments - 1 + {_PRIOR_POSTINGS})
-               / (weekdays[weekday] - 1 + {_PRIOR_POSTINGS} * bank.weekdays[weekday]))
-            AS timing_surprise""",
+    payments, hot_payers = _payments(detail), HotKeys(detail.postings, _PAYER)
+    compared = salted_join(payments, _habits(payments), _PAYER, hot=hot_payers).select(
+        *POSTINGS.columns,
+        "debit_amount_rub",
+        _amount_surprise().alias("amount_surprise"),
+        _timing_surprise().alias("timing_surprise"),
     )
+    partners = _partner_surprises(detail.postings, hot_payers)
+    surprises = salted_join(compared, partners, _PAIR, hot=HotKeys(detail.postings, _PAIR))
     return surprises.selectExpr(
         *POSTINGS.columns,
         "debit_amount_rub",
@@ -67,11 +60,12 @@ def score_postings(detail: DetailLayer) -> DataFrame:
 
 
 def _payments(detail: DetailLayer) -> DataFrame:
+    """Postings with their weekday and logarithmic size, which is null if they move no money."""
     rated = rated_postings(detail, sides=["debit"])
     return rated.withColumn("debit_amount_rub", converted("debit_amount", "debit_rate")).selectExpr(
         *POSTINGS.columns,
         "debit_amount_rub",
-        "log1p(abs(double(debit_amount_rub))) AS size",
+        "log1p(abs(double(nullif(debit_amount_rub, 0)))) AS size",
         "weekday(oper_date) AS weekday",
     )
 
@@ -94,3 +88,42 @@ def _habits(payments: DataFrame) -> DataFrame:
         try_divide(sum(square_sum), sum(sized)) AS square,
         array({shares}) AS weekdays)""")
     return habits.withColumn("bank", bank.scalar())
+
+
+def _amount_surprise() -> Column:
+    """Log amounts are taken to be logistic, which has heavier tails than a normal distribution."""
+
+    def blended(own_sum: str, term: str, bank_mean: str) -> Column:
+        blended_sum = f"{own_sum} - {term} + {_PRIOR_POSTINGS} * {bank_mean}"
+        return F.expr(f"({blended_sum}) / (sized - 1 + {_PRIOR_POSTINGS})")
+
+    mean = blended("size_sum", "size", "bank.size")
+    variance = blended("square_sum", "size * size", "bank.square") - mean * mean
+    scale = F.sqrt(3 * F.greatest(variance, F.lit(_LEAST_VARIANCE))) / F.pi()
+    distance = F.abs(F.col("size") - mean) / scale
+    return F.coalesce(F.log((1 + F.exp(distance)) / 2), F.lit(0.0))
+
+
+def _timing_surprise() -> Column:
+    def weight(day: object) -> str:
+        return f"weekdays[{day}] - int(weekday = {day}) + {_PRIOR_POSTINGS} * bank.weekdays[{day}]"
+
+    as_rare = (f"IF({weight(day)} <= {weight('weekday')}, {weight(day)}, 0)" for day in _WEEKDAYS)
+    return F.expr(f"greatest(ln((payments - 1 + {_PRIOR_POSTINGS}) / ({' + '.join(as_rare)})), 0)")
+
+
+def _partner_surprises(postings: DataFrame, hot_payers: HotKeys) -> DataFrame:
+    """Per pair, how seldom the payer pays partners that it pays no more often than this one."""
+    pairs = materialize(with_copies(postings.select(*_PAIR), "times_paid"))
+    per_payer = "PARTITION BY debit_account_rk"
+    frequencies = (
+        pairs.groupBy(*_PAYER, "times_paid")
+        .agg(F.expr("sum(times_paid) AS payments"))
+        .selectExpr(
+            *_PAYER,
+            "times_paid",
+            f"ln(sum(payments) OVER ({per_payer})"
+            f" / sum(payments) OVER ({per_payer} ORDER BY times_paid)) AS partner_surprise",
+        )
+    )
+    return salted_join(pairs, frequencies, [*_PAYER, "times_paid"], hot=hot_payers)

@@ -88,6 +88,7 @@ class AuditLog:
 
     def _append(self, process_name: str, **values: object) -> None:
         entry = {"log_id": time.time_ns(), "process_name": process_name, "start_time": _timestamp()}
+        logger.info("%s: %s", process_name, values)
         name = f"{entry['log_id']}-{uuid4().hex}.json"
         with _tolerating_failure(process_name):
             # Readers skip names with a leading underscore, so they never see half an entry.

@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerflow.cli import main
+from ledgerflow.cli import STREAMS, main
 from ledgerflow.schemas import POSTINGS
 from tests import example_bank
 from tests.helpers import arrow_table, write_files
@@ -54,6 +54,19 @@ def test_a_stream_can_run_until_the_waiting_files_are_done(run, tmp_path):
     assert pq.read_table(tmp_path / "warehouse/dm_posting_arrivals").num_rows == 4
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_every_stream_starts_on_an_empty_folder(run, tmp_path, job):
+    (tmp_path / "inbox").mkdir()
+    dates = ["--opening", "2019-12-31", "--as-of", "2020-01-31"]
+    assert run("stream", job, tmp_path / "inbox", *dates, "--once") == "stopped"
+
+
+def test_restatements_of_an_empty_warehouse_change_nothing(run, tmp_path):
+    folder = write_files(tmp_path / "in", example_bank.EXTRACTS)
+    assert "new_rate" in run("correct-rates", folder)
+    assert "new_balance_out" in run("restate", "2020-01-01", "2020-01-31", "--since", "2020-02-01")
+
+
 def test_ready_made_queries_are_listed_and_run(spark, sample_folder, tmp_path, capsys):
     main(["queries"])
     assert "loan_orphan_report: The numbers of" in capsys.readouterr().out

@@ -132,6 +132,8 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark, tmp_path):
         for payer in range(1, 6)
         for week, day in enumerate(mondays)
     ]
+    # Payer 9 never pays anyone twice, so new partners are usual for it.
+    usual += [(mondays[0], 1000 + number, 9, 1, 300, mondays[0]) for number in range(5000)]
     planted = [
         (mondays[3], 101, 1, 1, 900_000, mondays[3]),
         (mondays[4], 999, 2, 1, 206, mondays[4]),
