@@ -10,7 +10,7 @@ so that a quiet account is not judged on thin evidence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import converted
@@ -36,11 +36,12 @@ _PAIR = ("debit_account_rk", "credit_account_rk")
 def score_postings(detail: DetailLayer) -> DataFrame:
     """Every posting with its rouble amount, three surprises, ``score`` and ``main_reason``."""
     payments, hot_payers = _payments(detail), HotKeys(detail.postings, _PAYER)
-    compared = salted_join(payments, _habits(payments), _PAYER, hot=hot_payers).select(
+    compared = salted_join(payments, _habits(payments), _PAYER, hot=hot_payers)
+    compared = _with_amount_surprise(compared).selectExpr(
         *POSTINGS.columns,
         "debit_amount_rub",
-        _amount_surprise().alias("amount_surprise"),
-        _timing_surprise().alias("timing_surprise"),
+        "amount_surprise",
+        "weekday_surprises[weekday] AS timing_surprise",
     )
     partners = _partner_surprises(detail.postings, hot_payers)
     surprises = salted_join(compared, partners, _PAIR, hot=HotKeys(detail.postings, _PAIR))
@@ -71,10 +72,10 @@ def _payments(detail: DetailLayer) -> DataFrame:
 
 
 def _habits(payments: DataFrame) -> DataFrame:
-    """The sufficient statistics of each paying account, and as ``bank`` the means over all."""
+    """Each payer's moments of size and its surprise at each weekday, with the bank's blended in."""
     counts = ", ".join(f"count_if(weekday = {day})" for day in _WEEKDAYS)
-    habits = materialize(
-        payments.groupBy("debit_account_rk").agg(
+    own = materialize(
+        payments.groupBy(*_PAYER).agg(
             F.expr("count(*) AS payments"),
             F.expr("count(size) AS sized"),
             F.expr("sum(size) AS size_sum"),
@@ -83,33 +84,33 @@ def _habits(payments: DataFrame) -> DataFrame:
         )
     )
     shares = ", ".join(f"sum(weekdays[{day}]) / sum(payments)" for day in _WEEKDAYS)
-    bank = habits.selectExpr(f"""struct(
+    bank = own.selectExpr(f"""struct(
         try_divide(sum(size_sum), sum(sized)) AS size,
         try_divide(sum(square_sum), sum(sized)) AS square,
         array({shares}) AS weekdays)""")
-    return habits.withColumn("bank", bank.scalar())
-
-
-def _amount_surprise() -> Column:
-    """Log amounts are taken to be logistic, which has heavier tails than a normal distribution."""
-
-    def blended(own_sum: str, term: str, bank_mean: str) -> Column:
-        blended_sum = f"{own_sum} - {term} + {_PRIOR_POSTINGS} * {bank_mean}"
-        return F.expr(f"({blended_sum}) / (sized - 1 + {_PRIOR_POSTINGS})")
-
-    mean = blended("size_sum", "size", "bank.size")
-    variance = blended("square_sum", "size * size", "bank.square") - mean * mean
-    scale = F.sqrt(3 * F.greatest(variance, F.lit(_LEAST_VARIANCE))) / F.pi()
-    distance = F.abs(F.col("size") - mean) / scale
-    return F.coalesce(F.log((1 + F.exp(distance)) / 2), F.lit(0.0))
-
-
-def _timing_surprise() -> Column:
-    def weight(day: object) -> str:
-        return f"weekdays[{day}] - int(weekday = {day}) + {_PRIOR_POSTINGS} * bank.weekdays[{day}]"
-
-    as_rare = (f"IF({weight(day)} <= {weight('weekday')}, {weight(day)}, 0)" for day in _WEEKDAYS)
-    return F.expr(f"greatest(ln((payments - 1 + {_PRIOR_POSTINGS}) / ({' + '.join(as_rare)})), 0)")
+    blended = own.withColumn("bank", bank.scalar()).selectExpr(
+        *_PAYER,
+        f"payments + {_PRIOR_POSTINGS} AS payments",
+        f"sized + {_PRIOR_POSTINGS} AS sized",
+        f"size_sum + {_PRIOR_POSTINGS} * bank.size AS size_sum",
+        f"square_sum + {_PRIOR_POSTINGS} * bank.square AS square_sum",
+        f"zip_with(weekdays, bank.weekdays, (n, p) -> n + {_PRIOR_POSTINGS} * p) AS weights",
+    )
+    # A posting is taken out of its own weekday's weight, and compared with all that are as rare.
+    as_rare = "aggregate(weights, own - 1, (sum, other) -> sum + IF(other <= own - 1, other, 0))"
+    surprise = f"greatest(ln(try_divide(payments - 1, {as_rare})), 0)"
+    return blended.selectExpr("*", f"transform(weights, own -> {surprise}) AS weekday_surprises")
+
+
+def _with_amount_surprise(compared: DataFrame) -> DataFrame:
+    """Sizes are taken to be logistic, which has heavier tails than a normal distribution."""
+    return compared.selectExpr(
+        "*",
+        "(size_sum - size) / (sized - 1) AS usual",
+        "(square_sum - size * size) / (sized - 1) - usual * usual AS variance",
+        f"abs(size - usual) * pi() / sqrt(3 * greatest(variance, {_LEAST_VARIANCE})) AS distance",
+        "coalesce(ln((1 + exp(distance)) / 2), 0) AS amount_surprise",
+    )
 
 
 def _partner_surprises(postings: DataFrame, hot_payers: HotKeys) -> DataFrame:

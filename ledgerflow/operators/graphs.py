@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import salted_join, union_all
-from ledgerflow.operators.skew import HotKeys, is_small
+from ledgerflow.operators.joins import salted_join, union_all, with_true_size
+from ledgerflow.operators.skew import HotKeys
 from ledgerflow.sources.scratch import materialize, materialize_counted, materialize_measured
 
 
@@ -105,8 +105,7 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
             hubs, next_pruning = HotKeys(edges, ["source"]), 4 * hops
         hops += 1
         frontier = reached.where("improved").selectExpr("node AS source", "day AS since")
-        # Only when it is stored by itself can Spark see that the frontier is small.
-        frontier = frontier if is_small(frontier) else materialize(frontier)
+        frontier = with_true_size(frontier)
         followed = salted_join(edges, frontier, ["source"], hot=hubs, where="day >= since")
         offers = followed.selectExpr("target AS node", "day", f"{hops} AS hops")
         reached, improved = materialize_measured(_best_of(reached, offers), F.count_if("improved"))

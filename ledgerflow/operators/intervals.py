@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.validity import each_day
-from ledgerflow.operators.joins import many_to_many_left_join, salted_join
+from ledgerflow.operators.joins import fits_broadcast, many_to_many_left_join, salted_join
 from ledgerflow.operators.skew import HotKeys, is_small
-from ledgerflow.sources.scratch import materialize
 
 
 def on_each_day(intervals: DataFrame) -> DataFrame:
@@ -67,12 +66,18 @@ def left_join_over_time(
     )
     hot_right = HotKeys(right, [key])
     left_pieces = _cut(salted_join(left, cuts, [key], "left", hot_left))
-    right_pieces = _cut(salted_join(right, cuts, [key], "inner", hot_right))
-    right_pieces = right_pieces.drop("valid_from", "valid_to")
-    if is_small(right):
-        # Spark overestimates the result of a join, and would shuffle the left side for nothing.
-        right_pieces = materialize(right_pieces)
-    joined = many_to_many_left_join(left_pieces, right_pieces, [key, "piece"], hot_left, hot_right)
+    # A right row begins and ends at cuts, so it covers whole pieces.
+    covered = "array_position(cuts, valid_from), array_position(cuts, date_add(valid_to, 1)) - 1"
+    right_pieces = salted_join(right, cuts, [key], "inner", hot_right).selectExpr(
+        "* EXCEPT (cuts, valid_from, valid_to)", f"explode(sequence({covered})) AS piece"
+    )
+    piece = [key, "piece"]
+    if is_small(right) and fits_broadcast(right_pieces):
+        joined = left_pieces.join(F.broadcast(right_pieces), piece, "left")
+    else:
+        # Spark's estimate ignores that rows became many pieces, so it must not broadcast them.
+        shuffled = right_pieces.hint("merge")
+        joined = many_to_many_left_join(left_pieces, shuffled, piece, hot_left, hot_right)
     return joined.drop("piece")
 
 
@@ -90,7 +95,7 @@ def _cut(intervals: DataFrame) -> DataFrame:
     pieces = located.selectExpr("*", "posexplode(arrays_zip(start, next_start)) AS (step, bounds)")
     return pieces.selectExpr(
         *others,
-        "first_piece + step AS piece",
+        "bigint(first_piece + step) AS piece",
         "bounds.start AS valid_from",
         "coalesce(date_sub(bounds.next_start, 1), valid_to) AS valid_to",
     )

@@ -9,22 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.skew import HotKeys, is_small
-from ledgerflow.sources.scratch import materialize_counted
+from ledgerflow.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if their measured number allows it; else the join shuffles.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether narrow rows are few enough to be broadcast, found by counting them."""
+    return rows.count() <= MAX_BROADCAST_ROWS
 
-    This is for sides whose size Spark may overestimate, such as a few rows of a large table.
-    Unless their number is given, or the estimate is small anyway, they are stored and counted.
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Have narrow rows broadcast if their size allows it; otherwise their join shuffles.
+
+    Spark does so by itself when it estimates them as small. Its estimate can be far too high, as
+    for a few days of a long history, so beyond it the rows are counted.
     """
-    if row_count is None:
-        if is_small(rows):
-            return rows
-        rows, row_count = materialize_counted(rows)
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if not is_small(rows) and fits_broadcast(rows) else rows
+
+
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """Store rows unless they are known to be small, so that their joins go by their real size.
+
+    Spark takes a filtered or grouped table to be as large as the table that it came from.
+    """
+    return rows if is_small(rows) else materialize(rows)
 
 
 def join_on(
@@ -51,33 +60,29 @@ def salted_join(
     hot key are spread over shards, and its lookup rows are copied to each. Pass ``hot`` to use
     keys measured on an earlier, cheaper stage of the facts.
     """
-    hot = HotKeys(facts, key) if hot is None else hot
-    if is_small(lookup) or not hot:
+    if is_small(lookup):
         return join_on(facts, lookup, key, how, where)
-    # The partition's number spreads even exact copies, and is the same when a task is retried.
-    shard = f"int(pmod(xxhash64(spark_partition_id(), *), {hot.shard_count})) AS shard"
-    copies = f"explode(sequence(0, {hot.shard_count} - 1)) AS shard"
-    sides = facts.selectExpr("*", shard), lookup.selectExpr("*", copies)
-    return join_on(*sides, [*key, "shard"], how, where).drop("shard")
+    hot = HotKeys(facts, key) if hot is None else hot
+    return _join_in_shards(facts, lookup, key, how, hot, where)
 
 
 def many_to_many_left_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
 ) -> DataFrame:
-    """A left join in which either side may have hot keys.
+    """A left join of two large tables, either of which may have hot keys.
 
     Left rows cannot be copied to shards, as every copy without a match would come out. So the
     right side's hot keys are joined with sides swapped, and their unmatched left rows added.
     """
-    if is_small(right) or not hot_right:
-        return salted_join(left, right, key, "left", hot_left)
+    if not hot_right:
+        return _join_in_shards(left, right, key, "left", hot_left)
     is_hot = hot_right.condition
     hot_keys = right.where(is_hot).select(*key).distinct()
     return union_all(
         [
-            salted_join(left.where(~is_hot), right.where(~is_hot), key, "left", hot_left),
-            salted_join(right.where(is_hot), left.where(is_hot), key, "inner", hot_right),
-            salted_join(left.where(is_hot), hot_keys, key, "left_anti", hot_left),
+            _join_in_shards(left.where(~is_hot), right.where(~is_hot), key, "left", hot_left),
+            _join_in_shards(right.where(is_hot), left.where(is_hot), key, "inner", hot_right),
+            _join_in_shards(left.where(is_hot), hot_keys, key, "left_anti", hot_left),
         ]
     )
 
@@ -108,3 +113,20 @@ def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, repeats included. Columns match by name and are null if absent."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def _join_in_shards(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str,
+    hot: HotKeys,
+    where: str = "true",
+) -> DataFrame:
+    if not hot:
+        return join_on(facts, lookup, key, how, where)
+    # The partition's number spreads even exact copies, and is the same when a task is retried.
+    shard = f"int(pmod(xxhash64(spark_partition_id(), *), {hot.shard_count})) AS shard"
+    copies = f"explode(sequence(0, {hot.shard_count} - 1)) AS shard"
+    sides = facts.selectExpr("*", shard), lookup.selectExpr("*", copies)
+    return join_on(*sides, [*key, "shard"], how, where).drop("shard")

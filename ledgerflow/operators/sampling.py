@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.keys import with_copies
-from ledgerflow.sources.scratch import materialize_counted
+from ledgerflow.sources.scratch import materialize
 
 
 def sample_per_stratum(
@@ -22,8 +22,7 @@ def sample_per_stratum(
     """
     hashed = rows.selectExpr("*", f"xxhash64({seed}, {', '.join(rows.columns)}) AS lot")
     hashed = hashed.selectExpr("*", f"pmod(lot, {buckets}) AS bucket")
-    chosen, chosen_count = materialize_counted(_drawn_places(hashed, stratum, size, seed))
-    chosen = broadcast_if_small(chosen, chosen_count)
+    chosen = broadcast_if_small(materialize(_drawn_places(hashed, stratum, size, seed)))
     candidates = with_copies(hashed.join(chosen, [stratum, "bucket"], "left_semi"))
     in_bucket = f"PARTITION BY {stratum}, bucket ORDER BY lot, {', '.join(rows.columns)}"
     return (

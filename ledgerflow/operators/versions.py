@@ -133,7 +133,8 @@ def overlapping_versions(versions: DataFrame, versioning: Versioning) -> DataFra
         "valid_to AS first_end",
         "explode(sequence(number + 1, last_inside)) AS number",
     )
-    return earlier.join(numbered, ["key_id", "number"]).selectExpr(
+    # Spark's estimate ignores the generated rows, so it must not broadcast them.
+    return earlier.hint("merge").join(numbered, ["key_id", "number"]).selectExpr(
         "key_id",
         "first_start",
         "valid_from AS second_start",

@@ -15,7 +15,7 @@ from ledgerflow.functions.validity import END_OF_TIME, closed_end, effective_on
 from ledgerflow.operators.intervals import left_join_over_time, on_days
 from ledgerflow.operators.joins import many_to_many_left_join, not_in, union_all
 from ledgerflow.operators.keys import count_changes, last_per_key, with_copies
-from ledgerflow.operators.skew import HotKeys
+from ledgerflow.operators.skew import HotKeys, is_small
 from ledgerflow.periods import Period
 from ledgerflow.schemas import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS
 from ledgerflow.sources.layers import LoanSources
@@ -210,6 +210,8 @@ def _joined(valid: LoanSources, count_copies: bool = False) -> DataFrame:
         )
 
     def join(mart: DataFrame, rows: DataFrame, name: str, key: str) -> DataFrame:
+        if is_small(rows):
+            return mart.join(prepared(rows, name), key, "left")
         hot_left, hot_right = HotKeys(valid.deals, [key]), HotKeys(rows, [key])
         return many_to_many_left_join(mart, prepared(rows, name), [key], hot_left, hot_right)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.accounts import ledger_account
 from ledgerflow.functions.money import money, total
-from ledgerflow.operators.joins import salted_join
+from ledgerflow.operators.joins import salted_join, with_true_size
 from ledgerflow.operators.keys import repeated_keys
 from ledgerflow.operators.sampling import sample_per_stratum
 from ledgerflow.operators.sequences import Sequences, with_row_id
@@ -130,10 +130,10 @@ def match_reversals(postings: DataFrame) -> DataFrame:
         "credit_amount < 0 AS is_reversal",
     )
     hot = HotKeys(signed, queue)
-    reversed_queues = signed.where("is_reversal").select(*queue).distinct()
+    reversed_queues = with_true_size(signed.where("is_reversal").select(*queue).distinct())
     involved = salted_join(with_row_id(signed), reversed_queues, queue, "left_semi", hot)
     in_time = ["oper_date", "received_at", "is_reversal", "row_id"]
-    counted = Sequences.of(materialize(involved), queue, in_time).with_running(
+    counted = Sequences.of(materialize(involved), queue, in_time, hot).with_running(
         {"reversals": ("sum", "int(is_reversal)"), "originals": ("sum", "int(NOT is_reversal)")}
     )
     originals = counted.rows.where("NOT is_reversal").selectExpr(

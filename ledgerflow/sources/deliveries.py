@@ -17,7 +17,7 @@ from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.sequences import with_row_id
 from ledgerflow.schemas import EXTRACT_LINES, REPORT_LINES, Table
 from ledgerflow.sources.layers import SourceFolder
-from ledgerflow.sources.scratch import materialize, materialize_counted
+from ledgerflow.sources.scratch import materialize
 
 _FILE_NAME = "^(.*?)([-_0-9]*)[.]csv"
 
@@ -73,8 +73,8 @@ def number_lines(text: DataFrame, table: Table) -> DataFrame:
     lines_before = f"sum(lines) OVER (PARTITION BY {', '.join(file)} ORDER BY split_start) - lines"
     clash = "raise_error(concat(file_name, ' and ', other_name, ' end in the same number'))"
     shift = f"IF(file_name = other_name, {lines_before} + 1 - first_id, {clash}) AS shift"
-    shifts, split_count = materialize_counted(splits.selectExpr(*file, "split_start", shift))
-    shifted = landed.join(broadcast_if_small(shifts, split_count), [*file, "split_start"])
+    shifts = materialize(splits.selectExpr(*file, "split_start", shift))
+    shifted = landed.join(broadcast_if_small(shifts), [*file, "split_start"])
     return shifted.selectExpr("*", "row_id + shift AS line_no").select(*table.columns)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import joins
+from ledgerflow.operators.intervals import left_join_over_time
 from ledgerflow.operators.skew import HotKeys
 from ledgerflow.plans import job_runs, postings, statements, turnover
 from ledgerflow.queries.catalog import ready_made_queries
@@ -58,6 +59,19 @@ def test_only_counted_small_sides_are_broadcast(
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+def test_a_small_table_cut_into_many_pieces_is_not_broadcast(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1000)
+    nested = spark.range(100).selectExpr(
+        "id DIV 100 AS key",
+        "date_from_unix_date(int(-id)) AS valid_from",
+        "date_from_unix_date(int(id)) AS valid_to",
+    )
+    left = nested.where("valid_from = valid_to")
+    joined = left_join_over_time(left, nested, "key", HotKeys(left, ["key"]))
+    assert re.search(r"\) SortMergeJoin\nLeft keys .*piece", plan_of(joined))
+    assert joined.count() == 100
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, as_if_large, how):
     facts = spark.range(300).selectExpr("CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS key", "id")
