@@ -118,7 +118,7 @@ def _restate(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 @_command("correct-rates", "input")
 def _correct_rates(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Load corrected exchange rates and convert the affected turnover anew."""
+    """Load corrected exchange rates and restate the affected days of both marts."""
     return restatements.correct_rates(warehouse, warehouse.read(schemas.ACCOUNTS), args.input)
 
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from ledgerflow.periods import Period
+from ledgerflow.periods import Period, unbroken_runs
 from ledgerflow.plans.balances import daily_balances, opening_balances
 from ledgerflow.plans.postings import posting_period
 from ledgerflow.plans.turnover import daily_turnover
@@ -37,16 +35,16 @@ def fill_turnover(warehouse: Warehouse, detail: DetailLayer, period: Period | No
 def fill_balances(warehouse: Warehouse, detail: DetailLayer, period: Period) -> int:
     """Roll the stored balances of a period's eve forward through its stored turnover."""
     with warehouse.audit.run("fill_balances", str(period)) as run:
-        balances = rolled_forward(warehouse, detail, period)
+        balances = rolled_forward(warehouse, detail.accounts, period)
         run.rows = warehouse.table(BALANCE_MART).replace(balances, period.days())
     return run.rows
 
 
-def rolled_forward(warehouse: Warehouse, detail: DetailLayer, period: Period) -> DataFrame:
+def rolled_forward(warehouse: Warehouse, accounts: DataFrame, period: Period) -> DataFrame:
     """The balances that the stored marts imply for a period."""
     opening = warehouse.table(BALANCE_MART).read([period.eve])
     turnover = warehouse.table(TURNOVER_MART).read(period.days())
-    return daily_balances(detail.accounts, opening, turnover, period)
+    return daily_balances(accounts, opening, turnover, period)
 
 
 def backfill(
@@ -74,10 +72,11 @@ def resume_backfill(warehouse: Warehouse, detail: DetailLayer, period: Period) -
         with_balances = warehouse.table(BALANCE_MART).days()
         if _needs_seed(period, with_balances):
             seed_balances(warehouse, detail, period.eve)
-        for gap in _gaps(period, with_turnover):
+        days = set(period.days())
+        for gap in unbroken_runs(days - with_turnover):
             fill_turnover(warehouse, detail, gap)
-        first_gap = next(_gaps(period, with_turnover & with_balances), None)
-        remaining = Period(first_gap.first, period.last) if first_gap else None
+        unfinished = days - (with_turnover & with_balances)
+        remaining = Period(min(unfinished), period.last) if unfinished else None
         run.rows = fill_balances(warehouse, detail, remaining) if remaining else 0
     return remaining
 
@@ -88,10 +87,3 @@ def _needs_seed(period: Period, stored: set[date]) -> bool:
     if last_stored not in (None, period.eve):
         raise ValueError(f"balances end on {last_stored}: fill or seed {period.eve} first")
     return last_stored is None
-
-
-def _gaps(period: Period, stored: set[date]) -> Iterator[Period]:
-    for is_stored, group in groupby(period.days(), key=lambda day: day in stored):
-        if not is_stored:
-            days = list(group)
-            yield Period(days[0], days[-1])

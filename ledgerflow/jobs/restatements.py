@@ -1,6 +1,7 @@
 """Correcting stored marts after their inputs changed, and keeping a list of what that changed.
 
-Each job stores its list in a table of its own, which the next restatement of that kind replaces.
+The changed turnover and the changed balances are each stored in a table, until the next restatement
+replaces them. Reports of the restated months must be built again afterwards.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.times import timestamp
 from ledgerflow.jobs.daily_marts import rolled_forward
 from ledgerflow.jobs.detail_load import stage_feed
-from ledgerflow.periods import Period, distinct_days
+from ledgerflow.operators.joins import union_all
+from ledgerflow.periods import Period, distinct_days, unbroken_runs
 from ledgerflow.plans.balances import changed_balances
 from ledgerflow.plans.extracts import RATE_FEED, Delivery
 from ledgerflow.plans.rates import days_with_changed_rates
@@ -38,50 +40,67 @@ def restate_late_postings(
 ) -> DataFrame:
     """Bring a filled period up to date with the postings received since it was filled.
 
-    Only days that got such postings have their turnover recomputed, and balances are rolled
-    forward from the first of them. Returns the balances that changed, old and new.
+    Only days that got such postings have their turnover recomputed, and the stored balances are
+    rolled forward from the first of them. Returns the balances that changed, old and new.
     """
-    changes = warehouse.table(BALANCE_RESTATEMENT)
     with warehouse.audit.run("restate_late_postings", f"{period} since {received_since}") as run:
         is_late = period.holds("oper_date") & (F.col("received_at") >= timestamp(received_since))
         late_days = distinct_days(detail.postings.where(is_late), "oper_date")
         if late_days:
-            affected = Period(late_days[0], period.last)
             postings = detail.postings.where(F.col("oper_date").isin(late_days))
-            turnover = daily_turnover(replace(detail, postings=postings), affected)
+            turnover = daily_turnover(replace(detail, postings=postings), period)
             warehouse.table(TURNOVER_MART).replace(turnover, late_days)
-
-            balances = warehouse.table(BALANCE_MART)
-            restated = balances.stage(rolled_forward(warehouse, detail, affected), affected.days())
-            changes.replace(changed_balances(balances.read(affected.days()), restated.read()))
-            run.rows = restated.publish()
-        else:
-            run.rows = changes.clear()
-    return changes.read()
+        run.rows = _restate_balances(warehouse, detail.accounts, late_days)
+    return warehouse.read(BALANCE_RESTATEMENT)
 
 
 def correct_rates(warehouse: Warehouse, accounts: DataFrame, input_folder: str) -> DataFrame:
-    """Upsert delivered exchange rates, and convert the affected days of the turnover mart anew.
+    """Upsert delivered exchange rates, convert the affected turnover anew and roll balances on.
 
-    The mart's native amounts are reused, so no posting is read. The rates go live last: a run
-    that stops halfway still finds them changed when it is repeated. Returns the mart rows whose
-    rouble amounts changed. Balances from the first of their days on need filling again.
+    The mart's native amounts are reused, so no posting is read; seeded balances keep their value.
+    The rates go live last, so a run that stops halfway still finds them changed when it is
+    repeated. Returns the turnover rows whose rouble amounts changed.
     """
-    rates, changes = warehouse.table(RATES), warehouse.table(TURNOVER_RESTATEMENT)
+    rates, mart = warehouse.table(RATES), warehouse.table(TURNOVER_MART)
     with warehouse.audit.run(f"load_{RATES.name}") as run:
         delivery = Delivery(read_extracts(warehouse.spark, input_folder))
         corrected = stage_feed(delivery, RATE_FEED, rates, warehouse.table(QUARANTINE))
-        _restate_turnover(warehouse, accounts, rates.read(), corrected.rows.read())
+        old_rates, new_rates = rates.read(), corrected.rows.read()
+        days = _days_to_restate(mart.days(), old_rates, new_rates)
+        _restate_turnover(warehouse, accounts, old_rates, new_rates, days)
+        _restate_balances(warehouse, accounts, days)
         corrected.publish(run)
-    return changes.read()
+    return warehouse.read(TURNOVER_RESTATEMENT)
+
+
+def _restate_balances(warehouse: Warehouse, accounts: DataFrame, changed_days: list[date]) -> int:
+    """Roll each unbroken run of stored balances forward again from its first changed day."""
+    mart, changes = warehouse.table(BALANCE_MART), warehouse.table(BALANCE_RESTATEMENT)
+    affected = []
+    for stored in unbroken_runs(mart.days()):
+        # The first day of a run is its seed, which no turnover changes.
+        if changed := [day for day in changed_days if stored.first < day <= stored.last]:
+            affected.append(Period(changed[0], stored.last))
+    if not affected:
+        return changes.clear()
+    with warehouse.audit.run("restate_balances", ", ".join(map(str, affected))) as run:
+        days = [day for period in affected for day in period.days()]
+        balances = union_all(rolled_forward(warehouse, accounts, period) for period in affected)
+        restated = mart.stage(balances, days)
+        changes.replace(changed_balances(mart.read(days), restated.read()))
+        run.rows = restated.publish()
+    return run.rows
 
 
 def _restate_turnover(
-    warehouse: Warehouse, accounts: DataFrame, old_rates: DataFrame, new_rates: DataFrame
+    warehouse: Warehouse,
+    accounts: DataFrame,
+    old_rates: DataFrame,
+    new_rates: DataFrame,
+    days: list[date],
 ) -> None:
     mart, changes = warehouse.table(TURNOVER_MART), warehouse.table(TURNOVER_RESTATEMENT)
     with warehouse.audit.run("restate_turnover") as run:
-        days = _days_to_restate(mart.days(), old_rates, new_rates)
         if not days:
             run.rows = changes.clear()
             return

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import salted_join, union_all, with_true_size
-from ledgerflow.operators.skew import HotKeys
+from ledgerflow.operators.skew import HotKeys, shuffle_partitions
 from ledgerflow.sources.scratch import materialize, materialize_counted, materialize_measured
 
 
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, iterations: int = 20, damping: float = 0.85, shard_edges: int = 100_000
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, shard_edges: int = 25_000
 ) -> DataFrame:
     """Each ``node`` with its PageRank ``score``, for distinct edges with a ``weight``.
 
@@ -47,7 +47,8 @@ def page_rank(
     spreads its score over all nodes. The edges are partitioned once and kept, so that only the
     scores move; those of a hub are split into shards of about ``shard_edges``.
     """
-    edges = materialize(edges)
+    edges, edge_count = materialize_counted(edges)
+    partitions = min(shuffle_partitions(edges.sparkSession), edge_count // shard_edges + 1)
     nodes, node_count = materialize_counted(_outflows(edges, shard_edges))
     if not node_count:
         return nodes.selectExpr("node", "double(0) AS score")
@@ -60,7 +61,7 @@ def page_rank(
             "target",
             "weight / outflow AS share",
         )
-        .repartition("node", "shard")
+        .repartition(partitions, "node", "shard")
         .sortWithinPartitions("node", "shard")
         .persist()
     )

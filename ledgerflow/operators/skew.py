@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Keys are counted in hash buckets, this many per shuffle partition, which bounds what is collected.
@@ -20,9 +20,16 @@ _BUCKETS_PER_PARTITION = 8
 # A hot key is cut finer than it must be, since its shards land in partitions at random.
 _SHARDS_PER_PARTITION = 4
 
-# Of a large table, about this much is counted. The least share allows for a size overestimate.
-_COUNTED_BYTES = 2**30
-_LEAST_COUNTED_SHARE = 0.001
+# A large table is judged by a sample, unless that proves too thin as its size was overestimated.
+_SAMPLE_BYTES = 2**30
+_LEAST_SAMPLE_SHARE = 0.001
+_LEAST_SAMPLE_ROWS_PER_PARTITION = 100
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -34,20 +41,19 @@ def is_small(rows: DataFrame) -> bool:
 class HotKeys:
     """The keys that alone would overfill a shuffle partition; false if there are none.
 
-    They are counted in one scan of the key columns, when first needed and unless the table is
+    They are counted from the key columns, when first needed and unless the table is
     small. The answer need not be exact, since it only decides where rows go and never what comes
     out. The expressions apply to any table with the same key columns.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
         self._rows = rows
-        settings = rows.sparkSession.conf
-        self._partitions = int(
-            settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-            or settings.get("spark.sql.shuffle.partitions")
-        )
+        self._partitions = shuffle_partitions(rows.sparkSession)
         buckets = self._partitions * _BUCKETS_PER_PARTITION
-        self._bucket = f"pmod(xxhash64({', '.join(key)}), {buckets})"
+        # Equal keys only have equal hashes if they also have the same type in every table.
+        types = dict(rows.dtypes)
+        typed_key = ", ".join(f"try_cast({name} AS {types[name]})" for name in key)
+        self._bucket = f"pmod(xxhash64({typed_key}), {buckets})"
 
     def __bool__(self) -> bool:
         return bool(self._shards)
@@ -71,9 +77,7 @@ class HotKeys:
     def _shards(self) -> dict[int, int]:
         if is_small(self._rows):
             return {}
-        share = max(_COUNTED_BYTES / max(_estimated_bytes(self._rows), 1), _LEAST_COUNTED_SHARE)
-        counted = self._rows if share >= 1 else self._rows.sample(share, seed=0)
-        sizes = dict(counted.groupBy(F.expr(self._bucket)).count().collect())
+        sizes = self._bucket_sizes()
         even_share = sum(sizes.values()) / self._partitions
         return {
             bucket: ceil(_SHARDS_PER_PARTITION * sizes[bucket] / even_share)
@@ -81,6 +85,17 @@ class HotKeys:
             if sizes[bucket] > even_share
         }
 
+    def _bucket_sizes(self) -> dict[int, int]:
+        def sizes_in(rows: DataFrame) -> dict[int, int]:
+            return dict(rows.groupBy(F.expr(self._bucket)).count().collect())
+
+        share = max(_SAMPLE_BYTES / max(_estimated_bytes(self._rows), 1), _LEAST_SAMPLE_SHARE)
+        if share < 1:
+            sampled = sizes_in(self._rows.sample(share, seed=0))
+            if sum(sampled.values()) >= _LEAST_SAMPLE_ROWS_PER_PARTITION * self._partitions:
+                return sampled
+        return sizes_in(self._rows)
+
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

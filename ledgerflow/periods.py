@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Set
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -76,3 +77,10 @@ class Period:
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The dates that occur in a column, in order. The calendar bounds how many there can be."""
     return sorted(day for (day,) in rows.select(column).distinct().collect())
+
+
+def unbroken_runs(days: Set[date]) -> list[Period]:
+    """The longest periods that consist of the given days, in order."""
+    firsts = sorted(day for day in days if day - ONE_DAY not in days)
+    lasts = sorted(day for day in days if day + ONE_DAY not in days)
+    return [Period(first, last) for first, last in zip(firsts, lasts, strict=True)]

@@ -103,7 +103,8 @@ def keep_balances_current(
 def track_arrivals(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
     """Count arriving postings per hour, with how late they are and how far back they reach.
 
-    There is no watermark, as no row may be dropped; the state is one small row per hour.
+    There is no watermark, as no row may be dropped; the state is one small row per hour. Every
+    shuffle partition keeps a state store, so give this job a session with only a few.
     """
     delay = "datediff(CAST(received_at AS date), oper_date)"
     hours = (

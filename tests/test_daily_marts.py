@@ -80,13 +80,13 @@ def test_a_resumed_backfill_leaves_finished_days_unwritten(warehouse, bank):
     assert daily_marts.resume_backfill(warehouse, bank, FIVE_DAYS) is None
 
 
-def test_late_postings_restate_only_from_their_day(warehouse, bank):
+def test_late_postings_restate_from_their_day_to_the_end_of_the_mart(warehouse, bank):
     on_time = replace(bank, postings=bank.postings.where("credit_account_rk != 9"))
     daily_marts.backfill(warehouse, on_time, Period(FIRST, THIRD))
     earlier = {path for path in mart_files(warehouse) if str(FIRST) in path}
 
     def restate(since):
-        return bag(restatements.restate_late_postings(warehouse, bank, Period(FIRST, THIRD), since))
+        return bag(restatements.restate_late_postings(warehouse, bank, Period.day(SECOND), since))
 
     changed = Counter((day, 3, 540, 535, 540, 535) for day in (SECOND, THIRD))
     assert restate(datetime(2020, 2, 1)) == changed
@@ -97,7 +97,7 @@ def test_late_postings_restate_only_from_their_day(warehouse, bank):
 
 def test_corrected_rates_restate_only_their_days(warehouse, bank, tmp_path):
     warehouse.table(RATES).replace(bank.rates)
-    daily_marts.fill_turnover(warehouse, bank)
+    daily_marts.backfill(warehouse, bank, Period(FIRST, THIRD))
     earlier = {path for path in mart_files(warehouse) if str(FIRST) in path}
     lines = [
         "DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_RK;REDUCED_COURCE",
@@ -109,5 +109,6 @@ def test_corrected_rates_restate_only_their_days(warehouse, bank, tmp_path):
     assert bag(changes) == Counter([(SECOND, 2, 62.5, 70, 0, 0, 125, 140)])
     assert (SECOND, 2, 0, 0, 2, 140) in bag(warehouse.read(TURNOVER_MART))
     assert warehouse.read(TURNOVER_MART).count() == 6
+    assert (2, 12, 740) in balances_on(warehouse, THIRD)
     assert earlier <= mart_files(warehouse)
     assert bag(warehouse.read(RATES).select("reduced_cource")) == Counter([(60,), (70,)])

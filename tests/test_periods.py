@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from ledgerflow.periods import Period
+from ledgerflow.periods import Period, unbroken_runs
 
 
 @pytest.mark.parametrize(
@@ -29,3 +29,8 @@ def test_both_ends_belong_to_a_period():
 def test_a_period_cannot_end_before_it_starts():
     with pytest.raises(ValueError, match="ends before"):
         Period(date(2018, 1, 2), date(2018, 1, 1))
+
+
+def test_a_missing_day_breaks_a_run():
+    runs = unbroken_runs({date(2018, 1, day) for day in (5, 1, 2, 3)})
+    assert list(map(str, runs)) == ["2018-01-01..2018-01-03", "2018-01-05..2018-01-05"]

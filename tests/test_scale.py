@@ -75,7 +75,7 @@ def test_a_small_table_cut_into_many_pieces_is_not_broadcast(spark, monkeypatch,
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, as_if_large, how):
     facts = spark.range(300).selectExpr("CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS key", "id")
-    lookup = spark.range(100).selectExpr("nullif(id DIV 2, 7) AS key", "id AS value")
+    lookup = spark.range(100).selectExpr("int(nullif(id DIV 2, 7)) AS key", "id AS value")
     assert HotKeys(facts, ["key"])
     assert bag(joins.salted_join(facts, lookup, ["key"], how)) == bag(
         facts.join(lookup, "key", how)
