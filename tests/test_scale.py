@@ -83,7 +83,7 @@ def test_salting_does_not_change_a_join(spark, as_if_large, how):
 
 
 def test_hot_keys_of_a_large_table_are_found_in_a_sample(spark, monkeypatch):
-    monkeypatch.setattr("ledgerflow.operators.skew._COUNTED_BYTES", 1)
+    monkeypatch.setattr("ledgerflow.operators.skew._SAMPLE_BYTES", 1)
     rows = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, -1, id) AS key")
     hot = rows.where(HotKeys(rows, ["key"]).condition)
     assert hot.where("key = -1").count() == 1_000_000
