@@ -29,6 +29,11 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def uri(self) -> str:
+        """The full URI, which means the same in any process on any machine."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
@@ -46,9 +51,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file, which must not exist yet."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
         stream = self._file_system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

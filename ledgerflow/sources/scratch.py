@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,17 @@ from ledgerflow.sources.locations import Location, WorkFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[WorkFolder]] = ContextVar("scratch folders")
+_table_folders: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+def session_folder(spark: SparkSession, purpose: str) -> WorkFolder:
+    """A new folder that all executors can reach. It lasts until Spark exits."""
+    return Location.of(spark, _shared_folder(spark)).new_work_folder(purpose)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     """A new folder that all executors can reach. It lasts until its scope ends or Spark exits."""
-    folder = Location.of(spark, _shared_folder(spark)).new_work_folder(purpose)
+    folder = session_folder(spark, purpose)
     _made_in_scope.get([]).append(folder)
     return folder
 
@@ -38,16 +45,24 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute rows once into a scratch table, with any Parquet ``options``, and read them back.
 
     This cuts the lineage, pins results that are not deterministic, and gives the planner the
     table's true size.
     """
     spark = rows.sparkSession
-    path = str(scratch_folder(spark, "table"))
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    rows.write.mode("append").options(**options).parquet(str(folder))
+    stored = spark.read.schema(rows.schema).parquet(str(folder))
+    _table_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Discard tables that :func:`materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).discard()
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
