@@ -37,7 +37,8 @@ class KeyedDocuments:
         unsound = F.expr("count(*) > 1 OR count(doc_id) = 0 AS unsound")
         unsound_keys, count = store_measured(rows.groupBy("row_key").agg(unsound).where("unsound"))
         if count:
-            rekeyed = F.expr("IF(unsound, xxhash64(doc_id, text), row_key)")
+            # Nulls alone would hash to the seed, a small number that may well be another's id.
+            rekeyed = F.expr("IF(unsound, xxhash64('row', doc_id, text), row_key)")
             flagged = salted_join(rows, unsound_keys, ["row_key"], "left")
             rows = flagged.withColumn("row_key", rekeyed).drop("unsound")
         return cls(rows, ids_are_keys=not count)

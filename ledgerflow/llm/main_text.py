@@ -49,10 +49,17 @@ _MAX_LOG_ODDS = 5
 _MARKUP_LOG_ODDS = """CASE
     WHEN block.in_furniture THEN -15
     WHEN block.in_article THEN 3
-    WHEN has_article THEN IF(block.tag = 'h1', 0, -4)
+    WHEN has_article THEN IF(block.tag = 'h1', 0, -6)
     WHEN block.in_content THEN 1
     ELSE 0 END"""
 
+# Teasers are marked up as articles too, so one counts if it has the title or a quarter of the text.
+_HAS_ARTICLE = """
+    exists(blocks, block -> block.tag = 'h1' AND block.in_article AND NOT block.in_furniture)
+    OR 0 < aggregate(
+        filter(blocks, block -> NOT block.in_furniture), 0L,
+        (lead, block) -> lead + length(block.text) * IF(block.in_article, 3L, -1L))"""
+
 # Capacities are hundredths of log-odds. That between neighbours halves with each step in the tree
 # beyond the two that separate siblings.
 _UNIT, _NEIGHBOUR_CAPACITY, _SIBLING_CAPACITY = 100, 100, 50
@@ -136,9 +143,8 @@ def _with_blocks(pages: DataFrame) -> DataFrame:
     prepare_workers(pages.sparkSession)
     # This keeps the optimizer from copying the call into every filter on the blocks.
     split = F.arrow_udf(_split_pages, from_arrow_type(_BLOCKS)).asNondeterministic()
-    has_article = "exists(blocks, block -> block.in_article AND NOT block.in_furniture)"
     with_blocks = pages.select("page_id", "url", split(readable("html")).alias("blocks"))
-    return with_blocks.withColumn("has_article", F.expr(has_article))
+    return with_blocks.withColumn("has_article", F.expr(_HAS_ARTICLE))
 
 
 def _split_pages(pages: pa.Array) -> pa.Array:

@@ -135,7 +135,7 @@ FORMATS = {
     ),
     "phone": Format(
         r"(?:\+1[ .-]?)?(?:\([0-9]{3}\)\s?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}(?!\.[0-9])",
+        r"|\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}(?![-./][0-9]|\) [0-9]{3})",
         _phone,
     ),
 }
