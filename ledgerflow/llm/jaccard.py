@@ -175,7 +175,14 @@ class JaccardJoin:
             AND ({differing}) * {self._whole + self._part}
                 <= (size + other_size) * {self._whole - self._part}"""
         outsiders = _as_other(rivals.where("is_outside"), "token")
-        return salted_join(rivals, outsiders, ["token"], where=condition).select(_PAIR).distinct()
+        ends = "struct(row_key, size), struct(other_row_key AS row_key, other_size AS size)"
+        return (
+            salted_join(rivals, outsiders, ["token"], where=condition)
+            .selectExpr(f"least({ends}) AS one", f"greatest({ends}) AS other")
+            .select("one.*", "other.*")
+            .toDF(*_PAIR)
+            .distinct()
+        )
 
     def _linked(self, pairs: DataFrame) -> DataFrame:
         """The stored pairs whose partial overlaps add up to a link. A pivot is a hot key here."""
