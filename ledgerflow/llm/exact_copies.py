@@ -120,7 +120,9 @@ def _grown_directory(rows: DataFrame, page_bytes: int) -> DataFrame:
         f"least(coalesce(max(depth) + 1, 0), {max_depth})",
     )
 
-    directory = rows.sparkSession.sql("SELECT 0L AS slot, 0 AS depth, 0L AS prefix")
+    directory = rows.sparkSession.range(0, 1, numPartitions=1).selectExpr(
+        "id AS slot", "int(id) AS depth", "id AS prefix"
+    )
     for _ in range(doublings):
         # Both halves of a slot point to its old bucket, unless that is overfull and splits.
         directory = (
