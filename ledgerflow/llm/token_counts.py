@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh32_intdigest
 
 from ledgerflow.llm.arrays import block_bounds, bytes_of, in_blocks, lists_of, sums_between
 from ledgerflow.llm.documents import readable
@@ -58,8 +59,8 @@ def count_tokens(
         raise ValueError(f"{tokenizer_file} does not end its tokens where white space begins")
 
     frequent = frequent_pre_tokens(documents, table_size)
-    lengths = plain.encoded_lengths(frequent.to_pylist()).astype(np.uint16)
-    counter = spark.sparkContext.broadcast(TokenCounter(definition, cache_size, frequent, lengths))
+    table = LengthTable(frequent, plain.encoded_lengths(frequent.to_pylist()))
+    counter = spark.sparkContext.broadcast(TokenCounter(definition, cache_size, table))
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
@@ -92,18 +93,46 @@ def frequent_pre_tokens(documents: DataFrame, size: int) -> pa.Array:
     return summary.field("values").cast(pa.string())
 
 
+class LengthTable:
+    """An open-addressing hash table in flat arrays, at most half full, with exact keys."""
+
+    def __init__(self, keys: pa.Array, lengths: np.ndarray) -> None:
+        self._keys, self._lengths = keys, lengths.astype(np.uint16)
+        self._slots = np.full(2 * len(keys) + 1, -1, np.int32)
+        entries, places = np.arange(len(keys)), self._first_places(keys)
+        while len(entries):
+            free = self._slots[places] < 0
+            self._slots[places[free]] = entries[free]
+            waiting = self._slots[places] != entries
+            entries, places = entries[waiting], (places[waiting] + 1) % len(self._slots)
+
+    def look_up(self, keys: pa.Array) -> np.ndarray:
+        """The length of each key, or -1. All keys probe side by side."""
+        lengths = np.full(len(keys), -1)
+        asking, places = np.arange(len(keys)), self._first_places(keys)
+        while (taken := self._slots[places] >= 0).any():
+            asking, places = asking[taken], places[taken]
+            entries = self._slots[places]
+            found = np.asarray(pc.equal(self._keys.take(entries), keys.take(asking)))
+            lengths[asking[found]] = self._lengths[entries[found]]
+            asking, places = asking[~found], (places[~found] + 1) % len(self._slots)
+        return lengths
+
+    def _first_places(self, keys: pa.Array) -> np.ndarray:
+        hashes = map(xxh32_intdigest, keys.cast(pa.binary()).to_numpy(zero_copy_only=False))
+        return np.fromiter(hashes, np.int64, len(keys)) % len(self._slots)
+
+
 @dataclass
 class TokenCounter:
     """Both tiers. A worker keeps a broadcast value between tasks, and with it the cache.
 
-    The first tier travels as two flat arrays, which Arrow probes as a hash table. The cache has
-    two generations: when the recent one is full it replaces the older one, and a hit is renewed.
+    The cache has two generations: a full recent one replaces the older one, and a hit is renewed.
     """
 
     definition: str
     cache_size: int
-    frequent: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
-    frequent_lengths: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint16))
+    frequent: LengthTable = LengthTable(pa.array([], pa.string()), np.zeros(0))
     recent: dict[str, int] = field(default_factory=dict)
     older: dict[str, int] = field(default_factory=dict)
 
@@ -111,11 +140,9 @@ class TokenCounter:
         """The number of tokens in each text."""
         occurrences, offsets = split_pre_tokens(texts)
         encoded = occurrences.dictionary_encode()
-        places = pc.index_in(encoded.dictionary, self.frequent).fill_null(-1).to_numpy()
-        missed = places < 0
-        lengths = np.empty(len(places), np.int64)
-        lengths[~missed] = self.frequent_lengths[places[~missed]]
-        lengths[missed] = list(self._cached_lengths(encoded.dictionary.filter(missed).to_pylist()))
+        lengths = self.frequent.look_up(encoded.dictionary)
+        misses = encoded.dictionary.filter(lengths < 0).to_numpy(zero_copy_only=False)
+        lengths[lengths < 0] = list(self._cached_lengths(misses))
         return sums_between(lengths[encoded.indices.to_numpy()], offsets)
 
     def encoded_lengths(self, pre_tokens: list[str]) -> np.ndarray:
@@ -126,7 +153,7 @@ class TokenCounter:
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         return np.concatenate(lengths)
 
-    def _cached_lengths(self, pre_tokens: list[str]) -> Iterator[int]:
+    def _cached_lengths(self, pre_tokens: Iterable[str]) -> Iterator[int]:
         for some in batched(pre_tokens, _MISSES_PER_CALL):
             found = {key: self.recent.get(key, self.older.get(key)) for key in some}
             unknown = [key for key, length in found.items() if length is None]

@@ -5,6 +5,7 @@ from hashlib import sha256
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ import tiktoken
 from tokenizers import Tokenizer, models
 
 from ledgerflow.llm import byte_bpe, queries
-from ledgerflow.llm.token_counts import TokenCounter, count_tokens, frequent_pre_tokens
+from ledgerflow.llm.token_counts import LengthTable, TokenCounter, count_tokens, frequent_pre_tokens
 from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_ids
 
@@ -20,7 +21,8 @@ ROWS = with_odd_ids([*ODD_TEXTS, "ab" * 30_000, " " * 999, prose(1, 30_000), pro
 
 
 def scrambles(count):
-    random, parts = Random(0), [*"".join(filter(None, ODD_TEXTS)), *" \n" * 9, "'s", "<|endoftext|>"]
+    random = Random(0)
+    parts = [*"".join(filter(None, ODD_TEXTS)), *" \n" * 9, "'s", "<|endoftext|>"]
     return ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(count)]
 
 
@@ -56,7 +58,7 @@ def test_positions_are_not_shuffled(spark, ranks, capsys):
 
 def test_null_and_unknown_ids_decode_to_null(spark, ranks):
     known = ranks[b"a"]
-    rows = [(1, None), (2, []), (3, [known, None]), (4, [known, -1]), (5, [10**6]), (6, [known] * 2)]
+    rows = enumerate([None, [], [known, None], [known, -1], [10**6], [known] * 2])
     decoded = byte_bpe.decode(documents(spark, rows, "doc_id long, ids array<int>"), ranks)
     assert [row.decoded for row in decoded.collect()] == [None, b"", None, None, None, b"aa"]
 
@@ -79,6 +81,12 @@ def test_counts_match_whatever_the_table_holds(spark, table_size):
     )
 
 
+def test_the_table_finds_all_its_keys_and_no_others():
+    keys = pa.array(map(str, range(3000)))
+    found = LengthTable(keys[:2000], np.arange(2000)).look_up(keys)
+    assert found.tolist() == [*range(2000), *[-1] * 1000]
+
+
 def test_summaries_of_many_tasks_are_merged(spark):
     texts = spark.range(0, 200, 1, 20).selectExpr("concat(id, ' of the of ', id) AS text")
     assert set(frequent_pre_tokens(texts, 2).to_pylist()) == {" of", " the"}
