@@ -44,10 +44,15 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
+# Names such as "has-comments" or "tag-social" don't say what their own element is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 
+# How much text counts towards an element being the core, compared with that of its own blocks.
+_BESIDE_TITLE, _ONE_LEVEL_DOWN = 2.0, 0.6
+
 
 class Block(NamedTuple):
     """A run of text between block-level tags.
@@ -106,7 +111,7 @@ def split_blocks(html: str) -> list[Block]:
     titles_before = [0, *accumulate(block.tag == "h1" for block in blocks)]
 
     def wraps_page(element: _Element) -> bool:
-        """A form or a "has-sidebar" layout around the title and most of the text is no furniture."""
+        """A form or a "sidebar-layout" around the title and most of the text is no furniture."""
         first, end = element.first_block, element.end_block
         has_most = 2 * (prose_before[end] - prose_before[first]) > prose_before[-1]
         has_title = titles_before[end] > titles_before[first]
@@ -118,12 +123,13 @@ def split_blocks(html: str) -> list[Block]:
             marked[element.purpose].append(element)
     in_furniture = inside(marked["furniture"])
 
+    titled = {owner.outer for owner in owners if owner.tag == "h1"}
     scores: Counter[_Element] = Counter()
     for owner, chars, is_furniture in zip(owners, prose, in_furniture, strict=True):
         container = owner.outer or owner
         if not is_furniture:
-            scores[container] += chars
-            scores[container.outer or container] += chars * 0.7
+            scores[container] += chars * (_BESIDE_TITLE if container in titled else 1)
+            scores[container.outer or container] += chars * _ONE_LEVEL_DOWN
     core = [element for element, _ in scores.most_common(1)]
     flags = zip(in_furniture, inside(marked["article"]), inside(marked["content"]), inside(core))
     return [Block(*block[:5], *marks) for block, marks in zip(blocks, flags, strict=True)]
@@ -216,7 +222,7 @@ def _purpose(tag: str, attributes: dict[str, str], in_article: bool) -> str | No
         return None
     words = set(tag.split("-")) if "-" in tag or tag in _FURNITURE_TAGS else set()
     for name in attributes.keys() & {"class", "id", "role"}:
-        words.update(word.lower() for word in _NAME_WORD.findall(attributes[name]))
+        words.update(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", attributes[name]))))
     if in_article or words & {"article", "entry", "post", "story"}:
         words.discard("header")
     if words & _FURNITURE_WORDS:

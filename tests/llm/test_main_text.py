@@ -42,7 +42,8 @@ CASES = [
         f"Title\n{A}\nYes\n{B}\n{C}",
     ),
     (f"<table><tr><td><ul>{LINKS}</ul><td><p>{A}<p>{B}</table>", f"{A}\n{B}"),
-    (f'<form><div class="has-sidebar"><h1>Title</h1><p>{A}</div></form>', f"Title\n{A}"),
+    (f'<form><div class="sidebar-layout"><h1>Title</h1><p>{A}</div></form>', f"Title\n{A}"),
+    (f'<article class="post has-comments tag-social"><p>Short.</article><aside>{OTHER}', "Short."),
     (f'</div><![x]><article><p>{A}</span></p></p><a href="cut off', A),
     ("<article>" + f"<div><p>{A}" * 5000, "\n".join([A] * 5000)),
 ]
