@@ -92,7 +92,7 @@ class CopyIndex:
 
 
 def _normalised(column: str) -> Column:
-    """The bytes of a text with A-Z lower-cased. For ASCII, ``lower`` does that many times faster."""
+    """The bytes of a text with A-Z lower-cased. For ASCII, ``lower`` does that much faster."""
     text = F.coalesce(column, F.lit(""))
     translated = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     is_ascii = F.length(text) == F.octet_length(text)

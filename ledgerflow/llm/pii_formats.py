@@ -121,7 +121,8 @@ FORMATS = {
     "email": Format(r"\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}", _email),
     "secret": Format(rf"(?:{_SECRET_LEAD})(?=[A-Za-z_/+-]{{0,64}}[0-9])[\w/+-]{{12,}}", _secret),
     "iban": Format(
-        "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){1,2}(?: [0-9]{4}){1,5}(?: [0-9]{1,3})?)",
+        "[A-Z]{2}[0-9]{2}"
+        "(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){1,2}(?: [0-9]{4}){1,5}(?: [0-9]{1,3})?)",
         _iban,
     ),
     "card": Format(
@@ -162,19 +163,19 @@ def _luhn_digit(body: str) -> str:
 def _respelled(text: str, tweak: str, permutation: Permutation) -> str:
     """Permute letters among letters and digits among digits, 64 characters at a time."""
 
-    def is_hexadecimal(chars: Iterable[str]) -> bool:
-        return len(text) >= 12 and set(chars) <= set(string.hexdigits)
+    def is_free_form(chars: Iterable[str]) -> bool:
+        return len(text) < 12 or not set(chars) <= set(string.hexdigits)
 
     respelled = []
     for part in batched(text, 64):
         capitals = [char != char.lower() and char.lower().upper() == char for char in part]
         chars = [char.lower() if capital else char for char, capital in zip(part, capitals)]
-        if is_hexadecimal(chars):
+        if is_free_form(chars):
+            alphabets = [_alphabet_of(char) for char in chars]
+            chars = permutation.symbols(tweak, chars, alphabets, is_free_form)
+        else:
             alphabets = [string.digits if char.isdigit() else "abcdef" for char in chars]
             chars = permutation.symbols(tweak, chars, alphabets)
-        else:
-            alphabets = [_alphabet_of(char) for char in chars]
-            chars = permutation.symbols(tweak, chars, alphabets, lambda new: not is_hexadecimal(new))
         respelled += (char.upper() if capital else char for char, capital in zip(chars, capitals))
     return "".join(respelled)
 
@@ -191,4 +192,5 @@ def _alphabet_of(char: str) -> str:
     if not char.isalnum():
         return char
     first = ord(char) // 128 * 128
-    return "".join(other for other in map(chr, range(first, first + 128)) if kind(other) == kind(char))
+    block = map(chr, range(first, first + 128))
+    return "".join(other for other in block if kind(other) == kind(char))

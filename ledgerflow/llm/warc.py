@@ -59,7 +59,8 @@ def write_archives(
         .where("n > 1")
         .drop("n")
     )
-    records = salted_join(captures, originals, ["content"], "left", HotKeys(identities, ["content"]))
+    hot = HotKeys(identities, ["content"])
+    records = salted_join(captures, originals, ["content"], "left", hot)
     write = partial(warc_files.write_file, folder=target.uri)
     chunks = _chunks(records, captured_at, chunk_bytes)
     return store(chunks.mapInArrow(write, from_arrow_schema(warc_files.FILES)))

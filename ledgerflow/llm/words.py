@@ -51,7 +51,7 @@ class Words:
 
         A text of fewer than ``width`` words has them all as its one n-gram, unless it has none.
         """
-        spellings = self.vocabulary.cast(pa.large_binary()).to_pylist()
+        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
         counts = np.where(self.counts > 0, np.maximum(self.counts - width + 1, 1), 0)
         # Blanks after each text fill up a short one and keep n-grams from reaching the next.

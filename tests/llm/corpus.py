@@ -32,7 +32,8 @@ def prose(seed, words):
 def documents(spark, rows, schema="doc_id long, text string"):
     """Rows as a table of three partitions, with extra columns whose names invite a clash."""
     table = spark.createDataFrame(spark.sparkContext.parallelize(list(rows), 3), schema)
-    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
+    extras = (name for name in CLASHING if name not in table.columns)
+    return table.withColumns(dict.fromkeys(extras, F.lit("extra")))
 
 
 def with_odd_ids(texts):

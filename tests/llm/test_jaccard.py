@@ -14,7 +14,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_ids
 
 def shingles(text, width):
     words = (text or "").encode().lower().split()
-    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))) - {()}
+    starts = range(max(len(words) - width + 1, 1))
+    return frozenset(tuple(words[start : start + width]) for start in starts) - {()}
 
 
 def brute_force(rows, width=5, percent=75):
@@ -38,7 +39,8 @@ def families(seed):
         words = list(random.choice(texts))
         for _ in range(random.randrange(4)):
             place = random.randrange(len(words))
-            words[place : place + random.randrange(2)] = random.choices("xyz", k=random.randrange(3))
+            inserted = random.choices("xyz", k=random.randrange(3))
+            words[place : place + random.randrange(2)] = inserted
         texts.append(words)
     return [" ".join(words) + f" {prose(99, 12)}" * (n % 3 == 0) for n, words in enumerate(texts)]
 

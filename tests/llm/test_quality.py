@@ -1,4 +1,4 @@
-"""Quality rules: their counts, their guarantee, and their verdicts on made-up good and junk texts."""
+"""Quality rules: their counts, guarantee and verdicts on made-up good and junk texts."""
 
 from collections import Counter
 from math import comb
@@ -44,7 +44,7 @@ def test_only_strata_with_enough_evidence_get_cutoffs(spark, as_if_large):
         *stratum("copies", plain[:1] * 150),
         *stratum("capitals", [text.upper() for text in plain]),
     ]
-    odd = [(None, plain[0], "unlabelled"), (-1, None, None), (-2, "", "many"), (0, plain[0], "many")]
+    odd = [(None, plain[0], "new"), (-1, None, None), (-2, "", "many"), (0, plain[0], "many")]
     table = documents(spark, [*((i, *row[:2]) for i, row in enumerate(rows)), *odd], SCHEMA)
     labels = [*((i, row[2]) for i, row in enumerate(rows)), (None, 0), (1, None), (2, 0), (9999, 1)]
     thresholds = quality.calibrate(quality.measure(table), documents(spark, labels, LABELS))
@@ -62,7 +62,7 @@ def test_only_strata_with_enough_evidence_get_cutoffs(spark, as_if_large):
 
 def test_the_base_rule_at_its_edges_needs_no_labels(spark):
     twice = "a b c d e x a b c d e "
-    texts = [prose(1, 9), prose(1, 10), twice + prose(2, 39), twice + prose(2, 38), prose(3, 80_000)]
+    texts = [*(prose(1, n) for n in (9, 10, 80_000)), twice + prose(2, 39), twice + prose(2, 38)]
     measured = quality.measure(documents(spark, [(*row, "en") for row in enumerate(texts)], SCHEMA))
     verdicts = quality.judge(measured, quality.calibrate(measured, documents(spark, [], LABELS)))
     assert bag(verdicts.select("n_words", "n_repeat_words", "kept")) == Counter(

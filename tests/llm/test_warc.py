@@ -15,6 +15,7 @@ from tests.llm.corpus import documents, prose
 
 PAGES = "page_id long, url string, html string"
 NOON = datetime(2020, 1, 2, 12, tzinfo=UTC)
+WRONG_DIGEST = b"WARC-Payload-Digest: sha1:" + b"A" * 32
 FOREIGN = (
     b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID: <a>\r\nNote: one\r\n two\r\n"
     b"Content-Length: 5\r\n\r\nhello\r\n\r\n"
@@ -44,8 +45,8 @@ def test_pages_come_back_whole_from_their_chunks(spark, as_if_large, tmp_path):
     chunks = warc.read_chunks(spark, str(folder), chunk_bytes=4096)
     records = warc.list_records(chunks)
     assert bag(records.drop("url", "record_id")) == Counter(
-        (page_id, len(body), sha1(body).hexdigest(), "revisit" if original else "response", original)
-        for (page_id, _, html), original in expected
+        (page_id, len(body), sha1(body).hexdigest(), "revisit" if target else "response", target)
+        for (page_id, _, html), target in expected
         for body in [(html or "").encode()]
     )
     record_id, so_far = records.where("page_id = 9").first().record_id, b""
@@ -80,7 +81,7 @@ def test_plain_and_gzipped_files_of_other_writers(spark, tmp_path):
     [
         (FOREIGN[: FOREIGN.index(b"llo")], "cut off"),
         (gzip.compress(FOREIGN)[:-12], "ended before"),
-        (FOREIGN.replace(b"Note: one\r\n two", b"WARC-Payload-Digest: sha1:" + b"A" * 32), "digest"),
+        (FOREIGN.replace(b"Note: one\r\n two", WRONG_DIGEST), "digest"),
         (b"<html>", "begins with"),
     ],
 )
