@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerflow.schemas import Field
 
 NULL_VALUE, TOO_LONG, NOT_ALLOWED = "null_value", "too_long", "not_allowed"
+ROW_RULES = (NULL_VALUE, TOO_LONG, NOT_ALLOWED)
+REPEATED_KEY = "repeated_key"
 
 
 def breaks(fields: Iterable[Field], rule: str) -> Column:

@@ -30,6 +30,15 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> Dat
     return counted.where("row_count > 1")
 
 
+def count_key_conflicts(offered: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> int:
+    """How many offered rows share a key without nulls with another offered or a stored row."""
+    rows = offered.selectExpr(*key, "true AS is_offered")
+    if stored is not None:
+        rows = rows.union(stored.selectExpr(*key, "false"))
+    repeated = repeated_keys(rows.dropna(), key, F.expr("count_if(is_offered) AS offered"))
+    return repeated.selectExpr("coalesce(sum(offered), 0)").first()[0]
+
+
 def with_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """The distinct rows, each with the number of times that it occurs."""
     return rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {name}"))

@@ -34,13 +34,17 @@ class Versioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's definition. An empty ``key`` means that rows may repeat."""
+    """A table's definition. An empty ``key`` means that rows may repeat.
+
+    A change set replaces the rows of a key or, in a table without one, of ``changed_by``.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     versioning: Versioning | None = None
+    changed_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -75,6 +79,13 @@ BALANCES = Table(
     partition_by="on_date",
 )
 
+# The same stored table with the line that each row came from, which lets a stream tell an old
+# file that lands late from a new one. Rows that were never delivered have nulls there.
+TRACED_BALANCES = replace(
+    BALANCES,
+    fields=(*BALANCES.fields, Field("source_file_id", "bigint"), Field("source_line_no", "bigint")),
+)
+
 POSTINGS = Table(
     "ft_posting_f",
     (
@@ -165,6 +176,8 @@ LEDGER = Table(
     versioning=Versioning("ledger_account", "start_date", "end_date"),
 )
 
+DETAIL_TABLES = (BALANCES, POSTINGS, ACCOUNTS, CURRENCIES, RATES, LEDGER)
+
 # Daily marts
 
 TURNOVER_MART = Table(
@@ -244,6 +257,17 @@ REPORT = Table(
 
 REPORT_COPY = Table("dm_f101_round_f_v2", REPORT.fields, key=("from_date", "ledger_account"))
 
+REPORT_RESTATEMENT = Table(
+    "dm_f101_restatement",
+    (
+        *map(REPORT.field, REPORT.key),
+        Field("measure", "string", nullable=False),
+        Field("old_value", MONEY),
+        Field("new_value", MONEY),
+    ),
+    key=(*REPORT.key, "measure"),
+)
+
 MIXED_SIDES = Table(
     "dm_f101_mixed_sides",
     (
@@ -298,6 +322,8 @@ PRODUCTS = Table(
     versioning=Versioning("product_rk", "effective_from_date", "effective_to_date"),
 )
 
+LOAN_TABLES = (DEALS, HOLIDAYS, PRODUCTS)
+
 LOAN_MART = Table(
     "loan_holiday_info",
     (
@@ -315,6 +341,7 @@ LOAN_MART = Table(
         Field("deal_sum", MONEY),
         *_HOLIDAY_TERMS,
     ),
+    changed_by=("deal_rk",),
 )
 
 # Delivered files, one row per line. A higher file_id was delivered later.

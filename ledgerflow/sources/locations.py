@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# Part of the name of everything that this process writes into a warehouse.
+RUN_ID = uuid4().hex[:16]
+
 
 class Location:
     """A file or folder, handled through the Hadoop file system of a Spark session."""
@@ -34,6 +38,20 @@ class Location:
         """The full URI, which means the same in any process on any machine."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    @property
+    def literal(self) -> str:
+        """The path for Spark's readers, which would take some characters for wildcards."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(self))
+
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self._file_system.isDirectory(self._path)
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
@@ -45,6 +63,24 @@ class Location:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file in this folder, or of this file, by name."""
+        entries = self._file_system.listStatus(self._path)
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
+    def discard_own_files(self) -> bool:
+        """Remove the files below here that carry ``RUN_ID``, and tell whether those were all."""
+        were_all = True
+        for name in self.names():
+            entry = self / name
+            if entry.is_folder():
+                were_all &= entry.discard_own_files()
+            else:
+                were_all &= RUN_ID in name and self._file_system.delete(entry._path, False)
+        if were_all and RUN_ID in self.name:
+            self._file_system.delete(self._path, True)
+        return were_all
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._file_system.mkdirs(self._path)
@@ -89,7 +125,7 @@ class Location:
 
 
 class WorkFolder(Location):
-    """A folder that this process made for itself, the only kind that the library ever removes."""
+    """A folder that this process made for itself, and so may remove with all that it holds."""
 
     def discard(self) -> None:
         """Remove the folder now, with all that it holds."""

@@ -1,12 +1,13 @@
 """The warehouse: a folder of plain Parquet tables that a failed job never leaves half written.
 
 Spark's own overwrite modes delete a table before the new rows exist, or keep days that come out
-empty. So every write goes to a staging folder first and is then published by renaming:
+empty. So every write goes to a staging folder first, is checked, and is published by renaming:
 
     <root>/<table>/             the live table, readable by any Parquet reader
+    <root>/<table>/_changes/    small change sets, which only this module sees until they are folded
     <root>/_staging/            writes in progress
     <root>/_publishing/         finished writes on their way into a table
-    <root>/_retired/<table>/    what was replaced; kept for rollback and never deleted here
+    <root>/_retired/<table>/    what was replaced; kept for rollback until it expires
 
 A write that has reached ``_publishing`` is final: if the job stops there, the next job that
 opens the table completes it. Each table must have one writer at a time.
@@ -14,26 +15,56 @@ opens the table completes it. Each table must have one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.constraints import REPEATED_KEY, ROW_RULES, breaks
+from ledgerflow.operators.joins import union_all
+from ledgerflow.operators.keys import count_key_conflicts
 from ledgerflow.periods import Period
 from ledgerflow.schemas import Field, Table
 from ledgerflow.sources.audit import AuditLog, utc_now
-from ledgerflow.sources.locations import Location, WorkFolder
+from ledgerflow.sources.locations import RUN_ID, Location, WorkFolder
+
+RETENTION = timedelta(hours=1)
+
+# Change sets are folded into their table once there are this many.
+MAX_CHANGE_SETS = 64
+
+_CHANGES, _RECEIPT = "_changes", "_receipt"
+_STAMP = "%Y%m%d_%H%M%S_%f"
+_FILE_OPTIONS = {
+    "mapreduce.output.basename": f"part-{RUN_ID}",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
+
+class ConstraintError(ValueError):
+    """A write was refused whole. ``violations`` counts the offered rows that break each rule."""
+
+    def __init__(self, table: Table, rows_offered: int, violations: dict[str, int]) -> None:
+        broken = ", ".join(f"{rule} in {count}" for rule, count in violations.items() if count)
+        super().__init__(f"{table.name} refused {rows_offered} rows: {broken}")
+        self.rows_offered = rows_offered
+        self.violations = violations
 
 
 class Warehouse:
-    """The tables under one root folder, and the audit log of the jobs that write them."""
+    """The tables under one root folder, and the audit log of the jobs that write them.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Replaced files are kept for the ``retention``; see :meth:`StoredTable.expire`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, retention: timedelta = RETENTION) -> None:
         self.spark = spark
         self.root = Location.of(spark, root)
+        self.retention = retention
         self.audit = AuditLog(spark, self.root / "audit_log")
 
     def table(self, definition: Table) -> StoredTable:
@@ -54,9 +85,19 @@ class Warehouse:
         table.replace(rows)
         return table
 
+    def expire(self) -> None:
+        """Apply the retention to the replaced files of all tables."""
+        for name in (self.root / "_retired").names():
+            _expire(self.root / f"_retired/{name}", self.retention)
+
 
 class StoredTable:
-    """One table of a warehouse. Written rows are always conformed to its definition."""
+    """One table of a warehouse.
+
+    Written rows are conformed to its definition, and a write that breaks a constraint raises
+    :class:`ConstraintError`. Row rules are counted while writing. Keys take a pass over the key
+    columns, which a plan that yields each key once spares by passing ``keys_are_unique``.
+    """
 
     def __init__(self, spark: SparkSession, root: Location, definition: Table) -> None:
         self.definition = definition
@@ -65,68 +106,147 @@ class StoredTable:
         self._live = root / definition.name
         self._incoming_table = root / f"_publishing/{definition.name}.table"
         self._incoming_parts = root / f"_publishing/{definition.name}.parts"
+        self._incoming_files = root / f"_publishing/{definition.name}.files"
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
         return self._live.exists()
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The stored rows. Naming partitions spares listing the files of all the others.
 
         The result reads the files of this moment, so use it before they are replaced.
         """
-        return self._scan(self._live, partitions)
+        rows = self._scan(self._live, partitions)
+        if not self._change_sets() or (partitions is not None and not partitions):
+            return rows
+        changes, key = self._changes(), list(self.definition.key or self.definition.changed_by)
+        if partitions:
+            changes = changes.where(F.col(self.definition.partition_by).isin(list(partitions)))
+        is_latest = F.col("change_no") == F.max("change_no").over(Window.partitionBy(key))
+        latest = changes.withColumn("is_latest", is_latest).where("is_latest AND is_row")
+        unchanged = rows.join(changes, key, "left_anti")
+        return unchanged.select(rows.columns).union(latest.select(rows.columns))
 
     def days(self) -> set[date]:
         """The days written to a table that is partitioned by date, those without rows included."""
-        prefix = self._partition_name("")
-        names = (name for name in self._live.names() if name.startswith(prefix))
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in names}
+        return set(map(date.fromisoformat, self._partitions_in(self._live)))
+
+    def require_days(self, days: Iterable[date]) -> None:
+        """Refuse days that were never written, which would silently read as having no rows."""
+        if missing := sorted(set(days) - self.days()):
+            raise ValueError(
+                f"{self.definition.name} is not filled for {len(missing)} days from {missing[0]}"
+            )
+
+    def receipt(self) -> str:
+        """The receipt of the last write that carried one; empty if none did."""
+        return "".join((self._live / _RECEIPT).names())
 
     def has_receipt(self, receipt: str) -> bool:
         """Whether this is the receipt of the last write that carried one."""
-        return (self._live / f"_receipt/{receipt}").exists()
-
-    def replace(self, rows: DataFrame, partitions: Collection[object] | None = None) -> int:
+        return self.receipt() == receipt
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[object] | None = None,
+        keys_are_unique: bool = False,
+    ) -> int:
         """Replace the whole table, or only some partitions, and return the rows written."""
-        return self.stage(rows, partitions).publish()
+        return self.stage(rows, partitions, keys_are_unique).publish()
 
     def clear(self) -> int:
         """Replace the table with one that has no rows."""
         return self.replace(self.read(partitions=()))
 
-    def append(self, rows: DataFrame, receipt: str | None = None) -> int:
-        """Add rows to an unpartitioned table, all or none, creating it if it is absent."""
-        if self.definition.partition_by:
-            raise ValueError(f"{self.definition.name} is written by replacing partitions")
-        staged = self.stage(rows, partitions=())
-        if staged.row_count or receipt or not self.exists():
-            return staged.publish(receipt)
-        staged.folder.discard()
+    def append(
+        self, rows: DataFrame, receipt: str | None = None, keys_are_unique: bool = False
+    ) -> int:
+        """Add rows, all or none, creating the table if it is absent. Nothing is rewritten."""
+        with self._staging() as folder:
+            rows = self._gathered(rows)
+            row_count = self._write_checked(rows, folder, keys_are_unique, beside_stored=True)
+        if row_count or receipt or not self.exists():
+            return StagedWrite(self, folder, self._incoming_files, row_count).publish(receipt)
+        folder.discard()
         return 0
 
-    def stage(self, rows: DataFrame, partitions: Collection[object] | None = None) -> StagedWrite:
+    def stage(
+        self,
+        rows: DataFrame,
+        partitions: Collection[object] | None = None,
+        keys_are_unique: bool = False,
+    ) -> StagedWrite:
         """Write rows beside the live table, which stays untouched until they are published.
 
         Without ``partitions`` they will replace the whole table. Otherwise they will replace the
         partitions that they fall in, and named partitions that get no rows will be cleared.
         """
-        fields = self.definition.fields
-        rows = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in fields))
-        if self.definition.partition_by and (partitions is None or len(partitions) > 1):
-            # Else every task would write a small file to every partition. Large ones are split.
-            rows = rows.hint("rebalance", self.definition.partition_by)
-        folder = (self._root / "_staging").new_work_folder(self.definition.name)
-        try:
-            row_count = self._write(rows, folder)
-        except Exception:
-            folder.discard()
-            raise
+        if partitions is None or len(partitions) > 1:
+            rows = self._gathered(rows)
+        with self._staging() as folder:
+            row_count = self._write_checked(rows, folder, keys_are_unique)
         if partitions is None:
             return StagedWrite(self, folder, self._incoming_table, row_count)
-        for name in {self._partition_name(value) for value in partitions} - set(folder.names()):
-            (folder / name).make_folder()
-        return StagedWrite(self, folder, self._incoming_parts, row_count)
+        return StagedWrite(self, folder, self._incoming_parts, row_count).covering(partitions)
+
+    def stage_changes(self, keys: DataFrame, rows: DataFrame) -> StagedWrite:
+        """Stage a change set, in which ``rows`` replace whatever the table holds for ``keys``.
+
+        Only these are written, however large the table is. Each row must belong to one of the keys.
+        """
+        with self._staging() as folder:
+            change_set = folder / f"{_CHANGES}/change_no={len(self._change_sets())}"
+            counted, counts = self._counted(rows)
+            self._write(union_all([counted.selectExpr("*", "true AS is_row"), keys]), change_set)
+            row_count = self._verdict(counts.get, key_conflicts=0)
+        return StagedWrite(self, folder, self._incoming_files, row_count)
+
+    def fold_changes(self) -> None:
+        """Rewrite the partitions with pending changes, so that any Parquet reader sees them."""
+        if not self._change_sets():
+            return
+        column, partitions = self.definition.partition_by, None
+        if column:
+            partitions = [value for (value,) in self._changes().select(column).distinct().collect()]
+        staged = self.stage(self.read(partitions), partitions, keys_are_unique=True)
+        (staged.folder / _CHANGES).make_folder()
+        staged.publish(self.receipt())
+
+    def file_counts(self) -> DataFrame:
+        """Each ``part`` (null if there is only one) with its ``row_count`` and data ``files``."""
+        rows = self._scan(self._live, None).withColumn("file", F.input_file_name())
+        part = F.expr(f"{self.definition.partition_by or 'string(NULL)'} AS part")
+        per_file = rows.groupBy(part, "file").count()
+        return per_file.groupBy("part").agg(
+            F.expr("sum(count) AS row_count"), F.expr("count(*) AS files")
+        )
+
+    def merge_files(self, rows_per_file: int) -> int:
+        """Rewrite the partitions with more files than their rows need, and count those rows."""
+        self.fold_changes()
+        counts = self.file_counts().withColumn("needed", F.ceil(F.col("row_count") / rows_per_file))
+        needed = dict(counts.where("files > needed").select("part", "needed").collect())
+        if not needed:
+            return 0
+        if column := self.definition.partition_by:
+            files = F.create_map(*(F.lit(item) for pair in needed.items() for item in pair))
+            spread = F.xxhash64(F.spark_partition_id(), *self.definition.columns)
+            file_no = F.pmod(spread, files[F.col(column)])
+            rows, destination = self.read(needed).repartition(column, file_no), self._incoming_parts
+        else:
+            rows, destination = self.read().repartition(needed[None]), self._incoming_table
+        with self._staging() as folder:
+            row_count = self._write_checked(rows, folder, keys_are_unique=True)
+        return StagedWrite(self, folder, destination, row_count).publish(self.receipt())
+
+    def expire(self, retention: timedelta) -> list[Location]:
+        """Free the files that were replaced at least ``retention`` ago, if this process wrote them.
+
+        Files from other runs are never deleted. Returns the expired folders that still hold some.
+        """
+        return _expire(self._root / f"_retired/{self.definition.name}", retention)
 
     def take_over(self, candidate: StoredTable) -> None:
         """Put another table of the same layout under this one's name, without copying it."""
@@ -139,35 +259,91 @@ class StoredTable:
             if self._live.exists():
                 self._live.move_to(self._new_retired_folder())
             self._incoming_table.move_to(self._live)
-        if self._incoming_parts.exists():
-            self._swap_parts()
+        for incoming in (self._incoming_parts, self._incoming_files):
+            if incoming.exists():
+                self._move_in(incoming)
 
-    def _swap_parts(self) -> None:
+    def _move_in(self, incoming: Location) -> None:
         if not self._live.exists():
-            self._incoming_parts.move_to(self._live)
+            incoming.move_to(self._live)
             return
         retired = self._new_retired_folder()
         occupied = set(self._live.names())
-        for name in self._incoming_parts.names():
-            place = self._live / name
+        for name in incoming.names():
+            arrival, place = incoming / name, self._live / name
+            if name in occupied and incoming is self._incoming_files and name != _RECEIPT:
+                for added in set(arrival.names()) - set(place.names()):
+                    (arrival / added).move_to(place / added)
+                continue
             if name in occupied:
                 place.move_to(retired / name)
-            (self._incoming_parts / name).move_to(place)
-        self._incoming_parts.move_to(retired / "_published")
+            arrival.move_to(place)
+        incoming.move_to(retired / "_published")
 
     def _new_retired_folder(self) -> Location:
-        stamp = f"{utc_now():%Y%m%d_%H%M%S_%f}-{uuid4().hex[:8]}"
-        return self._root / f"_retired/{self.definition.name}/{stamp}"
+        name = f"{utc_now():{_STAMP}}-{RUN_ID}-{uuid4().hex[:8]}"
+        return self._root / f"_retired/{self.definition.name}/{name}"
 
     def _partition_name(self, value: object) -> str:
         return f"{self.definition.partition_by}={value}"
 
-    def _write(self, rows: DataFrame, folder: Location) -> int:
-        layout = [self.definition.partition_by] if self.definition.partition_by else []
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS row_count"))
-        counted.write.mode("append").partitionBy(*layout).parquet(str(folder))
-        return written.get["row_count"]
+    def _partitions_in(self, folder: Location) -> list[str]:
+        prefix = self._partition_name("")
+        return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+
+    def _change_sets(self) -> list[str]:
+        return (self._live / _CHANGES).names()
+
+    def _changes(self) -> DataFrame:
+        """All change sets: their rows (``is_row``), and a further row for each replaced key."""
+        base = str(self._live / _CHANGES)
+        reader = self._spark.read.schema(f"{self.definition.ddl}, is_row boolean, change_no int")
+        paths = (f"{base}/{name}" for name in self._change_sets())
+        return reader.option("basePath", base).parquet(*paths)
+
+    @contextmanager
+    def _staging(self) -> Iterator[WorkFolder]:
+        folder = (self._root / "_staging").new_work_folder(self.definition.name)
+        try:
+            yield folder
+        except Exception:
+            folder.discard()
+            raise
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Keep every task from writing a small file to every partition. Large ones are split."""
+        column = self.definition.partition_by
+        return rows.hint("rebalance", column) if column else rows
+
+    def _counted(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """Conformed rows, whose writing counts them and those that break each row rule."""
+        fields, counts = self.definition.fields, Observation()
+        rows = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in fields))
+        broken = (F.count_if(breaks(fields, rule)).alias(rule) for rule in ROW_RULES)
+        return rows.observe(counts, F.expr("count(*) AS row_count"), *broken), counts
+
+    def _write_checked(
+        self, rows: DataFrame, folder: Location, keys_are_unique: bool, beside_stored: bool = False
+    ) -> int:
+        column, key = self.definition.partition_by, self.definition.key
+        rows, observation = self._counted(rows)
+        self._write(rows, folder, *filter(None, [column]))
+        counts, conflicts = observation.get, 0
+        if key and counts["row_count"] and not keys_are_unique:
+            rivals = self._partitions_in(folder) if column in key else None
+            stored = self.read(rivals) if beside_stored else None
+            conflicts = count_key_conflicts(self._scan(folder, None), stored, key)
+        return self._verdict(counts, conflicts)
+
+    def _verdict(self, counts: dict[str, int], key_conflicts: int) -> int:
+        violations = {rule: counts[rule] for rule in ROW_RULES} | {REPEATED_KEY: key_conflicts}
+        if any(violations.values()):
+            raise ConstraintError(self.definition, counts["row_count"], violations)
+        return counts["row_count"]
+
+    @staticmethod
+    def _write(rows: DataFrame, folder: Location, *layout: str) -> None:
+        rows.write.mode("append").options(**_FILE_OPTIONS).partitionBy(*layout).parquet(str(folder))
 
     def _scan(self, folder: Location, partitions: Iterable[object] | None) -> DataFrame:
         base = str(folder)
@@ -196,14 +372,38 @@ class StagedWrite:
         """The staged rows, readable until they are published."""
         return self.table._scan(self.folder, None)
 
+    def preview(self, partitions: Iterable[object]) -> DataFrame:
+        """Some partitions of the table as they will be once the staged ones are published."""
+        wanted, staged = set(map(str, partitions)), set(self.table._partitions_in(self.folder))
+        return self.table._scan(self.folder, wanted).union(self.table.read(wanted - staged))
+
+    def covering(self, partitions: Iterable[object]) -> StagedWrite:
+        """Have partitions count as written even if they got no rows."""
+        names = {self.table._partition_name(value) for value in partitions}
+        for name in names - set(self.folder.names()):
+            (self.folder / f"{name}/_{RUN_ID}").write_text("")
+        return self
+
     def publish(self, receipt: str | None = None) -> int:
         """Make the rows live and return their number.
 
         A ``receipt`` is published together with them, so that a repeated delivery of the same
         input can be recognised with :meth:`StoredTable.has_receipt`.
         """
+        table = self.table
+        if self.destination is not table._incoming_table and not (self.folder / _CHANGES).exists():
+            # Pending changes are older than these rows, and must not be applied on top of them.
+            table.fold_changes()
         if receipt:
-            (self.folder / f"_receipt/{receipt}").write_text("")
+            (self.folder / f"{_RECEIPT}/{receipt}/{RUN_ID}").write_text("")
         self.folder.move_to(self.destination)
-        self.table.finish_publishing()
+        table.finish_publishing()
+        if len(table._change_sets()) >= MAX_CHANGE_SETS:
+            table.fold_changes()
         return self.row_count
+
+
+def _expire(retired: Location, retention: timedelta) -> list[Location]:
+    deadline = f"{utc_now() - retention:{_STAMP}}"
+    expired = (retired / name for name in retired.names() if name.partition("-")[0] <= deadline)
+    return [old for old in expired if not (RUN_ID in old.name and old.discard_own_files())]

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,14 +11,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerflow.schemas import Field, Table
+from ledgerflow.jobs.maintenance import Maintenance, maintain_table
+from ledgerflow.schemas import CURRENCIES, ETL_LOGS, Field, Table
 from ledgerflow.sources.locations import Location
 from ledgerflow.sources.scratch import scratch_folder
-from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.sources.warehouse import ConstraintError, Warehouse
 from tests.helpers import audit_trail, bag, data_files, frame
 
 DAILY = Table("daily", (Field("day", "date"), Field("value", "bigint")), partition_by="day")
 FLAT = replace(DAILY, name="flat", partition_by=None)
+KEYED = replace(DAILY, name="keyed", key=("day", "value"))
 MON, TUE, WED, THU = (date(2018, 1, day) for day in range(1, 5))
 OLD = [(MON, 1), (TUE, 2), (WED, 3)]
 
@@ -101,8 +103,90 @@ def test_appends_add_up_and_carry_their_receipt(spark, warehouse):
     table.append(frame(spark, FLAT, OLD), "second")
     assert bag(table.read()) == Counter(OLD * 2)
     assert table.has_receipt("second") and not table.has_receipt("third")
-    with pytest.raises(ValueError, match="replacing partitions"):
-        warehouse.table(DAILY).append(table.read())
+
+
+@pytest.mark.parametrize(
+    ("table", "rows", "rule"),
+    [
+        (CURRENCIES, [(2, MON, None, "840", "USD")] * 2, "repeated_key in 2"),
+        (CURRENCIES, [(None, MON, None, "840", "USD")], "null_value in 1"),
+        (CURRENCIES, [(2, MON, None, "8400000", "USD")], "too_long in 1"),
+        (ETL_LOGS, [(2, "load", "2018-01-01", None, "BOGUS", None, None)], "not_allowed in 1"),
+    ],
+)
+def test_a_write_that_breaks_a_constraint_is_refused_whole(spark, warehouse, table, rows, rule):
+    stored = warehouse.table(table)
+    stored.clear()
+    files = data_files(warehouse, table)
+    for write in (stored.append, stored.replace):
+        with pytest.raises(ConstraintError, match=rule):
+            write(frame(spark, table, rows))
+    assert data_files(warehouse, table) == files
+
+
+def test_an_append_is_checked_against_the_stored_keys(spark, warehouse):
+    table = warehouse.table(KEYED)
+    table.append(frame(spark, KEYED, OLD))
+    with pytest.raises(ConstraintError, match="repeated_key in 1"):
+        table.append(frame(spark, KEYED, [(MON, 1), (MON, 2)]))
+    table.append(frame(spark, KEYED, [(MON, 2)]))
+    assert bag(table.read()) == Counter([*OLD, (MON, 2)])
+
+
+def test_a_stop_while_appending_to_days_adds_all_rows_once_or_none(spark, warehouse, monkeypatch):
+    warehouse.table(DAILY).append(frame(spark, DAILY, OLD))
+    for number in range(5):
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            stop_at_rename(patch, number)
+            warehouse.table(DAILY).append(frame(spark, DAILY, OLD))
+        assert bag(warehouse.read(DAILY)) == Counter(OLD * (number + 1))
+
+
+@pytest.mark.parametrize("definition", [DAILY, FLAT])
+def test_change_sets_rewrite_nothing_until_folded(spark, warehouse, monkeypatch, definition):
+    monkeypatch.setattr("ledgerflow.sources.warehouse.MAX_CHANGE_SETS", 3)
+    table = warehouse.table(replace(definition, changed_by=("day",)))
+    table.replace(frame(spark, definition, OLD))
+    files = data_files(warehouse, definition)
+
+    def change(days, rows, receipt=None):
+        keys = frame(spark, definition, [(day, None) for day in days]).select("day")
+        table.stage_changes(keys, frame(spark, definition, rows)).publish(receipt)
+
+    change([MON, TUE], [(MON, 10), (MON, 11)])
+    change([MON, THU], [(MON, 12), (THU, 4)], "second")
+    assert files <= data_files(warehouse, definition)
+    assert bag(table.read()) == Counter([(MON, 12), (WED, 3), (THU, 4)])
+    change([THU], [])
+    plain = spark.read.parquet(f"{warehouse.root}/{definition.name}")
+    assert bag(plain.select("day", "value")) == Counter([(MON, 12), (WED, 3)])
+    assert table.has_receipt("second")
+    change([MON], [(MON, 13)])
+    table.append(frame(spark, definition, [(MON, 14)]))
+    assert bag(table.read()) == Counter([(MON, 13), (MON, 14), (WED, 3)])
+
+
+def test_maintenance_merges_scattered_days_and_frees_what_has_expired(spark, warehouse):
+    retired = Path(str(warehouse.root), "_retired")
+    for rows in (OLD, OLD[:1], OLD[:2]):
+        warehouse.table(DAILY).append(frame(spark, DAILY, rows))
+    before = bag(warehouse.read(DAILY))
+    wednesday = {path for path in data_files(warehouse, DAILY) if str(WED) in path}
+
+    assert maintain_table(warehouse, DAILY, timedelta(hours=1)) == Maintenance(5, [])
+    files = data_files(warehouse, DAILY)
+    assert len(files) == 3 and wednesday <= files
+    assert len(list(retired.rglob("*.parquet"))) == 5
+    assert maintain_table(warehouse, DAILY, timedelta(0)) == Maintenance(0, [])
+    assert not list(retired.glob("daily/*"))
+    assert data_files(warehouse, DAILY) == files and bag(warehouse.read(DAILY)) == before
+
+
+def test_files_of_another_run_are_listed_as_expired_but_never_deleted(spark, warehouse):
+    frame(spark, FLAT, OLD).write.parquet(f"{warehouse.root}/flat")
+    warehouse.table(FLAT).clear()
+    (left,) = maintain_table(warehouse, FLAT, timedelta(0)).left_to_delete
+    assert bag(spark.read.parquet(left)) == Counter(OLD)
 
 
 def test_a_table_is_created_from_a_query_only_once(spark, warehouse):
