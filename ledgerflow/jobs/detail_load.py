@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
@@ -11,13 +12,22 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.operators.keys import upsert
 from ledgerflow.periods import distinct_days
-from ledgerflow.plans.extracts import FEEDS, RELOAD, Delivery, Feed, accepted, rejected, table_rows
-from ledgerflow.schemas import FAILED, QUARANTINE, SUCCESS, Table
+from ledgerflow.plans.extracts import (
+    FEEDS,
+    RELOAD,
+    Delivery,
+    Feed,
+    accepted,
+    check_once,
+    rejected,
+    table_rows,
+)
+from ledgerflow.schemas import EXTRACT_LINES, FAILED, QUARANTINE, SUCCESS, Table
 from ledgerflow.session import in_background, side_by_side
 from ledgerflow.sources.audit import Run, utc_now
-from ledgerflow.sources.deliveries import read_extracts
+from ledgerflow.sources.deliveries import DeliveryError, Inbox, read_named_extract
 from ledgerflow.sources.layers import TableSource
-from ledgerflow.sources.scratch import materialize_counted
+from ledgerflow.sources.scratch import scratch_scope
 from ledgerflow.sources.warehouse import StagedWrite, StoredTable, Warehouse
 
 SKIPPED = "SKIPPED"
@@ -32,6 +42,10 @@ class TableLoad:
     rows_accepted: int = 0
     rows_rejected: int = 0
 
+    def __str__(self) -> str:
+        counts = f"{self.rows_accepted} lines accepted, {self.rows_rejected} rejected"
+        return f"{self.feed.name}: {counts}"
+
 
 class MissingFeedError(FileNotFoundError):
     """No file of a feed has arrived."""
@@ -68,13 +82,35 @@ def load_detail_layer(
     warehouse: Warehouse, input_folder: str, feeds: Sequence[Feed] = FEEDS
 ) -> list[TableLoad]:
     """Load the extracts in a folder into the warehouse; see :func:`load_delivery`."""
-    with warehouse.audit.run("load_detail_layer", input_folder) as run:
-        delivery = Delivery(read_extracts(warehouse.spark, input_folder))
-        tables = load_delivery(warehouse, delivery, feeds)
+    with warehouse.audit.run("load_detail_layer", input_folder) as run, scratch_scope():
+        tables = load_delivery(warehouse, open_delivery(warehouse, input_folder, feeds), feeds)
         run.rows = sum(table.rows_accepted for table in tables)
     return tables
 
 
+def open_delivery(warehouse: Warehouse, input_folder: str, feeds: Sequence[Feed]) -> Delivery:
+    """The extracts of some feeds in a folder. Everything else in it is logged as skipped."""
+    inbox = Inbox.at(warehouse.spark, input_folder, EXTRACT_LINES)
+    inbox = inbox.for_feeds([feed.name for feed in feeds])
+    warehouse.audit.record_skipped(inbox.skipped)
+    return Delivery(inbox.lines())
+
+
+def load_file(warehouse: Warehouse, path: str, table_name: str) -> TableLoad:
+    """Load one file, whatever it is called, into one detail table by that table's usual rules.
+
+    A file that is absent, is not UTF-8 or lacks a required header raises and changes nothing.
+    """
+    with warehouse.audit.run(f"load_{table_name}", path) as run, scratch_scope():
+        feed = {feed.name: feed for feed in FEEDS}[table_name]
+        delivery = Delivery(read_named_extract(warehouse.spark, path, feed.name))
+        names = [name for header in delivery.headers.take(1) for name in header.names or ()]
+        if missing := [name for name in feed.required_headers if name not in names]:
+            raise DeliveryError(f"{path} lacks the headers {', '.join(missing)}")
+        table = warehouse.table(feed.stored_table)
+        return stage_feed(delivery, feed, table, warehouse.table(QUARANTINE)).publish(run)
+
+
 def load_delivery(
     warehouse: Warehouse, delivery: Delivery, feeds: Sequence[Feed] = FEEDS
 ) -> list[TableLoad]:
@@ -88,14 +124,21 @@ def load_delivery(
     # Nothing after a missing feed would be published, so it is not prepared either.
     attempted = feeds[: len(list(takewhile(delivery.has, feeds))) + 1]
     steps = [
-        partial(stage_feed, delivery, feed, warehouse.table(feed.table), quarantine)
+        partial(stage_feed, delivery, feed, warehouse.table(feed.stored_table), quarantine)
         for feed in attempted
     ]
     loads: list[TableLoad] = []
-    with in_background(warehouse.spark, steps) as staged:
-        for feed, staging in zip(attempted, staged, strict=True):
+    with ExitStack() as unfinished:
+        # Each table's run is logged before its staging begins, and ends when it is published.
+        endings = [unfinished.enter_context(ExitStack()) for _ in attempted]
+        runs = [
+            ending.enter_context(warehouse.audit.run(f"load_{feed.name}"))
+            for feed, ending in zip(attempted, endings, strict=True)
+        ]
+        staged = unfinished.enter_context(in_background(warehouse.spark, steps))
+        for feed, staging, run, ending in zip(attempted, staged, runs, endings, strict=True):
             try:
-                with warehouse.audit.run(f"load_{feed.name}") as run:
+                with ending:
                     loads.append(staging.result().publish(run))
             except Exception as error:
                 loads.append(TableLoad(feed, FAILED))
@@ -110,22 +153,30 @@ def stage_feed(
     """Check a feed's lines once, and stage its table's new contents and its rejects."""
     if not delivery.has(feed):
         raise MissingFeedError(f"no file of the feed {feed.name} was delivered")
-    checked, line_count = materialize_counted(delivery.check(feed))
+    checked, line_count, undecodable = check_once(delivery, feed)
+    if undecodable:
+        raise DeliveryError(f"the {feed.name} files numbered {undecodable} are not UTF-8")
+    bad_lines = rejected(checked).hint("rebalance")
     rows, rejects = side_by_side(
         checked.sparkSession,
         [
             lambda: _stage_rows(checked, feed, table),
-            lambda: quarantine.stage(rejected(checked).hint("rebalance"), [feed.name]),
+            lambda: quarantine.stage(bad_lines, [feed.name], keys_are_unique=True),
         ],
     )
     return StagedFeed(feed, line_count, rows, rejects)
 
 
-def copy_tables(warehouse: Warehouse, source: TableSource, tables: Iterable[Table]) -> list[int]:
+def copy_tables(
+    warehouse: Warehouse,
+    source: TableSource,
+    tables: Iterable[Table],
+    keys_are_unique: bool = False,
+) -> list[int]:
     """Start a warehouse from existing tables, and return how many rows each has."""
 
     def copy(table: Table) -> int:
-        return warehouse.table(table).replace(source.read(table))
+        return warehouse.table(table).replace(source.read(table), None, keys_are_unique)
 
     return side_by_side(warehouse.spark, (partial(copy, table) for table in tables))
 
@@ -133,8 +184,8 @@ def copy_tables(warehouse: Warehouse, source: TableSource, tables: Iterable[Tabl
 def _stage_rows(checked: DataFrame, feed: Feed, table: StoredTable) -> StagedWrite:
     rows = table_rows(checked, feed, utc_now())
     if feed.write_mode == RELOAD:
-        return table.stage(rows)
+        return table.stage(rows, keys_are_unique=True)
     # Of a partitioned table, only the delivered days are read and rewritten.
     day_column = feed.table.partition_by
     days = distinct_days(accepted(checked), day_column) if day_column else None
-    return table.stage(upsert(table.read(days), rows, feed.table.key), days)
+    return table.stage(upsert(table.read(days), rows, feed.table.key), days, keys_are_unique=True)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import report_files
-from ledgerflow.schemas import REPORT, REPORT_COPY, Table
+from ledgerflow.schemas import REPORT, REPORT_COPY, REPORT_LINES, Table
 from ledgerflow.sources.audit import utc_now
-from ledgerflow.sources.deliveries import read_export, read_reports
+from ledgerflow.sources.deliveries import Inbox, read_export
 from ledgerflow.sources.locations import Location
 from ledgerflow.sources.scratch import materialize, materialize_counted
 from ledgerflow.sources.warehouse import Warehouse
@@ -56,7 +56,9 @@ def import_reports(warehouse: Warehouse, path: str, copy: Table = REPORT_COPY) -
     Returns one verdict per file. The verdicts also go to the audit log.
     """
     with warehouse.audit.run("import_reports", path) as run:
-        checked = report_files.check_lines(read_reports(warehouse.spark, path))
+        inbox = Inbox.at(warehouse.spark, path, REPORT_LINES)
+        warehouse.audit.record_skipped(inbox.skipped)
+        checked = report_files.check_lines(inbox.lines())
         verdicts, run.rows = _append_fit_files(warehouse, checked, copy)
         outcomes = verdicts.selectExpr(
             "status",
@@ -86,7 +88,8 @@ def _append_fit_files(
     checked = materialize(checked)
     stored = table.read() if table.exists() else None
     verdicts = materialize(report_files.import_verdicts(checked, copy.key, stored))
-    return verdicts, table.append(report_files.imported_rows(checked, verdicts))
+    rows = report_files.imported_rows(checked, verdicts)
+    return verdicts, table.append(rows, keys_are_unique=True)
 
 
 def _write_months(report: DataFrame, parts: Location, target: Location) -> int:

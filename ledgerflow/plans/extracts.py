@@ -19,6 +19,7 @@ from ledgerflow.schemas import Field, Table
 from ledgerflow.sources.scratch import materialize_measured
 
 UPSERT, RELOAD = "upsert", "reload"
+BAD_ENCODING = "bad_encoding"
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class Feed:
     Headers are the column names in upper case, unless ``renamed``. Those of never-null columns,
     of dates and of the columns in ``also_required`` must be present. An absent optional column is
     null, or 0 if it is in ``zero_if_absent``. The ``stamped`` column is not delivered but gets
-    the time of the load.
+    the time of the load. A ``traced`` table is stored with the line that each row came from.
     """
 
     table: Table
@@ -37,6 +38,12 @@ class Feed:
     also_required: tuple[str, ...] = ()
     zero_if_absent: tuple[str, ...] = ()
     stamped: str | None = None
+    traced: Table | None = None
+
+    @property
+    def stored_table(self) -> Table:
+        """The table with all the columns that a load must keep."""
+        return self.traced or self.table
 
     @property
     def name(self) -> str:
@@ -65,7 +72,7 @@ class Feed:
         return [f"'{self.name}' AS feed", f"{key_id} AS key_id", f"{key_date} AS key_date"]
 
 
-BALANCE_FEED = Feed(schemas.BALANCES, UPSERT)
+BALANCE_FEED = Feed(schemas.BALANCES, UPSERT, traced=schemas.TRACED_BALANCES)
 POSTING_FEED = Feed(
     schemas.POSTINGS,
     RELOAD,
@@ -93,9 +100,16 @@ class Delivery:
 
     def __init__(self, lines: DataFrame) -> None:
         self.lines = lines.where(F.col("feed").isin([feed.name for feed in FEEDS]))
-        self.headers, self._feeds_with_headers = materialize_measured(
-            delimited.headers(self.lines, EXTRACT_DIALECT), F.collect_set("feed")
+        marked = self.lines.withColumn("is_utf8", F.is_valid_utf8("line_text"))
+        headers, (self._feeds_with_headers, self._undecodable) = materialize_measured(
+            delimited.headers(marked, EXTRACT_DIALECT),
+            F.expr("(collect_set(feed), collect_set(IF(is_utf8, NULL, (feed, file_id))))"),
         )
+        self.headers = headers.drop("is_utf8")
+
+    def undecodable_headers(self, feed: Feed) -> set[int]:
+        """The ids of a feed's files whose header is not UTF-8."""
+        return {file_id for name, file_id in self._undecodable if name == feed.name}
 
     def has(self, feed: Feed) -> bool:
         """Whether any line of a feed has arrived."""
@@ -114,6 +128,7 @@ class Delivery:
         fields = list(feed.fields.values())
         parsed = delimited.parse_cells(self.cells(feed), fields, EXTRACT_DIALECT)
         faults = {
+            BAD_ENCODING: ~F.is_valid_utf8("line_text"),
             "missing_header": F.col("bad_header"),
             "cell_count": F.col("bad_cell_count"),
             "bad_date": delimited.unparsed(f for f in fields if f.type == "date"),
@@ -133,6 +148,15 @@ class Delivery:
         )
 
 
+def check_once(delivery: Delivery, feed: Feed) -> tuple[DataFrame, int, list[int]]:
+    """A feed's checked lines in a scratch table, their number, and the files that are not UTF-8."""
+    checked, (line_count, undecodable) = materialize_measured(
+        delivery.check(feed),
+        F.expr(f"(count(*), collect_set(IF(reason = '{BAD_ENCODING}', file_id, NULL)))"),
+    )
+    return checked, line_count, sorted(delivery.undecodable_headers(feed).union(undecodable))
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked lines that may be loaded, with their place in the delivery."""
     return checked.where("reason IS NULL").drop("feed", "reason", "line_text")
@@ -151,10 +175,11 @@ def winning_rows(checked: DataFrame, feed: Feed) -> DataFrame:
 
 def table_rows(checked: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:
     """The winning rows in their table's columns, with the time of the load where it is stamped."""
-    rows = winning_rows(checked, feed)
+    origin = {name: f"source_{name}" for name in DELIVERY_ORDER}
+    rows = winning_rows(checked, feed).withColumnsRenamed(origin)
     if feed.stamped:
         rows = rows.withColumn(feed.stamped, timestamp(load_time))
-    return rows.selectExpr(*feed.table.columns)
+    return rows.selectExpr(*feed.stored_table.columns)
 
 
 def _of(rows: DataFrame, feed: Feed) -> DataFrame:

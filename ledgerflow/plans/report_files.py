@@ -19,7 +19,9 @@ from ledgerflow.sources.scratch import materialize
 HEADER_LINE = REPORT_DIALECT.separator.join(REPORT.columns)
 
 # What can be wrong within a file. The first that applies anywhere in it is reported.
-_FAULTS = "array('bad_header', 'cell_count', 'bad_value', 'null_value', 'repeated_key')"
+_FAULTS = delimited.name_array(
+    ["bad_encoding", "bad_header", "cell_count", "bad_value", "null_value", "repeated_key"]
+)
 
 
 def csv_line() -> Column:
@@ -49,12 +51,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
     }
     parsed = delimited.parse_cells(cells, REPORT.fields, REPORT_DIALECT)
     data = delimited.with_first_reason(parsed, faults)
-    files = lines.select("file_id").distinct().join(layouts, "file_id", "left")
+    files = lines.groupBy("file_id").agg(F.expr("every(is_valid_utf8(line_text)) AS is_utf8"))
+    file_fault = "IF(is_utf8, IF(is_usable, NULL, 'bad_header'), 'bad_encoding') AS reason"
     return union_all(
         [
             data.selectExpr("file_id", "true AS is_data", "reason", *REPORT.columns),
-            files.selectExpr(
-                "file_id", "false AS is_data", "IF(is_usable, NULL, 'bad_header') AS reason"
+            files.join(layouts, "file_id", "left").selectExpr(
+                "file_id", "false AS is_data", file_fault
             ),
         ]
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -65,6 +65,12 @@ class AuditLog:
             raise
         self._append(**identity, status=SUCCESS, rows_processed=run.rows, note=run.note)
 
+    def record_skipped(self, files: Mapping[str, str]) -> None:
+        """Log the files that a job leaves out, by name with the reason."""
+        if files:
+            note = "; ".join(f"{name}: {reason}" for name, reason in sorted(files.items()))
+            self._append("skip_files", run_id=uuid4().hex, status=SUCCESS, note=note)
+
     def record_outcomes(self, process_name: str, outcomes: DataFrame) -> None:
         """Log many finished items at once, one per row.
 

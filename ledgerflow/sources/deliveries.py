@@ -1,12 +1,17 @@
 """Delivered CSV files as a table of numbered lines.
 
-A file's ``file_id`` is the number that ends its name, or 0 if there is none, and a higher number
-was delivered later. So ``ft_balance_f_20180201_0930.csv`` has the id 201802010930. An extract's
-``feed`` is the rest of its name.
+A file's ``file_id`` is the serial number or the time stamp that ends its name, or 0 if there is
+neither, and a higher one was delivered later. A stamp is filled up to the second, so
+``ft_balance_f_20180201_0930.csv`` has the id 20180201093000 and comes before
+``ft_balance_f_2018-02-02.csv``. An extract's ``feed`` is the rest of its name. Case never matters.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -15,71 +20,156 @@ from pyspark.sql.streaming import DataStreamReader
 from ledgerflow.functions.cells import QUOTED_CELL
 from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.sequences import with_row_id
-from ledgerflow.schemas import EXTRACT_LINES, REPORT_LINES, Table
+from ledgerflow.schemas import DETAIL_TABLES, EXTRACT_LINES, REPORT_LINES, Table
 from ledgerflow.sources.layers import SourceFolder
+from ledgerflow.sources.locations import Location
 from ledgerflow.sources.scratch import materialize
 
-_FILE_NAME = "^(.*?)([-_0-9]*)[.]csv"
+_STAMP = "(?:19|20)[0-9]{2}(?:(?:[-_T]?[0-9]{2}){2,5}|-[0-9]{2})"
+_FILE_NAME = f"(?i)^(.*?)[-_]?(?:({_STAMP})|([0-9]{{1,18}}))?[.]csv(?:[.]gz|[.]bz2)?$"
+_FEEDS = tuple(table.name for table in DETAIL_TABLES)
+
+# SQL for what a ``file_name`` says.
+NAME_PARTS = (
+    f"lower(regexp_extract(file_name, '{_FILE_NAME}', 1)) AS feed",
+    f"""bigint(rpad(translate(regexp_extract(file_name, '{_FILE_NAME}', 2), '-_Tt', ''), 14, '0'))
+        + bigint(concat('0', regexp_extract(file_name, '{_FILE_NAME}', 3))) AS file_id""",
+)
+
+
+class DeliveryError(ValueError):
+    """Delivered files cannot be loaded as they are."""
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """What waits at a path for a ``table`` of lines: CSV ``files``, or an archive of such lines.
+
+    Whatever else is there is ``skipped``, by name with the reason.
+    """
+
+    spark: SparkSession
+    location: Location
+    table: Table
+    files: dict[str, Location]
+    skipped: dict[str, str]
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, table: Table) -> Inbox:
+        """Look into a folder, or at one file.
+
+        It is refused if an archive would hide CSV files, or if a file that is evidently meant for
+        a feed would be left out, since a reload from the others would lose its rows.
+        """
+        location = Location.of(spark, path)
+        if not location.exists():
+            raise FileNotFoundError(f"there is nothing at {path}")
+        archive, sizes, names = f"{table.name}.parquet", location.file_sizes(), location.names()
+        if table == EXTRACT_LINES and (misnamed := list(filter(is_misnamed, names))):
+            raise DeliveryError(f"not named <feed>[_<number or time>].csv: {', '.join(misnamed)}")
+        reasons = {n: _reason_to_skip(n, sizes.get(n)) for n in names if n != archive}
+        readable = [name for name, reason in reasons.items() if not reason]
+        if readable and archive in names:
+            raise DeliveryError(f"{path} holds both {archive} and CSV files such as {readable[0]}")
+        files = {name: location / name if location.is_folder() else location for name in readable}
+        return cls(spark, location, table, files, {n: why for n, why in reasons.items() if why})
+
+    def for_feeds(self, feeds: Collection[str]) -> Inbox:
+        """The inbox with the files of all other feeds skipped."""
+        files = {name: file for name, file in self.files.items() if feed_of(name) in feeds}
+        others = dict.fromkeys(self.files.keys() - files.keys(), "not of a feed to load")
+        return Inbox(self.spark, self.location, self.table, files, self.skipped | others)
+
+    def text(self) -> DataFrame:
+        """The files' lines as :func:`scan_text` gives them."""
+        return scan_text(self.spark.read, [file.literal for file in self.files.values()])
+
+    def lines(self) -> DataFrame:
+        """The numbered lines of the files or the archive."""
+        archive = SourceFolder(self.spark, str(self.location))
+        if archive.has(self.table):
+            return archive.read(self.table)
+        file = [name for name in ("feed", "file_id") if name in self.table.columns]
+        return number_lines(self.text(), file).select(*self.table.columns)
+
+
+def feed_of(file_name: str) -> str | None:
+    """The feed that a CSV file is named after; None for any other file."""
+    match = re.match(_FILE_NAME, file_name)
+    return match[1].lower() if match else None
+
+
+def is_misnamed(file_name: str) -> bool:
+    """Whether a name begins like a feed's, but is neither that of its files nor of a table."""
+    name = file_name.lower()
+    return name.startswith(_FEEDS) and feed_of(name) not in _FEEDS and not name.endswith(".parquet")
 
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the extracts in a folder, which holds CSV files or an archive of their lines."""
-    return _read_lines(spark, folder, EXTRACT_LINES)
+    return Inbox.at(spark, folder, EXTRACT_LINES).lines()
+
+
+def read_named_extract(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """The lines of one file, whatever it is called, as an extract of a feed."""
+    file = Location.of(spark, path)
+    if not file.exists() or file.is_folder():
+        raise FileNotFoundError(f"there is no file {path}")
+    text = scan_text(spark.read, file.literal).withColumn("feed", F.lit(feed))
+    return number_lines(text, ["file_id"]).select(*EXTRACT_LINES.columns)
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one report file, or of a folder of report files or their archived lines."""
-    return _read_lines(spark, path, REPORT_LINES)
+    return Inbox.at(spark, path, REPORT_LINES).lines()
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of an exported report, where a quoted line break stays inside its line.
 
     That takes reading each file whole, which is safe because a file holds one month's report.
+    A file that is not UTF-8 fails the read.
     """
-    files = scan_text(spark.read.option("wholetext", True), folder)
+    paths = [file.literal for file in Inbox.at(spark, folder, REPORT_LINES).files.values()]
+    files = scan_text(spark.read.option("wholetext", True), paths)
+    files = files.withColumn("line_text", F.validate_utf8("line_text"))
     line = rf'(?!\z)((?:{QUOTED_CELL}|[^"\r\n]++|")*+)(?:\r\n?|\n|\z)'
     lines = files.select("file_id", F.posexplode(F.regexp_extract_all("line_text", F.lit(line))))
     return lines.selectExpr("file_id", "bigint(pos + 1) AS line_no", "col AS line_text")
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The text of the CSV files at a path, with the file and split that each line came from."""
-    text = reader.option("pathGlobFilter", "*.{csv,csv.gz,csv.bz2}").format("text").load(path)
-    name_end = f"regexp_extract(_metadata.file_name, '{_FILE_NAME}', 2)"
+def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The lines of files, byte for byte, each with the file and split that it came from."""
+    text = reader.format("text").load(paths)
     return text.selectExpr(
-        f"regexp_extract(_metadata.file_name, '{_FILE_NAME}', 1) AS feed",
-        f"bigint(concat('0', translate({name_end}, '-_', ''))) AS file_id",
-        "_metadata.file_name",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
+        "_metadata.file_name", "_metadata.file_block_start AS split_start", "value AS line_text"
+    ).selectExpr(*NAME_PARTS, "*")
 
 
-def number_lines(text: DataFrame, table: Table) -> DataFrame:
-    """Turn scanned text into rows of a table of lines, without gathering any file in one task.
+def number_lines(text: DataFrame, file: list[str]) -> DataFrame:
+    """Give scanned text its ``line_no`` within the ``file`` columns, without gathering any file.
 
     Lines are counted within each split as it is read. A split's offset in its file then follows
     from the sizes of the splits before it.
     """
-    file = [name for name in ("feed", "file_id") if name in table.columns]
     landed = materialize(with_row_id(text))
     splits = landed.groupBy(*file, "split_start").agg(
         F.expr("count(*) AS lines"),
         F.expr("min(row_id) AS first_id"),
-        F.expr("min(file_name) AS file_name"),
+        F.expr("min(file_name) AS one_name"),
         F.expr("max(file_name) AS other_name"),
     )
     lines_before = f"sum(lines) OVER (PARTITION BY {', '.join(file)} ORDER BY split_start) - lines"
-    clash = "raise_error(concat(file_name, ' and ', other_name, ' end in the same number'))"
-    shift = f"IF(file_name = other_name, {lines_before} + 1 - first_id, {clash}) AS shift"
+    clash = "raise_error(concat(one_name, ' and ', other_name, ' end in the same number'))"
+    shift = f"IF(one_name = other_name, {lines_before} + 1 - first_id, {clash}) AS shift"
     shifts = materialize(splits.selectExpr(*file, "split_start", shift))
     shifted = landed.join(broadcast_if_small(shifts), [*file, "split_start"])
-    return shifted.selectExpr("*", "row_id + shift AS line_no").select(*table.columns)
+    return shifted.selectExpr(*text.columns, "row_id + shift AS line_no")
 
 
-def _read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    archive = SourceFolder(spark, path)
-    if archive.has(table):
-        return archive.read(table)
-    return number_lines(scan_text(spark.read, path), table)
+def _reason_to_skip(name: str, size: int | None) -> str | None:
+    if name.startswith((".", "_")):
+        return "hidden"
+    if size is None or feed_of(name) is None:
+        return "not a CSV file"
+    return None if size else "empty"

@@ -7,13 +7,19 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from ledgerflow.jobs.detail_load import LoadStoppedError, load_detail_layer
-from ledgerflow.plans.extracts import BALANCE_FEED, FEEDS
+from ledgerflow.jobs import detail_load
+from ledgerflow.jobs.detail_load import LoadStoppedError, load_detail_layer, load_file
+from ledgerflow.jobs.encoding_check import check_encodings
+from ledgerflow.jobs.report_transfer import import_reports
+from ledgerflow.plans.extracts import ACCOUNT_FEED, BALANCE_FEED, FEEDS, POSTING_FEED
 from ledgerflow.schemas import ACCOUNTS, BALANCES, CURRENCIES, POSTINGS, QUARANTINE
-from ledgerflow.sources.deliveries import read_extracts
+from ledgerflow.sources.deliveries import DeliveryError, read_extracts
 from tests import example_bank
 from tests.helpers import audit_trail, bag, data_files, frame, write_files
 
+POSTING_LINES = example_bank.EXTRACTS["ft_posting_f.csv"]
+ACCOUNT_LINES = example_bank.EXTRACTS["md_account_d.csv"]
+
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
@@ -23,7 +29,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     )
     (tmp_path / "b1_f.csv.gz").write_bytes(gzip.compress("﻿A\nB".encode()))
     expected = [("a_f", 2, number, line) for number, line in enumerate(lines, start=1)]
-    expected += [("a_f", 20180131, number, line) for number, line in enumerate(lines[:9], start=1)]
+    expected += [("a_f", 20180131000000, *line) for line in enumerate(lines[:9], start=1)]
     expected += [("b1_f", 0, 1, "A"), ("b1_f", 0, 2, "B")]
     assert bag(read_extracts(spark, folder)) == Counter(expected)
 
@@ -85,3 +91,94 @@ def test_a_load_stops_at_a_missing_file_and_a_second_one_completes_it(spark, war
         ("SUCCESS", 4),
     ]
     assert "no file" in trail[1][2]
+
+
+def test_every_file_is_loaded_or_logged_as_skipped(warehouse, tmp_path):
+    names = ["ft_posting_f_1.csv", "FT_POSTING_F_2.CSV", "notes.txt", "other_3.csv", "_draft.csv"]
+    folder = write_files(tmp_path / "in", dict.fromkeys(names, POSTING_LINES))
+    (tmp_path / "in/ft_posting_f_4.csv").touch()
+    compressed = gzip.compress("\n".join(POSTING_LINES).encode())
+    (tmp_path / "in/ft_posting_f_5.CSV.GZ").write_bytes(compressed)
+    load_detail_layer(warehouse, folder, [POSTING_FEED])
+    assert warehouse.read(POSTINGS).count() == 12
+    assert warehouse.audit.read().where("process_name = 'skip_files'").first().note.split("; ") == [
+        "_draft.csv: hidden",
+        "ft_posting_f_4.csv: empty",
+        "notes.txt: not a CSV file",
+        "other_3.csv: not of a feed to load",
+    ]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ft_posting_f_part3.csv",
+        "ft_posting_f_20180201_2.csv",
+        "ft_posting_f_3.csv.zip",
+        "extract_lines.parquet",
+    ],
+)
+def test_a_delivery_is_refused_rather_than_loaded_in_part(warehouse, tmp_path, name):
+    folder = write_files(tmp_path / "in", dict.fromkeys(["ft_posting_f.csv", name], POSTING_LINES))
+    with pytest.raises(DeliveryError, match=name):
+        load_detail_layer(warehouse, folder, [POSTING_FEED])
+    assert not warehouse.table(POSTINGS).exists()
+
+
+def test_stamps_of_different_precision_keep_their_order(spark, tmp_path):
+    stamps = ["7", "20180201_0930", "2018-02-01T093001", "20180202", "2018-02-02_01"]
+    folder = write_files(tmp_path, {f"ft_balance_f_{stamp}.csv": [stamp] for stamp in stamps})
+    assert [row.line_text for row in sorted(read_extracts(spark, folder).collect())] == stamps
+
+
+@pytest.mark.parametrize("lines", [ACCOUNT_LINES, [f"{ACCOUNT_LINES[0]};ПРИМЕЧАНИЕ"]])
+def test_a_file_that_is_not_utf8_fails_its_table(warehouse, tmp_path, lines):
+    folder = write_files(tmp_path / "in", {"md_account_d_1.csv": ACCOUNT_LINES})
+    (tmp_path / "in/md_account_d_2.csv").write_text("\n".join(lines), "cp1251")
+    with pytest.raises(LoadStoppedError, match=r"\[2\] are not UTF-8"):
+        load_detail_layer(warehouse, folder, [ACCOUNT_FEED])
+    assert not warehouse.table(ACCOUNTS).exists()
+
+
+def test_encodings_are_judged_across_splits_and_imports_refuse_bad_ones(
+    warehouse, tmp_path, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    header, line = "from_date,to_date,ledger_account", "2016-01-01,2016-01-31,"
+    folder = write_files(tmp_path / "in", {"r1.csv": [header, f"{line}\ufffd"], "r[3].csv": []})
+    garbled = [header, *[f"{line}1"] * 40, "", f"{line}Б", f"{line}2", "я"]
+    (tmp_path / "in/r2.csv").write_text("\n".join(garbled), "cp1251")
+    assert sorted(check_encodings(warehouse, folder).drop("feed", "file_id").collect()) == [
+        ("r1.csv", 2, 0, None, "SUCCESS"),
+        ("r2.csv", 45, 2, 43, "FAILED"),
+        ("r[3].csv", 0, 0, None, "SUCCESS"),
+    ]
+    assert ("FAILED", 45, "line 43 is not UTF-8") in audit_trail(warehouse, "check_file_encoding")
+    reasons = import_reports(warehouse, folder).select("file_id", "reason")
+    assert dict(reasons.collect()) == {1: None, 2: "bad_encoding"}
+
+
+def test_one_file_of_any_name_goes_into_the_named_table(warehouse, tmp_path):
+    folder = write_files(tmp_path / "in", {"mail [1].txt": POSTING_LINES, "wrong": ACCOUNT_LINES})
+    assert load_file(warehouse, f"{folder}/mail [1].txt", POSTINGS.name).rows_accepted == 4
+    with pytest.raises(DeliveryError, match="OPER_DATE"):
+        load_file(warehouse, f"{folder}/wrong", POSTINGS.name)
+    with pytest.raises(FileNotFoundError):
+        load_file(warehouse, f"{folder}/absent.csv", POSTINGS.name)
+    assert warehouse.read(POSTINGS).count() == 4
+    outcomes = [entry[0] for entry in audit_trail(warehouse, "load_ft_posting_f")[1::2]]
+    assert outcomes == ["SUCCESS", "FAILED", "FAILED"]
+
+
+def test_a_table_is_logged_as_started_before_it_is_staged(warehouse, tmp_path, monkeypatch):
+    trails = []
+
+    def look_at_log(_delivery, feed, *_tables):
+        trails.append(audit_trail(warehouse, f"load_{feed.name}"))
+        raise InterruptedError
+
+    monkeypatch.setattr(detail_load, "stage_feed", look_at_log)
+    with pytest.raises(LoadStoppedError):
+        load_detail_layer(warehouse, write_files(tmp_path / "in", example_bank.EXTRACTS))
+    assert trails == [[("STARTED", None, None)]] * len(FEEDS)
+    assert warehouse.audit.read().where("status = 'FAILED'").count() == len(FEEDS) + 1
