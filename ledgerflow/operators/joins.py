@@ -12,18 +12,23 @@ from ledgerflow.operators.skew import HotKeys, is_small
 from ledgerflow.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether narrow rows are few enough to be broadcast, found by counting them."""
-    return rows.count() <= MAX_BROADCAST_ROWS
+    """Whether flat rows are few and short enough to be broadcast, found by measuring them."""
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lengths = (f"nvl(octet_length({name}), 0)" for name in texts)
+    width = " + ".join([f"{16 * len(rows.columns)}L", *lengths])
+    count, size = rows.selectExpr("count(*)", f"nvl(sum({width}), 0)").first()
+    return count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Have narrow rows broadcast if their size allows it; otherwise their join shuffles.
+    """Have flat rows broadcast if their size allows it; otherwise their join shuffles.
 
     Spark does so by itself when it estimates them as small. Its estimate can be far too high, as
-    for a few days of a long history, so beyond it the rows are counted.
+    for a few days of a long history, so beyond it the rows are measured.
     """
     return F.broadcast(rows) if not is_small(rows) and fits_broadcast(rows) else rows
 
@@ -66,6 +71,13 @@ def salted_join(
     return _join_in_shards(facts, lookup, key, how, hot, where)
 
 
+def look_up(facts: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left join with flat rows: broadcast if their measured size allows it, and else salted."""
+    if is_small(lookup) or fits_broadcast(lookup):
+        return join_on(facts, F.broadcast(lookup), key, "left")
+    return salted_join(facts, lookup, key, "left")
+
+
 def many_to_many_left_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
 ) -> DataFrame:
@@ -74,6 +86,7 @@ def many_to_many_left_join(
     Left rows cannot be copied to shards, as every copy without a match would come out. So the
     right side's hot keys are joined with sides swapped, and their unmatched left rows added.
     """
+    hot_right = hot_right.apart_from(hot_left)
     if not hot_right:
         return _join_in_shards(left, right, key, "left", hot_left)
     is_hot = hot_right.condition

@@ -8,6 +8,7 @@ already partitioned by the key, and it does nothing for windows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
 from math import ceil
 
@@ -43,21 +44,36 @@ class HotKeys:
 
     They are counted from the key columns, when first needed and unless the table is
     small. The answer need not be exact, since it only decides where rows go and never what comes
-    out. The expressions apply to any table with the same key columns.
+    out. The expressions apply to any table with the same key columns. Rows that are counted
+    already name their ``weight`` column.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, key: Sequence[str], weight: str | None = None) -> None:
         self._rows = rows
+        self._weight = weight
         self._partitions = shuffle_partitions(rows.sparkSession)
         buckets = self._partitions * _BUCKETS_PER_PARTITION
         # Equal keys only have equal hashes if they also have the same type in every table.
         types = dict(rows.dtypes)
         typed_key = ", ".join(f"try_cast({name} AS {types[name]})" for name in key)
-        self._bucket = f"pmod(xxhash64({typed_key}), {buckets})"
+        self._hash = f"xxhash64({typed_key})"
+        self._bucket = f"pmod({self._hash}, {buckets})"
 
     def __bool__(self) -> bool:
         return bool(self._shards)
 
+    def apart_from(self, other: HotKeys) -> HotKeys:
+        """The same keys, told apart by their whole hashes if a bucket is hot in both tables."""
+        if not (self and self._shards.keys() & other._shards.keys()):
+            return self
+        exact = copy(self)
+        exact._bucket = self._hash
+        sizes = exact._sizes_in(self._rows.where(self.condition))
+        even_share = self._rows.agg(self._size).first()[0] / self._partitions
+        heavy = sizes.where(F.col("size") > even_share / 2).collect()
+        exact._shards = {key: ceil(_SHARDS_PER_PARTITION * n / even_share) for key, n in heavy}
+        return exact
+
     @property
     def condition(self) -> Column:
         """True for the rows of a hot key."""
@@ -75,7 +91,7 @@ class HotKeys:
 
     @cached_property
     def _shards(self) -> dict[int, int]:
-        if is_small(self._rows):
+        if not self._weight and is_small(self._rows):
             return {}
         sizes = self._bucket_sizes()
         even_share = sum(sizes.values()) / self._partitions
@@ -85,16 +101,20 @@ class HotKeys:
             if sizes[bucket] > even_share
         }
 
-    def _bucket_sizes(self) -> dict[int, int]:
-        def sizes_in(rows: DataFrame) -> dict[int, int]:
-            return dict(rows.groupBy(F.expr(self._bucket)).count().collect())
+    @property
+    def _size(self) -> Column:
+        return F.expr(f"sum({self._weight or 1}) AS size")
 
+    def _sizes_in(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.expr(self._bucket)).agg(self._size)
+
+    def _bucket_sizes(self) -> dict[int, int]:
         share = max(_SAMPLE_BYTES / max(_estimated_bytes(self._rows), 1), _LEAST_SAMPLE_SHARE)
         if share < 1:
-            sampled = sizes_in(self._rows.sample(share, seed=0))
+            sampled = dict(self._sizes_in(self._rows.sample(share, seed=0)).collect())
             if sum(sampled.values()) >= _LEAST_SAMPLE_ROWS_PER_PARTITION * self._partitions:
                 return sampled
-        return sizes_in(self._rows)
+        return dict(self._sizes_in(self._rows).collect())
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

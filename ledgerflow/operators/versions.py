@@ -7,6 +7,7 @@ version, which bounds the versions of one id by the calendar.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,7 +18,7 @@ from ledgerflow.functions.validity import each_day, valid_during, valid_on
 from ledgerflow.operators.joins import join_on, salted_join
 from ledgerflow.operators.keys import last_per_key
 from ledgerflow.operators.skew import HotKeys
-from ledgerflow.periods import Period
+from ledgerflow.periods import Period, unbroken_runs
 from ledgerflow.schemas import Versioning
 
 
@@ -37,13 +38,20 @@ def daily_versions(
     """One row per id and day (``on_date``) of a period, with ``columns`` of that day's version.
 
     This suits dictionaries with few ids and many versions, such as exchange rates: a lookup
-    becomes a plain equi-join instead of a search through an id's whole history.
+    becomes a plain equi-join instead of a search through an id's whole history. If the period
+    knows its days in use, the others are left out.
     """
-    days = _within(versions, versioning, period).select(
-        versioning.id,
-        each_day("valid_from", "valid_to").alias("on_date"),
-        versioning.start,
-        *columns,
+    runs = unbroken_runs(period.in_use) if period.in_use else [period]
+    listed = json.dumps([{"first": str(run.first), "last": str(run.last)} for run in runs])
+    overlapping = F.filter(
+        F.from_json(F.lit(listed), "array<struct<first: date, last: date>>"),
+        lambda run: (run["first"] <= F.col("valid_to")) & (run["last"] >= F.col("valid_from")),
+    )
+    on_date = each_day(F.greatest("valid_from", "run.first"), F.least("valid_to", "run.last"))
+    days = (
+        _within(versions, versioning, period)
+        .withColumn("run", F.explode(overlapping))
+        .select(versioning.id, on_date.alias("on_date"), versioning.start, *columns)
     )
     return days.groupBy(versioning.id, "on_date").agg(
         *(F.expr(f"max_by({name}, {versioning.start}) AS {name}") for name in columns)
@@ -58,43 +66,42 @@ def timeline(
 ) -> DataFrame:
     """Each id's history as disjoint intervals ``valid_from`` to ``valid_to``, with ``columns``.
 
-    A version owns the slot from its start to the next start. If it ends sooner, the rest of the
-    slot falls back on older versions that still run, the latest first. Only a version that
-    outlasts its successor can apply again, so just those rare ones are remembered.
+    The history is cut wherever a version starts or ends. Each piece finds its version by two
+    binary searches: forwards for the last one that has started, then backwards past those that
+    have ended. ``reach[k][i]`` is the latest end among the 2^k versions up to the i-th. So n
+    versions take n log n steps, however they nest.
 
     With a ``period``, the intervals are cut to it, and an id has at most one per day.
     """
-    in_order = f"PARTITION BY {versioning.id} ORDER BY {versioning.start}"
-    slots = (
+    state = f"struct({', '.join(columns)}) AS state"
+    version = f"struct({versioning.start}, valid_from, valid_to, {state})"
+    histories = (
         _within(versions, versioning, period)
-        .selectExpr(
-            versioning.id,
-            versioning.start,
-            f"struct(valid_from, valid_to, struct({', '.join(columns)}) AS state) AS version",
-        )
-        .selectExpr("*", f"lead(version) OVER ({in_order}) AS successor")
-        .selectExpr(
-            versioning.id,
-            "version",
-            "date_sub(successor.valid_from, 1) AS slot_end",
-            f"""collect_list(IF(version.valid_to > successor.valid_to, version, NULL))
-                OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS fallbacks""",
-        )
+        .groupBy(versioning.id)
+        .agg(F.expr(f"sort_array(collect_list({version})) AS versions"))
     )
-    pieces = slots.selectExpr(
-        versioning.id,
-        "slot_end",
-        """inline(aggregate(reverse(fallbacks), array(version), (pieces, older) -> IF(
-             older.valid_to > element_at(pieces, -1).valid_to,
-             array_append(pieces, struct(
-               date_add(element_at(pieces, -1).valid_to, 1) AS valid_from,
-               older.valid_to AS valid_to,
-               older.state AS state)),
-             pieces)))""",
+    levels = "sequence(length(bin(size(versions))) - 1, 0, -1)"
+    cuts = """sort_array(array_union(
+        versions.valid_from, transform(versions, v -> date_add(v.valid_to, 1))))"""
+    started = f"""aggregate({levels}, 0,
+        (i, k) -> IF(get(versions, i + (1 << k)).valid_from <= cut, i + (1 << k), i))"""
+    running = f"""aggregate({levels}, {started},
+        (i, k) -> IF(get(reach[k], i) < cut, i - (1 << k), i))"""
+    searched = f"""aggregate(
+        reverse({levels}),
+        array(versions.valid_to),
+        (reach, k) -> array_append(
+            reach, transform(reach[k], (own, i) -> greatest(own, get(reach[k], i - (1 << k))))),
+        reach -> zip_with({cuts}, slice({cuts}, 2, 2 * size(versions)), (cut, next_cut) -> struct(
+            cut AS valid_from, date_sub(next_cut, 1) AS valid_to,
+            get(versions, {running}).state AS state)))"""
+    alone = "array(struct(versions[0].valid_from, versions[0].valid_to, versions[0].state))"
+    pieces = f"inline(IF(size(versions) = 1, {alone}, {searched}))"
+    return (
+        histories.selectExpr(versioning.id, pieces)
+        .where("state IS NOT NULL")
+        .select(versioning.id, "valid_from", "valid_to", "state.*")
     )
-    return pieces.selectExpr(
-        versioning.id, "valid_from", "least(valid_to, slot_end) AS valid_to", "state.*"
-    ).where("valid_from <= valid_to")
 
 
 def join_timeline(

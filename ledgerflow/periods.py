@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Set
-from dataclasses import dataclass
+from collections.abc import Collection, Set
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +15,15 @@ ONE_DAY = timedelta(days=1)
 
 @dataclass(frozen=True)
 class Period:
-    """The days from ``first`` to ``last``, both included."""
+    """The days from ``first`` to ``last``, both included.
+
+    A period that was taken from facts also knows the days ``in_use`` by them. Lookups are prepared
+    only for those, so that one mistyped year costs one day and not thousands of years.
+    """
 
     first: date
     last: date
+    in_use: frozenset[date] | None = field(default=None, compare=False, repr=False)
 
     def __post_init__(self) -> None:
         if self.last < self.first:
@@ -45,12 +50,13 @@ class Period:
 
     @classmethod
     def spanning(cls, rows: DataFrame, column: str) -> Period:
-        """The shortest period that holds every date in a column, found by scanning it.
+        """The shortest period that holds every date in a column, found by scanning it."""
+        return cls.around(distinct_days(rows.dropna(subset=[column]), column))
 
-        Any period holds all dates of an empty table; today is returned for it.
-        """
-        first, last = rows.selectExpr(f"min({column})", f"max({column})").first()
-        return cls.day(date.today()) if first is None else cls(first, last)
+    @classmethod
+    def around(cls, days: Collection[date]) -> Period:
+        """The shortest period that holds some days. Any holds none; today is returned for that."""
+        return cls(min(days), max(days), frozenset(days)) if days else cls.day(date.today())
 
     @property
     def eve(self) -> date:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.accounts import is_rouble
 from ledgerflow.functions.validity import each_day
 from ledgerflow.operators.intervals import merge_adjacent
-from ledgerflow.operators.joins import broadcast_if_small, union_all
+from ledgerflow.operators.joins import look_up, union_all
 from ledgerflow.operators.skew import HotKeys
 from ledgerflow.operators.versions import daily_versions
 from ledgerflow.periods import Period
@@ -33,8 +33,8 @@ def with_currency_rate(
     facts: DataFrame, rates: DataFrame, period: Period, day: str = "on_date"
 ) -> DataFrame:
     """Add the day's rate of ``currency_rk``: as quoted, and as the ``rate`` that defaults to 1."""
-    quotes = broadcast_if_small(daily_rates(rates, period).withColumnRenamed("on_date", day))
-    return facts.join(quotes, ["currency_rk", day], "left").selectExpr(
+    quotes = daily_rates(rates, period).withColumnRenamed("on_date", day)
+    return look_up(facts, quotes, ["currency_rk", day]).selectExpr(
         "*", f"coalesce(quoted_rate, {DEFAULT_RATE}) AS rate"
     )
 
