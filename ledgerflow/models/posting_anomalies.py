@@ -35,7 +35,9 @@ _PAIR = ("debit_account_rk", "credit_account_rk")
 
 def score_postings(detail: DetailLayer) -> DataFrame:
     """Every posting with its rouble amount, three surprises, ``score`` and ``main_reason``."""
-    payments, hot_payers = _payments(detail), HotKeys(detail.postings, _PAYER)
+    payments = materialize(_payments(detail))
+    pairs = materialize(with_copies(payments.select(*_PAIR), "times_paid"))
+    hot_payers, hot_pairs = (HotKeys(pairs, key, "times_paid") for key in (_PAYER, _PAIR))
     compared = salted_join(payments, _habits(payments), _PAYER, hot=hot_payers)
     compared = _with_amount_surprise(compared).selectExpr(
         *POSTINGS.columns,
@@ -43,8 +45,7 @@ def score_postings(detail: DetailLayer) -> DataFrame:
         "amount_surprise",
         "weekday_surprises[weekday] AS timing_surprise",
     )
-    partners = _partner_surprises(detail.postings, hot_payers)
-    surprises = salted_join(compared, partners, _PAIR, hot=HotKeys(detail.postings, _PAIR))
+    surprises = salted_join(compared, _partner_surprises(pairs, hot_payers), _PAIR, hot=hot_pairs)
     return surprises.selectExpr(
         *POSTINGS.columns,
         "debit_amount_rub",
@@ -113,9 +114,8 @@ def _with_amount_surprise(compared: DataFrame) -> DataFrame:
     )
 
 
-def _partner_surprises(postings: DataFrame, hot_payers: HotKeys) -> DataFrame:
+def _partner_surprises(pairs: DataFrame, hot_payers: HotKeys) -> DataFrame:
     """Per pair, how seldom the payer pays partners that it pays no more often than this one."""
-    pairs = materialize(with_copies(postings.select(*_PAIR), "times_paid"))
     per_payer = "PARTITION BY debit_account_rk"
     frequencies = (
         pairs.groupBy(*_PAYER, "times_paid")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import salted_join, without_match
-from ledgerflow.sources.scratch import materialize, materialize_counted
+from ledgerflow.operators.joins import salted_join, with_match, without_match
+from ledgerflow.operators.skew import HotKeys
+from ledgerflow.sources.scratch import materialize_counted, release
 
 
 def admit_in_order(claims: DataFrame, claimant: str, item: str) -> DataFrame:
@@ -15,16 +16,19 @@ def admit_in_order(claims: DataFrame, claimant: str, item: str) -> DataFrame:
     A claimant is refused if an earlier admitted one has any of its items; it then blocks nobody.
     Claimants are not served one by one. Each pass refuses all that wait behind one which itself
     waits for nobody, so the passes number only as many as the longest chain of conflicts needs.
+    They go over the claims to contested items alone.
     """
-    while True:
-        firsts = claims.groupBy(item).agg(F.min(claimant).alias("ahead"))
-        waiting, conflicts = materialize_counted(
-            salted_join(claims, firsts, [item])
-            .where(f"{claimant} != ahead")
-            .select(claimant, "ahead")
-            .distinct()
-        )
-        if not conflicts:
-            return claims.select(claimant).distinct()
+    is_shared = (F.min(claimant) != F.max(claimant)).alias("is_shared")
+    shared = claims.groupBy(item).agg(is_shared).where("is_shared")
+    contested, count = materialize_counted(with_match(claims, shared, item))
+    standing, hot, before = contested, HotKeys(contested, [item]), 0
+    while count != before:
+        firsts = standing.groupBy(item).agg(F.min(claimant).alias("ahead"))
+        waiting = salted_join(standing, firsts, [item], hot=hot, where=f"{claimant} != ahead")
         refused = without_match(waiting, waiting.selectExpr(f"{claimant} AS ahead"), "ahead")
-        claims = materialize(without_match(claims, refused, claimant))
+        previous, before = standing, count
+        standing, count = materialize_counted(without_match(standing, refused, claimant))
+        if previous is not contested:
+            release(previous)
+    losers = without_match(contested.select(claimant).distinct(), standing, claimant)
+    return without_match(claims.select(claimant).distinct(), losers, claimant)

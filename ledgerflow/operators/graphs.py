@@ -9,9 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import salted_join, union_all, with_true_size
+from ledgerflow.operators.joins import join_on, salted_join, union_all
 from ledgerflow.operators.skew import HotKeys, shuffle_partitions
-from ledgerflow.sources.scratch import materialize, materialize_counted, materialize_measured
+from ledgerflow.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+)
+
+# The steps of a search are stored one by one, and merged when there are this many.
+_STEPS_PER_MERGE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,12 +34,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining or not levels:
         groups = materialize(_neighbourhood_groups(links, seed=len(levels)))
         levels.append(groups)
-        links, remaining = materialize_counted(_contracted(links, groups))
+        previous, (links, remaining) = links, materialize_counted(_contracted(links, groups))
+        release(previous)
 
     labels = levels.pop()
     for groups in reversed(levels):
         relabelled = salted_join(groups, labels.toDF("label", "final"), ["label"], "left")
+        previous = labels
         labels = materialize(relabelled.selectExpr("node", "coalesce(final, label) AS label"))
+        release(previous, groups)
     components = materialize(
         labels.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
     )
@@ -66,7 +77,7 @@ def page_rank(
         .persist()
     )
     nothing_received = nodes.selectExpr("node", "double(0) AS received", "shards")
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
+    scores, previous = nodes.withColumn("score", F.lit(1 / node_count)), ()
     try:
         for _ in range(iterations):
             senders = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
@@ -82,6 +93,8 @@ def page_rank(
             # Scores add up to 1, so whatever did not travel along an edge is shared evenly.
             base = (1 - damping * passed_on) / node_count
             scores = inflows.withColumn("score", F.col("received") * damping + base)
+            release(*previous)
+            previous = (inflows,)
     finally:
         shares.unpersist()
     return scores.select("node", "score")
@@ -92,38 +105,41 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     Returns each other ``node`` that is reached, with the earliest ``day`` and the fewest ``hops``
     of any path to it. Step n extends only the nodes whose earliest day improved in step n - 1,
-    and the search runs until none does. Edges that can improve nothing are dropped along the way.
+    and stores only those that it improves. The search runs until there are none. Edges that can
+    improve nothing are dropped along the way.
     """
-    reached, improved = materialize_counted(
-        origins.selectExpr("node", "DATE'0001-01-01' AS day", "0 AS hops", "true AS improved")
+    frontier, improved = materialize_counted(
+        origins.selectExpr("node", "DATE'0001-01-01' AS day", "0 AS hops")
     )
+    steps, pruned = [frontier], ()
     hubs, hops, next_pruning = HotKeys(edges, ["source"]), 0, 4
     while improved:
+        if len(steps) > _STEPS_PER_MERGE:
+            merged = materialize(_best_of(steps[:-1]))
+            release(*steps[:-1])
+            steps = [merged, frontier]
         if hops == next_pruning:
-            best = reached.selectExpr("node AS target", "day AS best_day")
+            best = _best_of(steps).selectExpr("node AS target", "day AS best_day")
             useful = salted_join(edges, best, ["target"], "left_anti", where="day >= best_day")
             edges = materialize(useful)
-            hubs, next_pruning = HotKeys(edges, ["source"]), 4 * hops
+            release(*pruned)
+            pruned, hubs, next_pruning = (edges,), HotKeys(edges, ["source"]), 4 * hops
         hops += 1
-        frontier = reached.where("improved").selectExpr("node AS source", "day AS since")
-        frontier = with_true_size(frontier)
-        followed = salted_join(edges, frontier, ["source"], hot=hubs, where="day >= since")
-        offers = followed.selectExpr("target AS node", "day", f"{hops} AS hops")
-        reached, improved = materialize_measured(_best_of(reached, offers), F.count_if("improved"))
-    return reached.where("hops > 0").drop("improved")
-
-
-def _best_of(reached: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each node's earliest day and fewest hops, and whether an offer ``improved`` its day."""
-    return (
-        union_all([reached.selectExpr("node", "day", "hops", "day AS known_day"), offers])
-        .groupBy("node")
-        .agg(
-            F.expr("min(day) AS day"),
-            F.expr("min(hops) AS hops"),
-            F.expr("min(day) IS DISTINCT FROM min(known_day) AS improved"),
-        )
-    )
+        sources = frontier.selectExpr("node AS source", "day AS since")
+        followed = salted_join(edges, sources, ["source"], hot=hubs, where="day >= since")
+        offers = _best_of([followed.selectExpr("target AS node", "day", f"{hops} AS hops")])
+        known = union_all(steps).selectExpr("node", "day AS known_day")
+        better = join_on(offers, known, ["node"], "left_anti", "day >= known_day")
+        frontier, improved = materialize_counted(better)
+        steps.append(frontier)
+    release(*pruned)
+    return _best_of(steps).where("hops > 0")
+
+
+def _best_of(arrivals: list[DataFrame]) -> DataFrame:
+    """Each node's earliest day and fewest hops."""
+    by_node = union_all(arrivals).groupBy("node")
+    return by_node.agg(F.expr("min(day) AS day"), F.expr("min(hops) AS hops"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

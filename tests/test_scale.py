@@ -3,15 +3,20 @@
 import re
 from collections import Counter
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import joins
+from ledgerflow.operators import graphs, joins
+from ledgerflow.operators.claims import admit_in_order
 from ledgerflow.operators.intervals import left_join_over_time
 from ledgerflow.operators.skew import HotKeys
-from ledgerflow.plans import job_runs, postings, statements, turnover
+from ledgerflow.operators.versions import timeline
+from ledgerflow.plans import job_runs, postings, rates, statements, turnover
 from ledgerflow.queries.catalog import ready_made_queries
+from ledgerflow.schemas import Versioning
+from ledgerflow.sources import scratch
 from tests.example_bank import JANUARY
 from tests.helpers import bag
 
@@ -126,3 +131,64 @@ def test_the_log_of_one_process_is_spread_over_tasks(spark, as_if_large):
     anomalies = job_runs.volume_anomalies(log)
     assert anomalies.count() == 400
     assert largest_task_share(anomalies) < 0.5
+
+
+def test_deeply_nested_versions_of_one_id(spark):
+    count = 20_000
+    nested = spark.range(count).selectExpr(
+        "1 AS key",
+        "id AS value",
+        "date_from_unix_date(int(id)) AS first",
+        f"date_from_unix_date(int({2 * count - 2} - id)) AS last",
+    )
+    pieces = timeline(nested, Versioning("key", "first", "last"), ["value"])
+    numbered = pieces.selectExpr("unix_date(valid_from)", "unix_date(valid_to)", "value")
+    assert bag(numbered) == Counter(
+        (day, day, min(day, 2 * count - 2 - day)) for day in range(2 * count - 1)
+    )
+
+
+def test_a_mistyped_year_is_converted_and_costs_one_rate_row(bank):
+    endless = bank.rates.withColumn("data_actual_end_date", F.lit(date(9999, 12, 31)))
+    accounts = bank.accounts.withColumn("data_actual_end_date", F.lit(date(9999, 12, 31)))
+    far_day = date(8018, 1, 2)
+    typo = bank.postings.where("debit_account_rk = 2").withColumn("oper_date", F.lit(far_day))
+    detail = replace(bank, rates=endless, accounts=accounts, postings=bank.postings.union(typo))
+    period = postings.posting_period(detail.postings)
+    assert rates.daily_rates(endless, period).count() == 4
+    assert (far_day, 2, 0, 0, 2, 125) in bag(turnover.daily_turnover(detail, period))
+
+
+def test_a_lookup_too_long_to_broadcast_is_salted(spark, as_if_large, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5000)
+    facts = spark.range(3000).selectExpr("IF(id % 2 = 0, 1, id) AS key", "id")
+    lookup = spark.range(10).selectExpr("id AS key", "repeat('x', 1000) AS text")
+    joined = joins.look_up(facts, lookup, ["key"])
+    assert "BroadcastHashJoin" not in plan_of(joined)
+    assert largest_task_share(joined) < 0.3
+
+
+def test_hot_keys_that_share_a_bucket_are_told_apart(spark, as_if_large):
+    one, other = (row.id for row in spark.range(999).where("pmod(xxhash64(id), 64) = 0").take(2))
+    left, right = (spark.range(200).selectExpr(f"{key}L AS key", "id") for key in (one, other))
+    hot_left, hot_right = HotKeys(left, ["key"]), HotKeys(right, ["key"])
+    assert left.where(hot_right.condition).count() == 200
+    is_hot = hot_right.apart_from(hot_left).condition
+    assert (left.where(is_hot).count(), right.where(is_hot).count()) == (0, 200)
+
+
+def test_long_loops_hold_few_scratch_tables(spark, monkeypatch):
+    folders, peak, make = [], 0, scratch.scratch_folder
+
+    def counting(*arguments):
+        nonlocal peak
+        folders.append(make(*arguments))
+        peak = max(peak, sum(folder.exists() for folder in folders))
+        return folders[-1]
+
+    monkeypatch.setattr(scratch, "scratch_folder", counting)
+    chain = spark.sql("SELECT id source, id + 1 target, DATE'2020-01-01' day FROM range(20)")
+    assert graphs.earliest_arrivals(chain, spark.range(1).toDF("node")).count() == 20
+    claims = chain.selectExpr("source", "explode(array(source, target)) AS item")
+    assert bag(admit_in_order(claims, "source", "item")) == Counter((n,) for n in range(0, 20, 2))
+    assert peak <= 12 < len(folders) / 2
