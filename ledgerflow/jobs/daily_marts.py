@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from ledgerflow.periods import Period, unbroken_runs
 from ledgerflow.plans.balances import daily_balances, opening_balances
 from ledgerflow.plans.postings import posting_period
@@ -19,34 +17,36 @@ from ledgerflow.sources.warehouse import Warehouse
 def seed_balances(warehouse: Warehouse, detail: DetailLayer, day: date) -> int:
     """Store the source system's balances of a day in the balance mart, to roll forward from."""
     with warehouse.audit.run("seed_balances", str(day)) as run:
-        run.rows = warehouse.table(BALANCE_MART).replace(opening_balances(detail, day), [day])
+        balances = opening_balances(detail, day)
+        run.rows = warehouse.table(BALANCE_MART).replace(balances, [day], keys_are_unique=True)
     return run.rows
 
 
 def fill_turnover(warehouse: Warehouse, detail: DetailLayer, period: Period | None = None) -> int:
     """Recompute the turnover of a period, clearing days without any; by default the whole mart."""
     with warehouse.audit.run("fill_turnover", str(period or "all days")) as run:
-        turnover = daily_turnover(detail, period or posting_period(detail.postings))
-        days = period.days() if period else None
-        run.rows = warehouse.table(TURNOVER_MART).replace(turnover, days)
+        filled = period or posting_period(detail.postings)
+        turnover, days = daily_turnover(detail, filled), period.days() if period else None
+        staged = warehouse.table(TURNOVER_MART).stage(turnover, days, keys_are_unique=True)
+        # A whole mart is also filled for the idle days of every month that has postings.
+        months = {Period.month_of(day) for day in filled.in_use or ()}
+        idle = (day for month in months for day in month.days() if day <= filled.last)
+        run.rows = staged.covering(() if period else idle).publish()
     return run.rows
 
 
 def fill_balances(warehouse: Warehouse, detail: DetailLayer, period: Period) -> int:
-    """Roll the stored balances of a period's eve forward through its stored turnover."""
+    """Roll the balances of a period's eve forward through its turnover. Both must be stored."""
     with warehouse.audit.run("fill_balances", str(period)) as run:
-        balances = rolled_forward(warehouse, detail.accounts, period)
-        run.rows = warehouse.table(BALANCE_MART).replace(balances, period.days())
+        balances, turnover = warehouse.table(BALANCE_MART), warehouse.table(TURNOVER_MART)
+        balances.require_days([period.eve])
+        turnover.require_days(period.days())
+        opening, moved = balances.read([period.eve]), turnover.read(period.days())
+        rows = daily_balances(detail.accounts, opening, moved, period)
+        run.rows = balances.replace(rows, period.days(), keys_are_unique=True)
     return run.rows
 
 
-def rolled_forward(warehouse: Warehouse, accounts: DataFrame, period: Period) -> DataFrame:
-    """The balances that the stored marts imply for a period."""
-    opening = warehouse.table(BALANCE_MART).read([period.eve])
-    turnover = warehouse.table(TURNOVER_MART).read(period.days())
-    return daily_balances(accounts, opening, turnover, period)
-
-
 def backfill(
     warehouse: Warehouse, detail: DetailLayer, period: Period, reseed: bool = False
 ) -> int:

@@ -15,15 +15,19 @@ def fill_report(warehouse: Warehouse, detail: DetailLayer, report_date: date) ->
     """Replace the report of the calendar month before ``report_date``, and return its rows.
 
     Ledger accounts whose accounts differ in their side get several rows. They are listed in a
-    table of their own and counted in the audit log.
+    table of their own and counted in the audit log. A month whose marts are not filled is refused.
     """
     month = Period.month_before(report_date)
     with warehouse.audit.run("fill_report", str(month)) as run:
-        balances = warehouse.table(BALANCE_MART).read([month.eve, month.last])
-        turnover = warehouse.table(TURNOVER_MART).read(month.days())
-        rows = trial_balance(account_figures(balances, turnover, month), detail, month)
-        report = warehouse.table(REPORT).stage(rows, [month.first])
-        mixed = warehouse.table(MIXED_SIDES).replace(mixed_sides(report.read()), [month.first])
+        balances, turnover = warehouse.table(BALANCE_MART), warehouse.table(TURNOVER_MART)
+        ends, days = [month.eve, month.last], month.days()
+        balances.require_days(ends)
+        turnover.require_days(days)
+        figures = account_figures(balances.read(ends), turnover.read(days), month)
+        rows = trial_balance(figures, detail, month)
+        report = warehouse.table(REPORT).stage(rows, [month.first], keys_are_unique=True)
+        sides = mixed_sides(report.read())
+        mixed = warehouse.table(MIXED_SIDES).replace(sides, [month.first], keys_are_unique=True)
         run.rows = report.publish()
         run.note = f"{month}: {mixed} ledger accounts with several sides, see {MIXED_SIDES.name}"
     return run.rows

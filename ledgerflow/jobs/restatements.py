@@ -1,38 +1,44 @@
-"""Correcting stored marts after their inputs changed, and keeping a list of what that changed.
+"""Correcting stored marts and reports after their inputs changed, and listing what that changed.
 
-The changed turnover and the changed balances are each stored in a table, until the next restatement
-replaces them. Reports of the restated months must be built again afterwards.
+Everything is staged, and the lists are stored, before anything goes live. Each list stays in its
+table until the next restatement replaces it.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import timestamp
-from ledgerflow.jobs.daily_marts import rolled_forward
-from ledgerflow.jobs.detail_load import stage_feed
+from ledgerflow.jobs.detail_load import open_delivery, stage_feed
 from ledgerflow.operators.joins import union_all
-from ledgerflow.periods import Period, distinct_days, unbroken_runs
-from ledgerflow.plans.balances import changed_balances
-from ledgerflow.plans.extracts import RATE_FEED, Delivery
+from ledgerflow.periods import ONE_DAY, Period, distinct_days, unbroken_runs
+from ledgerflow.plans.balances import changed_balances, daily_balances, opening_balances
+from ledgerflow.plans.extracts import RATE_FEED
 from ledgerflow.plans.rates import days_with_changed_rates
+from ledgerflow.plans.trial_balance import account_figures, changed_amounts, trial_balance
 from ledgerflow.plans.turnover import at_new_rates, changed_turnover, daily_turnover
 from ledgerflow.schemas import (
     BALANCE_MART,
     BALANCE_RESTATEMENT,
     QUARANTINE,
     RATES,
+    REPORT,
+    REPORT_RESTATEMENT,
     TURNOVER_MART,
     TURNOVER_RESTATEMENT,
+    Table,
 )
 from ledgerflow.session import side_by_side
-from ledgerflow.sources.deliveries import read_extracts
 from ledgerflow.sources.layers import DetailLayer
-from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.sources.scratch import materialize, scratch_scope
+from ledgerflow.sources.warehouse import StagedWrite, Warehouse
+
+_LISTS = (TURNOVER_RESTATEMENT, BALANCE_RESTATEMENT, REPORT_RESTATEMENT)
 
 
 def restate_late_postings(
@@ -40,81 +46,145 @@ def restate_late_postings(
 ) -> DataFrame:
     """Bring a filled period up to date with the postings received since it was filled.
 
-    Only days that got such postings have their turnover recomputed, and the stored balances are
-    rolled forward from the first of them. Returns the balances that changed, old and new.
+    Only days that got such postings have their turnover recomputed. The stored balances and reports
+    follow from the first of them. Returns the balances that changed, old and new.
     """
-    with warehouse.audit.run("restate_late_postings", f"{period} since {received_since}") as run:
+    note = f"{period} since {received_since}"
+    with warehouse.audit.run("restate_late_postings", note) as run, scratch_scope():
         is_late = period.holds("oper_date") & (F.col("received_at") >= timestamp(received_since))
-        late_days = distinct_days(detail.postings.where(is_late), "oper_date")
-        if late_days:
-            postings = detail.postings.where(F.col("oper_date").isin(late_days))
-            turnover = daily_turnover(replace(detail, postings=postings), period)
-            warehouse.table(TURNOVER_MART).replace(turnover, late_days)
-        run.rows = _restate_balances(warehouse, detail.accounts, late_days)
+        late = detail.postings.where(is_late)
+        restatement = _Restatement(warehouse, detail)
+        if days := distinct_days(late, "oper_date"):
+            postings = detail.postings.where(F.col("oper_date").isin(days))
+            restatement.stage(daily_turnover(replace(detail, postings=postings), period), days)
+        run.rows = restatement.publish(f"postings-{_digest(late)}")
     return warehouse.read(BALANCE_RESTATEMENT)
 
 
-def correct_rates(warehouse: Warehouse, accounts: DataFrame, input_folder: str) -> DataFrame:
-    """Upsert delivered exchange rates, convert the affected turnover anew and roll balances on.
+def correct_rates(warehouse: Warehouse, detail: DetailLayer, input_folder: str) -> DataFrame:
+    """Upsert delivered rates into the stored ones, and restate seeds, marts and reports.
 
-    The mart's native amounts are reused, so no posting is read; seeded balances keep their value.
-    The rates go live last, so a run that stops halfway still finds them changed when it is
-    repeated. Returns the turnover rows whose rouble amounts changed.
+    The marts' native amounts are reused, so of ``detail`` only accounts and ledger are read. The
+    rates go live last. A run that is repeated, wherever it stopped, ends with the same tables and
+    lists. Returns the turnover rows that changed; see also :func:`restated_amounts`.
     """
     rates, mart = warehouse.table(RATES), warehouse.table(TURNOVER_MART)
-    with warehouse.audit.run(f"load_{RATES.name}") as run:
-        delivery = Delivery(read_extracts(warehouse.spark, input_folder))
+    with warehouse.audit.run(f"load_{RATES.name}") as run, scratch_scope():
+        delivery = open_delivery(warehouse, input_folder, [RATE_FEED])
         corrected = stage_feed(delivery, RATE_FEED, rates, warehouse.table(QUARANTINE))
-        old_rates, new_rates = rates.read(), corrected.rows.read()
-        days = _days_to_restate(mart.days(), old_rates, new_rates)
-        _restate_turnover(warehouse, accounts, old_rates, new_rates, days)
-        _restate_balances(warehouse, accounts, days)
+        old, new = rates.read(), corrected.rows.read()
+        before, after = _digest(old), _digest(new)
+        is_done = before == after and warehouse.table(_LISTS[0]).receipt().endswith(after)
+        if not is_done:
+            with warehouse.audit.run("restate_marts") as restating:
+                restatement = _Restatement(warehouse, replace(detail, rates=new), values_seeds=True)
+                stored = mart.days() | warehouse.table(BALANCE_MART).days()
+                changed = days_with_changed_rates(old, new, Period.around(stored))
+                if days := sorted(stored.intersection(distinct_days(changed, "on_date"))):
+                    period = Period.around(days)
+                    both = at_new_rates(mart.read(days), detail.accounts, old, new, period)
+                    restatement.lists[TURNOVER_RESTATEMENT] = changed_turnover(both)
+                    restatement.stage(both, days)
+                restating.rows = restatement.publish(f"rates-{before}-{after}")
         corrected.publish(run)
     return warehouse.read(TURNOVER_RESTATEMENT)
 
 
-def _restate_balances(warehouse: Warehouse, accounts: DataFrame, changed_days: list[date]) -> int:
-    """Roll each unbroken run of stored balances forward again from its first changed day."""
-    mart, changes = warehouse.table(BALANCE_MART), warehouse.table(BALANCE_RESTATEMENT)
-    affected = []
-    for stored in unbroken_runs(mart.days()):
-        # The first day of a run is its seed, which no turnover changes.
-        if changed := [day for day in changed_days if stored.first < day <= stored.last]:
-            affected.append(Period(changed[0], stored.last))
-    if not affected:
-        return changes.clear()
-    with warehouse.audit.run("restate_balances", ", ".join(map(str, affected))) as run:
-        days = [day for period in affected for day in period.days()]
-        balances = union_all(rolled_forward(warehouse, accounts, period) for period in affected)
-        restated = mart.stage(balances, days)
-        changes.replace(changed_balances(mart.read(days), restated.read()))
-        run.rows = restated.publish()
-    return run.rows
-
-
-def _restate_turnover(
-    warehouse: Warehouse,
-    accounts: DataFrame,
-    old_rates: DataFrame,
-    new_rates: DataFrame,
-    days: list[date],
-) -> None:
-    mart, changes = warehouse.table(TURNOVER_MART), warehouse.table(TURNOVER_RESTATEMENT)
-    with warehouse.audit.run("restate_turnover") as run:
-        if not days:
-            run.rows = changes.clear()
+def restated_amounts(warehouse: Warehouse) -> DataFrame:
+    """Every rouble balance and report amount that the last restatement changed, old and new."""
+    balances = warehouse.read(BALANCE_RESTATEMENT).selectExpr(
+        "'balance' AS level",
+        "on_date",
+        "account_rk",
+        "string(NULL) AS ledger_account",
+        "string(NULL) AS characteristic",
+        "'balance_out_rub' AS measure",
+        "old_balance_out_rub AS old_value",
+        "new_balance_out_rub AS new_value",
+    )
+    reports = warehouse.read(REPORT_RESTATEMENT).selectExpr(
+        "'report' AS level", "from_date AS on_date", "* EXCEPT (from_date)"
+    )
+    return union_all([balances.where("old_value IS DISTINCT FROM new_value"), reports])
+
+
+@dataclass
+class _Restatement:
+    """New turnover for some days, with the balances, reports and lists that follow from it."""
+
+    warehouse: Warehouse
+    detail: DetailLayer
+    values_seeds: bool = False
+    writes: list[StagedWrite] = field(default_factory=list)
+    lists: dict[Table, DataFrame] = field(default_factory=dict)
+
+    def stage(self, new_turnover: DataFrame, days: list[date]) -> None:
+        """Stage the turnover of changed days, then all that is stored and depends on it."""
+        turnover = self._stage(TURNOVER_MART, new_turnover, days)
+        mart = self.warehouse.table(BALANCE_MART)
+        # The first day of an unbroken run of balances is its seed, which no turnover changes.
+        runs = unbroken_runs(mart.days())
+        seeds = {run.first for run in runs}
+        causes = set(days) if self.values_seeds else set(days) - seeds
+        affected = [Period(min(hit), run.last) for run in runs if (hit := causes & set(run.days()))]
+        if not affected:
             return
-        period = Period(days[0], days[-1])
-        both = at_new_rates(mart.read(days), accounts, old_rates, new_rates, period)
-        restated, _ = side_by_side(
-            warehouse.spark,
-            [lambda: mart.stage(both, days), lambda: changes.replace(changed_turnover(both))],
-        )
-        run.rows = restated.publish()
-
-
-def _days_to_restate(stored: set[date], old_rates: DataFrame, new_rates: DataFrame) -> list[date]:
-    if not stored:
-        return []
-    changed = days_with_changed_rates(old_rates, new_rates, Period(min(stored), max(stored)))
-    return [day for day in distinct_days(changed, "on_date") if day in stored]
+        balance_days = {day for period in affected for day in period.days()}
+        rows = union_all(self._balances(turnover, part, part.first in seeds) for part in affected)
+        balances = self._stage(BALANCE_MART, rows, sorted(balance_days))
+        self.lists[BALANCE_RESTATEMENT] = changed_balances(mart.read(balance_days), balances.read())
+
+        reported = map(Period.month_of, self.warehouse.table(REPORT).days())
+        if months := [month for month in reported if month.last in balance_days]:
+            self._stage_reports(turnover, balances, months)
+
+    def publish(self, receipt: str) -> int:
+        """Store the lists, unless an attempt with this receipt has, and make everything live.
+
+        A repeated attempt may find tables restated already, and its own lists would miss that.
+        """
+
+        def store(definition: Table) -> None:
+            table = self.warehouse.table(definition)
+            if not table.has_receipt(receipt):
+                rows = self.lists.get(definition, table.read(()))
+                table.stage(rows, keys_are_unique=True).publish(receipt)
+
+        side_by_side(self.warehouse.spark, (partial(store, definition) for definition in _LISTS))
+        return sum(write.publish() for write in self.writes)
+
+    def _balances(self, turnover: StagedWrite, period: Period, begins_with_seed: bool) -> DataFrame:
+        def rolled(opening: DataFrame, days: Period) -> DataFrame:
+            moved = turnover.preview(days.days())
+            return daily_balances(self.detail.accounts, opening, moved, days)
+
+        mart = self.warehouse.table(BALANCE_MART)
+        if not begins_with_seed:
+            return rolled(mart.read([period.eve]), period)
+        native = replace(self.detail, balances=mart.read([period.first]).drop("balance_out_rub"))
+        seed = materialize(opening_balances(native, period.first))
+        if period.first == period.last:
+            return seed
+        return seed.unionByName(rolled(seed, Period(period.first + ONE_DAY, period.last)))
+
+    def _stage_reports(
+        self, turnover: StagedWrite, balances: StagedWrite, months: list[Period]
+    ) -> None:
+        def report(month: Period) -> DataFrame:
+            ends, moved = balances.preview([month.eve, month.last]), turnover.preview(month.days())
+            return trial_balance(account_figures(ends, moved, month), self.detail, month)
+
+        firsts = [month.first for month in months]
+        reports = self._stage(REPORT, union_all(map(report, months)), firsts)
+        stored = self.warehouse.table(REPORT).read(firsts)
+        self.lists[REPORT_RESTATEMENT] = changed_amounts(stored, reports.read())
+
+    def _stage(self, definition: Table, rows: DataFrame, days: list[date]) -> StagedWrite:
+        self.writes.append(self.warehouse.table(definition).stage(rows, days, keys_are_unique=True))
+        return self.writes[-1]
+
+
+def _digest(rows: DataFrame) -> str:
+    """A fingerprint of rows in any order, by which a repeated run recognises its input."""
+    (total,) = rows.selectExpr("sum(CAST(xxhash64(*) AS decimal(38,0)))").first()
+    return f"{int(total or 0) % 2**64:016x}"

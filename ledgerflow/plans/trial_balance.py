@@ -24,7 +24,7 @@ from ledgerflow.plans.balances import (
     with_changes,
 )
 from ledgerflow.plans.turnover import daily_turnover
-from ledgerflow.schemas import ACCOUNTS, REPORT, REPORT_AMOUNTS, REPORT_MEASURES
+from ledgerflow.schemas import ACCOUNTS, REPORT, REPORT_AMOUNTS, REPORT_CLASSES, REPORT_MEASURES
 from ledgerflow.sources.layers import DetailLayer
 
 _ROW = ("ledger_account", "characteristic")
@@ -135,6 +135,55 @@ def mixed_sides(report: DataFrame) -> DataFrame:
     return repeated_keys(report, ["from_date", "ledger_account"], sides).drop("row_count")
 
 
+def changed_amounts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each ``measure`` of a report row whose ``old_value`` and ``new_value`` differ."""
+    amounts = [name for amount in REPORT_AMOUNTS for name in (amount, f"r_{amount}")]
+    both = old.selectExpr("*", "true AS is_old").unionByName(new.selectExpr("*", "false AS is_old"))
+    return (
+        both.unpivot([*REPORT.key, "is_old"], amounts, "measure", "value")
+        .groupBy(*REPORT.key, "measure")
+        .agg(
+            F.expr("max(value) FILTER (WHERE is_old) AS old_value"),
+            F.expr("max(value) FILTER (WHERE NOT is_old) AS new_value"),
+        )
+        .where("old_value IS DISTINCT FROM new_value")
+    )
+
+
+def continuity_breaks(reports: DataFrame, period: Period) -> DataFrame:
+    """Where a month of a period opens with another amount than the month before it closed with.
+
+    The period's first month is not judged. A row that only one of two months has counts as 0 in
+    the other, and its ``kind`` says that it appeared or vanished.
+    """
+
+    def by_class(measure: str, name: str) -> str:
+        cells = ", ".join(f"'{kind}', {measure}_{kind}" for kind in REPORT_CLASSES)
+        return f"stack({len(REPORT_CLASSES)}, {cells}) AS (currency_class, {name})"
+
+    closings = reports.selectExpr(
+        "add_months(from_date, 1) AS from_date",
+        *_ROW,
+        by_class("balance_out", "previous_closing"),
+        "'vanished' AS kind",
+    )
+    openings = reports.selectExpr(
+        "from_date", *_ROW, by_class("balance_in", "opening"), "'appeared' AS kind"
+    )
+    return (
+        union_all([closings, openings])
+        .where(period.holds("from_date") & period.holds("add_months(from_date, -1)"))
+        .groupBy("from_date", *_ROW, "currency_class")
+        .agg(
+            F.expr("max(previous_closing) AS previous_closing"),
+            F.expr("max(opening) AS opening"),
+            total("coalesce(opening, -previous_closing)").alias("difference"),
+            F.expr("IF(count(*) = 1, max(kind), 'differs') AS kind"),
+        )
+        .where("difference != 0")
+    )
+
+
 def rollforward_breaks(figures: DataFrame, accounts: DataFrame, month: Period) -> DataFrame:
     """The accounts whose opening balance and turnover don't add up to their closing balance."""
     reported = reported_accounts(figures, accounts, month).select(

@@ -99,5 +99,5 @@ def rate_correction_restatement(spark: SparkSession, folder: str) -> DataFrame:
         ],
     )
     with suppress(MissingFeedError):
-        restatements.correct_rates(warehouse, detail.accounts, folder)
+        restatements.correct_rates(warehouse, detail, folder)
     return warehouse.read(TURNOVER_RESTATEMENT)

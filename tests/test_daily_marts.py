@@ -2,15 +2,17 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerflow.jobs import daily_marts, restatements
+from ledgerflow.jobs.report import fill_report
 from ledgerflow.periods import Period
-from ledgerflow.schemas import BALANCE_MART, RATES, TURNOVER_MART
+from ledgerflow.schemas import BALANCE_MART, RATES, REPORT, TURNOVER_MART
+from ledgerflow.sources.warehouse import StagedWrite
 from tests.example_bank import JANUARY
 from tests.helpers import audit_trail, bag, data_files, write_files
 
@@ -105,10 +107,57 @@ def test_corrected_rates_restate_only_their_days(warehouse, bank, tmp_path):
     ]
     folder = write_files(tmp_path / "in", {"md_exchange_rate_d.csv": lines})
 
-    changes = restatements.correct_rates(warehouse, bank.accounts, folder)
+    changes = restatements.correct_rates(warehouse, bank, folder)
     assert bag(changes) == Counter([(SECOND, 2, 62.5, 70, 0, 0, 125, 140)])
     assert (SECOND, 2, 0, 0, 2, 140) in bag(warehouse.read(TURNOVER_MART))
     assert warehouse.read(TURNOVER_MART).count() == 6
     assert (2, 12, 740) in balances_on(warehouse, THIRD)
     assert earlier <= mart_files(warehouse)
     assert bag(warehouse.read(RATES).select("reduced_cource")) == Counter([(60,), (70,)])
+
+
+def test_a_rate_correction_that_stops_again_and_again_loses_nothing(
+    warehouse, bank, tmp_path, monkeypatch
+):
+    warehouse.table(RATES).replace(bank.rates)
+    daily_marts.backfill(warehouse, bank, JANUARY)
+    fill_report(warehouse, bank, date(2020, 2, 1))
+    lines = [
+        "DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_RK;REDUCED_COURCE",
+        "31.12.2019;1.1.2020;2;61",
+        "2.1.2020;9.1.2020;2;70",
+    ]
+    folder = write_files(tmp_path / "in", {"md_exchange_rate_d.csv": lines})
+    publish, stops = StagedWrite.publish, [TURNOVER_MART, BALANCE_MART, RATES]
+
+    def stopping(write, receipt=None):
+        rows = publish(write, receipt)
+        if stops and write.table.definition == stops[0]:
+            raise InterruptedError(stops.pop(0).name)
+        return rows
+
+    monkeypatch.setattr(StagedWrite, "publish", stopping)
+    while stops:
+        with pytest.raises(InterruptedError):
+            restatements.correct_rates(warehouse, bank, folder)
+
+    changes = restatements.correct_rates(warehouse, bank, folder)
+    assert bag(changes) == Counter([(SECOND, 2, 62.5, 70, 0, 0, 125, 140)])
+    amounts = bag(restatements.restated_amounts(warehouse).drop("level", "characteristic"))
+    assert amounts.total() == 32 + 3 * 4
+    assert (JANUARY.eve, 2, None, "balance_out_rub", 600, 610) in amounts
+    assert (FIRST, None, "10001", "r_balance_out_total", 740, 765) in amounts
+    assert (2, 12, 750) in balances_on(warehouse, JANUARY.last)
+    assert warehouse.read(REPORT).where("ledger_account = '10001'").first().balance_out_val == 750
+
+
+def test_unfilled_days_give_neither_balances_nor_a_report(warehouse, bank):
+    daily_marts.backfill(warehouse, bank, Period(FIRST, THIRD))
+    with pytest.raises(ValueError, match="turnover_f is not filled"):
+        daily_marts.fill_balances(warehouse, bank, Period.day(FOURTH))
+    with pytest.raises(ValueError, match="balance_f is not filled"):
+        daily_marts.fill_balances(warehouse, bank, Period.day(FIFTH))
+    with pytest.raises(ValueError, match="not filled"):
+        fill_report(warehouse, bank, date(2020, 2, 1))
+    assert audit_trail(warehouse, "fill_report")[-1][0] == "FAILED"
+    assert not warehouse.table(REPORT).exists()
