@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.runtime import store_measured
-from ledgerflow.operators.joins import salted_join, with_match
+from ledgerflow.operators.joins import salted_join, without_match
 
 
 def readable(column: str = "text") -> Column:
@@ -43,9 +43,9 @@ class KeyedDocuments:
             rows = flagged.withColumn("row_key", rekeyed).drop("unsound")
         return cls(rows, ids_are_keys=not count)
 
-    def one_for_each(self, keys: DataFrame) -> DataFrame:
-        """One document, in its own columns, for each ``row_key`` in a table."""
-        chosen = with_match(self.rows, keys, "row_key")
+    def distinct_without(self, keys: DataFrame) -> DataFrame:
+        """One document, in its own columns, for each ``row_key`` that a table does not list."""
+        chosen = without_match(self.rows, keys, "row_key")
         if not self.ids_are_keys:
             chosen = chosen.dropDuplicates(["row_key"])
         return chosen.select("document.*")

@@ -88,9 +88,11 @@ class JaccardJoin:
 
     def survivors(self) -> DataFrame:
         """One document of each component in its own columns: that with the least non-null id."""
-        first = "min_by(row_key, struct(doc_id IS NULL, doc_id, row_key)) AS row_key"
-        firsts = self._labelled_members().groupBy("component").agg(F.expr(first))
-        return self._documents.one_for_each(store(firsts.select("row_key")))
+        members = self._labelled_members()
+        first = "min_by(row_key, struct(doc_id IS NULL, doc_id, row_key)) AS first_key"
+        firsts = members.groupBy("component").agg(F.expr(first))
+        others = salted_join(members, firsts, ["component"], where="row_key != first_key")
+        return self._documents.distinct_without(store(others.select("row_key")))
 
     def membership(self) -> DataFrame:
         """Each row's ``doc_id``, and the ``representative_id`` that stands for its set in links."""
