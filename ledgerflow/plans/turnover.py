@@ -47,17 +47,17 @@ def daily_turnover(detail: DetailLayer, period: Period, *columns: str) -> DataFr
     return in_roubles(native, detail, period, *columns).select(*TURNOVER_MART.columns, *columns)
 
 
-def add_postings(
-    stored: DataFrame, postings: DataFrame, detail: DetailLayer, period: Period
+def add_turnover(
+    stored: DataFrame, added: DataFrame, detail: DetailLayer, period: Period
 ) -> DataFrame:
-    """Stored turnover rows with further postings of the same days added in.
+    """Stored turnover rows with the native turnover of further postings added in.
 
     The new totals are converted afresh, so rounding does not depend on how postings were batched.
     """
     amounts = ["on_date", "account_rk", "credit_amount", "debet_amount"]
     native = (
         stored.select(*amounts)
-        .unionByName(native_turnover(postings).select(*amounts))
+        .unionByName(added.select(*amounts))
         .groupBy("on_date", "account_rk")
         .agg(*(total(name).alias(name) for name in ("credit_amount", "debet_amount")))
     )

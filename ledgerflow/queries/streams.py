@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import epoch_micros
-from ledgerflow.queries.context import (
-    QUARTER,
-    read_detail,
-    read_loans,
-    read_table,
-    scratch_warehouse,
-)
+from ledgerflow.queries.context import QUARTER, read_table, scratch_warehouse
 from ledgerflow.queries.loans import stored_mart
-from ledgerflow.schemas import BALANCES, ETL_LOGS, EXTRACT_LINES, HOLIDAYS, POSTINGS, TURNOVER_MART
+from ledgerflow.schemas import (
+    BALANCES,
+    ETL_LOGS,
+    EXTRACT_LINES,
+    HOLIDAYS,
+    POSTINGS,
+    TRACED_BALANCES,
+    TURNOVER_MART,
+)
 from ledgerflow.sources.deliveries import read_extracts
+from ledgerflow.sources.layers import SourceFolder
 from ledgerflow.streaming import postings as posting_jobs
-from ledgerflow.streaming.balance_files import TRACED_BALANCES, keep_source_balances_current
+from ledgerflow.streaming.balance_files import keep_source_balances_current
 from ledgerflow.streaming.batches import StreamingJob, replay
 from ledgerflow.streaming.loan_holidays import keep_loan_mart_current
 from ledgerflow.streaming.run_alerts import RunAlerts
@@ -27,16 +30,17 @@ from ledgerflow.streaming.run_alerts import RunAlerts
 
 def stream_daily_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """The turnover mart, kept current as the postings arrived."""
-    warehouse, detail = scratch_warehouse(spark), read_detail(spark, folder)
-    _as_received(detail.postings, partial(posting_jobs.keep_turnover_current, warehouse, detail))
+    warehouse, source = scratch_warehouse(spark), SourceFolder(spark, folder)
+    job = partial(posting_jobs.keep_turnover_current, warehouse, source)
+    _as_received(source.read(POSTINGS), job)
     return warehouse.read(TURNOVER_MART)
 
 
 def stream_account_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's quarter-end balance, kept current as the postings arrived."""
-    warehouse, detail = scratch_warehouse(spark), read_detail(spark, folder)
-    job = partial(posting_jobs.keep_balances_current, warehouse, detail, QUARTER)
-    _as_received(detail.postings, job)
+    warehouse, source = scratch_warehouse(spark), SourceFolder(spark, folder)
+    job = partial(posting_jobs.keep_balances_current, warehouse, source, QUARTER)
+    _as_received(source.read(POSTINGS), job)
     return warehouse.read(posting_jobs.CURRENT_BALANCES)
 
 
@@ -68,9 +72,9 @@ def stream_run_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_loan_holiday_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The quarter-end loan-holiday mart, kept current as the holiday rows arrived."""
-    warehouse, loans = scratch_warehouse(spark), read_loans(spark, folder)
-    job = partial(keep_loan_mart_current, warehouse, loans.deals, loans.products, QUARTER.last)
-    replay(loans.holidays, HOLIDAYS, F.unix_date("effective_from_date"), job)
+    warehouse, source = scratch_warehouse(spark), SourceFolder(spark, folder)
+    job = partial(keep_loan_mart_current, warehouse, source, QUARTER.last)
+    replay(source.read(HOLIDAYS), HOLIDAYS, F.unix_date("effective_from_date"), job)
     return stored_mart(warehouse)
 
 

@@ -10,26 +10,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.operators.keys import last_per_key
 from ledgerflow.periods import distinct_days
-from ledgerflow.plans.extracts import BALANCE_FEED, DELIVERY_ORDER, Delivery, accepted, rejected
-from ledgerflow.schemas import BALANCES, EXTRACT_LINES, QUARANTINE, Field
-from ledgerflow.sources.deliveries import number_lines, scan_text
-from ledgerflow.sources.scratch import materialize
+from ledgerflow.plans.extracts import (
+    BAD_ENCODING,
+    BALANCE_FEED,
+    DELIVERY_ORDER,
+    Delivery,
+    accepted,
+    check_once,
+    rejected,
+)
+from ledgerflow.schemas import BALANCES, EXTRACT_LINES, QUARANTINE, TRACED_BALANCES
+from ledgerflow.sources.deliveries import is_misnamed, number_lines, scan_text
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.batches import for_each_batch
 
 _ORIGIN = {name: f"source_{name}" for name in DELIVERY_ORDER}
 
-# The balance table with the line that each row came from. Rows that a batch job wrote lack these
-# columns and read as null, so any delivered line supersedes them.
-TRACED_BALANCES = replace(
-    BALANCES, fields=(*BALANCES.fields, *(Field(name, "bigint") for name in _ORIGIN.values()))
-)
-
-STREAM_QUARANTINE = replace(QUARANTINE, name="extract_stream_quarantine", partition_by=None)
+# It has no key, as a mended file may be sent again under its old number.
+STREAM_QUARANTINE = replace(QUARANTINE, name="extract_stream_quarantine", key=(), partition_by=None)
 
 
 def watch_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the text of the CSV extracts that land in a folder."""
+    """A stream of the text of the files that land in a folder."""
     return scan_text(spark.readStream, folder)
 
 
@@ -38,19 +40,34 @@ def keep_source_balances_current(warehouse: Warehouse, files: DataFrame) -> Data
 
     ``files`` is a stream of whole files: :func:`watch_extracts`, or rows of numbered lines. A
     stored row remembers its line, so an older file that lands late never overwrites newer data.
+    No file stops the stream: one that is not UTF-8 is quarantined whole, and one that is not named
+    like a balance file is logged as skipped.
     """
 
+    def lines_of(text: DataFrame) -> DataFrame:
+        is_ours = F.col("feed") == BALANCE_FEED.name
+        others = text.where(~is_ours).select("file_name").distinct().collect()
+        warehouse.audit.record_skipped(
+            {name: "misnamed" if is_misnamed(name) else "not a balance file" for (name,) in others}
+        )
+        return number_lines(text.where(is_ours), ["file_id"]).select(*EXTRACT_LINES.columns)
+
     def apply(batch: DataFrame, batch_id: int) -> int:
-        lines = batch if "line_no" in batch.columns else number_lines(batch, EXTRACT_LINES)
-        checked = materialize(Delivery(lines).check(BALANCE_FEED))
+        lines = batch if "line_no" in batch.columns else lines_of(batch)
+        checked, _, undecodable = check_once(Delivery(lines), BALANCE_FEED)
+        is_garbled = F.col("file_id").isin(undecodable)
+        garbled = lines.where(is_garbled).withColumns(
+            {"reason": F.lit(BAD_ENCODING), "line_text": F.make_valid_utf8("line_text")}
+        )
+        checked = checked.where(~is_garbled)
         quarantine, receipt = warehouse.table(STREAM_QUARANTINE), f"balance-files-{batch_id}"
         if not quarantine.has_receipt(receipt):
-            quarantine.append(rejected(checked), receipt)
+            quarantine.append(rejected(checked).unionByName(garbled), receipt)
         table = warehouse.table(TRACED_BALANCES)
         delivered = accepted(checked).withColumnsRenamed(_ORIGIN)
         days = distinct_days(delivered, "on_date")
         rivals = table.read(days).unionByName(delivered)
-        return table.replace(last_per_key(rivals, BALANCES.key, list(_ORIGIN.values())), days)
+        winners = last_per_key(rivals, BALANCES.key, list(_ORIGIN.values()))
+        return table.replace(winners, days, keys_are_unique=True)
 
-    balance_files = files.where(F.col("feed") == BALANCE_FEED.name)
-    return for_each_batch(warehouse, "stream_balance_files", balance_files, apply)
+    return for_each_batch(warehouse, "stream_balance_files", files, apply)

@@ -2,6 +2,7 @@
 
 Every job takes a stream and returns a ``DataStreamWriter``; the caller picks a trigger and starts
 it. After a stop, Spark hands the last batch over again, so each job makes repeating it harmless.
+Jobs open the tables that they look things up in for each batch anew, as loads go on beside them.
 """
 
 from __future__ import annotations
@@ -28,16 +29,25 @@ def watch_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def for_each_batch(
     warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], int]
 ) -> DataStreamWriter:
-    """A writer that applies and audits each batch, and keeps its checkpoint in the warehouse."""
+    """A writer that applies and audits each batch, and keeps its checkpoint in the warehouse.
+
+    After each batch, what earlier ones replaced is freed once the warehouse's retention has passed.
+    """
 
     def audited(batch: DataFrame, batch_id: int) -> None:
         with warehouse.audit.run(name, f"batch {batch_id}") as run, scratch_scope():
             run.rows = apply(batch, batch_id)
+            warehouse.expire()
 
     checkpoint = str(warehouse.root / f"_checkpoints/{name}")
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(audited)
 
 
+def files_of(*tables: DataFrame) -> set[str]:
+    """The files that tables are read from. They change whenever a table is written."""
+    return {file for table in tables for file in table.inputFiles()}
+
+
 def replay(
     rows: DataFrame, table: Table, arrival: Column, job: StreamingJob, batches: int = 3
 ) -> None:

@@ -6,60 +6,53 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.functions.validity import effective_on
-from ledgerflow.operators.joins import with_match, without_match
+from ledgerflow.operators.joins import with_match
 from ledgerflow.plans.loans import holiday_mart
-from ledgerflow.schemas import HOLIDAYS, LOAN_MART, Field
-from ledgerflow.sources.layers import LoanSources
+from ledgerflow.schemas import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS
+from ledgerflow.sources.layers import LoanSources, TableSource
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.warehouse import Warehouse
-from ledgerflow.streaming.batches import for_each_batch
+from ledgerflow.streaming.batches import files_of, for_each_batch
 
 ARRIVED_HOLIDAYS = replace(HOLIDAYS, name="loan_holiday_arrived")
 
-# The mart, laid out so that a batch rewrites only the buckets of the deals that it touches.
-BUCKETED_MART = replace(
-    LOAN_MART, fields=(*LOAN_MART.fields, Field("bucket", "int")), partition_by="bucket"
-)
-
 
 def keep_loan_mart_current(
-    warehouse: Warehouse,
-    deals: DataFrame,
-    products: DataFrame,
-    as_of: date,
-    holidays: DataFrame,
-    buckets: int = 16,
+    warehouse: Warehouse, source: TableSource, as_of: date, holidays: DataFrame
 ) -> DataStreamWriter:
-    """Recompute, after each batch, the mart rows of the deals that got a valid holiday row.
+    """Rewrite, after each batch, the mart rows of the deals that got a valid holiday row.
 
     Arrived rows are kept, once, so a deal's rows always follow from all of its holidays however
-    those were batched. Every start rebuilds the mart from them, which also takes in changed deals
-    and products and a new number of ``buckets``; a large mart wants many.
+    those were batched. The whole mart is rebuilt from them at every start, and whenever the deals
+    or products in ``source`` were loaded.
     """
-    arrived, mart = warehouse.table(ARRIVED_HOLIDAYS), warehouse.table(BUCKETED_MART)
-    bucket = F.expr(f"int(pmod(xxhash64(deal_rk), {buckets})) AS bucket")
-
-    def mart_rows(of_deals: DataFrame, their_holidays: DataFrame) -> DataFrame:
-        sources = LoanSources(of_deals, their_holidays, products)
-        return holiday_mart(sources, as_of).select("*", bucket)
+    arrived, mart = warehouse.table(ARRIVED_HOLIDAYS), warehouse.table(LOAN_MART)
+    built_from: set[str] | None = None
+
+    def current_sources() -> LoanSources:
+        nonlocal built_from
+        loans = LoanSources(source.read(DEALS), arrived.read(), source.read(PRODUCTS))
+        files = files_of(loans.deals, loans.products)
+        if files != built_from:
+            mart.replace(holiday_mart(loans, as_of))
+            built_from = files
+        return loans
 
     def apply(batch: DataFrame, batch_id: int) -> int:
         receipt = f"holidays-{batch_id}"
         if not arrived.has_receipt(receipt):
             arrived.append(batch, receipt)
-        touched = materialize(batch.select("deal_rk").distinct())
-        their_buckets = [row.bucket for row in touched.select(bucket).distinct().collect()]
-        kept = without_match(mart.read(their_buckets), touched, "deal_rk")
-        renewed = mart_rows(
-            materialize(with_match(deals, touched, "deal_rk")),
-            materialize(with_match(arrived.read(), touched, "deal_rk")),
+        loans, touched = current_sources(), materialize(batch.select("deal_rk").distinct())
+        theirs = LoanSources(
+            materialize(with_match(loans.deals, touched, "deal_rk")),
+            materialize(with_match(loans.holidays, touched, "deal_rk")),
+            loans.products,
         )
-        return mart.replace(kept.unionByName(renewed), their_buckets)
+        return mart.stage_changes(touched, holiday_mart(theirs, as_of)).publish()
 
-    mart.replace(mart_rows(deals, arrived.read()))
+    current_sources()
     valid = holidays.where(effective_on(HOLIDAYS.versioning, as_of))
     return for_each_batch(warehouse, "stream_loan_mart", valid, apply)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.operators.joins import union_all
 from ledgerflow.operators.keys import upsert
-from ledgerflow.periods import Period, distinct_days
+from ledgerflow.periods import Period
 from ledgerflow.plans import balances as balance_plans
-from ledgerflow.plans.turnover import add_postings
+from ledgerflow.plans.turnover import add_turnover, native_turnover
 from ledgerflow.schemas import MONEY, TURNOVER_MART, Field, Table
-from ledgerflow.sources.layers import DetailLayer
-from ledgerflow.sources.scratch import materialize
-from ledgerflow.sources.warehouse import StagedWrite, StoredTable, Warehouse
-from ledgerflow.streaming.batches import for_each_batch
+from ledgerflow.sources.layers import DetailLayer, TableSource
+from ledgerflow.sources.scratch import materialize, materialize_measured
+from ledgerflow.sources.warehouse import StoredTable, Warehouse
+from ledgerflow.streaming.batches import files_of, for_each_batch
 
 CURRENT_BALANCES = Table(
     "dm_current_balance",
@@ -42,62 +44,72 @@ POSTING_ARRIVALS = Table(
 )
 
 
+class _TurnoverChange(NamedTuple):
+    """The days and accounts that a batch touches, with their turnover rows before and after it."""
+
+    keys: DataFrame
+    old: DataFrame
+    new: DataFrame
+
+
 def keep_turnover_current(
-    warehouse: Warehouse, detail: DetailLayer, postings: DataFrame
+    warehouse: Warehouse, source: TableSource, postings: DataFrame
 ) -> DataStreamWriter:
-    """Add each batch of postings to the days of the turnover mart that it touches.
+    """Add each batch of postings to the turnover mart, at the accounts and rates in ``source``.
 
-    The mart is its own state, so no state store grows with accounts and days. A receipt that is
-    published with the rows keeps a repeated batch from being added twice.
+    The mart is its own state, so no state store grows with accounts and days. A batch writes only
+    the rows that it touches, with a receipt that keeps it from being added twice.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> int:
         mart, receipt = warehouse.table(TURNOVER_MART), f"turnover-{batch_id}"
-        days = [] if mart.has_receipt(receipt) else distinct_days(batch, "oper_date")
-        return _stage_turnover(mart, batch, detail, days).publish(receipt) if days else 0
+        if mart.has_receipt(receipt):
+            return 0
+        change, days = _turnover_change(mart, source, batch)
+        return mart.stage_changes(change.keys, change.new).covering(days).publish(receipt)
 
     return for_each_batch(warehouse, "stream_turnover", postings, apply)
 
 
 def keep_balances_current(
-    warehouse: Warehouse, detail: DetailLayer, period: Period, postings: DataFrame
+    warehouse: Warehouse, source: TableSource, period: Period, postings: DataFrame
 ) -> DataStreamWriter:
-    """Keep every account's balance of a period's last day current, and the period's turnover.
+    """Keep every account's balance of a period's last day current, and the turnover of all days.
 
-    Rouble turnover is rounded per day, so a batch moves a balance by the difference between the
-    new and the old turnover of its days. Other days are not read. The job writes the turnover
-    mart itself, so it runs instead of :func:`keep_turnover_current` and not beside it.
+    Rouble turnover is rounded per day, so a batch moves its accounts' balances by the difference
+    between their new and old turnover rows. All balances are derived afresh at every start, which
+    may name another period, and whenever accounts, rates or opening balances were loaded. The job
+    writes the turnover mart itself, so it runs instead of :func:`keep_turnover_current`.
     """
-    stretches = materialize(balance_plans.final_stretches(detail.accounts, period))
-    if not warehouse.table(CURRENT_BALANCES).exists():
-        opening = balance_plans.opening_balances(detail, period.eve)
-        so_far = balance_plans.movements(stretches, opening, warehouse.read(TURNOVER_MART), period)
-        warehouse.table(CURRENT_BALANCES).replace(balance_plans.summed_movements(so_far))
-
-    def moved(balances: DataFrame, old_turnover: DataFrame, new_turnover: DataFrame) -> DataFrame:
-        undone = balance_plans.turnover_movements(stretches, old_turnover)
-        movements = [
-            balances.toDF("account_rk", "change", "change_rub"),
-            undone.selectExpr("account_rk", "-change AS change", "-change_rub AS change_rub"),
-            balance_plans.turnover_movements(stretches, new_turnover),
-        ]
-        return balance_plans.summed_movements(union_all(movements))
+    derived_from: set[str] | None = None
+
+    def current_accounts() -> DataFrame:
+        nonlocal derived_from
+        detail = DetailLayer.read(source, Period.day(period.eve))
+        files = files_of(detail.accounts, detail.rates, detail.balances)
+        if files != derived_from:
+            opening = balance_plans.opening_balances(detail, period.eve)
+            turnover = warehouse.read(TURNOVER_MART, period)
+            rows = balance_plans.closing_balances(detail.accounts, opening, turnover, period)
+            warehouse.table(CURRENT_BALANCES).replace(rows, keys_are_unique=True)
+            derived_from = files
+        return detail.accounts
 
     def apply(batch: DataFrame, batch_id: int) -> int:
+        accounts, receipt = current_accounts(), f"balances-{batch_id}"
         mart, balances = warehouse.table(TURNOVER_MART), warehouse.table(CURRENT_BALANCES)
-        receipt = f"balances-{batch_id}"
-        days = [] if mart.has_receipt(receipt) else distinct_days(batch, "oper_date")
-        if not days:
+        if mart.has_receipt(receipt):
             return 0
-        turnover = _stage_turnover(mart, batch, detail, days)
-        # Balances go first, because a repeat can only redo them while the old turnover is live.
-        if not balances.has_receipt(receipt):
-            updated = moved(balances.read(), mart.read(days), turnover.read())
-            balances.stage(updated).publish(receipt)
-        return turnover.publish(receipt)
+        change, days = _turnover_change(mart, source, batch)
+        change = change._replace(new=materialize(change.new))
+        # Balances go first: after a stop between the two, they are derived from the old turnover.
+        touched = change.keys.select("account_rk").distinct()
+        theirs = (rows.join(touched, "account_rk", "semi") for rows in (balances.read(), accounts))
+        balances.stage_changes(touched, _moved(*theirs, change, period)).publish()
+        return mart.stage_changes(change.keys, change.new).covering(days).publish(receipt)
 
-    in_period = postings.where(period.holds("oper_date"))
-    return for_each_batch(warehouse, "stream_balances", in_period, apply)
+    current_accounts()
+    return for_each_batch(warehouse, "stream_balances", postings, apply)
 
 
 def track_arrivals(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
@@ -120,13 +132,31 @@ def track_arrivals(warehouse: Warehouse, postings: DataFrame) -> DataStreamWrite
 
     def apply(changed_hours: DataFrame, _: int) -> int:
         table = warehouse.table(POSTING_ARRIVALS)
-        return table.replace(upsert(table.read(), materialize(changed_hours), POSTING_ARRIVALS.key))
+        rows = upsert(table.read(), materialize(changed_hours), POSTING_ARRIVALS.key)
+        return table.replace(rows, keys_are_unique=True)
 
     return for_each_batch(warehouse, "stream_arrivals", hours, apply).outputMode("update")
 
 
-def _stage_turnover(
-    mart: StoredTable, postings: DataFrame, detail: DetailLayer, days: list[date]
-) -> StagedWrite:
-    period = Period(days[0], days[-1])
-    return mart.stage(add_postings(mart.read(days), postings, detail, period), days)
+def _turnover_change(
+    mart: StoredTable, source: TableSource, postings: DataFrame
+) -> tuple[_TurnoverChange, list[date]]:
+    added, days = materialize_measured(native_turnover(postings), F.collect_set("on_date"))
+    period, keys = Period.around(days), added.select(*TURNOVER_MART.key)
+    detail = DetailLayer.read(source, Period.day(period.last))
+    detail = replace(detail, accounts=detail.accounts.join(keys, "account_rk", "left_semi"))
+    old = mart.read(days).join(keys, keys.columns, "left_semi")
+    return _TurnoverChange(keys, old, add_turnover(old, added, detail, period)), days
+
+
+def _moved(
+    balances: DataFrame, accounts: DataFrame, change: _TurnoverChange, period: Period
+) -> DataFrame:
+    amounts = (name for name in TURNOVER_MART.columns if name not in TURNOVER_MART.key)
+    undone = change.old.withColumns({name: -F.col(name) for name in amounts})
+    stretches = balance_plans.final_stretches(accounts, period)
+    movements = [
+        balances.toDF("account_rk", "change", "change_rub"),
+        balance_plans.turnover_movements(stretches, undone.unionByName(change.new)),
+    ]
+    return balance_plans.summed_movements(union_all(movements))

@@ -9,17 +9,32 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from ledgerflow.jobs.detail_load import load_detail_layer
+from ledgerflow.plans.extracts import BALANCE_FEED
 from ledgerflow.queries import streams_sql
-from ledgerflow.queries.context import QUARTER, read_detail, read_loans, read_table
+from ledgerflow.queries.context import JANUARY, QUARTER, read_table
 from ledgerflow.queries.loans import stored_mart
-from ledgerflow.schemas import ETL_LOGS, HOLIDAYS, POSTINGS, TURNOVER_MART
+from ledgerflow.queries.marts_sql import MART_BACKFILL
+from ledgerflow.schemas import (
+    ACCOUNTS,
+    BALANCES,
+    ETL_LOGS,
+    HOLIDAYS,
+    POSTINGS,
+    RATES,
+    TRACED_BALANCES,
+    TURNOVER_MART,
+)
+from ledgerflow.sources.layers import SourceFolder
 from ledgerflow.sources.scratch import scratch_folder
 from ledgerflow.sources.warehouse import StagedWrite
 from ledgerflow.streaming import balance_files, postings
 from ledgerflow.streaming.batches import for_each_batch, replay, watch_folder
 from ledgerflow.streaming.loan_holidays import keep_loan_mart_current
 from ledgerflow.streaming.run_alerts import ALERTS, RunAlerts
+from tests import example_bank
 from tests.helpers import arrow_table, assert_same_table, bag, run_sql, write_files
 
 
@@ -82,19 +97,52 @@ def test_a_replay_comes_in_ordered_batches_and_keeps_no_scratch(spark, warehouse
 
 
 def test_turnover(spark, warehouse, awkward_folder, feed, assert_equals_sql):
-    detail = read_detail(spark, awkward_folder)
-    feed(POSTINGS, partial(postings.keep_turnover_current, warehouse, detail))
+    source = SourceFolder(spark, awkward_folder)
+    feed(POSTINGS, partial(postings.keep_turnover_current, warehouse, source))
     assert_equals_sql(warehouse.read(TURNOVER_MART), streams_sql.STREAM_DAILY_TURNOVER)
 
 
-def test_balances(spark, warehouse, awkward_folder, feed, assert_equals_sql):
-    detail = read_detail(spark, awkward_folder)
-    feed(POSTINGS, partial(postings.keep_balances_current, warehouse, detail, QUARTER))
+def test_balances_keep_all_turnover_and_follow_a_change_of_period(
+    spark, warehouse, awkward_folder, tmp_path, feed, assert_equals_sql
+):
+    job = partial(postings.keep_balances_current, warehouse, SourceFolder(spark, awkward_folder))
+    feed(POSTINGS, partial(job, JANUARY))
+    closing = f"SELECT * EXCLUDE (on_date) FROM ({MART_BACKFILL}) WHERE on_date = '{JANUARY.last}'"
+    assert_equals_sql(warehouse.read(postings.CURRENT_BALANCES), closing)
+    assert_equals_sql(warehouse.read(TURNOVER_MART), streams_sql.STREAM_DAILY_TURNOVER)
+
+    drain(job(QUARTER, watch_folder(spark, str(tmp_path / "inbox"), POSTINGS)))
     assert_equals_sql(
         warehouse.read(postings.CURRENT_BALANCES), streams_sql.STREAM_ACCOUNT_BALANCES
     )
 
 
+def test_a_running_stream_sees_loaded_rates_and_writes_only_what_it_touches(
+    spark, warehouse, bank, tmp_path
+):
+    for table, rows in (ACCOUNTS, bank.accounts), (RATES, bank.rates), (BALANCES, bank.balances):
+        warehouse.table(table).replace(rows)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    arriving = watch_folder(spark, str(inbox), POSTINGS)
+    job = postings.keep_balances_current(warehouse, warehouse, example_bank.JANUARY, arriving)
+    query = job.start()
+    try:
+        for number, posting in enumerate(example_bank.TABLES[POSTINGS][:2]):
+            new_rates = bank.rates.withColumn("reduced_cource", F.lit(69 + number))
+            warehouse.table(RATES).replace(new_rates)
+            pq.write_table(arrow_table(POSTINGS, [posting]), tmp_path / "landing")
+            (tmp_path / "landing").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(warehouse.read(postings.CURRENT_BALANCES)) == Counter(
+        [(1, 15, 15), (2, 12, 840), (3, 540, 540), (4, 7, 7)]
+    )
+    written = pq.read_table(f"{warehouse.root}/dm_current_balance/_changes/change_no=0")
+    assert set(written["account_rk"].to_pylist()) == {1, 2}
+
+
 def test_arrivals(warehouse, feed, assert_equals_sql, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     feed(POSTINGS, partial(postings.track_arrivals, warehouse))
@@ -104,11 +152,8 @@ def test_arrivals(warehouse, feed, assert_equals_sql, configure):
 
 
 def test_loan_mart(spark, warehouse, awkward_folder, feed, assert_equals_sql):
-    loans = read_loans(spark, awkward_folder)
-    feed(
-        HOLIDAYS,
-        partial(keep_loan_mart_current, warehouse, loans.deals, loans.products, QUARTER.last),
-    )
+    source = SourceFolder(spark, awkward_folder)
+    feed(HOLIDAYS, partial(keep_loan_mart_current, warehouse, source, QUARTER.last))
     assert_equals_sql(stored_mart(warehouse), streams_sql.STREAM_LOAN_HOLIDAY_MART)
 
 
@@ -152,14 +197,18 @@ def test_an_older_balance_file_never_overwrites_a_newer_one(
     header = "ON_DATE;ACCOUNT_RK;BALANCE_OUT"
     write_files(tmp_path / "inbox", {"ft_balance_f_2.csv": [header, "1.1.2018;1;", "bad"]})
     drain(job())
+    other_account = {"ft_balance_f_5.csv": [header, "1.1.2018;3;30"]}
+    load_detail_layer(warehouse, write_files(tmp_path / "batch", other_account), [BALANCE_FEED])
     older = [header, "1.1.2018;1;10", "1.1.2018;2;20", "1.1.2018;;30"]
     write_files(tmp_path / "inbox", {"ft_balance_f_1.csv": older, "md_account_d_3.csv": older})
+    (tmp_path / "inbox/ft_balance_f_9.csv").write_text(f"{header}\n1.1.2018;1;9\nя", "cp1251")
     stop_after_first_write(job())
     drain(job())
 
     day = date(2018, 1, 1)
-    assert bag(warehouse.read(balance_files.TRACED_BALANCES)) == Counter(
-        [(day, 1, None, None, 2, 2), (day, 2, None, 20, 1, 3)]
+    assert bag(warehouse.read(TRACED_BALANCES)) == Counter(
+        [(day, 1, None, None, 2, 2), (day, 2, None, 20, 1, 3), (day, 3, None, 30, 5, 2)]
     )
     rejects = warehouse.read(balance_files.STREAM_QUARANTINE).select("file_id", "line_no", "reason")
-    assert bag(rejects) == Counter([(2, 3, "cell_count"), (1, 4, "null_value")])
+    garbled = [(9, line_no, "bad_encoding") for line_no in (1, 2, 3)]
+    assert bag(rejects) == Counter([(2, 3, "cell_count"), (1, 4, "null_value"), *garbled])
