@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import timestamp
-from ledgerflow.plans.loans import holiday_mart
+from ledgerflow.plans.loans import holiday_mart, staleness
 from ledgerflow.schemas import LOAD_LOG, LOAN_MART
 from ledgerflow.sources.audit import utc_now
 from ledgerflow.sources.layers import LoanSources
+from ledgerflow.sources.scratch import materialize_measured
 from ledgerflow.sources.warehouse import Warehouse
 
 CANDIDATE_MART = replace(LOAN_MART, name=f"{LOAN_MART.name}_candidate")
@@ -32,6 +33,19 @@ def refresh_loan_mart(warehouse: Warehouse, loans: LoanSources, as_of: date | No
     return run.rows
 
 
+def check_loan_mart(
+    warehouse: Warehouse, loans: LoanSources, as_of: date | None = None
+) -> DataFrame:
+    """Compare the stored mart with its sources as of a day, by default today, changing neither."""
+    as_of = as_of or date.today()
+    with warehouse.audit.run("check_loan_mart", str(as_of)) as run:
+        findings, (run.rows, is_stale) = materialize_measured(
+            staleness(warehouse.read(LOAN_MART), loans, as_of), F.expr("max((mart_rows, stale))")
+        )
+        run.note = f"{as_of}: {'stale' if is_stale else 'current'}"
+    return findings
+
+
 def build_candidate(warehouse: Warehouse, loans: LoanSources, as_of: date | None = None) -> int:
     """Store the mart of a day as a second table, to be checked before it goes live."""
     as_of = as_of or date.today()

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import total
 from ledgerflow.functions.validity import END_OF_TIME, closed_end, effective_on
-from ledgerflow.operators.intervals import left_join_over_time, on_days
-from ledgerflow.operators.joins import many_to_many_left_join, not_in, union_all
+from ledgerflow.operators.intervals import left_join_over_time, merge_adjacent, on_days
+from ledgerflow.operators.joins import many_to_many_left_join, not_in, union_all, without_match
 from ledgerflow.operators.keys import count_changes, last_per_key, with_copies
 from ledgerflow.operators.skew import HotKeys, is_small
 from ledgerflow.periods import Period
@@ -105,6 +105,70 @@ def mart_difference(loans: LoanSources, old_as_of: date, new_as_of: date) -> Dat
     )
 
 
+def staleness(stored: DataFrame, loans: LoanSources, as_of: date) -> DataFrame:
+    """One row on how a stored mart differs from what its sources give for a day. Repeats count."""
+    fresh = holiday_mart(loans, as_of).selectExpr("*", "0 AS is_stored")
+    tagged = stored.selectExpr("*", "1 AS is_stored").unionByName(fresh)
+    copies = tagged.groupBy(*LOAN_MART.columns).agg(
+        F.expr("sum(is_stored) AS stored"), F.expr("sum(1 - is_stored) AS fresh")
+    )
+    known_deals = current(loans, as_of).deals.where("deal_rk IS NOT NULL")
+    absent = {
+        "missing_deals": without_match(known_deals, stored, "deal_rk"),
+        "missing_holidays": not_in(loans.holidays, stored, "deal_rk"),
+    }
+    sums = copies.selectExpr(
+        "coalesce(sum(stored), 0) AS mart_rows",
+        f"coalesce(sum(IF(effective_to_date < DATE'{as_of}', stored, 0)), 0) AS expired_rows",
+        "coalesce(sum(greatest(fresh - stored, 0)), 0) AS missing_rows",
+        "coalesce(sum(greatest(stored - fresh, 0)), 0) AS surplus_rows",
+    )
+    return sums.select(
+        "mart_rows",
+        "expired_rows",
+        *(rows.selectExpr("count(*)").scalar().alias(name) for name, rows in absent.items()),
+        "missing_rows",
+        "surplus_rows",
+        F.expr("missing_rows > 0 OR surplus_rows > 0 AS stale"),
+    )
+
+
+def history_gaps(loans: LoanSources) -> DataFrame:
+    """Per deal, the periods in which it lacks a row of its own or of its product.
+
+    Every row raises a counter on its first day and lowers it after its last. Running sums over a
+    deal's distinct days then tell what is valid, so rows are never compared with each other.
+    """
+    deals = _as_intervals(loans.deals, "deal_rk", "product_rk").dropna(subset="deal_rk")
+    holidays = _as_intervals(loans.holidays, "deal_rk", "1 AS holidays").dropna(subset="deal_rk")
+    products = _as_intervals(loans.products, "product_rk", "true AS has_product").distinct()
+    pieces = left_join_over_time(deals, products, "product_rk", HotKeys(deals, ["product_rk"]))
+    pieces = pieces.selectExpr("*", "1 AS deals", "int(has_product IS NULL) AS orphans")
+    counters, in_order = ("deals", "holidays", "orphans"), "PARTITION BY deal_rk ORDER BY day"
+    states = (
+        union_all([pieces, holidays])
+        .selectExpr("*", "stack(2, valid_from, 1, date_add(valid_to, 1), -1) AS (day, sign)")
+        .groupBy("deal_rk", "day")
+        .agg(*(F.expr(f"sum(sign * coalesce({name}, 0)) AS {name}") for name in counters))
+        .selectExpr(
+            "deal_rk",
+            "day AS valid_from",
+            f"date_sub(lead(day) OVER ({in_order}), 1) AS valid_to",
+            f"bool_or(deals > 0) OVER ({in_order}) AS had_deal",
+            "day < max(IF(deals > 0, day, NULL)) OVER (PARTITION BY deal_rk) AS has_deal_later",
+            *(f"sum({name}) OVER ({in_order}) AS {name}" for name in counters),
+        )
+    )
+    kinds = """explode(array_compact(array(
+        IF(deals = 0 AND had_deal AND has_deal_later, 'deal_missing', NULL),
+        IF(deals = 0 AND holidays > 0, 'holiday_without_deal', NULL),
+        IF(orphans > 0, 'deal_without_product', NULL)))) AS kind"""
+    gaps = states.selectExpr("deal_rk", kinds, "valid_from", "valid_to")
+    return merge_adjacent(gaps, ["deal_rk", "kind"]).selectExpr(
+        "deal_rk", "kind", "valid_from AS gap_from", f"nullif(valid_to, {END_OF_TIME}) AS gap_to"
+    )
+
+
 def mart_history(loans: LoanSources) -> DataFrame:
     """The mart for all dates at once, as periods. An open period has a null ``valid_to``."""
     holiday_terms = ("loan_holiday_type_cd", "loan_holiday_start_date", "loan_holiday_finish_flg")

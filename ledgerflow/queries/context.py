@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.periods import Period
 from ledgerflow.plans.extracts import Delivery
@@ -44,3 +46,10 @@ def read_delivery(spark: SparkSession, folder: str) -> Delivery:
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse that lasts as long as the Spark application."""
     return Warehouse(spark, str(scratch_folder(spark, "warehouse")))
+
+
+def as_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A few rows as literals, since ``createDataFrame`` would start Python on the executors."""
+    schema = StructType.fromDDL(ddl)
+    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.tvf.inline(literals).toDF(*schema.names).to(schema)

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.operators.joins import union_all
 from ledgerflow.periods import Period
 from ledgerflow.plans import accounts, balance_reports, posting_controls, rates
+from ledgerflow.plans.profiles import column_profile
 from ledgerflow.queries.context import JANUARY, QUARTER, YEAR_END, read_detail, read_table
-from ledgerflow.schemas import ACCOUNTS, POSTINGS
+from ledgerflow.schemas import ACCOUNTS, DETAIL_TABLES, LOAN_TABLES, POSTINGS
+
+
+def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, distinct values, range and longest text of every detail and loan column."""
+    tables = (*DETAIL_TABLES, *LOAN_TABLES)
+    return union_all(column_profile(read_table(spark, folder, table), table) for table in tables)
 
 
 def version_overlaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from ledgerflow.functions.money import total
 from ledgerflow.jobs.detail_load import (
     LoadStoppedError,
     TableLoad,
@@ -16,21 +17,22 @@ from ledgerflow.jobs.detail_load import (
     load_delivery,
     load_detail_layer,
 )
+from ledgerflow.jobs.maintenance import maintain_table
+from ledgerflow.periods import distinct_days
 from ledgerflow.plans import delivery_checks, extracts
-from ledgerflow.plans.extracts import FEEDS, Delivery, Feed
-from ledgerflow.queries.context import read_delivery, read_table, scratch_warehouse
-from ledgerflow.schemas import POSTINGS, QUARANTINE, SUCCESS
+from ledgerflow.plans.extracts import Delivery, Feed
+from ledgerflow.queries.context import as_table, read_delivery, read_table, scratch_warehouse
+from ledgerflow.schemas import DETAIL_TABLES, POSTINGS, QUARANTINE, SUCCESS, Table
 from ledgerflow.session import side_by_side
 from ledgerflow.sources.layers import SourceFolder
+from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.warehouse import Warehouse
 
-DETAIL_TABLES = [feed.table for feed in FEEDS]
-
 
 def detail_layer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all six feeds, and give each table's outcome with its lines and its size."""
     warehouse = scratch_warehouse(spark)
-    sizes_before = copy_tables(warehouse, SourceFolder(spark, folder), DETAIL_TABLES)
+    sizes_before = copy_of_source(warehouse, folder, DETAIL_TABLES)
     loads = _until_missing_feed(lambda: load_detail_layer(warehouse, folder))
     outcomes = zip(loads, sizes_before, _stored_sizes(warehouse), strict=True)
     summary = [
@@ -38,7 +40,7 @@ def detail_layer_load(spark: SparkSession, folder: str) -> DataFrame:
         + (before, load.rows_accepted, load.rows_rejected, after)
         for position, (load, before, after) in enumerate(outcomes, start=1)
     ]
-    return _as_table(
+    return as_table(
         spark,
         summary,
         "position int, table_name string, write_mode string, status string, "
@@ -49,7 +51,7 @@ def detail_layer_load(spark: SparkSession, folder: str) -> DataFrame:
 def detail_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Load before the account files have arrived and again after, and give both attempts' state."""
     warehouse = scratch_warehouse(spark)
-    copy_tables(warehouse, SourceFolder(spark, folder), DETAIL_TABLES)
+    copy_of_source(warehouse, folder, DETAIL_TABLES)
     complete = read_delivery(spark, folder)
     early = Delivery(complete.lines.where(f"feed != '{extracts.ACCOUNT_FEED.name}'"))
     states = []
@@ -57,7 +59,7 @@ def detail_load_resume(spark: SparkSession, folder: str) -> DataFrame:
         loads = _until_missing_feed(partial(load_delivery, warehouse, delivery))
         for load, size in zip(loads, _stored_sizes(warehouse), strict=True):
             states.append((attempt, load.feed.name, load.status == SUCCESS, size))
-    return _as_table(
+    return as_table(
         spark, states, "attempt int, table_name string, loaded boolean, rows_stored bigint"
     )
 
@@ -125,9 +127,31 @@ def posting_reload_preview(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_checks.reload_preview(read_delivery(spark, folder), postings)
 
 
+def posting_table_maintenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the postings and files of a table that grew month by month and was maintained."""
+    warehouse = scratch_warehouse(spark)
+    table, month = warehouse.table(POSTINGS), F.expr("trunc(date(received_at), 'month')")
+    postings = read_table(spark, folder, POSTINGS).withColumn("month", month)
+    for first_day in distinct_days(postings, "month"):
+        table.append(postings.where(month == first_day))
+    before = materialize(table.file_counts())
+    maintain_table(warehouse, POSTINGS, retention=timedelta(0))
+    sums = (total(name).alias(name) for name in ("credit_amount", "debit_amount"))
+    days = table.read().groupBy("oper_date").agg(F.expr("count(*) AS postings"), *sums)
+    for name, counts in {"files_before": before, "files_after": table.file_counts()}.items():
+        days = days.join(counts.selectExpr("part AS oper_date", f"files AS {name}"), "oper_date")
+    return days
+
+
+def copy_of_source(warehouse: Warehouse, folder: str, tables: Iterable[Table]) -> list[int]:
+    """Copy tables that a source folder already stores under their keys, and count their rows."""
+    source = SourceFolder(warehouse.spark, folder)
+    return copy_tables(warehouse, source, tables, keys_are_unique=True)
+
+
 def load_into_copy(warehouse: Warehouse, folder: str, feed: Feed) -> DataFrame:
     """Copy a feed's table from the source folder, load the feed into it and read it back."""
-    copy_tables(warehouse, SourceFolder(warehouse.spark, folder), [feed.table])
+    copy_of_source(warehouse, folder, [feed.table])
     _until_missing_feed(lambda: load_detail_layer(warehouse, folder, [feed]))
     return warehouse.read(feed.table)
 
@@ -148,10 +172,3 @@ def _until_missing_feed(load: Callable[[], list[TableLoad]]) -> list[TableLoad]:
 
 def _stored_sizes(warehouse: Warehouse) -> list[int]:
     return side_by_side(warehouse.spark, (warehouse.read(table).count for table in DETAIL_TABLES))
-
-
-def _as_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
-    """A few rows as literals, since ``createDataFrame`` would start Python on the executors."""
-    schema = StructType.fromDDL(ddl)
-    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.tvf.inline(literals).toDF(*schema.names).to(schema)

@@ -150,10 +150,11 @@ def rate_weighted_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signed_movement(spark: SparkSession, folder: str) -> DataFrame:
-    """By how much each of January's turnover rows changes its account's balance."""
+    """By how much each turnover row of a valid account changes that account's balance."""
     detail = read_detail(spark, folder)
-    stretches = balances.stretches(detail.accounts, JANUARY)
-    movements = balances.turnover_movements(stretches, turnover.daily_turnover(detail, JANUARY))
+    period = posting_period(detail.postings)
+    stretches = balances.stretches(detail.accounts, period)
+    movements = balances.turnover_movements(stretches, turnover.daily_turnover(detail, period))
     changes = (or_zero(name).alias(name) for name in ("change", "change_rub"))
     return movements.select("on_date", "account_rk", "direction", *changes)
 

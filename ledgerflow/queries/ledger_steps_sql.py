@@ -101,7 +101,7 @@ SIGNED_MOVEMENT = f"""
     SELECT on_date, account_rk, (char_type = 'А')::INT - (char_type = 'П')::INT AS direction,
            {money("direction * (debet_amount - credit_amount)")} AS change,
            {money("direction * (debet_amount_rub - credit_amount_rub)")} AS change_rub
-    FROM {RATED_TURNOVER} WHERE on_date {_IN_JANUARY} AND char_type IS NOT NULL"""
+    FROM {RATED_TURNOVER} WHERE char_type IS NOT NULL"""
 
 RUNNING_BALANCE = f"SELECT * FROM {balance_mart('2018-03-31')} WHERE on_date >= DATE '2018-01-01'"
 

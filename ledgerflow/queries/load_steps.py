@@ -20,8 +20,7 @@ from ledgerflow.queries.context import (
     read_table,
     scratch_warehouse,
 )
-from ledgerflow.queries.detail import DETAIL_TABLES
-from ledgerflow.schemas import BALANCES, REPORT
+from ledgerflow.schemas import BALANCES, DETAIL_TABLES, ETL_LOGS, REPORT
 from ledgerflow.sources.deliveries import read_reports
 from ledgerflow.sources.layers import SourceFolder
 
@@ -45,21 +44,32 @@ def blank_to_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """For lines rejected over a null or a length, every column at fault and not just one rule."""
+    """Every column at fault in lines rejected over a null or a length, and in the job log."""
     delivery = read_delivery(spark, folder)
-    return joins.union_all(
+    lines = (
         delivery.check(feed)
         .where("reason IN ('null_value', 'too_long')")
         .select("feed", "file_id", "line_no", F.inline(violations(feed.fields.values())))
         for feed in extracts.FEEDS
     )
+    entries = read_table(spark, folder, ETL_LOGS).select(
+        F.lit(ETL_LOGS.name).alias("feed"),
+        F.col("log_id").alias("line_no"),
+        F.inline(violations(ETL_LOGS.fields)),
+    )
+    return joins.union_all([*lines, entries])
 
 
 def key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
-    """The balance keys that would be broken if the delivery were appended and not upserted."""
-    delivered = extracts.accepted(read_delivery(spark, folder).check(extracts.BALANCE_FEED))
-    stored = read_table(spark, folder, BALANCES)
-    return repeated_keys(joins.union_all([stored, delivered]), BALANCES.key)
+    """The keys of all keyed tables that would be broken if the delivery were simply appended."""
+    delivery = read_delivery(spark, folder)
+
+    def broken_keys(feed: extracts.Feed) -> DataFrame:
+        both = [read_table(spark, folder, feed.table), extracts.accepted(delivery.check(feed))]
+        repeated = repeated_keys(joins.union_all(both), feed.table.key)
+        return repeated.selectExpr(*feed.labelled_key, "row_count")
+
+    return joins.union_all(broken_keys(feed) for feed in extracts.FEEDS if feed.table.key)
 
 
 def run_stamp(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,12 +30,27 @@ def _broken_constraints(feed: Feed) -> str:
         WHERE broken AND reason IN ('null_value', 'too_long')"""
 
 
-ROW_CONSTRAINTS = " UNION ALL ".join(map(_broken_constraints, FEEDS))
+_BROKEN_LOG_ENTRIES = """
+    SELECT 'etl_logs', NULL, log_id, rule, column_name
+    FROM etl_logs, (VALUES
+        ('null_value', 'log_id', log_id IS NULL),
+        ('null_value', 'process_name', process_name IS NULL),
+        ('null_value', 'start_time', start_time IS NULL),
+        ('too_long', 'process_name', length(process_name) > 100),
+        ('too_long', 'status', length(status) > 20),
+        ('not_allowed', 'status', status NOT IN ('STARTED', 'SUCCESS', 'FAILED'))
+    ) AS checks(rule, column_name, broken)
+    WHERE broken"""
 
-KEY_UNIQUENESS = f"""
-    SELECT on_date, account_rk, count(*) AS row_count
-    FROM (FROM ft_balance_f UNION ALL BY NAME FROM ({TYPED_CASTS}) WHERE reason IS NULL)
-    GROUP BY ALL HAVING count(*) > 1"""
+ROW_CONSTRAINTS = " UNION ALL ".join([*map(_broken_constraints, FEEDS), _BROKEN_LOG_ENTRIES])
+
+KEY_UNIQUENESS = " UNION ALL ".join(
+    f"""SELECT {", ".join(feed.labelled_key)}, count(*) AS row_count
+        FROM (FROM {feed.name} UNION ALL BY NAME FROM {checked_lines(feed)} WHERE reason IS NULL)
+        GROUP BY key_id, key_date HAVING count(*) > 1"""
+    for feed in FEEDS
+    if feed.table.key
+)
 
 RUN_STAMP = f"""
     SELECT * EXCLUDE (file_id, line_no), TIMESTAMP '2018-02-01 06:00:00' AS received_at

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.jobs import loan_mart
+from ledgerflow.operators.joins import union_all
 from ledgerflow.periods import Period
 from ledgerflow.plans import loans as plans
 from ledgerflow.queries.context import QUARTER, YEAR_END, read_loans, scratch_warehouse
@@ -41,6 +42,21 @@ def loan_mart_rebuild_swap(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.withColumn("live_count", warehouse.read(LOAN_MART).selectExpr("count(*)").scalar())
 
 
+def stored_loan_mart_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How stale the stored year-end mart is at the quarter's end, before and after a refresh."""
+    warehouse, loans, findings = scratch_warehouse(spark), read_loans(spark, folder), []
+    for stage, refreshed_on in {"before": YEAR_END, "after": QUARTER.last}.items():
+        loan_mart.refresh_loan_mart(warehouse, loans, refreshed_on)
+        checked = loan_mart.check_loan_mart(warehouse, loans, QUARTER.last)
+        findings.append(checked.selectExpr(f"'{stage}' AS stage", "*"))
+    return union_all(findings)
+
+
+def loan_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The holes in the loan sources' histories, in which the mart loses a deal or a product."""
+    return plans.history_gaps(read_loans(spark, folder))
+
+
 def loan_source_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The sizes of the three loan sources and of their quarter-end mart."""
     return plans.source_counts(read_loans(spark, folder), QUARTER.last)

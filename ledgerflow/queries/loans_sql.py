@@ -137,3 +137,53 @@ LOAN_SOURCE_REPEATED_KEYS = " UNION ALL ".join(
         ("loan_product", "product_rk"),
     )
 )
+
+
+def _mart_check(stage: str, refreshed_on: str) -> str:
+    return f"""(
+        WITH held AS ({mart(refreshed_on)}), fresh AS ({LOAN_HOLIDAY_MART})
+        SELECT '{stage}' AS stage, count(*) AS mart_rows,
+               count(*) FILTER (effective_to_date::DATE < {QUARTER_END}) AS expired_rows,
+               (SELECT count(*) FROM deal_info AS deal ANTI JOIN held USING (deal_rk)
+                WHERE deal.deal_rk IS NOT NULL AND {effective("deal", QUARTER_END)})
+                   AS missing_deals,
+               (SELECT count(*) FROM loan_holiday AS holiday
+                WHERE holiday.deal_rk <> ALL (SELECT deal_rk FROM held)) AS missing_holidays,
+               (SELECT count(*) FROM (FROM fresh EXCEPT ALL FROM held)) AS missing_rows,
+               (SELECT count(*) FROM (FROM held EXCEPT ALL FROM fresh)) AS surplus_rows
+        FROM held)"""
+
+
+STORED_LOAN_MART_CHECK = f"""
+    SELECT *, missing_rows + surplus_rows > 0 AS stale
+    FROM ({_mart_check("before", YEAR_END)} UNION ALL {_mart_check("after", QUARTER_END)})"""
+
+# Each deal is looked at on every day on which anything about it can change.
+LOAN_HISTORY_GAPS = f"""
+    WITH deals AS (FROM deal_info AS deal WHERE {effective("deal", "deal.effective_from_date")}),
+    days AS (
+        SELECT DISTINCT deal_rk, unnest([effective_from_date, effective_to_date + 1]) AS day
+        FROM (FROM deals UNION ALL BY NAME FROM loan_holiday UNION ALL BY NAME
+              SELECT deal_rk, p.* FROM deals JOIN loan_product AS p USING (product_rk))),
+    states AS (
+        SELECT *,
+            EXISTS (FROM deals AS d WHERE d.deal_rk = days.deal_rk AND {effective("d", "day")})
+                AS has_deal,
+            (SELECT min(effective_from_date) < day AND max(effective_from_date) > day
+             FROM deals AS d WHERE d.deal_rk = days.deal_rk) IS TRUE AS is_between,
+            EXISTS (FROM loan_holiday AS h
+                    WHERE h.deal_rk = days.deal_rk AND {effective("h", "day")}) AS has_holiday,
+            EXISTS (FROM deals AS d WHERE d.deal_rk = days.deal_rk AND {effective("d", "day")}
+                    AND NOT EXISTS (FROM loan_product AS p
+                                    WHERE p.product_rk = d.product_rk AND {effective("p", "day")}))
+                AS lacks_product
+        FROM days WHERE day <= {END_OF_TIME}),
+    switches AS (
+        SELECT deal_rk, kind, day, is_gap
+        FROM states, (VALUES ('deal_missing', is_between AND NOT has_deal),
+                             ('holiday_without_deal', has_holiday AND NOT has_deal),
+                             ('deal_without_product', lacks_product)) AS kinds(kind, is_gap)
+        QUALIFY is_gap IS DISTINCT FROM lag(is_gap) OVER (PARTITION BY deal_rk, kind ORDER BY day))
+    SELECT deal_rk, kind, day AS gap_from,
+           lead(day) OVER (PARTITION BY deal_rk, kind ORDER BY day) - 1 AS gap_to
+    FROM switches QUALIFY is_gap"""

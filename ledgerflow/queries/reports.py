@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.jobs import restatements
 from ledgerflow.jobs.daily_marts import backfill
-from ledgerflow.jobs.detail_load import LoadStoppedError, copy_tables
+from ledgerflow.jobs.detail_load import LoadStoppedError, MissingFeedError
 from ledgerflow.jobs.month_end import close_month
 from ledgerflow.jobs.report import fill_report
 from ledgerflow.jobs.report_transfer import (
@@ -16,13 +19,13 @@ from ledgerflow.jobs.report_transfer import (
     import_export,
     import_reports,
 )
+from ledgerflow.periods import Period
 from ledgerflow.plans import report_files
 from ledgerflow.plans import trial_balance as plans
 from ledgerflow.queries.context import FEBRUARY, JANUARY, QUARTER, read_detail, scratch_warehouse
-from ledgerflow.queries.detail import DETAIL_TABLES
-from ledgerflow.schemas import REPORT, REPORT_COPY
+from ledgerflow.queries.detail import copy_of_source
+from ledgerflow.schemas import DETAIL_TABLES, RATES, REPORT, REPORT_COPY
 from ledgerflow.sources.deliveries import read_export, read_reports
-from ledgerflow.sources.layers import SourceFolder
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -50,11 +53,22 @@ def trial_balance_overstatement(spark: SparkSession, folder: str) -> DataFrame:
 
 def trial_balance_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """The report table after three months were reported and one of them was rerun."""
-    warehouse, detail = scratch_warehouse(spark), read_detail(spark, folder)
-    backfill(warehouse, detail, QUARTER)
-    for report_date in QUARTER_REPORT_DATES:
-        fill_report(warehouse, detail, report_date)
-    return warehouse.read(REPORT)
+    return _with_reports(spark, folder, QUARTER, QUARTER_REPORT_DATES).read(REPORT)
+
+
+def trial_balance_continuity(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger accounts that open a stored month with another balance than they closed with."""
+    warehouse = _with_reports(spark, folder, QUARTER, QUARTER_REPORT_DATES[:-1])
+    return plans.continuity_breaks(warehouse.read(REPORT), QUARTER)
+
+
+def rate_correction_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter's balances and report amounts that change under the delivered rates, if any."""
+    warehouse = _with_reports(spark, folder, QUARTER, QUARTER_REPORT_DATES[:-1])
+    copy_of_source(warehouse, folder, [RATES])
+    with suppress(MissingFeedError):
+        restatements.correct_rates(warehouse, read_detail(spark, folder), folder)
+    return restatements.restated_amounts(warehouse)
 
 
 def trial_balance_rollforward(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +121,7 @@ def report_import_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
     """January's report after a whole close on the delivery; no rows if a feed is missing."""
     warehouse = scratch_warehouse(spark)
-    copy_tables(warehouse, SourceFolder(spark, folder), DETAIL_TABLES)
+    copy_of_source(warehouse, folder, DETAIL_TABLES)
     try:
         close_month(warehouse, folder, JANUARY.first)
     except LoadStoppedError as stop:
@@ -117,7 +131,14 @@ def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_january_report(spark: SparkSession, folder: str) -> Warehouse:
+    return _with_reports(spark, folder, JANUARY, [FEBRUARY.first])
+
+
+def _with_reports(
+    spark: SparkSession, folder: str, period: Period, report_dates: Iterable[date]
+) -> Warehouse:
     warehouse, detail = scratch_warehouse(spark), read_detail(spark, folder)
-    backfill(warehouse, detail, JANUARY)
-    fill_report(warehouse, detail, FEBRUARY.first)
+    backfill(warehouse, detail, period)
+    for report_date in report_dates:
+        fill_report(warehouse, detail, report_date)
     return warehouse

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerflow.plans.extracts import FEEDS
-from ledgerflow.queries.detail_sql import loaded
+from ledgerflow.queries.detail_sql import EXCHANGE_RATE_UPSERT, loaded
 from ledgerflow.queries.marts_sql import RELOADED_POSTINGS
 from ledgerflow.queries.shared_sql import (
     LATEST_LEDGER,
@@ -71,6 +71,41 @@ TRIAL_BALANCE = _report(f"{reported_accounts('2018-01-31')} {_CHAPTERS}")
 
 TRIAL_BALANCE_QUARTER = _report(f"{reported_accounts('2018-03-31')} {_CHAPTERS}")
 
+TRIAL_BALANCE_CONTINUITY = f"""
+    WITH amounts AS (
+        SELECT from_date, to_date, ledger_account, characteristic, classes.*
+        FROM ({TRIAL_BALANCE_QUARTER}),
+             (VALUES ('rub', balance_in_rub, balance_out_rub),
+                     ('val', balance_in_val, balance_out_val),
+                     ('total', balance_in_total, balance_out_total))
+                 AS classes(currency_class, opens, closes))
+    SELECT from_date, ledger_account, characteristic, currency_class,
+           earlier.closes AS previous_closing, later.opens AS opening,
+           {money("coalesce(opening, 0) - coalesce(previous_closing, 0)")} AS difference,
+           CASE WHEN earlier.to_date IS NULL THEN 'appeared'
+                WHEN later.to_date IS NULL THEN 'vanished' ELSE 'differs' END AS kind
+    FROM (SELECT * REPLACE (to_date + 1 AS from_date) FROM amounts) AS earlier
+    FULL JOIN amounts AS later USING (from_date, ledger_account, characteristic, currency_class)
+    WHERE month(from_date) IN (2, 3) AND difference <> 0"""
+
+_STORED_AMOUNTS = f"""
+    SELECT 'balance' AS level, on_date, account_rk, NULL::VARCHAR AS ledger_account,
+           NULL::VARCHAR AS characteristic, 'balance_out_rub' AS measure, balance_out_rub AS amount
+    FROM {balance_mart("2018-03-31")}
+    UNION ALL
+    SELECT 'report', from_date, NULL, ledger_account, characteristic, measure, amount
+    FROM ({TRIAL_BALANCE_QUARTER})
+    UNPIVOT INCLUDE NULLS (amount FOR measure IN (COLUMNS('_(rub|val|total)$')))"""
+
+RATE_CORRECTION_BALANCES = f"""
+    SELECT * EXCLUDE (amount, is_new), max(amount) FILTER (NOT is_new) AS old_value,
+           max(amount) FILTER (is_new) AS new_value
+    FROM (SELECT *, false AS is_new FROM ({_STORED_AMOUNTS})
+          UNION ALL
+          SELECT *, true
+          FROM ({with_tables(_STORED_AMOUNTS, md_exchange_rate_d=EXCHANGE_RATE_UPSERT)}))
+    GROUP BY ALL HAVING old_value IS DISTINCT FROM new_value"""
+
 TRIAL_BALANCE_LEGACY = _report(f"""
     {_versions_with_balances("2018-01-31")}
     LEFT JOIN (SELECT ledger_account::VARCHAR AS ledger_account, chapter FROM md_ledger_account_s)
