@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +14,9 @@ from ledgerflow import schemas
 from ledgerflow.jobs import (
     daily_marts,
     detail_load,
+    encoding_check,
     loan_mart,
+    maintenance,
     month_end,
     report,
     report_transfer,
@@ -26,7 +28,7 @@ from ledgerflow.plans.extracts import FEEDS
 from ledgerflow.queries.catalog import ready_made_queries
 from ledgerflow.session import build_session
 from ledgerflow.sources.layers import DetailLayer, LoanSources, SourceFolder
-from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.sources.warehouse import RETENTION, Warehouse
 from ledgerflow.streaming import balance_files, loan_holidays, postings, run_alerts
 from ledgerflow.streaming.batches import watch_folder
 
@@ -34,7 +36,30 @@ Handler = Callable[[Warehouse, Namespace], object]
 
 STREAMS = ("turnover", "balances", "arrivals", "balance-files", "run-alerts", "loan-mart")
 
+PREVIEW_ROWS = 50
+
+_FEED_NAMES = [feed.name for feed in FEEDS]
+_TABLES = {
+    table.name: table
+    for table in (
+        *schemas.DETAIL_TABLES,
+        *schemas.LOAN_TABLES,
+        *(schemas.TURNOVER_MART, schemas.BALANCE_MART, schemas.LOAN_MART, schemas.LOAD_LOG),
+        *(schemas.REPORT, schemas.REPORT_COPY, schemas.QUARANTINE, balance_files.STREAM_QUARANTINE),
+        *(postings.CURRENT_BALANCES, loan_holidays.ARRIVED_HOLIDAYS, run_alerts.ALERTS),
+    )
+}
+
 _ARGUMENTS = {
+    "file": {"help": "one ';'-separated file of any name"},
+    "feed": {"choices": _FEED_NAMES},
+    "table": {"choices": sorted(_TABLES), "metavar": "table"},
+    "--feed": {"choices": _FEED_NAMES, "action": "append", "help": "load only this; repeatable"},
+    "--retention": {
+        "type": lambda hours: timedelta(hours=float(hours)),
+        "default": RETENTION,
+        "help": "hours for which replaced files are kept",
+    },
     "source": {"help": "a folder of <table>.parquet files"},
     "input": {"help": "the folder with the delivered files"},
     "day": {"type": date.fromisoformat, "help": "a date such as 2018-01-31"},
@@ -44,19 +69,26 @@ _ARGUMENTS = {
     "--since": {"type": datetime.fromisoformat, "required": True, "help": "time of the last fill"},
     "--as-of": {"type": date.fromisoformat, "help": "by default today"},
     "--opening": {"type": date.fromisoformat, "help": "the day of the opening source balances"},
-    "--output": {"help": "the folder for exports; by default <warehouse>/exports"},
+    "--output": {"help": "the folder for exports, or a new one for all rows of a result"},
     "--resume": {"action": "store_true", "help": "keep the days that are already finished"},
     "--once": {"action": "store_true", "help": "stop when the waiting files are processed"},
 }
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
+_FAILURES: dict[str, str | None] = {}
+_IS_REFUSED = f"status = '{schemas.FAILED}'"
+
 
+def _command(
+    name: str, *arguments: str, fails_if: str | None = None
+) -> Callable[[Handler], Handler]:
+    """Register a command that takes the warehouse's folder and then the given arguments.
 
-def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
-    """Register a command that takes the warehouse's folder and then the given arguments."""
+    It exits with an error if any row of its result meets the SQL condition ``fails_if``.
+    """
 
     def register(handler: Handler) -> Handler:
-        _COMMANDS[name] = handler, arguments
+        _COMMANDS[name], _FAILURES[name] = (handler, arguments), fails_if
         return handler
 
     return register
@@ -66,17 +98,27 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
 def _init(warehouse: Warehouse, args: Namespace) -> str:
     """Start a warehouse from those detail and loan tables that a folder holds."""
     source = SourceFolder(warehouse.spark, args.source)
-    known = [*(feed.table for feed in FEEDS), schemas.DEALS, schemas.HOLIDAYS, schemas.PRODUCTS]
+    known = (*schemas.DETAIL_TABLES, *schemas.LOAN_TABLES)
     return f"{sum(detail_load.copy_tables(warehouse, source, filter(source.has, known)))} rows"
 
 
-@_command("load", "input")
+@_command("check-files", "input", "--output", fails_if=_IS_REFUSED)
+def _check_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Check that every delivered file is UTF-8."""
+    return encoding_check.check_encodings(warehouse, args.input).orderBy("status", "file_name")
+
+
+@_command("load", "input", "--feed")
 def _load(warehouse: Warehouse, args: Namespace) -> str:
-    """Load the six CSV feeds into the detail layer."""
-    return "\n".join(
-        f"{load.feed.name}: {load.rows_accepted} lines accepted, {load.rows_rejected} rejected"
-        for load in detail_load.load_detail_layer(warehouse, args.input)
-    )
+    """Load the six CSV feeds, or some of them, into the detail layer."""
+    feeds = [feed for feed in FEEDS if feed.name in (args.feed or _FEED_NAMES)]
+    return "\n".join(map(str, detail_load.load_detail_layer(warehouse, args.input, feeds)))
+
+
+@_command("load-file", "file", "feed")
+def _load_file(warehouse: Warehouse, args: Namespace) -> str:
+    """Load one file into one table of the detail layer."""
+    return str(detail_load.load_file(warehouse, args.file, args.feed))
 
 
 @_command("seed", "day")
@@ -109,17 +151,18 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> str:
     return f"{daily_marts.backfill(warehouse, detail, period)} balance rows"
 
 
-@_command("restate", "first", "last", "--since")
+@_command("restate", "first", "last", "--since", "--output")
 def _restate(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Restate a filled period for the postings received since."""
     detail, period = _period_of_detail(warehouse, args)
     return restatements.restate_late_postings(warehouse, detail, period, args.since)
 
 
-@_command("correct-rates", "input")
+@_command("correct-rates", "input", "--output")
 def _correct_rates(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Load corrected exchange rates and restate the affected days of both marts."""
-    return restatements.correct_rates(warehouse, warehouse.read(schemas.ACCOUNTS), args.input)
+    """Load corrected exchange rates and restate the affected days of marts and reports."""
+    detail = DetailLayer.read(warehouse, Period.day(date.today()))
+    return restatements.correct_rates(warehouse, detail, args.input)
 
 
 @_command("report", "day")
@@ -135,10 +178,10 @@ def _export(warehouse: Warehouse, args: Namespace) -> str:
     return report_transfer.export_report(warehouse, args.output)
 
 
-@_command("import", "input")
+@_command("import", "input", "--output", fails_if=_IS_REFUSED)
 def _import(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Import report files into the copy of the report table, each whole or not at all."""
-    return report_transfer.import_reports(warehouse, args.input).orderBy("file_id")
+    return report_transfer.import_reports(warehouse, args.input).orderBy("status", "file_id")
 
 
 @_command("import-export", "input")
@@ -173,13 +216,27 @@ def _loan_swap(warehouse: Warehouse, _: Namespace) -> str:
     return "swapped"
 
 
-@_command("runs")
+@_command("loan-check", "--as-of", "--output", fails_if="stale")
+def _loan_check(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Compare the stored loan-holiday mart with its sources, and fail if it is stale."""
+    return loan_mart.check_loan_mart(warehouse, LoanSources.read(warehouse), args.as_of)
+
+
+@_command("maintain", "table", "--retention")
+def _maintain(warehouse: Warehouse, args: Namespace) -> str:
+    """Fold a table's change sets, merge its small files, and list its expired replaced files."""
+    done = maintenance.maintain_table(warehouse, _TABLES[args.table], args.retention)
+    expired = (f"expired: {folder}" for folder in done.left_to_delete)
+    return "\n".join([f"{done.rows_rewritten} rows rewritten", *expired])
+
+
+@_command("runs", "--output")
 def _runs(warehouse: Warehouse, _: Namespace) -> DataFrame:
     """Show the latest runs in the warehouse's audit log."""
     return job_runs.runs(warehouse.audit.read()).orderBy("log_id", ascending=False)
 
 
-@_command("stream", "job", "input", "--as-of", "--opening", "--once")
+@_command("stream", "job", "input", "--as-of", "--opening", "--once", "--retention")
 def _stream(warehouse: Warehouse, args: Namespace) -> str:
     """Keep a table current from the files that land in a folder."""
     trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}
@@ -196,20 +253,18 @@ def _streaming_job(warehouse: Warehouse, args: Namespace) -> DataStreamWriter:
         log = watch_folder(spark, args.input, schemas.ETL_LOGS)
         return run_alerts.RunAlerts(warehouse).watch(log)
     if args.job == "loan-mart":
-        deals, products = warehouse.read(schemas.DEALS), warehouse.read(schemas.PRODUCTS)
         holidays = watch_folder(spark, args.input, schemas.HOLIDAYS)
-        return loan_holidays.keep_loan_mart_current(warehouse, deals, products, as_of, holidays)
+        return loan_holidays.keep_loan_mart_current(warehouse, warehouse, as_of, holidays)
 
     arriving = watch_folder(spark, args.input, schemas.POSTINGS)
     if args.job == "arrivals":
         return postings.track_arrivals(warehouse, arriving)
-    detail = DetailLayer.read(warehouse)
     if args.job == "turnover":
-        return postings.keep_turnover_current(warehouse, detail, arriving)
+        return postings.keep_turnover_current(warehouse, warehouse, arriving)
     if not (args.opening and args.as_of):
         raise SystemExit("the balances stream needs --opening and --as-of")
     period = Period(args.opening + ONE_DAY, args.as_of)
-    return postings.keep_balances_current(warehouse, detail, period, arriving)
+    return postings.keep_balances_current(warehouse, warehouse, period, arriving)
 
 
 def _period_of_detail(warehouse: Warehouse, args: Namespace) -> tuple[DetailLayer, Period]:
@@ -239,20 +294,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its result."""
     args = build_parser().parse_args(argv)
     result = _run(args)
-    if isinstance(result, DataFrame):
-        result.show(50, truncate=False)
-    else:
+    if not isinstance(result, DataFrame):
         print(result)
+    elif output := getattr(args, "output", None):
+        result.write.parquet(output)
+        print(output)
+    else:
+        result.show(PREVIEW_ROWS, truncate=False)
+    if (failure := _FAILURES.get(args.command)) and (count := result.where(failure).count()):
+        raise SystemExit(f"{count} with {failure}")
 
 
 def _run(args: Namespace) -> object:
     if args.command == "queries":
         return "\n".join(f"{name}: {query.__doc__}" for name, query in ready_made_queries().items())
     spark = build_session(args.master)
-    if args.command != "query":
-        handler, _ = _COMMANDS[args.command]
-        return handler(Warehouse(spark, args.warehouse), args)
-    rows = ready_made_queries()[args.name](spark, args.source)
-    if args.output:
-        rows.write.parquet(args.output)
-    return args.output or rows
+    if args.command == "query":
+        return ready_made_queries()[args.name](spark, args.source)
+    handler, _ = _COMMANDS[args.command]
+    return handler(Warehouse(spark, args.warehouse, getattr(args, "retention", RETENTION)), args)

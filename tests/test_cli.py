@@ -34,7 +34,9 @@ def test_a_month_step_by_step(run, tmp_path):
     export = run("export", "--output", tmp_path / "out")
     assert Path(export, "2020-01.csv").exists()
     assert run("import-export", export) == "3 rows"
-    assert "key_exists" in run("import", export)
+    with pytest.raises(SystemExit, match="1 with status = 'FAILED'"):
+        run("import", export, "--output", tmp_path / "verdicts")
+    assert pq.read_table(tmp_path / "verdicts")["reason"].to_pylist() == ["key_exists"]
     assert "fill_report" in run("runs")
 
 
@@ -42,7 +44,19 @@ def test_loan_mart_commands(run, awkward_folder):
     run("init", awkward_folder)
     assert run("loan-refresh", "--as-of", "2018-01-01").endswith(" rows")
     assert "new_count" in run("loan-candidate")
-    assert run("loan-swap") == "swapped"
+    with pytest.raises(SystemExit, match="stale"):
+        run("loan-check")
+    assert run("loan-swap").endswith("swapped")
+    assert "false" in run("loan-check")
+
+
+def test_single_feeds_and_files_are_checked_loaded_and_maintained(run, tmp_path):
+    folder = write_files(tmp_path / "in", example_bank.EXTRACTS)
+    assert run("check-files", folder).count("SUCCESS") == 6
+    loaded = "ft_posting_f: 4 lines accepted, 0 rejected"
+    assert run("load", folder, "--feed", "ft_posting_f") == loaded
+    assert run("load-file", f"{folder}/ft_posting_f.csv", "ft_posting_f") == loaded
+    assert run("maintain", "ft_posting_f", "--retention", "0") == "0 rows rewritten"
 
 
 def test_a_stream_can_run_until_the_waiting_files_are_done(run, tmp_path):
