@@ -89,7 +89,7 @@ class RunAlerts:
 
     def _seen_since(self, first_day: date) -> DataFrame:
         seen = self.warehouse.table(SEEN_ENTRIES)
-        return seen.read(day for day in seen.days() if day >= first_day)
+        return seen.read([day for day in seen.days() if day >= first_day])
 
     def _record(self, verdicts: DataFrame, first_day: date) -> int:
         standing = self.current().where(f"start_time >= TIMESTAMP_NTZ'{first_day} 00:00:00'")
