@@ -59,19 +59,15 @@ class JaccardJoin:
         texts = self._documents.rows.select(
             "row_key", F.col("doc_id").cast("long"), readable().alias("text")
         )
-        sets, shared = partition_vertically(texts, width, fragments, slice_entries)
+        sets, segments = partition_vertically(texts, width, fragments, slice_entries)
         self._members = store(_with_representatives(sets))
         self._distinct_sets = self._members.where("row_key = representative")
         if not self._documents.ids_are_keys:
             self._distinct_sets = self._distinct_sets.distinct()
-        self._prefixes = store(self._prefix_tokens(shared))
-        self._segments = store(
-            shared.repartition("row_key")
-            .groupBy("row_key", "fragment")
-            .agg(F.expr("flatten(collect_list(ngrams)) AS ngrams"))
-            .join(self._prefixes.select("row_key").distinct(), "row_key")
-        )
-        release(shared)
+        self._prefixes = store(self._prefix_tokens(segments))
+        candidates = self._prefixes.select("row_key").distinct()
+        self._segments = store(segments.drop("tokens").join(candidates, "row_key"))
+        release(segments)
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size`` in rows.
@@ -122,12 +118,13 @@ class JaccardJoin:
             labels = label_components(self._linked(pairs).select(ends).union(labels))
         return store(_with_component(self._members.drop("parity"), "representative", labels))
 
-    def _prefix_tokens(self, shared: DataFrame) -> DataFrame:
+    def _prefix_tokens(self, segments: DataFrame) -> DataFrame:
         """The tokens at which a link can begin, each with the size of the largest partner."""
         commonest_first = Window.partitionBy("row_key").orderBy(F.desc("token"))
         max_partner = f"remaining * {self._whole + self._part} DIV {self._part} - size"
         return (
-            shared.selectExpr("row_key", "inline(tokens)")
+            segments.repartition("row_key")
+            .selectExpr("row_key", "inline(tokens)")
             .groupBy("row_key", "token")
             .agg(F.sum("weight").alias("weight"))
             .withColumn("remaining", F.sum("weight").over(commonest_first))

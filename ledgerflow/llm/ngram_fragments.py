@@ -47,7 +47,11 @@ _PROFILES = """
 _CUTS = pa.schema(
     {"slice": pa.int32(), "row_keys": pa.binary(), "counts": pa.binary(), "ngrams": pa.binary()}
 )
-_SHARED = """
+_SHARED = pa.schema(
+    {"bucket": pa.int32(), "fragment": pa.int32()}
+    | dict.fromkeys(["row_keys", "numbers", "tokens"], pa.binary())
+)
+_SEGMENTS = """
     row_key long, fragment int, ngrams array<long>,
     tokens array<struct<token: long, weight: long>>"""
 
@@ -58,8 +62,9 @@ def partition_vertically(
     """From rows of ``row_key``, ``doc_id`` and non-null ``text``, two stored tables.
 
     The first describes each row's set: its ``size``, ``digest`` and ``parity``. The second has a
-    row for each key and slice with shared n-grams: the ``fragment``, numbers that stand for the
-    ``ngrams``, and their ``tokens``, each with the number of n-grams as its weight.
+    segment for each key and ``fragment`` with shared n-grams: numbers that stand for the
+    ``ngrams``, and their ``tokens``, each with the number of n-grams as its weight. Both shuffles,
+    to the slices and back to the documents, move packed arrays instead of single n-grams.
     """
     spark = texts.sparkSession
     profiles, entries = store_measured(
@@ -69,13 +74,16 @@ def partition_vertically(
     slices = per_fragment * fragments
     hot = _hot_ngrams(profiles, least_frequency=entries / slices / 8)
     slicing = spark.sparkContext.broadcast(_Slicing(width, fragments, per_fragment, *hot))
-    shared = (
+    segments = (
         texts.mapInArrow(lambda batches: slicing.value.cut(batches), from_arrow_schema(_CUTS))
         .repartitionById(slices, "slice")
         .groupBy("slice")
-        .applyInArrow(lambda cuts: slicing.value.shared_ngrams(cuts), _SHARED)
+        .applyInArrow(lambda cuts: slicing.value.shared_ngrams(cuts), from_arrow_schema(_SHARED))
+        .repartitionById(slices, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_segments, _SEGMENTS)
     )
-    return profiles.selectExpr("inline(sets)"), store(shared)
+    return profiles.selectExpr("inline(sets)"), store(segments)
 
 
 @dataclass(frozen=True)
@@ -95,7 +103,7 @@ class _Slicing:
         """One row for each block of texts and slice, with the n-grams that fall into it."""
         for block, ngrams, offsets in _ngram_sets(batches, self.width):
             owners = np.repeat(block["row_key"].to_numpy(), np.diff(offsets))
-            slices = (ngrams >> 32) * (self.fragments * self.per_fragment) >> 32
+            slices = self._range_of(ngrams)
             hot = np.flatnonzero(self._hot_places(ngrams) >= 0)
             slices[hot] -= slices[hot] % self.per_fragment
             slices[hot] += scrambled(owners[hot]) % self.per_fragment
@@ -111,26 +119,17 @@ class _Slicing:
             yield arrays.batch_of(rows, _CUTS)
 
     def shared_ngrams(self, cuts: pa.Table) -> pa.Table:
-        """From all rows of one slice, each document's n-grams that are not its alone."""
+        """From all rows of one slice, its shared n-grams, in one row per bucket of documents."""
         number = cuts["slice"][0].as_py()
-        owners, numbers, tokens = self._shared_entries(cuts, number)
-        order = np.lexsort((numbers, tokens, owners))
+        owners, numbers, _ = entries = self._shared_entries(cuts, number)
+        order = np.argsort(scrambled(owners), kind="stable")
         # Repeated rows share a key, and their n-grams must count once.
         order = order[arrays.run_starts(owners[order], numbers[order])]
-        owners, numbers, tokens = owners[order], numbers[order], tokens[order]
-
-        token_starts = arrays.run_starts(owners, tokens)
-        weights = np.diff(token_starts, append=len(owners))
-        weighted = pa.StructArray.from_arrays([tokens[token_starts], weights], ["token", "weight"])
-        offsets = np.append(arrays.run_starts(owners), len(owners))
-        return pa.table(
-            {
-                "row_key": owners[offsets[:-1]],
-                "fragment": np.full(len(offsets) - 1, number // self.per_fragment, np.int32),
-                "ngrams": arrays.lists_of(numbers, offsets),
-                "tokens": arrays.lists_of(weighted, token_starts.searchsorted(offsets)),
-            }
-        )
+        buckets, rows = self._range_of(scrambled(owners[order])), []
+        for start, stop in pairwise([*arrays.run_starts(buckets), len(order)]):
+            packed = (arrays.pack(column[order[start:stop]], np.int64) for column in entries)
+            rows.append((int(buckets[start]), number // self.per_fragment, *packed))
+        return pa.table(arrays.batch_of(rows, _SHARED))
 
     def _shared_entries(self, cuts: pa.Table, slice_number: int) -> tuple[np.ndarray, ...]:
         """The owner, the n-gram's number and its token for each occurrence of a shared n-gram."""
@@ -154,11 +153,40 @@ class _Slicing:
         tokens[places >= 0] = self.hot_tokens[places[places >= 0]]
         return owners, np.repeat(numbers, frequencies), np.repeat(tokens, frequencies)
 
+    def _range_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of as many equal ranges as there are slices holds each hash."""
+        return (hashes >> 32) * (self.fragments * self.per_fragment) >> 32
+
     def _hot_places(self, ngrams: np.ndarray) -> np.ndarray:
         """Each n-gram's place among the hot ones, or -1."""
         return pc.index_in(ngrams, pa.array(self.hot_ngrams)).fill_null(-1).to_numpy()
 
 
+def _segments(shared: pa.Table) -> pa.Table:
+    """From what all slices say of one bucket of documents, their segments."""
+    owners, numbers, tokens = (
+        [arrays.unpack(packed, np.int64) for packed in shared[name].to_pylist()]
+        for name in ("row_keys", "numbers", "tokens")
+    )
+    fragments = np.repeat(shared["fragment"].to_numpy(), list(map(len, owners)))
+    owners, numbers, tokens = map(np.concatenate, (owners, numbers, tokens))
+    order = np.lexsort((tokens, fragments, owners))
+    owners, fragments, tokens = owners[order], fragments[order], tokens[order]
+
+    token_starts = arrays.run_starts(owners, fragments, tokens)
+    weights = np.diff(token_starts, append=len(owners))
+    weighted = pa.StructArray.from_arrays([tokens[token_starts], weights], ["token", "weight"])
+    offsets = np.append(arrays.run_starts(owners, fragments), len(owners))
+    return pa.table(
+        {
+            "row_key": owners[offsets[:-1]],
+            "fragment": fragments[offsets[:-1]],
+            "ngrams": arrays.lists_of(numbers[order], offsets),
+            "tokens": arrays.lists_of(weighted, token_starts.searchsorted(offsets)),
+        }
+    )
+
+
 def _hot_ngrams(profiles: DataFrame, least_frequency: float) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that would overfill a slice, and their tokens."""
     hot = (
