@@ -9,6 +9,7 @@ Every function takes column names or SQL expressions as text.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -81,16 +82,13 @@ def parse_value(cell: str, sql_type: str, dialect: Dialect) -> Column:
 
     Spaces around a date or a number don't count. Text is never trimmed.
     """
-    if sql_type == "string":
-        return F.expr(cell)
-    text = f"trim({cell})"
-    if sql_type == "date":
-        spelled = _as_iso_date(text, dialect)
-    elif sql_type.startswith("decimal"):
-        spelled = _as_decimal(text, dialect)
-    else:
-        spelled = f"IF({_matches(text, '-?[0-9]++')}, {text}, NULL)"
-    return F.expr(f"try_cast({spelled} AS {sql_type})")
+    return F.expr(_parsed(cell, sql_type, dialect))
+
+
+def parse_values(cells: Iterable[str], sql_type: str, dialect: Dialect) -> Column:
+    """Several cells of one type as an array of values, in a plan no larger than that for one."""
+    parsed = _parsed("cell", sql_type, dialect)
+    return F.expr(f"transform(array({', '.join(cells)}), cell -> {parsed})")
 
 
 def date_format_of(cell: str, dialect: Dialect) -> Column:
@@ -114,6 +112,19 @@ def format_cell(field: Field, dialect: Dialect) -> Column:
     return F.expr(f"IF({name} IS NULL, '', {text})")
 
 
+def _parsed(cell: str, sql_type: str, dialect: Dialect) -> str:
+    if sql_type == "string":
+        return cell
+    text = f"trim({cell})"
+    if sql_type == "date":
+        spelled = _as_iso_date(text, dialect)
+    elif sql_type.startswith("decimal"):
+        spelled = _as_decimal(text, dialect)
+    else:
+        spelled = f"IF({_matches(text, '-?[0-9]++')}, {text}, NULL)"
+    return f"try_cast({spelled} AS {sql_type})"
+
+
 def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 

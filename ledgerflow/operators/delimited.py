@@ -7,17 +7,22 @@ its data lines are all others that are not empty.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.cells import Dialect, parse_value, split_cells
+from ledgerflow.functions.cells import Dialect, parse_value, parse_values, split_cells
 from ledgerflow.functions.constraints import any_of
 from ledgerflow.operators.joins import salted_join
 from ledgerflow.schemas import Field
 
 IS_DATA_LINE = "line_no != 1 AND line_text != ''"
 
+# More fields of one type are parsed in a loop, as their code would take seconds to compile.
+_MAX_UNROLLED_FIELDS = 4
+
 
 def headers(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """The header ``names`` of each file that has a line 1; null if its quoting is broken."""
@@ -70,9 +75,16 @@ def read_cells(
 
 def parse_cells(cells: DataFrame, fields: Iterable[Field], dialect: Dialect) -> DataFrame:
     """Add each field's typed value under its own name; null where its cell does not parse."""
-    return cells.withColumns(
-        {f.name: parse_value(f"{f.name}_text", f.type, dialect) for f in fields}
-    )
+    values = {}
+    for sql_type, group in groupby(sorted(fields, key=attrgetter("type")), attrgetter("type")):
+        texts = {field.name: f"{field.name}_text" for field in group}
+        if sql_type == "string" or len(texts) <= _MAX_UNROLLED_FIELDS:
+            values |= {name: parse_value(text, sql_type, dialect) for name, text in texts.items()}
+        else:
+            array = f"{min(texts)}_and_alike"
+            cells = cells.withColumn(array, parse_values(texts.values(), sql_type, dialect))
+            values |= {name: F.expr(f"{array}[{place}]") for place, name in enumerate(texts)}
+    return cells.withColumns(values)
 
 
 def unparsed(fields: Iterable[Field]) -> Column:

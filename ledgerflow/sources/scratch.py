@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.sources.locations import Location, WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _made_in_scope: ContextVar[list[WorkFolder]] = ContextVar("scratch folders")
 _table_folders: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
@@ -54,7 +55,7 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.mode("append").options(**options).parquet(str(folder))
+    rows.write.mode("append").options(**NO_SUCCESS_MARKER, **options).parquet(str(folder))
     stored = spark.read.schema(rows.schema).parquet(str(folder))
     _table_folders[stored] = folder
     return stored

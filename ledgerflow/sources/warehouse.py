@@ -31,6 +31,7 @@ from ledgerflow.periods import Period
 from ledgerflow.schemas import Field, Table
 from ledgerflow.sources.audit import AuditLog, utc_now
 from ledgerflow.sources.locations import RUN_ID, Location, WorkFolder
+from ledgerflow.sources.scratch import NO_SUCCESS_MARKER
 
 RETENTION = timedelta(hours=1)
 
@@ -39,10 +40,7 @@ MAX_CHANGE_SETS = 64
 
 _CHANGES, _RECEIPT = "_changes", "_receipt"
 _STAMP = "%Y%m%d_%H%M%S_%f"
-_FILE_OPTIONS = {
-    "mapreduce.output.basename": f"part-{RUN_ID}",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
+_FILE_OPTIONS = {"mapreduce.output.basename": f"part-{RUN_ID}", **NO_SUCCESS_MARKER}
 
 
 class ConstraintError(ValueError):
