@@ -28,9 +28,9 @@ def fill_turnover(warehouse: Warehouse, detail: DetailLayer, period: Period | No
         filled = period or posting_period(detail.postings)
         turnover, days = daily_turnover(detail, filled), period.days() if period else None
         staged = warehouse.table(TURNOVER_MART).stage(turnover, days, keys_are_unique=True)
-        # A whole mart is also filled for the idle days of every month that has postings.
+        # A whole mart is also filled for the idle days between postings, in months that have any.
         months = {Period.month_of(day) for day in filled.in_use or ()}
-        idle = (day for month in months for day in month.days() if day <= filled.last)
+        idle = (d for month in months for d in month.days() if filled.first < d < filled.last)
         run.rows = staged.covering(() if period else idle).publish()
     return run.rows
 
