@@ -78,6 +78,25 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sort_in_place(keys: np.ndarray) -> np.ndarray:
+    """Sort non-negative 64-bit integers, and return where each came from.
+
+    If their places fit into spare bits, this is a plain sort, several times faster than argsort.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        keys[:] = keys[order]
+        return order
+    order = np.arange(len(keys))
+    keys <<= bits
+    keys |= order
+    keys.sort()
+    np.bitwise_and(keys, 2**bits - 1, out=order)
+    keys >>= bits
+    return order
+
+
 def pack(values: np.ndarray, dtype: type = np.int32) -> bytes:
     """Compress integers for a shuffle. Bytes of equal significance go together, to pack tighter."""
     planes = np.ascontiguousarray(values, dtype).view(np.uint8).reshape(-1, dtype().itemsize).T

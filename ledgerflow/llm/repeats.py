@@ -17,7 +17,7 @@ them apart, until a seed is the whole window. Hashes only route text; bytes deci
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import chain, groupby, repeat
 from typing import NamedTuple
@@ -75,7 +75,7 @@ def remove_repeats(
     texts = KeyedDocuments.of(documents).rows.selectExpr(
         "row_key", "doc_id", "binary(coalesce(text, '')) AS data"
     )
-    spans = _merged(_repeated_spans(texts, min_bytes, index_bytes), "row_key")
+    spans = _merged(_repeated_spans(texts, min_bytes, index_bytes), ["row_key"])
     lists = spans.groupBy("row_key").agg(
         F.expr("sort_array(collect_list(struct(start, stop))) AS spans")
     )
@@ -134,7 +134,9 @@ def _segments(pieces: DataFrame, width: int, seeds: int) -> DataFrame:
         .where("is_shared")
     )
     piece = ["row_key", "offset"]
-    routed = _merged(salted_join(anchors, homes, ["anchor"]).repartition(*piece), *piece, "home")
+    routed = salted_join(anchors, homes, ["anchor"])
+    # Runs whose texts overlap travel as one if only unique windows lie between them.
+    routed = _merged(routed, piece, bridging=width, alike=["home"])
     segments = store(
         routed.join(pieces, piece)
         .selectExpr(
@@ -168,16 +170,21 @@ def _searched(segments: DataFrame, width: int, index_bytes: int) -> DataFrame:
     )
 
 
-def _merged(spans: DataFrame, *key: str) -> DataFrame:
-    """Unite each key's ranges from ``start`` up to ``stop`` where they touch or overlap."""
-    in_order = Window.partitionBy(*key).orderBy("start", "stop")
+def _merged(
+    spans: DataFrame, key: list[str], bridging: int = 0, alike: Sequence[str] = ()
+) -> DataFrame:
+    """Unite a key's successive ranges that are ``alike`` and at most ``bridging`` apart."""
+    in_order = Window.partitionBy(key).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_break = F.col("start") > reached + bridging
+    for column in alike:
+        is_break |= F.col(column) != F.lag(column).over(in_order)
     return (
-        spans.withColumn("after_gap", F.col("start") > reached)
-        .withColumn("gaps", F.count_if("after_gap").over(in_order))
-        .groupBy(*key, "gaps")
+        spans.withColumn("is_break", is_break)
+        .withColumn("breaks", F.count_if("is_break").over(in_order))
+        .groupBy(*key, *alike, "breaks")
         .agg(F.expr("min(start) AS start"), F.expr("max(stop) AS stop"))
-        .drop("gaps")
+        .drop("breaks")
     )
 
 

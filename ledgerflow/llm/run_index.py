@@ -10,7 +10,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from ledgerflow.llm.arrays import offsets_of, run_starts
+from ledgerflow.llm.arrays import offsets_of, run_starts, sort_in_place
+
+# For each bit of a word, the mask of the bits below it.
+_BELOW = np.array([2**bit - 1 for bit in range(64)], np.uint64)
 
 
 class RunLengthIndex:
@@ -37,6 +40,11 @@ class RunLengthIndex:
         run_lengths = self._last_rows - self._first_rows + 1
         self._shifts = -self._first_rows
         self._shifts[self._by_symbol] += offsets_of(run_lengths[self._by_symbol])[:-1]
+        # One bit per row marks the ends of runs. Counting the marks before a row gives its run.
+        is_last = np.zeros((len(transform) // 64 + 1) * 64, bool)
+        is_last[self._last_rows] = True
+        self._marks = np.packbits(is_last, bitorder="little").view("<u8")
+        self._marks_before = offsets_of(np.bitwise_count(self._marks))
 
     @property
     def run_count(self) -> int:
@@ -51,7 +59,8 @@ class RunLengthIndex:
         preceded by the same symbol and its match grows by one. At the end of a run the match
         starts afresh with the sample of the nearest run of that symbol.
         """
-        fresh_above, fresh_below = self._matches_between_runs(limit)
+        fresh = self._matches_between_runs(limit)
+        runs = np.stack([self._first_rows, self._last_rows, self._shifts, *fresh], 1, dtype="i4")
         smaller, greater = np.zeros((2, len(self._text)), np.int32)
         # The row of string i's end marker is i. Longest first, so that finished ones drop off.
         rows = np.argsort(-self.lengths)
@@ -59,13 +68,17 @@ class RunLengthIndex:
         above, below = np.zeros((2, len(rows)), np.int32)
         for active in np.searchsorted(-self.lengths[rows], -np.arange(self.lengths.max())).tolist():
             rows, positions = rows[:active], positions[:active] - 1
-            runs = self._last_rows.searchsorted(rows)
-            above = np.where(rows == self._first_rows[runs], fresh_above[runs], above[:active] + 1)
-            below = np.where(rows == self._last_rows[runs], fresh_below[runs], below[:active] + 1)
+            first, last, shift, fresh_above, fresh_below = runs.take(self._run_of(rows), 0).T
+            above = np.where(rows == first, fresh_above, above[:active] + 1)
+            below = np.where(rows == last, fresh_below, below[:active] + 1)
             smaller[positions], greater[positions] = above, below
-            rows = rows + self._shifts[runs]
+            rows = rows + shift
         return np.minimum(smaller, limit), np.minimum(greater, limit)
 
+    def _run_of(self, rows: np.ndarray) -> np.ndarray:
+        words = rows >> 6
+        return self._marks_before[words] + np.bitwise_count(self._marks[words] & _BELOW[rows & 63])
+
     def _matches_between_runs(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
         """The matches of each run's first and last row with their neighbours after a step back."""
         earlier, later = self._by_symbol[:-1], self._by_symbol[1:]
@@ -85,17 +98,18 @@ class RunLengthIndex:
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes of symbols that end in a unique one, by ever longer prefixes."""
-    ranks, sorted_length = text.astype(np.int64), 1
+    ranks, sorted_length = text.astype(np.int32), 1
+    keys, numbers = np.empty(len(text), np.int64), np.zeros_like(ranks)
     while True:
         bits = max(int(ranks.max()).bit_length(), 1)
-        keys, parts = ranks.copy(), 63 // bits
+        keys[:], parts = ranks, max((63 - len(text).bit_length()) // bits, 2)
         for part in range(1, parts):
             following = ranks[part * sorted_length :]
             keys <<= bits
             keys[: len(following)] |= following
-        order = np.argsort(keys)
-        keys = keys[order]
-        ranks[order] = offsets_of(keys[1:] != keys[:-1])
-        if ranks[order[-1]] == len(text) - 1:
+        order = sort_in_place(keys)
+        np.cumsum(keys[1:] != keys[:-1], out=numbers[1:])
+        if numbers[-1] == len(text) - 1:
             return order
+        ranks[order] = numbers
         sorted_length *= parts
