@@ -13,6 +13,8 @@ so text is dealt out in a way that makes equal windows meet:
 A home too large for one index is split into shards. Each marks its own repeats and passes on one
 copy of every distinct window. These go through the same steps with longer seeds, which tell more of
 them apart, until a seed is the whole window. Hashes only route text; bytes decide every match.
+
+The corpus is bucketed once, so that neither cutting out segments nor removing spans moves it again.
 """
 
 from __future__ import annotations
@@ -31,8 +33,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgerflow.llm import arrays
 from ledgerflow.llm.documents import KeyedDocuments
 from ledgerflow.llm.run_index import RunLengthIndex
-from ledgerflow.llm.runtime import prepare_workers, store, store_measured
+from ledgerflow.llm.runtime import prepare_workers, store, store_bucketed, store_measured
 from ledgerflow.operators.joins import salted_join, union_all
+from ledgerflow.operators.skew import shuffle_partitions
 from ledgerflow.sources.scratch import release
 
 _WINDOWS_PER_PIECE = 3072
@@ -41,7 +44,7 @@ _HASHED_BYTES = 2**16
 # The base of the rolling hash: 2^64 divided by the golden ratio, which is odd.
 _BASE = 0x9E3779B97F4A7C15
 
-_ANCHORS = "row_key long, offset long, start long, stop long, anchor long, uses long"
+_ANCHORS = "key long, start long, stop long, anchor long, uses long"
 _FINDINGS = pa.schema(
     {"row_key": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "passed_on": pa.binary()}
 )
@@ -71,11 +74,13 @@ def remove_repeats(
     """
     if not 0 < 4 * min_bytes <= index_bytes:
         raise ValueError("min_bytes must be positive and at most a quarter of index_bytes")
-    prepare_workers(documents.sparkSession)
+    spark = documents.sparkSession
+    prepare_workers(spark)
     texts = KeyedDocuments.of(documents).rows.selectExpr(
         "row_key", "doc_id", "binary(coalesce(text, '')) AS data"
     )
-    spans = _merged(_repeated_spans(texts, min_bytes, index_bytes), ["row_key"])
+    texts = store_bucketed(texts.repartition(shuffle_partitions(spark), "row_key"), "row_key")
+    spans = _merged(_repeated_spans(texts, min_bytes, index_bytes), "row_key")
     lists = spans.groupBy("row_key").agg(
         F.expr("sort_array(collect_list(struct(start, stop))) AS spans")
     )
@@ -96,49 +101,48 @@ def remove_repeats(
 
 def _repeated_spans(texts: DataFrame, width: int, index_bytes: int) -> DataFrame:
     """Byte spans, possibly overlapping, that cover exactly the repeated windows."""
-    pieces = (
-        texts.where(f"length(data) >= {width}")
-        .selectExpr(
-            "*", f"explode(sequence(0L, length(data) - {width}, {_WINDOWS_PER_PIECE})) AS offset"
-        )
-        .selectExpr(
-            "row_key",
-            "offset",
-            f"substring(data, offset + 1, {_WINDOWS_PER_PIECE + width - 1}) AS data",
-        )
-    )
-    marked = []
+    texts, marked = texts.selectExpr("row_key AS key", "row_key", "0L AS offset", "data"), []
     for seeds in chain([3 * width // 4 + 1, width // 25 + 1], repeat(1)):
-        segments = _segments(pieces, width, seeds)
+        segments = _segments(texts, width, seeds)
+        searched = _searched(segments, width, index_bytes)
         findings, passed_on = store_measured(
-            _searched(segments, width, index_bytes), "count(passed_on)"
+            searched.withColumn("key", F.monotonically_increasing_id()), "count(passed_on)"
         )
         release(segments)
-        marked.append(findings.where("passed_on IS NULL").drop("passed_on"))
+        marked.append(findings.where("passed_on IS NULL").select("row_key", "start", "stop"))
         if not passed_on:
             break
-        pieces = findings.where("passed_on IS NOT NULL").selectExpr(
-            "row_key", "start AS offset", "passed_on AS data"
+        texts = findings.where("passed_on IS NOT NULL").selectExpr(
+            "key", "row_key", "start AS offset", "passed_on AS data"
         )
     return union_all(marked)
 
 
-def _segments(pieces: DataFrame, width: int, seeds: int) -> DataFrame:
-    """The stored text of all windows whose anchor is used twice, each segment with its home."""
+def _segments(texts: DataFrame, width: int, seeds: int) -> DataFrame:
+    """The stored text of all windows whose anchor is used twice, each segment with its home.
+
+    Each of ``texts`` has a ``key``, and lies at an ``offset`` of the document ``row_key``.
+    """
+    offsets = f"explode(sequence(0L, length(data) - {width}, {_WINDOWS_PER_PIECE})) AS offset"
+    piece = f"substring(data, offset + 1, {_WINDOWS_PER_PIECE + width - 1}) AS data"
+    pieces = (
+        texts.where(f"length(data) >= {width}")
+        .selectExpr("key", "data", offsets)
+        .selectExpr("key", "offset", piece)
+    )
     anchors = store(pieces.mapInArrow(partial(_anchors, width=width, seeds=seeds), _ANCHORS))
+    runs = anchors.selectExpr("*", f"start DIV {_WINDOWS_PER_PIECE} AS piece")
     # A seed that is the whole window is its own home, so that every shard passes on one window.
-    home = "min(xxhash64(row_key, offset))" if seeds > 1 else "min(anchor)"
+    home = "min(xxhash64(key, piece))" if seeds > 1 else "min(anchor)"
     homes = (
-        anchors.groupBy("anchor")
+        runs.groupBy("anchor")
         .agg(F.expr(f"{home} AS home"), F.expr("sum(uses) > 1 AS is_shared"))
         .where("is_shared")
     )
-    piece = ["row_key", "offset"]
-    routed = salted_join(anchors, homes, ["anchor"])
     # Runs whose texts overlap travel as one if only unique windows lie between them.
-    routed = _merged(routed, piece, bridging=width, alike=["home"])
+    routed = _merged(salted_join(runs, homes, ["anchor"]), "key", width, alike=["piece", "home"])
     segments = store(
-        routed.join(pieces, piece)
+        texts.join(routed, "key")
         .selectExpr(
             "home",
             "row_key",
@@ -170,9 +174,7 @@ def _searched(segments: DataFrame, width: int, index_bytes: int) -> DataFrame:
     )
 
 
-def _merged(
-    spans: DataFrame, key: list[str], bridging: int = 0, alike: Sequence[str] = ()
-) -> DataFrame:
+def _merged(spans: DataFrame, key: str, bridging: int = 0, alike: Sequence[str] = ()) -> DataFrame:
     """Unite a key's successive ranges that are ``alike`` and at most ``bridging`` apart."""
     in_order = Window.partitionBy(key).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -182,7 +184,7 @@ def _merged(
     return (
         spans.withColumn("is_break", is_break)
         .withColumn("breaks", F.count_if("is_break").over(in_order))
-        .groupBy(*key, *alike, "breaks")
+        .groupBy(key, *alike, "breaks")
         .agg(F.expr("min(start) AS start"), F.expr("max(stop) AS stop"))
         .drop("breaks")
     )
@@ -201,12 +203,12 @@ def _anchors(batches: Iterable[pa.RecordBatch], width: int, seeds: int) -> Itera
         starts, stops, pieces = cuts[:-1][inside], cuts[1:][inside], pieces[inside]
         # A run outlasts the seed that supplied its anchor only if the seed recurs within it.
         last_uses = np.flatnonzero(hashes[: len(least)] == least)
+        shifts = block["offset"].to_numpy()[pieces] - bounds[pieces]
         yield pa.record_batch(
             {
-                "row_key": block["row_key"].take(pieces),
-                "offset": block["offset"].take(pieces),
-                "start": starts - bounds[pieces],
-                "stop": stops - bounds[pieces],
+                "key": block["key"].take(pieces),
+                "start": starts + shifts,
+                "stop": stops + shifts,
                 "anchor": least[starts].view(np.int64),
                 "uses": 1 + last_uses.searchsorted(stops - 1) - last_uses.searchsorted(starts),
             }
