@@ -84,9 +84,10 @@ def remove_repeats(
     lists = spans.groupBy("row_key").agg(
         F.expr("sort_array(collect_list(struct(start, stop))) AS spans")
     )
-    between_spans = """zip_with(
-        array_prepend(spans.stop, 0L), array_append(spans.start, bigint(length(data))),
-        (start, stop) -> string(substring(data, start + 1, stop - start)))"""
+    # Bound to a variable, a text is taken from its row once and not once for every span.
+    between_spans = """transform(array(data), text -> zip_with(
+        array_prepend(spans.stop, 0L), array_append(spans.start, bigint(length(text))),
+        (start, stop) -> string(substring(text, start + 1, stop - start))))[0]"""
     return (
         texts.join(store(lists), "row_key", "left")
         .withColumn("spans", F.expr("coalesce(spans, array())"))
