@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -15,10 +16,11 @@ _UNSEEN = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template
     textarea title video""".split()
 )
-_BLOCKS = frozenset(
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav
-    ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
+    summary table tbody td tfoot th thead tr ul""".split()
 )
 
 # The start tags that end an element whose own end tag was left out.
@@ -34,13 +36,13 @@ _ENDED_BY = {
 
 # Tags, ARIA roles, and words in class names or ids that tell what an element is for.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
+_FURNITURE_WORDS = _FURNITURE_TAGS | frozenset(
     """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion disqus foot footer gdpr header login masthead menu menubar modal nav
-    navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond search share sharing side sidebar signup social sponsor sponsored subscribe tags
-    toolbar topbar widget""".split()
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    disclaimer discussion disqus foot gdpr login masthead menubar modal navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply respond responses search
+    share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar
+    widget""".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -48,6 +50,7 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 
 # How much text counts towards an element being the core, compared with that of its own blocks.
@@ -70,6 +73,15 @@ class Block(NamedTuple):
     in_article: bool = False
     in_content: bool = False
     in_core: bool = False
+    has_article: bool = False
+
+    @property
+    def prose(self) -> float:
+        """The characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
+
+_BLANK = Block("", "", 0.0, 0, 0)
 
 
 @dataclass(eq=False, slots=True)
@@ -83,7 +95,7 @@ class _Element:
     is_block: bool = True
     is_unseen: bool = False
     is_link: bool = False
-    in_article: bool = False
+    region: str | None = None
 
     @property
     def block(self) -> _Element:
@@ -91,58 +103,92 @@ class _Element:
         return self if self.is_block else self.outer
 
 
+class _Contents:
+    """What any element holds of a page's blocks, from running totals."""
+
+    def __init__(self, blocks: list[Block]) -> None:
+        self._prose = [0, *accumulate(block.prose for block in blocks)]
+        self._titles = [0, *accumulate(block.tag == "h1" for block in blocks)]
+
+    def share(self, element: _Element) -> float:
+        """The element's part of the page's running text."""
+        own = self._prose[element.end_block] - self._prose[element.first_block]
+        return own / (self._prose[-1] or 1)
+
+    def has_title(self, element: _Element) -> bool:
+        """Whether the element holds an ``h1``."""
+        return self._titles[element.end_block] > self._titles[element.first_block]
+
+
 def split_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space collapsed."""
     parser = _BlockParser()
-    # The standard parser fails on marked sections that it does not know; browsers skip them.
-    parser.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
+    # The standard parser fails on unknown marked sections and on huge numbers; browsers don't.
+    parser.feed(_ENDLESS_REFERENCE.sub("&#0", html.removeprefix("\ufeff").replace("<![", "<!-[")))
     parser.close()
-    blocks, owners = parser.blocks, parser.owners
+    blocks = parser.blocks
 
-    def inside(elements: list[_Element]) -> list[bool]:
+    def inside(elements: Iterable[_Element]) -> list[bool]:
         changes = [0] * (len(blocks) + 1)
         for element in elements:
             changes[element.first_block] += 1
             changes[element.end_block] -= 1
         return [depth > 0 for depth in accumulate(changes[:-1])]
 
-    prose = [len(block.text) * (1 - block.link_share) for block in blocks]
-    prose_before = [0, *accumulate(prose)]
-    titles_before = [0, *accumulate(block.tag == "h1" for block in blocks)]
+    in_furniture = inside(_furniture(parser.marked["furniture"], blocks))
+    rest = [_BLANK if hidden else block for block, hidden in zip(blocks, in_furniture, strict=True)]
+    articles = _articles(parser.marked, rest, parser.owners)
+    regions = articles, parser.marked["content"], _core(rest, parser.owners)
+    flags = zip(blocks, in_furniture, *map(inside, regions), strict=True)
+    return [Block(*block[:5], *own, bool(articles)) for block, *own in flags]
 
-    def wraps_page(element: _Element) -> bool:
-        """A form or a "sidebar-layout" around the title and most of the text is no furniture."""
-        first, end = element.first_block, element.end_block
-        has_most = 2 * (prose_before[end] - prose_before[first]) > prose_before[-1]
-        has_title = titles_before[end] > titles_before[first]
-        return element.tag not in _FURNITURE_TAGS - {"form"} and has_most and has_title
 
-    marked = {purpose: [] for purpose in ("furniture", "article", "content")}
-    for element in parser.marked:
-        if element.purpose != "furniture" or not wraps_page(element):
-            marked[element.purpose].append(element)
-    in_furniture = inside(marked["furniture"])
+def _furniture(named_so: list[_Element], blocks: list[Block]) -> Iterator[_Element]:
+    """A form or a "sidebar-layout" around the title and most of the text is no furniture."""
+    contents = _Contents(blocks)
+    for element in named_so:
+        wraps_page = contents.has_title(element) and contents.share(element) > 0.5
+        if element.tag in _FURNITURE_TAGS - {"form"} or not wraps_page:
+            yield element
 
+
+def _core(blocks: list[Block], owners: list[_Element]) -> list[_Element]:
+    """The element that holds the most running text, if there is any block."""
     titled = {owner.outer for owner in owners if owner.tag == "h1"}
     scores: Counter[_Element] = Counter()
-    for owner, chars, is_furniture in zip(owners, prose, in_furniture, strict=True):
+    for block, owner in zip(blocks, owners, strict=True):
         container = owner.outer or owner
-        if not is_furniture:
-            scores[container] += chars * (_BESIDE_TITLE if container in titled else 1)
-            scores[container.outer or container] += chars * _ONE_LEVEL_DOWN
-    core = [element for element, _ in scores.most_common(1)]
-    flags = zip(in_furniture, inside(marked["article"]), inside(marked["content"]), inside(core))
-    return [Block(*block[:5], *marks) for block, marks in zip(blocks, flags, strict=True)]
+        scores[container] += block.prose * (_BESIDE_TITLE if container in titled else 1)
+        scores[container.outer or container] += block.prose * _ONE_LEVEL_DOWN
+    return [element for element, _ in scores.most_common(1)]
+
+
+def _articles(
+    marked: dict[str, list[_Element]], blocks: list[Block], owners: list[_Element]
+) -> list[_Element]:
+    """The elements that the page itself declares as its article, with a title that precedes them.
+
+    Teasers and comments are marked up as articles too. So one with the title comes first, then any
+    with a quarter of the text, and only then the main region.
+    """
+    contents = _Contents(blocks)
+    for elements in (marked["article"], marked["main"]):
+        if titled := list(filter(contents.has_title, elements)):
+            return titled
+        if large := [element for element in elements if contents.share(element) > 0.25]:
+            titles = [owner for owner in owners[: large[0].first_block] if owner.tag == "h1"]
+            return large + titles[-1:]
+    return []
 
 
 class _BlockParser(HTMLParser):
-    """Collects ``blocks``, the element that ``owners`` each, and the ``marked`` elements."""
+    """Collects ``blocks``, their ``owners``, and the elements ``marked`` for each purpose."""
 
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
         self.owners: list[_Element] = []
-        self.marked: list[_Element] = []
+        self.marked: dict[str, list[_Element]] = defaultdict(list)
         self._open = [_Element("", 0, None, 0)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -162,12 +208,13 @@ class _BlockParser(HTMLParser):
         around, attributes = self._open[-1], {name: value or "" for name, value in attrs}
         self._elements += 1
         element = _Element(tag, self._elements, around.block, len(self.blocks))
-        element.purpose = _purpose(tag, attributes, around.in_article)
+        element.purpose = _purpose(tag, attributes, around.region)
         # Custom elements are laid out by their styles; one that is named for a purpose is a block.
         element.is_block = tag in _BLOCKS or ("-" in tag and element.purpose is not None)
         element.is_unseen = around.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
         element.is_link = around.is_link or (tag == "a" and "href" in attributes)
-        element.in_article = around.in_article or element.purpose == "article"
+        is_region = element.purpose in ("article", "main") and around.region != "article"
+        element.region = element.purpose if is_region else around.region
         if element.is_block and not element.is_unseen:
             self._end_block()
             element.first_block = len(self.blocks)
@@ -198,7 +245,7 @@ class _BlockParser(HTMLParser):
             self._end_block()
             element.end_block = len(self.blocks)
             if element.purpose:
-                self.marked.append(element)
+                self.marked[element.purpose].append(element)
         self._depth -= element.is_block
         self._least_depth = min(self._least_depth, self._depth)
         self._open_tags[self._open.pop().tag] -= 1
@@ -216,20 +263,21 @@ class _BlockParser(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
-def _purpose(tag: str, attributes: dict[str, str], in_article: bool) -> str | None:
-    """What an element says that it is: "furniture", "article", "content" or nothing."""
+def _purpose(tag: str, attributes: dict[str, str], region: str | None) -> str | None:
+    """What an element says that it is: "furniture", "article", "main", "content" or nothing."""
     if tag in ("html", "body"):
         return None
     words = set(tag.split("-")) if "-" in tag or tag in _FURNITURE_TAGS else set()
-    for name in attributes.keys() & {"class", "id", "role"}:
+    # The id of a heading spells its text, for links to it.
+    for name in attributes.keys() & ({"class"} if tag in _HEADINGS else {"class", "id", "role"}):
         words.update(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", attributes[name]))))
-    if in_article or words & {"article", "entry", "post", "story"}:
+    if region or words & {"article", "entry", "post", "story"}:
         words.discard("header")
     if words & _FURNITURE_WORDS:
         return "furniture"
     declared = {tag, attributes.get("role"), attributes.get("itemprop")}
     if declared & {"article", "main", "articleBody"}:
-        return "article"
+        return "article" if "article" in declared else "main"
     return "content" if words & _CONTENT_WORDS else None
 
 

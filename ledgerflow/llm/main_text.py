@@ -30,7 +30,8 @@ class Feature(NamedTuple):
     prior: float
 
 
-_NOTICE = "(?i)©|all rights reserved|uses? cookies|privacy policy|^advertisement|^sponsored"
+_NOTICE = "(?i)©|all rights reserved|uses? cookies|privacy policy"
+_AD_LABEL = "(?i)^(advertisement|sponsored( content| links?)?)$"
 
 FEATURES = {
     "bias": Feature("1", -4.0),
@@ -45,21 +46,14 @@ FEATURES = {
 
 # Markup supplies the classifier's labels, so its own evidence is fixed and added afterwards. What
 # a page calls furniture outweighs the classifier and all neighbours together.
-_MAX_LOG_ODDS = 5
-_MARKUP_LOG_ODDS = """CASE
-    WHEN block.in_furniture THEN -15
-    WHEN block.in_article THEN 3
-    WHEN has_article THEN IF(block.tag = 'h1', 0, -6)
+_MAX_LOG_ODDS = 8
+_MARKUP_LOG_ODDS = f"""CASE
+    WHEN block.in_furniture OR block.text RLIKE '{_AD_LABEL}' THEN -15
+    WHEN block.in_article THEN 4.5
+    WHEN block.has_article THEN -7
     WHEN block.in_content THEN 1
     ELSE 0 END"""
 
-# Teasers are marked up as articles too, so one counts if it has the title or a quarter of the text.
-_HAS_ARTICLE = """
-    exists(blocks, block -> block.tag = 'h1' AND block.in_article AND NOT block.in_furniture)
-    OR 0 < aggregate(
-        filter(blocks, block -> NOT block.in_furniture), 0L,
-        (lead, block) -> lead + length(block.text) * IF(block.in_article, 3L, -1L))"""
-
 # Capacities are hundredths of log-odds. That between neighbours halves with each step in the tree
 # beyond the two that separate siblings.
 _UNIT, _NEIGHBOUR_CAPACITY, _SIBLING_CAPACITY = 100, 100, 50
@@ -69,6 +63,7 @@ _BLOCKS = pa.list_(
         {"text": pa.string(), "tag": pa.string(), "link_share": pa.float64()}
         | dict.fromkeys(["parent", "steps"], pa.int32())
         | dict.fromkeys(["in_furniture", "in_article", "in_content", "in_core"], pa.bool_())
+        | {"has_article": pa.bool_()}
     )
 )
 
@@ -109,8 +104,8 @@ def fit_classifier(
     sampled = pages.where(F.pmod(F.xxhash64("page_id"), one_in) == 0)
     sample = (
         _with_blocks(sampled)
-        .where("has_article")
         .selectExpr("page_id", "posexplode(blocks) AS (place, block)")
+        .where("block.has_article")
         .selectExpr(
             "xxhash64(page_id, place) AS draw",
             "double(block.in_article AND NOT block.in_furniture) AS label",
@@ -143,8 +138,7 @@ def _with_blocks(pages: DataFrame) -> DataFrame:
     prepare_workers(pages.sparkSession)
     # This keeps the optimizer from copying the call into every filter on the blocks.
     split = F.arrow_udf(_split_pages, from_arrow_type(_BLOCKS)).asNondeterministic()
-    with_blocks = pages.select("page_id", "url", split(readable("html")).alias("blocks"))
-    return with_blocks.withColumn("has_article", F.expr(_HAS_ARTICLE))
+    return pages.select("page_id", "url", split(readable("html")).alias("blocks"))
 
 
 def _split_pages(pages: pa.Array) -> pa.Array:

@@ -41,11 +41,20 @@ CASES = [
         <div><h3>More</h3><ul>{LINKS}</ul></div></div><div>© 2020. All rights reserved.</div>""",
         f"Title\n{A}\nYes\n{B}\n{C}",
     ),
+    (
+        f"""<div><h1>Site</h1></div><main><article><h1>Title</h1><div><p>{A}<p>Advertisement<p>{B}
+        </div><h2 id="social-life">Life</h2><table><tr><td>1<td>2</table><ul>{LINKS}</ul></article>
+        <article><p>{OTHER} {OTHER}</article><div><p>{OTHER}</div></main>""",
+        f"Title\n{A}\n{B}\nLife\n1\n2",
+    ),
+    (f"<h1>Title</h1><article><p>{A}</article><article><p>Teaser.</article>", f"Title\n{A}"),
     (f"<table><tr><td><ul>{LINKS}</ul><td><p>{A}<p>{B}</table>", f"{A}\n{B}"),
     (f'<form><div class="sidebar-layout"><h1>Title</h1><p>{A}</div></form>', f"Title\n{A}"),
     (f'<article class="post has-comments tag-social"><p>Short.</article><aside>{OTHER}', "Short."),
     (f'</div><![x]><article><p>{A}</span></p></p><a href="cut off', A),
+    (f"<p>{A}&#{'9' * 5000};", f"{A}\ufffd"),
     ("<article>" + f"<div><p>{A}" * 5000, "\n".join([A] * 5000)),
+    ("<p>A short line." * 50_000, "\n".join(["A short line."] * 50_000)),
 ]
 
 
