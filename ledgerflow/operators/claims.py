@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import salted_join, with_match, without_match
-from ledgerflow.operators.skew import HotKeys
-from ledgerflow.sources.scratch import materialize_counted, release
+from ledgerflow.operators.joins import salted_join, union_all, without_match
+from ledgerflow.sources.scratch import materialize_measured, release
 
 
 def admit_in_order(claims: DataFrame, claimant: str, item: str) -> DataFrame:
@@ -16,19 +15,20 @@ def admit_in_order(claims: DataFrame, claimant: str, item: str) -> DataFrame:
     A claimant is refused if an earlier admitted one has any of its items; it then blocks nobody.
     Claimants are not served one by one. Each pass refuses all that wait behind one which itself
     waits for nobody, so the passes number only as many as the longest chain of conflicts needs.
-    They go over the claims to contested items alone.
+    A pass stores only the claims that are still contested, and who has been refused.
     """
-    is_shared = (F.min(claimant) != F.max(claimant)).alias("is_shared")
-    shared = claims.groupBy(item).agg(is_shared).where("is_shared")
-    contested, count = materialize_counted(with_match(claims, shared, item))
-    standing, hot, before = contested, HotKeys(contested, [item]), 0
-    while count != before:
-        firsts = standing.groupBy(item).agg(F.min(claimant).alias("ahead"))
-        waiting = salted_join(standing, firsts, [item], hot=hot, where=f"{claimant} != ahead")
-        refused = without_match(waiting, waiting.selectExpr(f"{claimant} AS ahead"), "ahead")
-        previous, before = standing, count
-        standing, count = materialize_counted(without_match(standing, refused, claimant))
-        if previous is not contested:
-            release(previous)
-    losers = without_match(contested.select(claimant).distinct(), standing, claimant)
-    return without_match(claims.select(claimant).distinct(), losers, claimant)
+    ends = F.min(claimant).alias("ahead"), F.max(claimant).alias("last")
+    standing, refused, previous = claims, [], ()
+    while True:
+        queues = standing.groupBy(item).agg(*ends).where("ahead != last").drop("last")
+        stored, conflicts = materialize_measured(
+            union_all([salted_join(standing, queues, [item]), *refused]), F.count("ahead")
+        )
+        release(*previous)
+        contested, refused_before = stored.where("ahead IS NOT NULL"), stored.where("ahead IS NULL")
+        if not conflicts:
+            return without_match(claims.select(claimant).distinct(), refused_before, claimant)
+        waiting = contested.where(f"{claimant} != ahead")
+        blocked = without_match(waiting, waiting.selectExpr(f"{claimant} AS ahead"), "ahead")
+        standing = without_match(contested, blocked, claimant).drop("ahead")
+        refused, previous = [refused_before, blocked.select(claimant).distinct()], (stored,)
