@@ -8,16 +8,13 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
-
 from ledgerflow.operators.keys import upsert
-from ledgerflow.periods import distinct_days
 from ledgerflow.plans.extracts import (
     FEEDS,
     RELOAD,
+    CheckedFeed,
     Delivery,
     Feed,
-    accepted,
     check_once,
     rejected,
     table_rows,
@@ -153,18 +150,18 @@ def stage_feed(
     """Check a feed's lines once, and stage its table's new contents and its rejects."""
     if not delivery.has(feed):
         raise MissingFeedError(f"no file of the feed {feed.name} was delivered")
-    checked, line_count, undecodable = check_once(delivery, feed)
-    if undecodable:
+    checked = check_once(delivery, feed)
+    if undecodable := checked.undecodable_files:
         raise DeliveryError(f"the {feed.name} files numbered {undecodable} are not UTF-8")
-    bad_lines = rejected(checked).hint("rebalance")
+    bad_lines = rejected(checked.lines).hint("rebalance")
     rows, rejects = side_by_side(
-        checked.sparkSession,
+        bad_lines.sparkSession,
         [
             lambda: _stage_rows(checked, feed, table),
             lambda: quarantine.stage(bad_lines, [feed.name], keys_are_unique=True),
         ],
     )
-    return StagedFeed(feed, line_count, rows, rejects)
+    return StagedFeed(feed, checked.line_count, rows, rejects)
 
 
 def copy_tables(
@@ -181,11 +178,10 @@ def copy_tables(
     return side_by_side(warehouse.spark, (partial(copy, table) for table in tables))
 
 
-def _stage_rows(checked: DataFrame, feed: Feed, table: StoredTable) -> StagedWrite:
-    rows = table_rows(checked, feed, utc_now())
+def _stage_rows(checked: CheckedFeed, feed: Feed, table: StoredTable) -> StagedWrite:
+    rows = table_rows(checked.lines, feed, utc_now())
     if feed.write_mode == RELOAD:
         return table.stage(rows, keys_are_unique=True)
     # Of a partitioned table, only the delivered days are read and rewritten.
-    day_column = feed.table.partition_by
-    days = distinct_days(accepted(checked), day_column) if day_column else None
+    days = checked.accepted_days
     return table.stage(upsert(table.read(days), rows, feed.table.key), days, keys_are_unique=True)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from ledgerflow.functions.constraints import NULL_VALUE, TOO_LONG, breaks
 from ledgerflow.functions.times import timestamp
 from ledgerflow.operators import delimited
 from ledgerflow.operators.keys import last_per_key
+from ledgerflow.operators.skew import is_small
 from ledgerflow.schemas import Field, Table
 from ledgerflow.sources.scratch import materialize_measured
 
@@ -121,7 +123,11 @@ class Delivery:
         is_usable = F.expr(f"size(array_except({required}, names)) = 0")
         layouts = delimited.layouts(_of(self.headers, feed), feed.fields, is_usable)
         columns = [f.name for f in feed.fields.values()]
-        return delimited.read_cells(_of(self.lines, feed), layouts, columns, EXTRACT_DIALECT)
+        lines = _of(self.lines, feed)
+        if not feed.table.key and is_small(lines):
+            # Spark would read these in one task, yet parsing costs far more than moving them.
+            lines = lines.hint("rebalance", "line_no")
+        return delimited.read_cells(lines, layouts, columns, EXTRACT_DIALECT)
 
     def check(self, feed: Feed) -> DataFrame:
         """A feed's data lines as typed rows. Bad ones have a ``reason`` and keep their text."""
@@ -148,13 +154,27 @@ class Delivery:
         )
 
 
-def check_once(delivery: Delivery, feed: Feed) -> tuple[DataFrame, int, list[int]]:
-    """A feed's checked lines in a scratch table, their number, and the files that are not UTF-8."""
-    checked, (line_count, undecodable) = materialize_measured(
+class CheckedFeed(NamedTuple):
+    """A feed's checked lines in a scratch table, and what was learnt while they were written."""
+
+    lines: DataFrame
+    line_count: int
+    accepted_days: list[date] | None
+    undecodable_files: list[int]
+
+
+def check_once(delivery: Delivery, feed: Feed) -> CheckedFeed:
+    """Check a feed in one pass. Its days are known if its table is partitioned by them."""
+    day = feed.table.partition_by
+    lines, (line_count, days, undecodable) = materialize_measured(
         delivery.check(feed),
-        F.expr(f"(count(*), collect_set(IF(reason = '{BAD_ENCODING}', file_id, NULL)))"),
+        F.expr(f"""(
+            count(*),
+            sort_array(collect_set(IF(reason IS NULL, {day or "date(NULL)"}, NULL))),
+            collect_set(IF(reason = '{BAD_ENCODING}', file_id, NULL)))"""),
     )
-    return checked, line_count, sorted(delivery.undecodable_headers(feed).union(undecodable))
+    undecodable = sorted(delivery.undecodable_headers(feed).union(undecodable))
+    return CheckedFeed(lines, line_count, days if day else None, undecodable)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

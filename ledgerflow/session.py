@@ -15,11 +15,14 @@ T = TypeVar("T")
 
 # Adaptive execution sizes the shuffles and splits the join partitions of very busy accounts,
 # also where splitting costs another shuffle. Jobs repeat many small plans, so generated code is
-# kept for longer, and expressions don't record the Python line that built them.
+# kept for longer, and expressions don't record the Python line that built them. A few megabytes
+# may span a hundred days, so they are still written by all cores, but listed without a Spark job.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

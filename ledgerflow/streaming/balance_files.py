@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.operators.keys import last_per_key
-from ledgerflow.periods import distinct_days
 from ledgerflow.plans.extracts import (
     BAD_ENCODING,
     BALANCE_FEED,
@@ -54,7 +53,7 @@ def keep_source_balances_current(warehouse: Warehouse, files: DataFrame) -> Data
 
     def apply(batch: DataFrame, batch_id: int) -> int:
         lines = batch if "line_no" in batch.columns else lines_of(batch)
-        checked, _, undecodable = check_once(Delivery(lines), BALANCE_FEED)
+        checked, _, days, undecodable = check_once(Delivery(lines), BALANCE_FEED)
         is_garbled = F.col("file_id").isin(undecodable)
         garbled = lines.where(is_garbled).withColumns(
             {"reason": F.lit(BAD_ENCODING), "line_text": F.make_valid_utf8("line_text")}
@@ -65,7 +64,6 @@ def keep_source_balances_current(warehouse: Warehouse, files: DataFrame) -> Data
             quarantine.append(rejected(checked).unionByName(garbled), receipt)
         table = warehouse.table(TRACED_BALANCES)
         delivered = accepted(checked).withColumnsRenamed(_ORIGIN)
-        days = distinct_days(delivered, "on_date")
         rivals = table.read(days).unionByName(delivered)
         winners = last_per_key(rivals, BALANCES.key, list(_ORIGIN.values()))
         return table.replace(winners, days, keys_are_unique=True)
