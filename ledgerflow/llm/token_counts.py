@@ -1,13 +1,14 @@
 """Token counts by a two-tier lookup on the map side, in which no pre-token is ever shuffled.
 
-Texts are cut where white space begins, which the supported tokenizers never merge across, so a
-text's count is the sum over these pre-tokens. The first tier is a broadcast table of the lengths
-of the corpus's most frequent pre-tokens. The second is a cache in each Python worker, and only
-what neither knows is encoded.
+Texts are cut where white space begins and where punctuation follows a word. The supported
+tokenizers never merge across these cuts, so a text's count is the sum over its pre-tokens. The
+first tier is a broadcast table of the lengths of the corpus's most frequent pre-tokens. The second
+is a cache in each Python worker, and only what neither knows is encoded.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -32,8 +33,10 @@ from ledgerflow.sources.scratch import release
 MAX_KEY_BYTES = 48
 
 _SUMMARIES_PER_MERGE = 16
-_MISSES_PER_CALL = 2_000
+_MISSES_PER_CALL = 250
 _NO_COUNTS = pa.table({"values": pa.array([], pa.string()), "counts": pa.array([], pa.int64())})
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*,.:;?'))
 _PROBE = " It's 42 o'clock,  isn't\tit?\n\nYes:  café \n done. "
 
 
@@ -44,8 +47,8 @@ def count_tokens(
 
     Nothing is added, padded or truncated, and a special token's string counts as that token. The
     broadcast table holds at most ``table_size`` pre-tokens of ``MAX_KEY_BYTES``, and each worker
-    caches at most ``cache_size``; neither changes any count. A tokenizer that merges across the
-    start of white space is refused.
+    caches at most ``cache_size``; neither changes any count. A tokenizer that is seen to merge
+    across the cuts between pre-tokens is refused.
 
     A null or empty text has 0 bytes and tokens, and a long one is counted whole. Every row gives
     one row, null and repeated ids included, so an empty table gives none. Other columns are
@@ -55,8 +58,8 @@ def count_tokens(
     prepare_workers(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     plain = TokenCounter(definition, cache_size)
-    if plain.count(pa.array([_PROBE]))[0] != plain.encoded_lengths([_PROBE])[0]:
-        raise ValueError(f"{tokenizer_file} does not end its tokens where white space begins")
+    if not plain.respects_cuts():
+        raise ValueError(f"{tokenizer_file} does not end words at white space and punctuation")
 
     frequent = frequent_pre_tokens(documents, table_size)
     table = LengthTable(frequent, plain.encoded_lengths(frequent.to_pylist()))
@@ -145,6 +148,12 @@ class TokenCounter:
         lengths[lengths < 0] = list(self._cached_lengths(misses))
         return sums_between(lengths[encoded.indices.to_numpy()], offsets)
 
+    def respects_cuts(self) -> bool:
+        """Whether a varied text and all added tokens count the same in pre-tokens as whole."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probes = [_PROBE, *(f"a {token.content} b" for token in added)]
+        return np.array_equal(self.count(pa.array(probes)), self.encoded_lengths(probes))
+
     def encoded_lengths(self, pre_tokens: list[str]) -> np.ndarray:
         """The number of tokens in each string, from the tokenizer itself."""
         lengths = [np.zeros(0, np.int64)]
@@ -174,13 +183,15 @@ class TokenCounter:
 
 
 def split_pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space begins. Returns the parts, and the offsets between texts."""
+    """The pre-tokens of texts, and the offsets between the texts."""
     data, bounds = bytes_of(texts)
     cuts = np.flatnonzero(((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > 32)) + 1
     # White space beyond ASCII is two bytes from C2 or three from E1 to E3; no cut follows those.
     two_back, three_back = data.take(cuts - 2, mode="clip"), data.take(cuts - 3, mode="clip")
     cuts = cuts[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]
-    cuts = np.sort(np.concatenate([cuts, bounds])).astype(np.int32)
+    marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
+    marks = marks[_IS_LETTER[data[marks - 1]]]
+    cuts = np.sort(np.concatenate([cuts, marks, bounds])).astype(np.int32)
     parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return parts, np.searchsorted(cuts, bounds)
 

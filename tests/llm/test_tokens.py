@@ -22,7 +22,7 @@ ROWS = with_odd_ids([*ODD_TEXTS, "ab" * 30_000, " " * 999, prose(1, 30_000), pro
 
 def scrambles(count):
     random = Random(0)
-    parts = [*"".join(filter(None, ODD_TEXTS)), *" \n" * 9, "'s", "<|endoftext|>"]
+    parts = [*"".join(filter(None, ODD_TEXTS)), *" \n.,!" * 7, "'s", "<|endoftext|>"]
     return ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(count)]
 
 
