@@ -32,7 +32,7 @@ from ledgerflow.sources.scratch import release
 # Longer pre-tokens are encoded whenever they occur, which bounds both tiers in bytes.
 MAX_KEY_BYTES = 48
 
-_SUMMARIES_PER_MERGE = 16
+_SUMMARIES_PER_MERGE = 4
 _MISSES_PER_CALL = 250
 _NO_COUNTS = pa.table({"values": pa.array([], pa.string()), "counts": pa.array([], pa.int64())})
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
