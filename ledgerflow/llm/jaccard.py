@@ -9,11 +9,16 @@ Candidates come from filters that lose no link:
 - With n-grams ranked from rare to common, linked sets share a token in their *prefixes*, and the
   n-grams from that token on must suffice for the overlap. This bounds a partner's size.
 - Two sets differ in at least as many n-grams as their parities differ in bits.
+
+Components need only enough links to connect them. So each component first tries a few *pivots*, in
+linear work, for as long as that pays. Then all candidates that are still unconnected are verified.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,16 +27,37 @@ from ledgerflow.llm.components import label_components
 from ledgerflow.llm.documents import KeyedDocuments, readable
 from ledgerflow.llm.ngram_fragments import PARITY_WORDS, partition_vertically
 from ledgerflow.llm.runtime import prepare_workers, store, store_measured
-from ledgerflow.operators.joins import salted_join
+from ledgerflow.operators.joins import broadcast_if_small, salted_join
 from ledgerflow.operators.skew import HotKeys
 from ledgerflow.sources.scratch import release
 
 _PAIR = ["row_key", "size", "other_row_key", "other_size"]
 _SIZES_FIT = "size <= other_max_partner AND other_size <= max_partner"
+_DIFFERING = " + ".join(
+    f"bigint(bit_count(parity[{word}] ^ other_parity[{word}]))" for word in range(PARITY_WORDS)
+)
+
+# Pivots are no longer worth a turn once so few comparisons are left for each token of a prefix.
+_COMPARISONS_PER_TOKEN = 8
+
+
+class _Rivals(NamedTuple):
+    """The stored tokens that may link two components, with two measures of what is left to do.
+
+    Summed over the rows, these are the sets and the other components that each is up against.
+    """
+
+    tokens: DataFrame
+    comparisons: float
+    contests: float
+
+    def are_well_below(self, before: _Rivals) -> bool:
+        """Whether either measure has fallen by a quarter."""
+        return min(self.comparisons / before.comparisons, self.contests / before.contests) < 0.75
 
 
 class JaccardJoin:
-    """Links documents whose sets of word n-grams have a Jaccard similarity of ``threshold`` or more.
+    """Links documents whose sets of word n-grams reach a Jaccard similarity of ``threshold``.
 
     A-Z are lower-cased, words are separated by ASCII white space, and n-grams of ``width`` words
     are compared by 64-bit hashes. A task holds about ``slice_entries`` n-grams at a time.
@@ -64,10 +90,12 @@ class JaccardJoin:
         self._distinct_sets = self._members.where("row_key = representative")
         if not self._documents.ids_are_keys:
             self._distinct_sets = self._distinct_sets.distinct()
-        self._prefixes = store(self._prefix_tokens(segments))
-        candidates = self._prefixes.select("row_key").distinct()
+        prefixes, self._token_count = store_measured(self._prefix_tokens(segments))
+        self._all_rivals = self._rivals(prefixes.selectExpr("*", "row_key AS component"))
+        self._prefixes = self._all_rivals.tokens.select(prefixes.columns)
+        candidates = broadcast_if_small(store(self._prefixes.select("row_key").distinct()))
         self._segments = store(segments.drop("tokens").join(candidates, "row_key"))
-        release(segments)
+        release(segments, prefixes)
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size`` in rows.
@@ -102,22 +130,31 @@ class JaccardJoin:
         Their number can grow with the square of a family of near copies. Prefer
         :meth:`components`, which never compares sets that are known to be connected.
         """
-        alone = self._prefixes.withColumn("component", F.col("row_key"))
-        links = self._linked(store(self._unconnected_pairs(alone)))
+        links = self._linked(store(self._all_candidates(self._all_rivals.tokens)))
         ids = self._distinct_sets.select("row_key", "doc_id")
         named = links.join(ids, "row_key").join(_as_other(ids), "other_row_key")
         return named.select("doc_id", "other_doc_id", "similarity")
 
     def _labelled_members(self) -> DataFrame:
-        """Connect most near copies through pivots in linear work, then settle all that is left."""
-        ends = ["row_key", "other_row_key"]
-        labels = label_components(self._linked(store(self._pivot_pairs())).select(ends))
-        prefixes = store(_with_component(self._prefixes, "row_key", labels))
-        pairs, count = store_measured(self._unconnected_pairs(prefixes))
-        if count:
-            labels = label_components(self._linked(pairs).select(ends).union(labels))
+        """The rows with their ``component``. Pivots take turns while much is left and they gain."""
+        labels = self._prefixes.selectExpr("row_key", "row_key AS component").where("false")
+        rivals, few = self._all_rivals, _COMPARISONS_PER_TOKEN * self._token_count
+        for turn in count():
+            before = rivals
+            labels = self._connected(labels, self._pivot_candidates(rivals.tokens, turn))
+            rivals = self._rivals(store(_with_component(self._prefixes, "row_key", labels)))
+            if rivals.comparisons <= few or not rivals.are_well_below(before):
+                break
+        labels = self._connected(labels, self._all_candidates(rivals.tokens))
         return store(_with_component(self._members.drop("parity"), "representative", labels))
 
+    def _connected(self, labels: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The labels of components once the links among candidate pairs are added."""
+        pairs, pair_count = store_measured(candidates)
+        if not pair_count:
+            return labels
+        return label_components(self._linked(pairs).drop("similarity").union(labels))
+
     def _prefix_tokens(self, segments: DataFrame) -> DataFrame:
         """The tokens at which a link can begin, each with the size of the largest partner."""
         commonest_first = Window.partitionBy("row_key").orderBy(F.desc("token"))
@@ -133,21 +170,8 @@ class JaccardJoin:
             .selectExpr("token", "row_key", "size", f"{max_partner} AS max_partner")
         )
 
-    def _pivot_pairs(self) -> DataFrame:
-        """Pair the sets of each token with the most central one, which has the fewest rarer ones."""
-        central = "max_by(struct(row_key, size, max_partner), struct(max_partner / size, row_key))"
-        pivots = self._prefixes.groupBy("token").agg(F.expr(central).alias("pivot"))
-        pivots = _as_other(pivots.select("token", "pivot.*"), "token")
-        condition = f"row_key != other_row_key AND {_SIZES_FIT}"
-        pairs = salted_join(self._prefixes, pivots, ["token"], where=condition)
-        return pairs.select(_PAIR).distinct()
-
-    def _unconnected_pairs(self, prefixes: DataFrame) -> DataFrame:
-        """The pairs of different components that pass all filters.
-
-        At least one of the two lies outside its token's largest component, so that one is never
-        joined with itself.
-        """
+    def _rivals(self, prefixes: DataFrame) -> _Rivals:
+        """A set ``is_outside`` if it is not of the component that has most sets with its token."""
         bounds = F.expr("min(size) AS size"), F.expr("max(max_partner) AS max_partner")
         contested = (
             prefixes.groupBy("token", "component")
@@ -155,33 +179,56 @@ class JaccardJoin:
             .groupBy("token")
             .agg(
                 F.expr("max_by(component, struct(sets, component)) AS component"),
-                F.expr("count(*) AS components"),
+                F.expr("sum(sets) - max(sets) AS outsiders"),
+                F.expr("count(*) - 1 AS contests"),
                 *bounds,
             )
-            .where("components > 1")
+            .where("outsiders > 0")
         )
-        rivals = store(
-            salted_join(prefixes, _as_other(contested, "token"), ["token"], where=_SIZES_FIT)
-            .selectExpr(*prefixes.columns, "component != other_component AS is_outside")
+        measures = "outsiders", "contests"
+        contested = _as_other(contested, "token", *measures)
+        tokens = (
+            salted_join(prefixes, contested, ["token"], where=_SIZES_FIT)
+            .selectExpr(*prefixes.columns, *measures, "component != other_component AS is_outside")
             .join(self._distinct_sets.select("row_key", "parity"), "row_key")
         )
-        differing = " + ".join(
-            f"bigint(bit_count(parity[{word}] ^ other_parity[{word}]))"
-            for word in range(PARITY_WORDS)
+        sums = ", ".join(f"coalesce(sum(double({name})), 0)" for name in measures)
+        stored, totals = store_measured(tokens, f"array({sums})")
+        return _Rivals(stored, *totals)
+
+    def _pivot_candidates(self, rivals: DataFrame, turn: int) -> DataFrame:
+        """For each component, its most promising pair with each kind of pivot.
+
+        A token's central pivot has the fewest rarer n-grams, as the original of near copies does.
+        Its random one most likely belongs to the largest family, should the central one not.
+        """
+        merits = ["max_partner / size", f"xxhash64({turn}, token, row_key)"]
+        fields = "row_key, size, max_partner, component, parity"
+        both = ", ".join(
+            f"max_by(struct({kind} AS kind, {fields}), struct({merit}, row_key))"
+            for kind, merit in enumerate(merits)
         )
-        condition = f"""{_SIZES_FIT} AND component != other_component
-            AND (NOT is_outside OR row_key < other_row_key)
-            AND ({differing}) * {self._whole + self._part}
-                <= (size + other_size) * {self._whole - self._part}"""
-        outsiders = _as_other(rivals.where("is_outside"), "token")
-        ends = "struct(row_key, size), struct(other_row_key AS row_key, other_size AS size)"
-        return (
-            salted_join(rivals, outsiders, ["token"], where=condition)
-            .selectExpr(f"least({ends}) AS one", f"greatest({ends}) AS other")
-            .select("one.*", "other.*")
-            .toDF(*_PAIR)
-            .distinct()
+        pivots = rivals.groupBy("token").agg(F.expr(f"array({both}) AS pivots"))
+        distance = f"struct(({_DIFFERING}) / (size + other_size), row_key, other_row_key)"
+        best = (
+            self._filtered_pairs(rivals, pivots.selectExpr("token", "inline(pivots)"))
+            .groupBy("component", "other_kind")
+            .agg(F.expr(f"min_by(struct({', '.join(_PAIR)}), {distance}) AS pair"))
         )
+        return _unordered(best.select("pair.*"))
+
+    def _all_candidates(self, rivals: DataFrame) -> DataFrame:
+        """Every pair that may link two components. The largest is never compared with itself."""
+        once = "(NOT is_outside OR row_key < other_row_key)"
+        return _unordered(self._filtered_pairs(rivals, rivals.where("is_outside"), once))
+
+    def _filtered_pairs(
+        self, rivals: DataFrame, others: DataFrame, where: str = "true"
+    ) -> DataFrame:
+        condition = f"""{where} AND component != other_component AND {_SIZES_FIT}
+            AND ({_DIFFERING}) * {self._whole + self._part}
+                <= (size + other_size) * {self._whole - self._part}"""
+        return salted_join(rivals, _as_other(others, "token"), ["token"], where=condition)
 
     def _linked(self, pairs: DataFrame) -> DataFrame:
         """The stored pairs whose partial overlaps add up to a link. A pivot is a hot key here."""
@@ -214,6 +261,13 @@ def _with_representatives(sets: DataFrame) -> DataFrame:
     )
 
 
+def _unordered(pairs: DataFrame) -> DataFrame:
+    """Each pair once, whichever of its sets found it."""
+    ends = "struct(row_key, size), struct(other_row_key AS row_key, other_size AS size)"
+    ordered = pairs.selectExpr(f"least({ends}) AS one", f"greatest({ends}) AS other")
+    return ordered.select("one.*", "other.*").toDF(*_PAIR).distinct()
+
+
 def _with_component(rows: DataFrame, key: str, labels: DataFrame) -> DataFrame:
     labelled = rows.join(labels.toDF(key, "component"), key, "left")
     return labelled.withColumn("component", F.coalesce("component", key))

@@ -41,7 +41,8 @@ _MAX_HOT_NGRAMS = 2**18
 _SIGNATURE_BITS = 54
 
 _PROFILES = """
-    sets array<struct<row_key: long, doc_id: long, size: long, digest: binary, parity: array<long>>>,
+    sets array<struct<
+        row_key: long, doc_id: long, size: long, digest: binary, parity: array<long>>>,
     frequent array<struct<ngram: long, frequency: long, signature: long>>,
     n_entries long"""
 _CUTS = pa.schema(

@@ -58,6 +58,22 @@ def test_no_link_is_lost_among_families_near_the_threshold(spark, as_if_large, w
     assert bag(join.membership()) == Counter((i, sets.index(own)) for i, own in enumerate(sets))
 
 
+def test_large_families_are_connected_without_verifying_their_pairs(spark, monkeypatch):
+    words = prose(1, 120).split()
+    texts = [" ".join([*words[:60], f"family{n % 12}", *words[60:], str(n)]) for n in range(3000)]
+    excerpts = [" ".join(words[start : start + 6]) for start in range(115)]
+    verified, verify = [], JaccardJoin._linked
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_linked", counting)
+    components = JaccardJoin(documents(spark, enumerate(texts + excerpts))).components()
+    assert bag(components.select("component_size")) == Counter({(3000,): 3000, (1,): 115})
+    assert sum(verified) < 3 * len(texts)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, long_text = prose(1, 104).split(), prose(2, 40_000)
     texts = [*ODD_TEXTS, "two words", "two words more", "É", "é", long_text, f"{long_text} END"]
