@@ -7,6 +7,8 @@ task that owns it. The owner chains the texts of each key and tells them apart b
 
 Splitting cannot relieve a bucket that is full of copies of one text. That one gets overflow pages
 with an owner each, and only one head per text and page meets the others afterwards.
+
+An insertion adds pages to the buckets that have room, and rewrites only those that split.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.runtime import WIDE_ROW_OPTIONS, freeing_shuffles, store_measured
-from ledgerflow.operators.joins import union_all
+from ledgerflow.llm.runtime import WIDE_ROW_OPTIONS, freeing_shuffles, store, store_measured
+from ledgerflow.operators.joins import salted_join, union_all
 from ledgerflow.operators.skew import shuffle_partitions
 from ledgerflow.sources.scratch import scratch_scope
 
@@ -30,19 +32,24 @@ _SPARE_SPLITS = 3
 
 _ENTRY_OVERHEAD_BYTES = 100
 _LEAST_PAGE_BYTES = 2**16
+_BUCKET = ["depth", "prefix"]
 
 
 class CopyIndex:
-    """The index in a folder. Texts are equal if they are the same bytes once A-Z are lower-cased.
+    """The index in its folders: that of the build, then one *generation* for each insertion.
+
+    Texts are equal if they are the same bytes once A-Z are lower-cased.
 
     A null text equals an empty one, and long texts are compared whole. Of equal texts, the row
     with the greatest id stays and a null id loses; of rows that tie, exactly one stays. Every row
     counts, repeated ones too. An empty table gives empty results, and other columns never clash.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.directory = spark.read.parquet(f"{folder}/directory")
-        self.entries = spark.read.parquet(f"{folder}/pages")
+    def __init__(self, spark: SparkSession, *folders: str) -> None:
+        self.folders = folders
+        self.directory = spark.read.parquet(f"{folders[-1]}/directory")
+        generations = [spark.read.parquet(f"{folder}/pages") for folder in folders]
+        self.entries = _live(generations, self.directory) if folders[1:] else generations[0]
 
     @classmethod
     def build(
@@ -53,15 +60,24 @@ class CopyIndex:
         Pages hold about ``page_bytes`` at most, and less if that would leave shuffle partitions
         idle. Fewer ``key_bits`` make longer chains but never change a result.
         """
-        spark = documents.sparkSession
-        key = F.shiftleft(F.xxhash64(_normalised("text")), 64 - key_bits)
-        rows = documents.select(key.alias("key"), F.struct("*").alias("document"))
-        with scratch_scope():
-            _grown_directory(rows, page_bytes).write.parquet(f"{folder}/directory")
-        with freeing_shuffles(spark):
-            entries = _chained(_dealt_to_owners(rows, spark.read.parquet(f"{folder}/directory")))
-            entries.write.options(**WIDE_ROW_OPTIONS).parquet(f"{folder}/pages")
-        return cls(spark, folder)
+        rows = _keyed(documents, key_bits)
+        _write_pages(rows, _write_directory(rows, folder, page_bytes, key_bits), folder)
+        return cls(documents.sparkSession, folder)
+
+    def insert(self, documents: DataFrame, folder: str) -> CopyIndex:
+        """The index with more documents of the same columns, as if it were built from all at once.
+
+        Everything is written to a new shared folder. So this index stays as it is, also if the
+        insertion fails. Rows that are inserted again count again.
+        """
+        page_bytes, key_bits = self.directory.select("page_bytes", "key_bits").first()
+        rows = _keyed(documents, key_bits)
+        directory = _write_directory(rows, folder, page_bytes, key_bits, self)
+        split = directory.where(F.col("since") == len(self.folders)).select("slot")
+        moving = self.entries.withColumn("slot", _slot(_depth_of(directory)))
+        moving = _as_rows(moving.join(F.broadcast(split), "slot"))
+        _write_pages(moving.unionByName(rows), directory, folder)
+        return CopyIndex(documents.sparkSession, *self.folders, folder)
 
     def groups(self) -> DataFrame:
         """Each row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
@@ -103,43 +119,122 @@ def _slot(depth: int) -> Column:
     return F.expr(f"shiftright(shiftrightunsigned(key, {64 - MAX_DEPTH}), {MAX_DEPTH - depth})")
 
 
-def _grown_directory(rows: DataFrame, page_bytes: int) -> DataFrame:
-    """Each ``slot`` with its bucket: ``depth`` and ``prefix`` of its keys, and its pages."""
+def _depth_of(directory: DataFrame) -> int:
+    return directory.selectExpr("max(depth)").first()[0]
+
+
+def _keyed(documents: DataFrame, key_bits: int) -> DataFrame:
+    key = F.shiftleft(F.xxhash64(_normalised("text")), 64 - key_bits)
+    return documents.select(key.alias("key"), F.struct("*").alias("document"))
+
+
+def _write_directory(
+    rows: DataFrame, folder: str, page_bytes: int, key_bits: int, old: CopyIndex | None = None
+) -> DataFrame:
+    """Store the bytes that rows add to each of the finest slots, and a directory that fits all."""
+    spark = rows.sparkSession
     size = f"sum(coalesce(octet_length(document.text), 0) + {_ENTRY_OVERHEAD_BYTES}) AS load"
-    loads, total = store_measured(
-        rows.groupBy(_slot(MAX_DEPTH).alias("slot")).agg(F.expr(size)), "coalesce(sum(load), 0)"
+    rows.groupBy(_slot(MAX_DEPTH).alias("slot")).agg(F.expr(size)).write.parquet(f"{folder}/loads")
+    loads = union_all(
+        spark.read.parquet(f"{one}/loads").withColumn("is_new", F.lit(one == folder))
+        for one in (*(old.folders if old else ()), folder)
     )
-    even_share = total // shuffle_partitions(rows.sparkSession)
+    settings = {"page_bytes": F.lit(page_bytes), "key_bits": F.lit(key_bits)}
+    with scratch_scope():
+        directory = _grown_directory(loads, page_bytes, old)
+        directory.withColumns(settings).write.parquet(f"{folder}/directory")
+    return spark.read.parquet(f"{folder}/directory")
+
+
+def _write_pages(rows: DataFrame, directory: DataFrame, folder: str) -> None:
+    with freeing_shuffles(rows.sparkSession):
+        entries = _chained(_dealt_to_owners(rows, directory))
+        entries.write.options(**WIDE_ROW_OPTIONS).parquet(f"{folder}/pages")
+
+
+def _grown_directory(loads: DataFrame, page_bytes: int, old: CopyIndex | None) -> DataFrame:
+    """Each ``slot`` with its bucket: ``depth`` and ``prefix`` of its keys, and its new pages.
+
+    The bucket's entries are in the pages of the generation ``since`` and all later ones.
+    """
+    (total,) = loads.selectExpr("coalesce(sum(load), 0)").first()
+    even_share = total // shuffle_partitions(loads.sparkSession)
     capacity = min(page_bytes, max(even_share, _LEAST_PAGE_BYTES))
     max_depth = min(ceil(log2(max(total / capacity, 1))) + _SPARE_SPLITS, MAX_DEPTH)
     overfull, doublings = store_measured(
         loads.selectExpr("*", f"explode(sequence(0, {max_depth})) AS depth")
         .groupBy("depth", F.expr(f"shiftright(slot, {MAX_DEPTH} - depth) AS prefix"))
-        .agg(F.expr(f"ceil(sum(load) / {capacity}) AS pages"))
+        .agg(
+            F.expr(f"ceil(sum(load) / {capacity}) AS pages"),
+            F.expr(f"ceil(sum(load) FILTER (WHERE is_new) / {capacity}) AS added_pages"),
+        )
         .where("pages > 1"),
         f"least(coalesce(max(depth) + 1, 0), {max_depth})",
     )
 
-    directory = rows.sparkSession.range(0, 1, numPartitions=1).selectExpr(
+    splitting, buckets = overfull.select(_BUCKET), overfull.withColumn("since", F.expr("int(NULL)"))
+    if old:
+        # What has split stays split, even if pages hold more by now.
+        before = old.directory.select(*_BUCKET, "since").distinct()
+        ancestors = before.selectExpr("*", "explode(sequence(0, depth)) AS up").where("up > 0")
+        splitting = splitting.union(ancestors.selectExpr("depth - up", "shiftright(prefix, up)"))
+        splitting, buckets = store(splitting.distinct()), overfull.join(before, _BUCKET, "full")
+        doublings = max(doublings, _depth_of(old.directory))
+    own_pages = f"IF(slot = shiftleft(prefix, {doublings} - depth), pages, 0)"
+    return (
+        _doubled(splitting, doublings)
+        .join(buckets, _BUCKET, "left")
+        .selectExpr(
+            "slot",
+            *_BUCKET,
+            "coalesce(IF(since IS NULL, pages, added_pages), 1) AS pages",
+            f"coalesce(since, {len(old.folders) if old else 0}) AS since",
+        )
+        .selectExpr("*", f"sum({own_pages}) OVER (ORDER BY slot) - pages AS first_page")
+    )
+
+
+def _doubled(splitting: DataFrame, doublings: int) -> DataFrame:
+    """Double a one-slot directory. Both halves of a slot keep its bucket, unless that splits."""
+    directory = splitting.sparkSession.range(0, 1, numPartitions=1).selectExpr(
         "id AS slot", "int(id) AS depth", "id AS prefix"
     )
     for _ in range(doublings):
-        # Both halves of a slot point to its old bucket, unless that is overfull and splits.
         directory = (
-            directory.join(overfull, ["depth", "prefix"], "left")
+            directory.join(splitting.withColumn("splits", F.lit(True)), _BUCKET, "left")
             .withColumn("slot", F.expr("explode(array(2 * slot, 2 * slot + 1))"))
             .selectExpr(
                 "slot",
-                "IF(pages > 1, depth + 1, depth) AS depth",
-                "IF(pages > 1, slot, prefix) AS prefix",
+                "IF(splits, depth + 1, depth) AS depth",
+                "IF(splits, slot, prefix) AS prefix",
             )
         )
-    own_pages = f"IF(slot = shiftleft(prefix, {doublings} - depth), pages, 0)"
-    return (
-        directory.join(overfull, ["depth", "prefix"], "left")
-        .fillna({"pages": 1})
-        .selectExpr("*", f"sum({own_pages}) OVER (ORDER BY slot) - pages AS first_page")
+    return directory
+
+
+def _live(generations: list[DataFrame], directory: DataFrame) -> DataFrame:
+    """The entries that no split has replaced. A key ``overflows`` if several pages hold it."""
+    entries = (
+        union_all(
+            pages.withColumn("page", F.col("page") + F.lit(generation << 32))
+            for generation, pages in enumerate(generations)
+        )
+        .withColumn("slot", _slot(_depth_of(directory)))
+        .join(F.broadcast(directory.select("slot", "since")), "slot")
+        .where("shiftright(page, 32) >= since")
+        .drop("slot", "since", "overflows")
     )
+    spread = entries.groupBy("key").agg(F.expr("min(page) < max(page) AS overflows"))
+    marked = salted_join(entries, store(spread.where("overflows")), ["key"], "left")
+    return marked.fillna({"overflows": False})
+
+
+def _as_rows(entries: DataFrame) -> DataFrame:
+    """Entries ready to be dealt again. A copy can never win, so it borrows its head's document."""
+    text = ["page", "key", "link"]
+    heads = entries.where("kept").select(*text, "document")
+    document = F.col("document").withField("doc_id", F.col("doc_id")).alias("document")
+    return entries.select(*text, "doc_id").join(heads, text).select("key", document)
 
 
 def _dealt_to_owners(rows: DataFrame, directory: DataFrame) -> DataFrame:

@@ -52,6 +52,26 @@ def test_only_overfull_buckets_split_and_copies_get_overflow_pages(spark, tmp_pa
     assert max(bag(index.entries.select("page")).values()) < 80
 
 
+@pytest.mark.parametrize("key_bits", [64, 2])
+def test_insertions_give_the_groups_of_all_rows_at_once(spark, tmp_path, key_bits):
+    rows = with_odd_ids(TEXTS)
+    first, many, few = rows[10::2], rows[11::2], rows[:10]
+    built = CopyIndex.build(documents(spark, first), str(tmp_path / "0"), 16_000, key_bits)
+    grown = built.insert(documents(spark, many), str(tmp_path / "1"))
+    index = grown.insert(documents(spark, few + few), str(tmp_path / "2"))
+
+    expected = brute_force(rows + few)
+    assert bag(index.groups()) == expected
+    survivors = bag(index.survivors())
+    assert survivors <= bag(documents(spark, rows))
+    assert survivors.total() == sum(kept for _, _, _, kept, _ in expected)
+    assert grown.directory.count() > built.directory.count()
+    assert spark.read.parquet(f"{tmp_path}/2/pages").count() == len(few + few)
+    assert bag(CopyIndex(spark, *built.folders).groups()) == brute_force(first)
+
+
 def test_an_empty_table(spark, tmp_path):
     index = CopyIndex.build(documents(spark, []), str(tmp_path))
     assert index.groups().isEmpty() and index.survivors().isEmpty()
+    filled = index.insert(documents(spark, [(1, None), (2, "")]), str(tmp_path / "more"))
+    assert bag(filled.groups()) == brute_force([(1, None), (2, "")])
