@@ -12,6 +12,7 @@ import unicodedata
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cache
+from ipaddress import IPv6Address
 from itertools import batched
 from typing import NamedTuple
 
@@ -19,6 +20,20 @@ from ledgerflow.llm.feistel import Permutation
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+# The names of the months in English, German, French and Spanish, and how dates are written there.
+_ENGLISH = "January February March April May June July August September October November December"
+_GERMAN = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"
+_FRENCH = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+_SPANISH = """enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre
+    diciembre"""
+_WRITTEN_DATES = (
+    ("{day} {month} {year}", _ENGLISH.split()),
+    ("{month} {day}, {year}", _ENGLISH.split()),
+    ("{day}. {month} {year}", _GERMAN.split()),
+    ("{day} {month} {year}", _FRENCH.split()),
+    ("{day} de {month} de {year}", _SPANISH.split()),
+)
+
 # The values of an IPv4 octet with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
@@ -101,21 +116,50 @@ def _ip_address(found: str, permutation: Permutation) -> str | None:
     return ".".join(map(str, permutation.symbols("ipv4", octets, alphabets)))
 
 
+def _ipv6_address(found: str, permutation: Permutation) -> str | None:
+    """The first group and all leading zeros stay, so short and long spellings stay linked."""
+    try:
+        IPv6Address(found)
+    except ValueError:
+        return None
+    chars, alphabets = list(found.lower()), {}
+    for group in re.compile("[1-9a-f][0-9a-f]*").finditer(found.lower(), found.index(":")):
+        for place in range(*group.span()):
+            digits = string.digits[1:] if place == group.start() else string.digits
+            alphabets[place] = digits if chars[place].isdigit() else "abcdef"
+    symbols = [chars[place] for place in alphabets]
+    for place, char in zip(alphabets, permutation.symbols("ipv6", symbols, [*alphabets.values()])):
+        chars[place] = char
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(found, chars))
+
+
 def _date(found: str, permutation: Permutation) -> str | None:
     """A real day of 1900 to 2099, as yyyy-mm-dd, d.m.yyyy or m/d/yyyy, with two digits each."""
     separator = re.search("[-./]", found)[0]
     order = {"-": "Ymd", ".": "dmY", "/": "mdY"}[separator]
     parts = dict(zip(order, map(int, found.split(separator)), strict=True))
-    try:
-        day = date(parts["Y"], parts["m"], parts["d"]).toordinal()
-    except ValueError:
-        return None
-    day = permutation.number("date", day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1) + _FIRST_DAY
-    return date.fromordinal(day).strftime(separator.join(f"%{part}" for part in order))
+    other = _other_day(parts["Y"], parts["m"], parts["d"], permutation)
+    return other and other.strftime(separator.join(f"%{part}" for part in order))
+
+
+def _written_date(found: str, permutation: Permutation) -> str | None:
+    """The day that its digits would give, in the same language and without a leading zero."""
+    layout, months = next(way for way in _WRITTEN_DATES if re.fullmatch(_written(*way), found))
+    day, year = map(int, re.findall("[0-9]+", found))
+    month = next(number for number, name in enumerate(months, 1) if name in found.split())
+    other = _other_day(year, month, day, permutation)
+    return other and layout.format(day=other.day, month=months[other.month - 1], year=other.year)
 
 
 _YEAR = "(?:19|20)[0-9]{2}"
 
+
+def _written(layout: str, months: list[str]) -> str:
+    """The regular expression for one way of writing dates."""
+    month = f"(?:{'|'.join(months)})"
+    return layout.replace(".", "[.]").format(day="[0-9]{1,2}", month=month, year=_YEAR)
+
+
 # In the order in which they are tried at one position.
 FORMATS = {
     "email": Format(r"\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}", _email),
@@ -130,6 +174,11 @@ FORMATS = {
     ),
     "ssn": Format("[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security_number),
     "ip_address": Format(r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])", _ip_address),
+    "ipv6_address": Format(
+        r"(?<!:)(?i:(?:[23][0-9a-f]{3}|fe80)(?:::?[0-9a-f]{1,4}){1,7})(?!:*\w|\.[0-9])",
+        _ipv6_address,
+    ),
+    "written_date": Format("|".join(_written(*way) for way in _WRITTEN_DATES), _written_date),
     "date": Format(
         rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}|(?:(?:[0-9]{{1,2}}\.){{2}}|(?:[0-9]{{1,2}}/){{2}}){_YEAR}",
         _date,
@@ -142,6 +191,15 @@ FORMATS = {
 }
 
 
+def _other_day(year: int, month: int, day: int, permutation: Permutation) -> date | None:
+    try:
+        number = date(year, month, day).toordinal() - _FIRST_DAY
+    except ValueError:
+        return None
+    number = permutation.number("date", number, _LAST_DAY - _FIRST_DAY + 1)
+    return date.fromordinal(_FIRST_DAY + number)
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 

@@ -47,7 +47,7 @@ def pseudonymize(documents: DataFrame, key: bytes, spans: str | None = None) ->
 
 
 def reidentify(documents: DataFrame, key: bytes) -> DataFrame:
-    """Undo :func:`pseudonymize`. Only a day or month of one digit comes back with two."""
+    """Undo :func:`pseudonymize`. Only the leading zero of a day or month may come or go."""
     return _rewritten(documents, Permutation(key, step=-1), None)
 
 
