@@ -12,7 +12,7 @@ import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, partial
-from itertools import batched
+from itertools import batched, repeat
 from math import ceil
 from pathlib import Path
 
@@ -26,6 +26,7 @@ from xxhash import xxh32_intdigest
 
 from ledgerflow.llm.arrays import block_bounds, bytes_of, in_blocks, lists_of, sums_between
 from ledgerflow.llm.documents import readable
+from ledgerflow.llm.plain_words import PlainWords
 from ledgerflow.llm.runtime import prepare_workers, store_measured
 from ledgerflow.sources.scratch import release
 
@@ -33,6 +34,7 @@ from ledgerflow.sources.scratch import release
 MAX_KEY_BYTES = 48
 
 _SUMMARIES_PER_MERGE = 4
+_TALLIES_PER_ADDITION = 3
 _MISSES_PER_CALL = 250
 _NO_COUNTS = pa.table({"values": pa.array([], pa.string()), "counts": pa.array([], pa.int64())})
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -62,7 +64,7 @@ def count_tokens(
         raise ValueError(f"{tokenizer_file} does not end words at white space and punctuation")
 
     frequent = frequent_pre_tokens(documents, table_size)
-    table = LengthTable(frequent, plain.encoded_lengths(frequent.to_pylist()))
+    table = LengthTable(frequent, plain.encoded_lengths(frequent))
     counter = spark.sparkContext.broadcast(TokenCounter(definition, cache_size, table))
 
     @F.arrow_udf("long")
@@ -144,35 +146,45 @@ class TokenCounter:
         occurrences, offsets = split_pre_tokens(texts)
         encoded = occurrences.dictionary_encode()
         lengths = self.frequent.look_up(encoded.dictionary)
-        misses = encoded.dictionary.filter(lengths < 0).to_numpy(zero_copy_only=False)
-        lengths[lengths < 0] = list(self._cached_lengths(misses))
+        lengths[lengths < 0] = self._cached_lengths(encoded.dictionary.filter(lengths < 0))
         return sums_between(lengths[encoded.indices.to_numpy()], offsets)
 
     def respects_cuts(self) -> bool:
         """Whether a varied text and all added tokens count the same in pre-tokens as whole."""
         added = self._tokenizer.get_added_tokens_decoder().values()
         probes = [_PROBE, *(f"a {token.content} b" for token in added)]
-        return np.array_equal(self.count(pa.array(probes)), self.encoded_lengths(probes))
+        return np.array_equal(self.count(pa.array(probes)), self._tokenized_lengths(probes))
 
-    def encoded_lengths(self, pre_tokens: list[str]) -> np.ndarray:
+    def encoded_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of tokens in each string, from the tokenizer itself."""
+        lengths = self._plain_words.lengths(pre_tokens)
+        lengths[lengths < 0] = self._tokenized_lengths(pre_tokens.filter(lengths < 0).to_pylist())
+        return lengths
+
+    def _tokenized_lengths(self, pre_tokens: list[str]) -> np.ndarray:
         lengths = [np.zeros(0, np.int64)]
         for some in batched(pre_tokens, _MISSES_PER_CALL):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         return np.concatenate(lengths)
 
-    def _cached_lengths(self, pre_tokens: Iterable[str]) -> Iterator[int]:
-        for some in batched(pre_tokens, _MISSES_PER_CALL):
-            found = {key: self.recent.get(key, self.older.get(key)) for key in some}
-            unknown = [key for key, length in found.items() if length is None]
-            found.update(zip(unknown, self.encoded_lengths(unknown).tolist(), strict=True))
-            for key, length in found.items():
-                if len(key) <= MAX_KEY_BYTES:
-                    if 2 * len(self.recent) >= self.cache_size:
-                        self.recent, self.older = {}, self.recent
-                    self.recent[key] = length
-                yield length
+    def _cached_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
+        keys = pre_tokens.to_numpy(zero_copy_only=False)
+        found = map(self.recent.get, keys, map(self.older.get, keys, repeat(-1)))
+        lengths = np.fromiter(found, np.int64, len(keys))
+        lengths[lengths < 0] = self.encoded_lengths(pre_tokens.filter(lengths < 0))
+
+        generation = self.cache_size // 2
+        is_short = pc.binary_length(pre_tokens).to_numpy() <= MAX_KEY_BYTES
+        remembered = np.flatnonzero(is_short)[:generation]
+        if len(self.recent) + len(remembered) > generation:
+            self.recent, self.older = {}, self.recent
+        self.recent.update(zip(keys[remembered], lengths[remembered].tolist(), strict=True))
+        return lengths
+
+    @cached_property
+    def _plain_words(self) -> PlainWords:
+        return PlainWords(self._tokenizer)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -185,13 +197,15 @@ class TokenCounter:
 def split_pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pre-tokens of texts, and the offsets between the texts."""
     data, bounds = bytes_of(texts)
-    cuts = np.flatnonzero(((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > 32)) + 1
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > 32)
     # White space beyond ASCII is two bytes from C2 or three from E1 to E3; no cut follows those.
-    two_back, three_back = data.take(cuts - 2, mode="clip"), data.take(cuts - 3, mode="clip")
-    cuts = cuts[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]
-    marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
-    marks = marks[_IS_LETTER[data[marks - 1]]]
-    cuts = np.sort(np.concatenate([cuts, marks, bounds])).astype(np.int32)
+    is_cut[2:] &= data[:-1] != 0xC2
+    is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    marks = np.flatnonzero((data[1:] >= ord("!")) & (data[1:] <= ord("?"))) + 1
+    is_cut[marks[_IS_PUNCTUATION[data[marks]] & _IS_LETTER[data[marks - 1]]]] = True
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
     parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return parts, np.searchsorted(cuts, bounds)
 
@@ -208,7 +222,8 @@ def _merge(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
 def _heaviest(tallies: Iterable[pa.StructArray], size: int) -> Iterator[pa.RecordBatch]:
     """Add up counts of values, keeping the ``size`` greatest after each addition, as one row."""
     summary = _NO_COUNTS
-    for tally in tallies:
+    for some in batched(tallies, _TALLIES_PER_ADDITION):
+        tally = pa.concat_arrays(some)
         short = tally.filter(pc.less_equal(pc.binary_length(tally.field("values")), MAX_KEY_BYTES))
         added = pa.table(short.flatten(), summary.column_names).cast(summary.schema)
         grouped = pa.concat_tables([summary, added]).group_by("values", use_threads=False)

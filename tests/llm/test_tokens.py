@@ -10,9 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, normalizers
 
 from ledgerflow.llm import byte_bpe, queries
+from ledgerflow.llm.plain_words import PlainWords
 from ledgerflow.llm.token_counts import LengthTable, TokenCounter, count_tokens, frequent_pre_tokens
 from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_ids
@@ -81,6 +82,30 @@ def test_counts_match_whatever_the_table_holds(spark, table_size):
     )
 
 
+@pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_plain_words_count_as_in_the_whole_tokenizer(name):
+    tokenizer, random = Tokenizer.from_file(queries.vocabulary_path(name)), Random(0)
+    letters = [chr(code) for code in (*range(128), *range(192, 256)) if chr(code).isalpha()]
+    plain = [
+        random.choice(["", " "]) + "".join(random.choices(letters, k=random.randint(1, 12)))
+        for _ in range(5000)
+    ]
+    others = ["", " ", "  two", "\nline", "end\n", "it's", "a1", "a×b", "e\u0301", "ΟΔΟΣ"]
+    lengths = PlainWords(tokenizer).lengths(pa.array(plain + others))
+    assert lengths.tolist() == [*map(len, tokenizer.encode_batch(plain)), *[-1] * len(others)]
+
+
+def test_no_word_is_plain_if_the_tokenizer_looks_beyond_single_letters():
+    path = queries.vocabulary_path(queries.TOKENIZER_FILE)
+    with_word, with_ligature = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    with_word.add_tokens(["aer"])
+    with_ligature.normalizer = normalizers.Replace("ae", "æ")
+    for tokenizer in (with_word, with_ligature):
+        assert PlainWords(tokenizer).lengths(pa.array([" faerie"])).tolist() == [-1]
+        counted = TokenCounter(tokenizer.to_str(), 10).count(pa.array(["a faerie"]))
+        assert counted.tolist() == [len(tokenizer.encode("a faerie"))]
+
+
 def test_the_table_finds_all_its_keys_and_no_others():
     keys = pa.array(map(str, range(3000)))
     found = LengthTable(keys[:2000], np.arange(2000)).look_up(keys)
