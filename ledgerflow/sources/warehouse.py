@@ -198,7 +198,12 @@ class StoredTable:
             change_set = folder / f"{_CHANGES}/change_no={len(self._change_sets())}"
             counted, counts = self._counted(rows)
             self._write(union_all([counted.selectExpr("*", "true AS is_row"), keys]), change_set)
-            row_count = self._verdict(counts.get, key_conflicts=0)
+            conflicts = 0
+            if self.definition.key:
+                reader = self._spark.read.schema(f"{self.definition.ddl}, is_row boolean")
+                written = reader.parquet(str(change_set)).where("is_row")
+                conflicts = count_key_conflicts(written, None, self.definition.key)
+            row_count = self._verdict(counts.get, conflicts)
         return StagedWrite(self, folder, self._incoming_files, row_count)
 
     def fold_changes(self) -> None:

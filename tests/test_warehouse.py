@@ -166,6 +166,17 @@ def test_change_sets_rewrite_nothing_until_folded(spark, warehouse, monkeypatch,
     assert bag(table.read()) == Counter([(MON, 13), (MON, 14), (WED, 3)])
 
 
+def test_a_change_set_that_repeats_a_key_is_refused(spark, warehouse):
+    table = warehouse.table(replace(FLAT, key=("day",)))
+    table.replace(frame(spark, FLAT, OLD))
+    keys = frame(spark, FLAT, [(MON, None)]).select("day")
+    with pytest.raises(ConstraintError, match="repeated_key in 2"):
+        table.stage_changes(keys, frame(spark, FLAT, [(MON, 10), (MON, 11)]))
+    assert bag(table.read()) == Counter(OLD)
+    table.stage_changes(keys, frame(spark, FLAT, [(MON, 10)])).publish()
+    assert bag(table.read()) == Counter([(MON, 10), *OLD[1:]])
+
+
 def test_maintenance_merges_scattered_days_and_frees_what_has_expired(spark, warehouse):
     retired = Path(str(warehouse.root), "_retired")
     for rows in (OLD, OLD[:1], OLD[:2]):
