@@ -128,7 +128,8 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
         sources = frontier.selectExpr("node AS source", "day AS since")
         followed = salted_join(edges, sources, ["source"], hot=hubs, where="day >= since")
         offers = _best_of([followed.selectExpr("target AS node", "day", f"{hops} AS hops")])
-        known = union_all(steps).selectExpr("node", "day AS known_day")
+        # A broadcast would take every node reached so far through the driver, in every step.
+        known = union_all(steps).selectExpr("node", "day AS known_day").hint("merge")
         better = join_on(offers, known, ["node"], "left_anti", "day >= known_day")
         frontier, improved = materialize_counted(better)
         steps.append(frontier)

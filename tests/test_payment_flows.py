@@ -1,5 +1,6 @@
 """The payment graph against brute-force versions."""
 
+import re
 from collections import Counter
 from datetime import date
 from itertools import count
@@ -7,6 +8,7 @@ from random import Random
 
 import pytest
 
+from ledgerflow.operators import graphs
 from ledgerflow.operators.graphs import page_rank
 from ledgerflow.queries import insights
 from ledgerflow.schemas import ACCOUNTS, POSTINGS
@@ -106,3 +108,18 @@ def test_funds_only_travel_forward_in_time(spark, tmp_path):
     folder = folder_with(tmp_path, transfers, registered=set(range(200)) - origins)
     assert bag(insights.funds_trace(spark, folder)) == expected
     assert (103, date(2018, 1, 3), 1) in expected
+
+
+def test_no_step_of_a_trace_broadcasts_the_nodes_reached_so_far(spark, monkeypatch, capsys):
+    store = graphs.materialize_counted
+
+    def explaining(rows):
+        rows.explain()
+        return store(rows)
+
+    monkeypatch.setattr(graphs, "materialize_counted", explaining)
+    chain = spark.sql("SELECT id source, id + 1 target, DATE'2020-01-01' day FROM range(3)")
+    arrivals = graphs.earliest_arrivals(chain, spark.range(1).toDF("node"))
+    assert bag(arrivals) == Counter((node, date(2020, 1, 1), node) for node in (1, 2, 3))
+    joins = re.findall(r"(\w+Join) .*LeftAnti.*known_day", capsys.readouterr().out)
+    assert joins == ["SortMergeJoin"] * 4
