@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.skew import tasks_for
+
+_COMPARED_CELLS_PER_TASK = 2_500_000
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes last in ``order``; nulls come first.
@@ -44,15 +48,18 @@ def with_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {name}"))
 
 
-def count_changes(old: DataFrame, new: DataFrame, by: str) -> DataFrame:
+def count_changes(old: DataFrame, new: DataFrame, by: str, row_count: int) -> DataFrame:
     """Per value of ``by``, the rows of two tables and the surplus rows of each. Repeats count.
 
     Both tables have the same columns, among them the number of ``copies`` that a row stands for.
+    A task holds its distinct rows in memory, so the tasks follow the rough ``row_count`` of both.
     """
     columns = [name for name in old.columns if name != "copies"]
     both = old.selectExpr(*columns, "copies AS old", "0 AS new").unionByName(
         new.selectExpr(*columns, "0 AS old", "copies AS new")
     )
+    tasks = tasks_for(both.sparkSession, row_count, _COMPARED_CELLS_PER_TASK // len(both.columns))
+    both = both.repartition(tasks, *columns)
     per_row = both.groupBy(*columns).agg(F.expr("sum(old) AS old"), F.expr("sum(new) AS new"))
     return per_row.groupBy(by).agg(
         F.expr("sum(old) AS old_rows"),

@@ -33,6 +33,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int, rows_per_task: int) -> int:
+    """The tasks that hold some rows at ``rows_per_task``, or down to an eighth to fill the cores.
+
+    Adaptive execution only merges the partitions of an aggregate or a window. So with the session's
+    fixed number of them, the memory of a task would grow with the input.
+    """
+    needed = row_count / rows_per_task
+    return max(ceil(needed), min(ceil(8 * needed), spark.sparkContext.defaultParallelism), 1)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's threshold for broadcasting."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.cells import EXTRACT_DIALECT, date_format_of, parse_value
 from ledgerflow.operators import delimited
 from ledgerflow.operators.joins import union_all
-from ledgerflow.operators.keys import count_changes, repeated_keys
+from ledgerflow.operators.keys import count_changes, repeated_keys, with_copies
 from ledgerflow.plans.extracts import (
     DELIVERY_ORDER,
     FEEDS,
@@ -135,8 +135,8 @@ def reload_preview(delivery: Delivery, postings: DataFrame) -> DataFrame:
     """
     booking = [f.name for f in POSTING_FEED.fields.values()]
     delivered = accepted(delivery.check(POSTING_FEED)) if delivery.has(POSTING_FEED) else postings
-    old, new = (rows.selectExpr(*booking, "1 AS copies") for rows in (postings, delivered))
-    return count_changes(old, new, "oper_date")
+    old, new = (with_copies(rows.select(*booking)) for rows in (postings, delivered))
+    return count_changes(old, new, "oper_date", postings.count() + delivery.lines.count())
 
 
 def _value_columns(feed: Feed) -> list[str]:

@@ -92,11 +92,12 @@ def holidays_missing_from(mart: DataFrame, holidays: DataFrame, limit: int = 100
 def mart_difference(loans: LoanSources, old_as_of: date, new_as_of: date) -> DataFrame:
     """Per deal, how many mart rows go and come between two as-of dates. Repeats count."""
     copies = "deal_copies * coalesce(holiday_copies, 1) * coalesce(product_copies, 1) AS copies"
+    states = current(loans, old_as_of), current(loans, new_as_of)
     old, new = (
-        _joined(current(loans, as_of), count_copies=True).selectExpr(*LOAN_MART.columns, copies)
-        for as_of in (old_as_of, new_as_of)
+        _joined(valid, count_copies=True).selectExpr(*LOAN_MART.columns, copies) for valid in states
     )
-    per_deal = count_changes(old, new, "deal_rk")
+    sources = (rows.select("deal_rk") for valid in states for rows in (valid.deals, valid.holidays))
+    per_deal = count_changes(old, new, "deal_rk", union_all(sources).count())
     return per_deal.where("rows_removed > 0 OR rows_added > 0").selectExpr(
         "deal_rk",
         "CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END"

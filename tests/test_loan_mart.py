@@ -1,5 +1,7 @@
 """Refreshing and swapping the loan-holiday mart, and its history."""
 
+import re
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -8,11 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerflow.jobs import loan_mart
-from ledgerflow.plans.loans import holiday_mart, mart_history
+from ledgerflow.operators import keys
+from ledgerflow.plans.loans import holiday_mart, mart_difference, mart_history
 from ledgerflow.queries.context import read_loans
-from ledgerflow.schemas import LOAD_LOG, LOAN_MART
+from ledgerflow.schemas import DEALS, LOAD_LOG, LOAN_MART
 from ledgerflow.sources.locations import Location
-from tests.helpers import bag
+from tests.helpers import bag, write_folder
 
 EARLIER, LATER = date(2018, 1, 1), date(2018, 3, 31)
 
@@ -58,3 +61,18 @@ def test_the_history_of_a_day_is_the_mart_of_that_day(loans, day):
     )
     rows = covering.drop("valid_from", "valid_to")
     assert bag(rows) == bag(holiday_mart(loans, day).select(*rows.columns))
+
+
+@pytest.mark.parametrize("deal_count", [200, 800])
+def test_more_deals_are_compared_by_more_tasks(spark, tmp_path, monkeypatch, capsys, deal_count):
+    monkeypatch.setattr(keys, "_COMPARED_CELLS_PER_TASK", 500, raising=False)
+    deals = [
+        (deal, *[None] * 9, EARLIER, None if deal % 2 else EARLIER) for deal in range(deal_count)
+    ]
+    sources = read_loans(spark, write_folder(tmp_path, {DEALS: deals}))
+    difference = mart_difference(sources, EARLIER, LATER)
+    difference.explain("formatted")
+    plan = capsys.readouterr().out
+    (tasks,) = re.findall(r"hashpartitioning\(.*deal_number.*, (\d+)\), ", plan)
+    assert deal_count * len(LOAN_MART.columns) / int(tasks) <= 500
+    assert bag(difference) == Counter((n, "removed", 1, 0, 1, 0) for n in range(0, deal_count, 2))
