@@ -7,10 +7,11 @@ from datetime import date
 from ledgerflow.periods import Period, unbroken_runs
 from ledgerflow.plans.balances import daily_balances, opening_balances
 from ledgerflow.plans.postings import posting_period
-from ledgerflow.plans.turnover import daily_turnover
+from ledgerflow.plans.turnover import turnover_to_write
 from ledgerflow.schemas import BALANCE_MART, TURNOVER_MART
 from ledgerflow.session import side_by_side
 from ledgerflow.sources.layers import DetailLayer
+from ledgerflow.sources.scratch import scratch_scope
 from ledgerflow.sources.warehouse import Warehouse
 
 
@@ -26,8 +27,9 @@ def fill_turnover(warehouse: Warehouse, detail: DetailLayer, period: Period | No
     """Recompute the turnover of a period, clearing days without any; by default the whole mart."""
     with warehouse.audit.run("fill_turnover", str(period or "all days")) as run:
         filled = period or posting_period(detail.postings)
-        turnover, days = daily_turnover(detail, filled), period.days() if period else None
-        staged = warehouse.table(TURNOVER_MART).stage(turnover, days, keys_are_unique=True)
+        turnover, days = turnover_to_write(detail, filled), period.days() if period else None
+        mart = warehouse.table(TURNOVER_MART)
+        staged = mart.stage(turnover, days, keys_are_unique=True, gather=False)
         # A whole mart is also filled for the idle days between postings, in months that have any.
         months = {Period.month_of(day) for day in filled.in_use or ()}
         idle = (d for month in months for d in month.days() if filled.first < d < filled.last)
@@ -37,13 +39,13 @@ def fill_turnover(warehouse: Warehouse, detail: DetailLayer, period: Period | No
 
 def fill_balances(warehouse: Warehouse, detail: DetailLayer, period: Period) -> int:
     """Roll the balances of a period's eve forward through its turnover. Both must be stored."""
-    with warehouse.audit.run("fill_balances", str(period)) as run:
+    with warehouse.audit.run("fill_balances", str(period)) as run, scratch_scope():
         balances, turnover = warehouse.table(BALANCE_MART), warehouse.table(TURNOVER_MART)
         balances.require_days([period.eve])
         turnover.require_days(period.days())
         opening, moved = balances.read([period.eve]), turnover.read(period.days())
         rows = daily_balances(detail.accounts, opening, moved, period)
-        run.rows = balances.replace(rows, period.days(), keys_are_unique=True)
+        run.rows = balances.stage(rows, period.days(), keys_are_unique=True, gather=False).publish()
     return run.rows
 
 

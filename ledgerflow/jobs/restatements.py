@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import timestamp
 from ledgerflow.jobs.detail_load import open_delivery, stage_feed
-from ledgerflow.operators.joins import union_all
+from ledgerflow.operators.joins import union_all, with_match
+from ledgerflow.operators.key_filter import KeyFilter
 from ledgerflow.periods import ONE_DAY, Period, distinct_days, unbroken_runs
 from ledgerflow.plans.balances import changed_balances, daily_balances, opening_balances
 from ledgerflow.plans.extracts import RATE_FEED
@@ -64,9 +65,11 @@ def restate_late_postings(
 def correct_rates(warehouse: Warehouse, detail: DetailLayer, input_folder: str) -> DataFrame:
     """Upsert delivered rates into the stored ones, and restate seeds, marts and reports.
 
-    The marts' native amounts are reused, so of ``detail`` only accounts and ledger are read. The
-    rates go live last. A run that is repeated, wherever it stopped, ends with the same tables and
-    lists. Returns the turnover rows that changed; see also :func:`restated_amounts`.
+    The marts' native amounts are reused, so of ``detail`` only accounts and ledger are read. These
+    must be the accounts that the marts were filled with: the rows of those that never had a
+    corrected currency are carried over. The rates go live last. A run that is repeated, wherever it
+    stopped, ends with the same tables and lists. Returns the turnover rows that changed; see also
+    :func:`restated_amounts`.
     """
     rates, mart = warehouse.table(RATES), warehouse.table(TURNOVER_MART)
     with warehouse.audit.run(f"load_{RATES.name}") as run, scratch_scope():
@@ -81,8 +84,11 @@ def correct_rates(warehouse: Warehouse, detail: DetailLayer, input_folder: str)
                 stored = mart.days() | warehouse.table(BALANCE_MART).days()
                 changed = days_with_changed_rates(old, new, Period.around(stored))
                 if days := sorted(stored.intersection(distinct_days(changed, "on_date"))):
-                    period = Period.around(days)
-                    both = at_new_rates(mart.read(days), detail.accounts, old, new, period)
+                    # Found from the rates, as an earlier attempt may have restated the turnover.
+                    holders = with_match(detail.accounts, changed, "currency_rk")
+                    restatement.only = KeyFilter(holders, "account_rk")
+                    moved, accounts = map(restatement.concerned, (mart.read(days), detail.accounts))
+                    both = at_new_rates(moved, accounts, old, new, Period.around(days))
                     restatement.lists[TURNOVER_RESTATEMENT] = changed_turnover(both)
                     restatement.stage(both, days)
                 restating.rows = restatement.publish(f"rates-{before}-{after}")
@@ -110,17 +116,27 @@ def restated_amounts(warehouse: Warehouse) -> DataFrame:
 
 @dataclass
 class _Restatement:
-    """New turnover for some days, with the balances, reports and lists that follow from it."""
+    """New turnover for some days, with the balances, reports and lists that follow from it.
+
+    If ``only`` some accounts can change, they alone are recomputed and compared. The rows of the
+    others go from the stored files straight into the new ones.
+    """
 
     warehouse: Warehouse
     detail: DetailLayer
     values_seeds: bool = False
+    only: KeyFilter | None = None
     writes: list[StagedWrite] = field(default_factory=list)
     lists: dict[Table, DataFrame] = field(default_factory=dict)
 
+    def concerned(self, rows: DataFrame) -> DataFrame:
+        """The rows of the accounts that are recomputed."""
+        return self.only.accepted(rows) if self.only else rows
+
     def stage(self, new_turnover: DataFrame, days: list[date]) -> None:
         """Stage the turnover of changed days, then all that is stored and depends on it."""
-        turnover = self._stage(TURNOVER_MART, new_turnover, days)
+        by_day = new_turnover.select(*TURNOVER_MART.columns).hint("rebalance", "on_date")
+        turnover = self._stage_mart(TURNOVER_MART, by_day, days)
         mart = self.warehouse.table(BALANCE_MART)
         # The first day of an unbroken run of balances is its seed, which no turnover changes.
         runs = unbroken_runs(mart.days())
@@ -131,8 +147,9 @@ class _Restatement:
             return
         balance_days = {day for period in affected for day in period.days()}
         rows = union_all(self._balances(turnover, part, part.first in seeds) for part in affected)
-        balances = self._stage(BALANCE_MART, rows, sorted(balance_days))
-        self.lists[BALANCE_RESTATEMENT] = changed_balances(mart.read(balance_days), balances.read())
+        balances = self._stage_mart(BALANCE_MART, rows, sorted(balance_days))
+        old, new = map(self.concerned, (mart.read(balance_days), balances.read()))
+        self.lists[BALANCE_RESTATEMENT] = changed_balances(old, new)
 
         reported = map(Period.month_of, self.warehouse.table(REPORT).days())
         if months := [month for month in reported if month.last in balance_days]:
@@ -154,14 +171,17 @@ class _Restatement:
         return sum(write.publish() for write in self.writes)
 
     def _balances(self, turnover: StagedWrite, period: Period, begins_with_seed: bool) -> DataFrame:
+        accounts = self.concerned(self.detail.accounts)
+
         def rolled(opening: DataFrame, days: Period) -> DataFrame:
-            moved = turnover.preview(days.days())
-            return daily_balances(self.detail.accounts, opening, moved, days)
+            moved = self.concerned(turnover.preview(days.days()))
+            return daily_balances(accounts, opening, moved, days)
 
         mart = self.warehouse.table(BALANCE_MART)
         if not begins_with_seed:
-            return rolled(mart.read([period.eve]), period)
-        native = replace(self.detail, balances=mart.read([period.first]).drop("balance_out_rub"))
+            return rolled(self.concerned(mart.read([period.eve])), period)
+        stored = self.concerned(mart.read([period.first])).drop("balance_out_rub")
+        native = replace(self.detail, accounts=accounts, balances=stored)
         seed = materialize(opening_balances(native, period.first))
         if period.first == period.last:
             return seed
@@ -179,8 +199,16 @@ class _Restatement:
         stored = self.warehouse.table(REPORT).read(firsts)
         self.lists[REPORT_RESTATEMENT] = changed_amounts(stored, reports.read())
 
-    def _stage(self, definition: Table, rows: DataFrame, days: list[date]) -> StagedWrite:
-        self.writes.append(self.warehouse.table(definition).stage(rows, days, keys_are_unique=True))
+    def _stage_mart(self, mart: Table, rows: DataFrame, days: list[date]) -> StagedWrite:
+        if self.only:
+            rows = rows.unionByName(self.only.rejected(self.warehouse.table(mart).read(days)))
+        return self._stage(mart, rows, days, gather=False)
+
+    def _stage(
+        self, definition: Table, rows: DataFrame, days: list[date], gather: bool = True
+    ) -> StagedWrite:
+        table = self.warehouse.table(definition)
+        self.writes.append(table.stage(rows, days, keys_are_unique=True, gather=gather))
         return self.writes[-1]
 
 

@@ -26,6 +26,8 @@ _SAMPLE_BYTES = 2**30
 _LEAST_SAMPLE_SHARE = 0.001
 _LEAST_SAMPLE_ROWS_PER_PARTITION = 100
 
+_ROWS_PER_DAILY_FILE = 10_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
@@ -43,6 +45,11 @@ def tasks_for(spark: SparkSession, row_count: int, rows_per_task: int) -> int:
     return max(ceil(needed), min(ceil(8 * needed), spark.sparkContext.defaultParallelism), 1)
 
 
+def writing_tasks(spark: SparkSession, row_count: int, rows_per_task: int, days: int) -> int:
+    """As :func:`tasks_for`, but with more rows where a task's file for each day would be tiny."""
+    return tasks_for(spark, row_count, max(rows_per_task, days * _ROWS_PER_DAILY_FILE))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's threshold for broadcasting."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.accounts import signed_movement
 from ledgerflow.functions.money import converted, or_zero, total
 from ledgerflow.operators.intervals import on_each_day
+from ledgerflow.operators.skew import tasks_for, writing_tasks
 from ledgerflow.operators.versions import join_timeline
 from ledgerflow.periods import Period
 from ledgerflow.plans.accounts import account_timeline
@@ -27,6 +28,11 @@ from ledgerflow.plans.rates import with_account_rate
 from ledgerflow.plans.turnover import daily_turnover
 from ledgerflow.schemas import BALANCE_MART
 from ledgerflow.sources.layers import DetailLayer
+from ledgerflow.sources.scratch import materialize_measured
+
+_WRITTEN_PER_TASK = 2_000_000
+_COMPARED_PER_TASK = 500_000
+_STRETCHES_PER_TASK = 250_000
 
 
 def opening_balances(detail: DetailLayer, day: date) -> DataFrame:
@@ -118,24 +124,33 @@ def balance_intervals(
     not with accounts times days. It has ``direction`` and further ``columns`` of the version.
     """
     changes = movements(stretches(accounts, period, columns), opening, turnover, period)
-    in_order = "PARTITION BY account_rk, carried_since ORDER BY on_date, is_turnover"
-    so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
-    return changes.select(
-        "account_rk",
-        F.expr("on_date AS valid_from"),
-        F.expr(f"least(valid_to, date_sub(lead(on_date) OVER ({in_order}), 1)) AS valid_to"),
-        or_zero(f"sum(change) OVER ({so_far})").alias("balance_out"),
-        or_zero(f"sum(change_rub) OVER ({so_far})").alias("balance_out_rub"),
-        "direction",
-        *columns,
-    ).where("valid_from <= valid_to")
+    return _running_balances(changes, columns)
 
 
 def daily_balances(
     accounts: DataFrame, opening: DataFrame, turnover: DataFrame, period: Period
 ) -> DataFrame:
-    """The balance mart's rows for a period, from the balances of its eve and its turnover."""
-    intervals = balance_intervals(accounts, opening, turnover, period)
+    """The balance mart's rows for a period, from the balances of its eve and its turnover.
+
+    Accounts are dealt to as many tasks as their days need. So the daily rows, which far outnumber
+    the movements, can be written from where they are made.
+    """
+    sizes = F.expr("(count(*), nvl(sum(datediff(valid_to, valid_from) + 1), 0))")
+    valid, (stretch_count, row_count) = materialize_measured(stretches(accounts, period), sizes)
+    tasks = max(
+        tasks_for(valid.sparkSession, stretch_count, _STRETCHES_PER_TASK),
+        writing_tasks(valid.sparkSession, row_count, _WRITTEN_PER_TASK, len(period.days())),
+    )
+    # Only the difference of the two sides moves a balance, so half of the amounts need not travel.
+    net = turnover.selectExpr(
+        *BALANCE_MART.key,
+        "debet_amount - credit_amount AS debet_amount",
+        "debet_amount_rub - credit_amount_rub AS debet_amount_rub",
+    )
+    valid, opening, net = (rows.repartition(tasks, "account_rk") for rows in (valid, opening, net))
+    net = net.selectExpr("*", "0 AS credit_amount", "0 AS credit_amount_rub")
+    # A task's stretches are few enough to be hashed, which spares sorting the sides of both joins.
+    intervals = _running_balances(movements(valid.hint("shuffle_hash"), opening, net, period))
     return on_each_day(intervals).select(*BALANCE_MART.columns)
 
 
@@ -154,17 +169,38 @@ def intervals_from_detail(detail: DetailLayer, period: Period, *columns: str) ->
 
 
 def changed_balances(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The days and accounts whose balances differ between two states of the mart."""
-
-    def labelled(balances: DataFrame, state: str) -> DataFrame:
-        amounts = (f"{name} AS {state}_{name}" for name in ("balance_out", "balance_out_rub"))
-        return balances.selectExpr(*BALANCE_MART.key, *amounts)
+    """The days and accounts whose balances differ between two states of the mart.
 
+    They come account by account, so that the days on which a balance rests take little space.
+    """
+    tasks = tasks_for(new.sparkSession, new.count(), _COMPARED_PER_TASK)
+    both = old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
+    amounts = (
+        F.expr(f"max(IF({is_in_state}, {name}, NULL)) AS {state}_{name}")
+        for state, is_in_state in (("old", "NOT is_new"), ("new", "is_new"))
+        for name in ("balance_out", "balance_out_rub")
+    )
     return (
-        labelled(old, "old")
-        .join(labelled(new, "new"), list(BALANCE_MART.key), "full")
+        both.repartition(tasks, "account_rk")
+        .groupBy(*BALANCE_MART.key)
+        .agg(*amounts)
         .where(
             "old_balance_out IS DISTINCT FROM new_balance_out"
             " OR old_balance_out_rub IS DISTINCT FROM new_balance_out_rub"
         )
+        .sortWithinPartitions("account_rk", "on_date")
     )
+
+
+def _running_balances(changes: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    in_order = "PARTITION BY account_rk, carried_since ORDER BY on_date, is_turnover"
+    so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
+    return changes.select(
+        "account_rk",
+        F.expr("on_date AS valid_from"),
+        F.expr(f"least(valid_to, date_sub(lead(on_date) OVER ({in_order}), 1)) AS valid_to"),
+        or_zero(f"sum(change) OVER ({so_far})").alias("balance_out"),
+        or_zero(f"sum(change_rub) OVER ({so_far})").alias("balance_out_rub"),
+        "direction",
+        *columns,
+    ).where("valid_from <= valid_to")

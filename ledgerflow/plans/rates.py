@@ -53,7 +53,7 @@ def with_account_rate(
 
 
 def days_with_changed_rates(old: DataFrame, new: DataFrame, period: Period) -> DataFrame:
-    """The days (``on_date``) on which two rate tables convert some currency differently."""
+    """The days (``on_date``) on which two rate tables convert a ``currency_rk`` differently."""
 
     def applied(rates: DataFrame, name: str) -> DataFrame:
         return daily_rates(rates, period).withColumnRenamed("quoted_rate", name)
@@ -62,7 +62,7 @@ def days_with_changed_rates(old: DataFrame, new: DataFrame, period: Period) -> D
         applied(old, "old")
         .join(applied(new, "new"), ["currency_rk", "on_date"], "full")
         .where(f"coalesce(old, {DEFAULT_RATE}) != coalesce(new, {DEFAULT_RATE})")
-        .select("on_date")
+        .select("on_date", "currency_rk")
     )
 
 

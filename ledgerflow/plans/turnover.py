@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import converted, money, total
+from ledgerflow.operators.skew import writing_tasks
 from ledgerflow.periods import Period
 from ledgerflow.plans.accounts import with_account
 from ledgerflow.plans.postings import legs, posting_period
@@ -13,6 +16,8 @@ from ledgerflow.plans.rates import with_account_rate, with_currency_rate
 from ledgerflow.schemas import TURNOVER_MART
 from ledgerflow.sources.layers import DetailLayer
 
+_POSTINGS_PER_TASK = 1_000_000
+
 
 def native_turnover(postings: DataFrame) -> DataFrame:
     """Per day and account, its ``legs`` and the sum of each side in the account's currency.
@@ -47,6 +52,16 @@ def daily_turnover(detail: DetailLayer, period: Period, *columns: str) -> DataFr
     return in_roubles(native, detail, period, *columns).select(*TURNOVER_MART.columns, *columns)
 
 
+def turnover_to_write(detail: DetailLayer, period: Period) -> DataFrame:
+    """The rows of :func:`daily_turnover`, in tasks that can write them without another shuffle."""
+    postings = detail.postings.where(period.holds("oper_date"))
+    days = len(period.in_use or period.days())
+    tasks = writing_tasks(postings.sparkSession, postings.count(), _POSTINGS_PER_TASK, days)
+    native = native_turnover(postings).repartition(tasks, "account_rk")
+    beside = replace(detail, accounts=detail.accounts.repartition(tasks, "account_rk"))
+    return in_roubles(native, beside, period).select(*TURNOVER_MART.columns)
+
+
 def add_turnover(
     stored: DataFrame, added: DataFrame, detail: DetailLayer, period: Period
 ) -> DataFrame:

@@ -40,7 +40,12 @@ MAX_CHANGE_SETS = 64
 
 _CHANGES, _RECEIPT = "_changes", "_receipt"
 _STAMP = "%Y%m%d_%H%M%S_%f"
-_FILE_OPTIONS = {"mapreduce.output.basename": f"part-{RUN_ID}", **NO_SUCCESS_MARKER}
+_FILE_OPTIONS = {
+    "mapreduce.output.basename": f"part-{RUN_ID}",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    **NO_SUCCESS_MARKER,
+}
 
 
 class ConstraintError(ValueError):
@@ -175,13 +180,17 @@ class StoredTable:
         rows: DataFrame,
         partitions: Collection[object] | None = None,
         keys_are_unique: bool = False,
+        gather: bool = True,
     ) -> StagedWrite:
         """Write rows beside the live table, which stays untouched until they are published.
 
         Without ``partitions`` they will replace the whole table. Otherwise they will replace the
         partitions that they fall in, and named partitions that get no rows will be cleared.
+
+        Rows are shuffled to their partitions. A plan that has sized its tasks for writing spares
+        that by turning ``gather`` off, and each task writes a file to each partition that it has.
         """
-        if partitions is None or len(partitions) > 1:
+        if gather and (partitions is None or len(partitions) > 1):
             rows = self._gathered(rows)
         with self._staging() as folder:
             row_count = self._write_checked(rows, folder, keys_are_unique)

@@ -12,7 +12,7 @@ from ledgerflow.jobs import daily_marts, restatements
 from ledgerflow.jobs.report import fill_report
 from ledgerflow.periods import Period
 from ledgerflow.schemas import BALANCE_MART, RATES, REPORT, TURNOVER_MART
-from ledgerflow.sources.warehouse import StagedWrite
+from ledgerflow.sources.warehouse import StagedWrite, StoredTable, Warehouse
 from tests.example_bank import JANUARY
 from tests.helpers import audit_trail, bag, data_files, write_files
 
@@ -116,6 +116,51 @@ def test_corrected_rates_restate_only_their_days(warehouse, bank, tmp_path):
     assert bag(warehouse.read(RATES).select("reduced_cource")) == Counter([(60,), (70,)])
 
 
+def test_daily_balances_are_written_where_they_are_made(
+    warehouse, bank, as_if_large, monkeypatch, capsys
+):
+    write = StoredTable._write
+
+    def explaining(rows, *arguments):
+        rows.explain()
+        write(rows, *arguments)
+
+    daily_marts.seed_balances(warehouse, bank, JANUARY.eve)
+    daily_marts.fill_turnover(warehouse, bank, FIVE_DAYS)
+    monkeypatch.setattr(StoredTable, "_write", staticmethod(explaining))
+    daily_marts.fill_balances(warehouse, bank, FIVE_DAYS)
+    after_expansion, _ = capsys.readouterr().out.split("Generate explode(sequence(valid_from")
+    assert "Exchange" not in after_expansion
+    assert balances_on(warehouse, FIFTH) == CLOSING
+
+
+def test_a_rate_correction_compares_only_holders_of_the_currency_and_equals_a_fresh_run(
+    spark, warehouse, bank, tmp_path, monkeypatch
+):
+    compare, compared = restatements.changed_balances, set()
+
+    def recording(old, new):
+        compared.update(bag(old.union(new).select("account_rk")))
+        return compare(old, new)
+
+    monkeypatch.setattr(restatements, "changed_balances", recording)
+    warehouse.table(RATES).replace(bank.rates)
+    daily_marts.backfill(warehouse, bank, FIVE_DAYS)
+    lines = [
+        "DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_RK;REDUCED_COURCE",
+        "31.12.2019;1.1.2020;2;61",
+        "2.1.2020;9.1.2020;2;",
+    ]
+    folder = write_files(tmp_path / "in", {"md_exchange_rate_d.csv": lines})
+    restatements.correct_rates(warehouse, bank, folder)
+    assert compared == {(2,), (4,)}
+
+    fresh = Warehouse(spark, str(tmp_path / "fresh"))
+    daily_marts.backfill(fresh, replace(bank, rates=warehouse.read(RATES)), FIVE_DAYS)
+    for mart in (TURNOVER_MART, BALANCE_MART):
+        assert bag(warehouse.read(mart)) == bag(fresh.read(mart))
+
+
 def test_a_rate_correction_that_stops_again_and_again_loses_nothing(
     warehouse, bank, tmp_path, monkeypatch
 ):

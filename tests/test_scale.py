@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import graphs, joins
 from ledgerflow.operators.claims import admit_in_order
 from ledgerflow.operators.intervals import left_join_over_time
+from ledgerflow.operators.key_filter import KeyFilter
 from ledgerflow.operators.skew import HotKeys
 from ledgerflow.operators.versions import timeline
 from ledgerflow.plans import job_runs, postings, rates, statements, turnover
@@ -87,6 +88,17 @@ def test_salting_does_not_change_a_join(spark, as_if_large, how):
     )
 
 
+@pytest.mark.parametrize("words", [1, 1024])
+def test_a_key_filter_splits_rows_in_place_and_misses_no_key(spark, as_if_large, plan_of, words):
+    rows = spark.range(600).selectExpr("int(nullif(id DIV 2, 7)) AS key", "id")
+    wanted = rows.where("key % 10 = 0 OR key IS NULL")
+    keys = KeyFilter(wanted.selectExpr("bigint(key) AS key"), "key", words)
+    accepted, rejected = keys.accepted(rows), keys.rejected(rows)
+    assert bag(wanted) <= bag(accepted) < bag(rows)
+    assert bag(accepted) + bag(rejected) == bag(rows)
+    assert "hashpartitioning" not in plan_of(accepted.union(rejected))
+
+
 def test_hot_keys_of_a_large_table_are_found_in_a_sample(spark, monkeypatch):
     monkeypatch.setattr("ledgerflow.operators.skew._SAMPLE_BYTES", 1)
     rows = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, -1, id) AS key")
