@@ -27,6 +27,7 @@ from ledgerflow.sources.scratch import scratch_folder
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+PASSAGE_WORDS = 51
 
 # Spark hides the value of a setting with "secret" in its name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.ledgerflow.pseudonyms.secret"
@@ -54,13 +55,18 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, what removing all repeated strings of 400 bytes takes out and leaves."""
-    return remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+    """Per document, what removing all repeated strings of 400 bytes takes out and leaves.
+
+    ``n_passage_bytes`` counts the bytes in repeated passages of over 50 words, removed or not.
+    """
+    documents = read_table(spark, folder, "documents")
+    return remove_repeats(documents, passage_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (n, span) -> n + span.stop - span.start) AS n_passage_bytes",
     )
 
 

@@ -15,18 +15,21 @@ from ledgerflow.llm.arrays import offsets_of, run_starts, sort_in_place
 # For each bit of a word, the mask of the bits below it.
 _BELOW = np.array([2**bit - 1 for bit in range(64)], np.uint64)
 
+# Suffixes that agree in so many symbols mostly belong to copies, and go on agreeing for long.
+_SHORT_PREFIX = 12
+
 
 class RunLengthIndex:
-    """Indexes byte strings. Each gets an end marker of its own, so no match crosses two of them.
+    """Indexes strings of bytes or codes. Each gets its own end marker, so no match crosses two.
 
     Positions count through all strings and their markers; string i starts at ``offsets[i]``.
     """
 
-    def __init__(self, texts: Sequence[bytes]) -> None:
+    def __init__(self, texts: Sequence[bytes | np.ndarray]) -> None:
         self.lengths = np.array([len(text) for text in texts])
         self.offsets = offsets_of(self.lengths + 1)
         markers = np.arange(len(texts))
-        symbols = np.frombuffer(b"".join(texts), np.uint8).astype(np.int32) + len(markers)
+        symbols = np.concatenate(list(map(memoryview, texts)), dtype=np.int32) + len(markers)
         self._text = np.insert(symbols, np.cumsum(self.lengths), markers)
 
         suffixes = suffix_array(self._text)
@@ -97,7 +100,31 @@ class RunLengthIndex:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort the suffixes of symbols that end in a unique one, by ever longer prefixes."""
+    """Sort the suffixes of symbols that end in a unique one.
+
+    All are sorted by a short prefix. Those that tie keep their order when all move on by a symbol,
+    up to a *fork*, where the prefixes that follow differ. So only the forks are sorted in full.
+    """
+    order, ranks, numbers = _by_prefixes(text, _SHORT_PREFIX)
+    following = ranks.take(order + 1, mode="clip")
+    is_fork = np.zeros(len(text), bool)
+    is_fork[numbers[1:][(numbers[1:] == numbers[:-1]) & (following[1:] != following[:-1])]] = True
+    forks = np.flatnonzero(is_fork[ranks])
+    if not len(forks):
+        return order
+    steps = ranks[forks].astype(np.int64) << len(text).bit_length() | ranks[forks + 1]
+    _, fork_ranks, _ = _by_prefixes(np.unique_inverse(steps).inverse_indices, len(forks))
+    keys = ranks.astype(np.int64)
+    keys <<= len(forks).bit_length()
+    keys[: forks[-1] + 1] |= fork_ranks.repeat(np.diff(forks, prepend=-1))
+    return sort_in_place(keys)
+
+
+def _by_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort suffixes by ever longer prefixes, until these all differ or have ``length`` symbols.
+
+    Returns the order, and the ranks of the prefixes both by position and in that order.
+    """
     ranks, sorted_length = text.astype(np.int32), 1
     keys, numbers = np.empty(len(text), np.int64), np.zeros_like(ranks)
     while True:
@@ -109,7 +136,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
             keys[: len(following)] |= following
         order = sort_in_place(keys)
         np.cumsum(keys[1:] != keys[:-1], out=numbers[1:])
-        if numbers[-1] == len(text) - 1:
-            return order
         ranks[order] = numbers
         sorted_length *= parts
+        if numbers[-1] == len(text) - 1 or sorted_length >= length:
+            return order, ranks, numbers

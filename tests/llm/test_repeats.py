@@ -1,5 +1,6 @@
 """Repeat removal against a count of every window."""
 
+import re
 from collections import Counter
 from hashlib import sha256
 from itertools import groupby
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 
 from ledgerflow.llm.queries import repeated_passages
 from ledgerflow.llm.repeats import remove_repeats
-from ledgerflow.llm.run_index import RunLengthIndex
+from ledgerflow.llm.run_index import RunLengthIndex, suffix_array
 from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_ids
 
@@ -32,6 +33,36 @@ def brute_force(rows, width):
         yield doc_id, len(text), spans, np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
+def brute_force_passages(rows, width):
+    windows = []
+    for _, text in rows:
+        found = list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode()))
+        words = tuple(word[0] for word in found)
+        windows.append(
+            [
+                (hash(words[i : i + width]), found[i].start(), found[i + width - 1].end())
+                for i in range(len(words) - width + 1)
+            ]
+        )
+    counts = Counter(window for found in windows for window, _, _ in found)
+    for found in windows:
+        spans = []
+        for window, start, stop in found:
+            if counts[window] > 1:
+                spans.append((spans.pop()[0] if spans and start <= spans[-1][1] else start, stop))
+        yield tuple(spans)
+
+
+def assert_exact_passages(spark, rows, words, width, **options):
+    result = remove_repeats(documents(spark, rows), width, passage_words=words, **options)
+    actual = Counter(
+        (row.doc_id, row.n_bytes, len(row.spans), bytes(row.kept), tuple(map(tuple, row.passages)))
+        for row in result.collect()
+    )
+    expected = zip(brute_force(rows, width), brute_force_passages(rows, words), strict=True)
+    assert actual == Counter((*removal, passages) for removal, passages in expected)
+
+
 def assert_exact(spark, rows, width, **options):
     result = remove_repeats(documents(spark, rows), width, **options)
     actual = bag(result.selectExpr("doc_id", "n_bytes", "size(spans)", "kept"))
@@ -50,6 +81,14 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(texts):
     assert actual.tolist() == [min(length, 9) for length in expected]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([b"a", b"b", b"a" * 40, b"ab" * 30, prose(1, 20).encode()])))
+def test_suffixes_of_long_copies_are_sorted_in_full(parts):
+    text = b"".join(parts) + b"\x00"
+    expected = sorted(range(len(text)), key=lambda start: text[start:])
+    assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == expected
+
+
 def test_copies_add_hardly_any_runs():
     text = prose(1, 200).encode()
     assert RunLengthIndex([text] * 50).run_count <= RunLengthIndex([text]).run_count + 100
@@ -86,13 +125,64 @@ def test_homes_too_large_for_an_index_lose_no_match(spark, as_if_large, width):
     assert_exact(spark, with_odd_ids(texts), width, index_bytes=3000)
 
 
+def test_a_passage_of_short_words_is_reported_but_stays(spark, tmp_path):
+    words = [f"w{number}" for number in range(51)]
+    passage = " ".join(words)
+    texts = [f"{prose(1, 80)} {passage} x", f"{passage}\ny", " ".join(words[1:]), prose(2, 900)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = repeated_passages(spark, str(tmp_path))
+    assert bag(result.select("doc_id", "n_removed", "n_passage_bytes")) == Counter(
+        [(0, 0, 193), (1, 0, 193), (2, 0, 0), (3, 0, 0)]
+    )
+
+
+def test_passages_in_odd_rows_and_with_any_white_space(spark):
+    passage, long_text = prose(1, 51), prose(2, 3000).split()
+    texts = [
+        *ODD_TEXTS,
+        passage,
+        "\t" + passage.replace(" ", " \r\n") + "\x0c",
+        f"x{passage}",
+        f"{passage}\x00",
+        passage.upper(),
+        " ".join(passage.split()[:25]),
+        " ".join(passage.split()[25:]),
+        "y " * 51,
+        "z " * 52,
+        "a b " * 900,
+        " ".join(long_text + long_text[490:541]),
+        " ".join(long_text[1000:2100]),
+        prose(4, 60),
+        prose(5, 60),
+    ]
+    assert_exact_passages(spark, with_odd_ids(texts), 51, 400)
+
+
+def test_passages_too_common_or_too_long_for_an_index_are_found(spark, as_if_large):
+    random, base = Random(1), prose(6, 50).split()
+    texts = [" ".join(base)] * 20
+    for number in range(40):
+        place = random.randrange(len(base))
+        texts.append(" ".join([*base[:place], str(number), *base[place:]]))
+    texts += [" ".join(prose(seed, 90).replace(" ", "") for seed in range(9))] * 12
+    assert_exact_passages(spark, with_odd_ids(texts), 9, 400, index_bytes=3000)
+
+
+@pytest.mark.parametrize("texts", [[], [None, " " * 60]])
+def test_no_words_give_no_passages(spark, texts):
+    assert_exact_passages(spark, list(enumerate(texts)), 51, 400)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
 
 def test_the_query_on_the_sample(spark, sample_folder):
     rows = bag(pq.read_table(f"{sample_folder}/documents.parquet", columns=["doc_id", "text"]))
+    passages = brute_force_passages(rows, 51)
+    passage_bytes = (sum(stop - start for start, stop in spans) for spans in passages)
+    expected = zip(brute_force(rows, 400), passage_bytes, strict=True)
     assert bag(repeated_passages(spark, sample_folder)) == Counter(
-        (doc_id, size, size - len(kept), spans, sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(rows, 400)
+        (doc_id, size, size - len(kept), spans, sha256(kept).hexdigest(), in_passages)
+        for (doc_id, size, spans, kept), in_passages in expected
     )
