@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
+from ledgerflow.operators.skew import spread_over
 from ledgerflow.periods import Period, unbroken_runs
 from ledgerflow.plans.balances import daily_balances, opening_balances
 from ledgerflow.plans.postings import posting_period
-from ledgerflow.plans.turnover import turnover_to_write
+from ledgerflow.plans.turnover import turnover_tasks, turnover_to_write
 from ledgerflow.schemas import BALANCE_MART, TURNOVER_MART
 from ledgerflow.session import side_by_side
 from ledgerflow.sources.layers import DetailLayer
@@ -27,9 +28,10 @@ def fill_turnover(warehouse: Warehouse, detail: DetailLayer, period: Period | No
     """Recompute the turnover of a period, clearing days without any; by default the whole mart."""
     with warehouse.audit.run("fill_turnover", str(period or "all days")) as run:
         filled = period or posting_period(detail.postings)
-        turnover, days = turnover_to_write(detail, filled), period.days() if period else None
-        mart = warehouse.table(TURNOVER_MART)
-        staged = mart.stage(turnover, days, keys_are_unique=True, gather=False)
+        tasks, days = turnover_tasks(detail, filled), period.days() if period else None
+        turnover, mart = turnover_to_write(detail, filled, tasks), warehouse.table(TURNOVER_MART)
+        with spread_over(warehouse.spark, tasks):
+            staged = mart.stage(turnover, days, keys_are_unique=True, gather=False)
         # A whole mart is also filled for the idle days between postings, in months that have any.
         months = {Period.month_of(day) for day in filled.in_use or ()}
         idle = (d for month in months for d in month.days() if filled.first < d < filled.last)

@@ -7,10 +7,12 @@ already partitioned by the key, and it does nothing for windows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from copy import copy
 from functools import cached_property
 from math import ceil
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,11 @@ _LEAST_SAMPLE_ROWS_PER_PARTITION = 100
 
 _ROWS_PER_DAILY_FILE = 10_000
 
+# Adaptive execution merges partitions by compressed size; in memory, amounts take several times it.
+_MERGED_PARTITION_BYTES = 16 * 2**20
+
+_changing_settings = RLock()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
@@ -50,6 +57,34 @@ def writing_tasks(spark: SparkSession, row_count: int, rows_per_task: int, days:
     return tasks_for(spark, row_count, max(rows_per_task, days * _ROWS_PER_DAILY_FILE))
 
 
+@contextmanager
+def spread_over(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Cut the scans and shuffles in a block for at least ``tasks``, and merge only small ones.
+
+    This sizes the tasks on both sides of an aggregate's own shuffle, which a repartition can only
+    do by giving up the partial sums that shrink hot keys. The settings are the session's, so they
+    also size whatever runs beside the block, and the blocks of several threads take turns.
+    """
+    splits = "spark.sql.files.minPartitionNum"
+    partitions = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    merged_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    conf, cores = spark.conf, spark.sparkContext.defaultParallelism
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with _changing_settings:
+        before = {name: conf.get(name, None) for name in (splits, partitions, merged_size)}
+        try:
+            conf.set(splits, max(tasks, int(before[splits] or cores)))
+            conf.set(partitions, max(tasks, shuffle_partitions(spark)))
+            conf.set(merged_size, min(_MERGED_PARTITION_BYTES, as_bytes(conf.get(merged_size))))
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's threshold for broadcasting."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

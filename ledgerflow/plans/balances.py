@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.accounts import signed_movement
 from ledgerflow.functions.money import converted, or_zero, total
 from ledgerflow.operators.intervals import on_each_day
+from ledgerflow.operators.joins import join_on
 from ledgerflow.operators.skew import tasks_for, writing_tasks
 from ledgerflow.operators.versions import join_timeline
 from ledgerflow.periods import Period
@@ -30,7 +31,7 @@ from ledgerflow.schemas import BALANCE_MART
 from ledgerflow.sources.layers import DetailLayer
 from ledgerflow.sources.scratch import materialize_measured
 
-_WRITTEN_PER_TASK = 2_000_000
+_WRITTEN_PER_TASK = 500_000
 _COMPARED_PER_TASK = 500_000
 _STRETCHES_PER_TASK = 250_000
 
@@ -68,7 +69,8 @@ def final_stretches(accounts: DataFrame, period: Period) -> DataFrame:
 def starting_movements(intervals: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
     """A movement at the start of each stretch: the opening balance on the first day, else nil."""
     opens = f"valid_from = DATE'{period.first}' AND direction != 0"
-    return intervals.join(opening.drop("on_date"), "account_rk", "left").selectExpr(
+    # A join by name would raise two repartitioned sides to the session's number of partitions.
+    return join_on(intervals, opening.drop("on_date"), ["account_rk"], "left").selectExpr(
         *intervals.columns,
         "valid_from AS on_date",
         "false AS is_turnover",

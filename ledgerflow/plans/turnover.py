@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import converted, money, total
-from ledgerflow.operators.skew import writing_tasks
+from ledgerflow.operators.skew import tasks_for, writing_tasks
 from ledgerflow.periods import Period
 from ledgerflow.plans.accounts import with_account
 from ledgerflow.plans.postings import legs, posting_period
@@ -17,6 +17,7 @@ from ledgerflow.schemas import TURNOVER_MART
 from ledgerflow.sources.layers import DetailLayer
 
 _POSTINGS_PER_TASK = 1_000_000
+_VERSIONS_PER_TASK = 250_000
 
 
 def native_turnover(postings: DataFrame) -> DataFrame:
@@ -52,13 +53,23 @@ def daily_turnover(detail: DetailLayer, period: Period, *columns: str) -> DataFr
     return in_roubles(native, detail, period, *columns).select(*TURNOVER_MART.columns, *columns)
 
 
-def turnover_to_write(detail: DetailLayer, period: Period) -> DataFrame:
+def turnover_tasks(detail: DetailLayer, period: Period) -> int:
+    """The number of tasks that a period's postings and the account versions need."""
+    postings = detail.postings.where(period.holds("oper_date"))
+    spark, days = postings.sparkSession, len(period.in_use or period.days())
+    return max(
+        writing_tasks(spark, postings.count(), _POSTINGS_PER_TASK, days),
+        tasks_for(spark, detail.accounts.count(), _VERSIONS_PER_TASK),
+    )
+
+
+def turnover_to_write(detail: DetailLayer, period: Period, tasks: int) -> DataFrame:
     """The rows of :func:`daily_turnover`, in tasks that can write them without another shuffle."""
     postings = detail.postings.where(period.holds("oper_date"))
-    days = len(period.in_use or period.days())
-    tasks = writing_tasks(postings.sparkSession, postings.count(), _POSTINGS_PER_TASK, days)
     native = native_turnover(postings).repartition(tasks, "account_rk")
-    beside = replace(detail, accounts=detail.accounts.repartition(tasks, "account_rk"))
+    # A task's versions are few enough to be hashed, so its turnover is sorted only to be written.
+    accounts = detail.accounts.repartition(tasks, "account_rk").hint("shuffle_hash")
+    beside = replace(detail, accounts=accounts)
     return in_roubles(native, beside, period).select(*TURNOVER_MART.columns)
 
 

@@ -1,5 +1,6 @@
 """The mart jobs on the example bank: their figures, and which days they touch."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.jobs import daily_marts, restatements
 from ledgerflow.jobs.report import fill_report
+from ledgerflow.operators.skew import tasks_for
 from ledgerflow.periods import Period
-from ledgerflow.schemas import BALANCE_MART, RATES, REPORT, TURNOVER_MART
+from ledgerflow.plans import balances, turnover
+from ledgerflow.schemas import BALANCE_MART, POSTINGS, RATES, REPORT, TURNOVER_MART
 from ledgerflow.sources.warehouse import StagedWrite, StoredTable, Warehouse
 from tests.example_bank import JANUARY
-from tests.helpers import audit_trail, bag, data_files, write_files
+from tests.helpers import audit_trail, bag, data_files, frame, write_files
 
 FIRST, SECOND, THIRD, FOURTH, FIFTH = JANUARY.days()[:5]
 FIVE_DAYS = Period(FIRST, FIFTH)
@@ -29,6 +32,20 @@ def mart_files(warehouse):
     return data_files(warehouse, TURNOVER_MART) | data_files(warehouse, BALANCE_MART)
 
 
+@pytest.fixture
+def write_plans(monkeypatch, capsys):
+    """The physical plans of the writes to stored tables, in order."""
+    write, plans = StoredTable._write, []
+
+    def explaining(rows, *arguments):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        write(rows, *arguments)
+
+    monkeypatch.setattr(StoredTable, "_write", staticmethod(explaining))
+    return plans
+
+
 def test_figures_worked_out_by_hand(warehouse, bank):
     assert daily_marts.backfill(warehouse, bank, FIVE_DAYS) == 20
     assert balances_on(warehouse, JANUARY.eve) == Counter(
@@ -134,6 +151,43 @@ def test_daily_balances_are_written_where_they_are_made(
     assert balances_on(warehouse, FIFTH) == CLOSING
 
 
+def test_balances_stay_in_their_tasks_if_the_session_has_more_partitions(
+    spark, warehouse, bank, as_if_large, configure, monkeypatch, write_plans
+):
+    configure({"spark.sql.shuffle.partitions": "40"})
+    monkeypatch.setattr(balances, "_STRETCHES_PER_TASK", 2)
+    tasks = tasks_for(spark, bank.accounts.count(), 2)
+    daily_marts.backfill(warehouse, bank, FIVE_DAYS)
+    assert set(re.findall(r"hashpartitioning\(.*?(\d+)\),", write_plans[-1])) == {str(tasks)}
+    assert balances_on(warehouse, FIFTH) == CLOSING
+
+
+def test_turnover_is_summed_in_as_many_tasks_as_it_needs_and_joined_unsorted(
+    warehouse, bank, configure, monkeypatch, write_plans
+):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(turnover, "_POSTINGS_PER_TASK", 1)
+    monkeypatch.setattr("ledgerflow.operators.skew._ROWS_PER_DAILY_FILE", 0)
+    assert daily_marts.fill_turnover(warehouse, bank, FIVE_DAYS) == 6
+    (tasks,) = re.findall(r"hashpartitioning\(oper_date.*?(\d+)\),", write_plans[-1])
+    assert int(tasks) >= bank.postings.count()
+    assert "SortMergeJoin" not in write_plans[-1]
+
+
+def test_null_keys_null_amounts_and_repeated_rows_in_the_mart_plans(spark, bank, as_if_large):
+    nameless = frame(spark, POSTINGS, [(FIRST, None, 2, 3, None, "2020-01-01 10:00")] * 2)
+    accounts = bank.accounts.where("account_rk < 4").replace(3, None, "account_rk")
+    odd = replace(bank, postings=bank.postings.union(nameless), accounts=accounts.union(accounts))
+    day = Period.day(FIRST)
+    moved = turnover.turnover_to_write(odd, day, tasks=3)
+    assert bag(moved) == Counter(
+        [(FIRST, 1, 0, 0, 40, 40), (FIRST, 3, 40, 40, 0, 0), (FIRST, None, 6, 6, 0, 0)]
+    )
+    opening = [(day.eve, 1, 100, 100)] * 2 + [(day.eve, 2, None, None), (day.eve, None, 5, 5)]
+    rows = balances.daily_balances(odd.accounts, frame(spark, BALANCE_MART, opening), moved, day)
+    assert bag(rows.drop("on_date")) == Counter([(1, 240, 240), (2, 0, 0), (None, 0, 0)])
+
+
 def test_a_rate_correction_compares_only_holders_of_the_currency_and_equals_a_fresh_run(
     spark, warehouse, bank, tmp_path, monkeypatch
 ):

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from ledgerflow.operators import graphs, joins
 from ledgerflow.operators.claims import admit_in_order
 from ledgerflow.operators.intervals import left_join_over_time
 from ledgerflow.operators.key_filter import KeyFilter
-from ledgerflow.operators.skew import HotKeys
+from ledgerflow.operators.skew import HotKeys, shuffle_partitions, spread_over
 from ledgerflow.operators.versions import timeline
 from ledgerflow.plans import job_runs, postings, rates, statements, turnover
 from ledgerflow.queries.catalog import ready_made_queries
 from ledgerflow.schemas import Versioning
+from ledgerflow.session import in_background
 from ledgerflow.sources import scratch
 from tests.example_bank import JANUARY
 from tests.helpers import bag
@@ -52,6 +54,35 @@ def test_turnover_scans_only_its_days_and_columns_and_only_once(bank, plan_of):
     assert "received_at" not in scan
 
 
+def test_a_spread_block_splits_scans_and_restores_the_settings_if_it_fails(spark, tmp_path):
+    folder, tasks = str(tmp_path / "rows"), 2 * spark.sparkContext.defaultParallelism
+    spark.range(0, tasks, 1, tasks).write.parquet(folder)
+    settings = spark.conf.getAll
+    with pytest.raises(InterruptedError), spread_over(spark, tasks):
+        assert spark.read.parquet(folder).rdd.getNumPartitions() == tasks
+        raise InterruptedError
+    assert spark.conf.getAll == settings
+
+
+def test_spread_blocks_of_two_threads_leave_no_settings_behind(spark):
+    settings, entered, left = spark.conf.getAll, Event(), Event()
+
+    def overlapping():
+        with spread_over(spark, 50):
+            entered.set()
+            left.wait()
+            return shuffle_partitions(spark)
+
+    block = spread_over(spark, 100)
+    block.__enter__()
+    with in_background(spark, [overlapping]) as (other,):
+        entered.wait(timeout=0.5)
+        block.__exit__(None, None, None)
+        left.set()
+    assert other.result() == 50
+    assert spark.conf.getAll == settings
+
+
 def test_leaders_are_picked_before_the_shuffle(bank, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(turnover.top_accounts(bank)))
 
