@@ -6,6 +6,7 @@ table until the next restatement replaces it.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import partial
@@ -17,6 +18,7 @@ from ledgerflow.functions.times import timestamp
 from ledgerflow.jobs.detail_load import open_delivery, stage_feed
 from ledgerflow.operators.joins import union_all, with_match
 from ledgerflow.operators.key_filter import KeyFilter
+from ledgerflow.operators.skew import spread_over, tasks_for
 from ledgerflow.periods import ONE_DAY, Period, distinct_days, unbroken_runs
 from ledgerflow.plans.balances import changed_balances, daily_balances, opening_balances
 from ledgerflow.plans.extracts import RATE_FEED
@@ -40,6 +42,7 @@ from ledgerflow.sources.scratch import materialize, scratch_scope
 from ledgerflow.sources.warehouse import StagedWrite, Warehouse
 
 _LISTS = (TURNOVER_RESTATEMENT, BALANCE_RESTATEMENT, REPORT_RESTATEMENT)
+_RESTATED_PER_TASK = 1_000_000
 
 
 def restate_late_postings(
@@ -167,7 +170,8 @@ class _Restatement:
                 rows = self.lists.get(definition, table.read(()))
                 table.stage(rows, keys_are_unique=True).publish(receipt)
 
-        side_by_side(self.warehouse.spark, (partial(store, definition) for definition in _LISTS))
+        with self._sized_for(max((write.row_count for write in self.writes), default=0)):
+            side_by_side(self.warehouse.spark, (partial(store, table) for table in _LISTS))
         return sum(write.publish() for write in self.writes)
 
     def _balances(self, turnover: StagedWrite, period: Period, begins_with_seed: bool) -> DataFrame:
@@ -202,7 +206,13 @@ class _Restatement:
     def _stage_mart(self, mart: Table, rows: DataFrame, days: list[date]) -> StagedWrite:
         if self.only:
             rows = rows.unionByName(self.only.rejected(self.warehouse.table(mart).read(days)))
-        return self._stage(mart, rows, days, gather=False)
+        # A mart has at most a row per account and day, which spares counting the mart itself.
+        with self._sized_for(self.detail.accounts.count() * len(days)):
+            return self._stage(mart, rows, days, gather=False)
+
+    def _sized_for(self, row_count: int) -> AbstractContextManager[None]:
+        spark = self.warehouse.spark
+        return spread_over(spark, tasks_for(spark, row_count, _RESTATED_PER_TASK))
 
     def _stage(
         self, definition: Table, rows: DataFrame, days: list[date], gather: bool = True

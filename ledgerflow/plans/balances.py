@@ -32,7 +32,7 @@ from ledgerflow.sources.layers import DetailLayer
 from ledgerflow.sources.scratch import materialize_measured
 
 _WRITTEN_PER_TASK = 500_000
-_COMPARED_PER_TASK = 500_000
+_COMPARED_PER_TASK = 200_000
 _STRETCHES_PER_TASK = 250_000
 
 
@@ -174,6 +174,7 @@ def changed_balances(old: DataFrame, new: DataFrame) -> DataFrame:
     """The days and accounts whose balances differ between two states of the mart.
 
     They come account by account, so that the days on which a balance rests take little space.
+    A task gets few rows, as it holds them in both halves of the aggregate and again in the sort.
     """
     tasks = tasks_for(new.sparkSession, new.count(), _COMPARED_PER_TASK)
     both = old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))

@@ -33,13 +33,12 @@ def mart_files(warehouse):
 
 
 @pytest.fixture
-def write_plans(monkeypatch, capsys):
+def write_plans(monkeypatch):
     """The physical plans of the writes to stored tables, in order."""
     write, plans = StoredTable._write, []
 
     def explaining(rows, *arguments):
-        rows.explain()
-        plans.append(capsys.readouterr().out)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
         write(rows, *arguments)
 
     monkeypatch.setattr(StoredTable, "_write", staticmethod(explaining))
@@ -215,6 +214,38 @@ def test_a_rate_correction_compares_only_holders_of_the_currency_and_equals_a_fr
         assert bag(warehouse.read(mart)) == bag(fresh.read(mart))
 
 
+def test_a_rate_correction_takes_more_tasks_than_the_session_has_if_its_rows_need_them(
+    warehouse, bank, tmp_path, configure, monkeypatch, write_plans
+):
+    warehouse.table(RATES).replace(bank.rates)
+    daily_marts.backfill(warehouse, bank, FIVE_DAYS)
+    lines = [
+        "DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_RK;REDUCED_COURCE",
+        "2.1.2020;9.1.2020;2;70",
+    ]
+    folder = write_files(tmp_path / "in", {"md_exchange_rate_d.csv": lines})
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(restatements, "_RESTATED_PER_TASK", 1)
+    write_plans.clear()
+
+    changes = restatements.correct_rates(warehouse, bank, folder)
+    assert bag(changes) == Counter([(SECOND, 2, 62.5, 70, 0, 0, 125, 140)])
+    shuffles = r"hashpartitioning\((?:account_rk|on_date)#\w+, (\d+)\), (?:ENSURE|REBALANCE)"
+    assert min(map(int, re.findall(shuffles, "".join(write_plans)))) >= 4 * 4
+
+
+def test_balances_compare_alike_in_any_number_of_tasks(spark, monkeypatch):
+    old = [(FIRST, None, 1, 1), (FIRST, 1, 1, None), (FIRST, 3, 3, 3), *[(FIRST, 2, 2, 2)] * 2]
+    new = [(FIRST, None, 1, 5), (FIRST, 1, 1, None), *[(FIRST, 2, 2, None)] * 2]
+    old, new = (frame(spark, BALANCE_MART, rows) for rows in (old, new))
+    for rows_per_task in (1, 100):
+        monkeypatch.setattr(balances, "_COMPARED_PER_TASK", rows_per_task)
+        assert bag(balances.changed_balances(old, new).drop("on_date")) == Counter(
+            [(None, 1, 1, 1, 5), (2, 2, 2, 2, None), (3, 3, 3, None, None)]
+        )
+    assert balances.changed_balances(old.limit(0), new.limit(0)).isEmpty()
+
+
 def test_a_rate_correction_that_stops_again_and_again_loses_nothing(
     warehouse, bank, tmp_path, monkeypatch
 ):
