stream_account_balances: look up a batch's stored turnover once

Symptom: Every batch read its own sums and the stored turnover many times over.
Evidence: The touched accounts and old turnover rows were derived anew for each step that used them, and change sets held every key twice. On 3 M postings: 58.9 M rows read, in 68 scanning stages out of 100.
Fix: A batch stores its account versions and old rows once, finds those rows in one scan of the table, and moves the balances by the change set it has staged. Change sets repeat only keys that may have to be cleared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1947 -> 1516 s, shuffle 5.98 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 3.71 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 476 -> 403 MB; at 6 GB of input CPU 7438 -> 5600 s, shuffle 42.87 -> 30.83 GB, spill 0.83 -> 0.83 GB, read 32.81 -> 20.68 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1930 -> 1182 s, shuffle 5.36 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.48 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 476 -> 403 MB.

@@ -126,10 +126,20 @@ class StoredTable:
         changes, key = self._changes(), list(self.definition.key or self.definition.changed_by)
         if partitions:
             changes = changes.where(F.col(self.definition.partition_by).isin(list(partitions)))
-        is_latest = F.col("change_no") == F.max("change_no").over(Window.partitionBy(key))
-        latest = changes.withColumn("is_latest", is_latest).where("is_latest AND is_row")
         unchanged = rows.join(changes, key, "left_anti")
-        return unchanged.select(rows.columns).union(latest.select(rows.columns))
+        return unchanged.select(rows.columns).union(_latest(changes, key).select(rows.columns))
+
+    def read_keys(self, keys: DataFrame, partitions: Collection[object] | None = None) -> DataFrame:
+        """The rows of :meth:`read` for some distinct keys, from one scan of the table and keys."""
+        key, columns = keys.columns, self.definition.columns
+        if not self._change_sets():
+            return self.read(partitions).join(keys, key).select(*columns)
+        rows, changes = self._scan(self._live, partitions), self._changes()
+        if partitions is not None:
+            changes = changes.where(F.col(self.definition.partition_by).isin(list(partitions)))
+        states = rows.selectExpr("*", "true AS is_row", "-1 AS change_no").unionByName(changes)
+        # A semi join would be copied into both sides of the union, and scan the keys twice.
+        return _latest(states.join(keys, key), key).select(*columns)
 
     def days(self) -> set[date]:
         """The days written to a table that is partitioned by date, those without rows included."""
@@ -198,19 +208,19 @@ class StoredTable:
             return StagedWrite(self, folder, self._incoming_table, row_count)
         return StagedWrite(self, folder, self._incoming_parts, row_count).covering(partitions)
 
-    def stage_changes(self, keys: DataFrame, rows: DataFrame) -> StagedWrite:
-        """Stage a change set, in which ``rows`` replace whatever the table holds for ``keys``.
+    def stage_changes(self, keys: DataFrame | None, rows: DataFrame) -> StagedWrite:
+        """Stage a change set, in which ``rows`` replace whatever the table holds for their keys.
 
-        Only these are written, however large the table is. Each row must belong to one of the keys.
+        Any ``keys`` that get no row are cleared. Only these are written, however large the table.
         """
         with self._staging() as folder:
             change_set = folder / f"{_CHANGES}/change_no={len(self._change_sets())}"
             counted, counts = self._counted(rows)
-            self._write(union_all([counted.selectExpr("*", "true AS is_row"), keys]), change_set)
+            marked = counted.selectExpr("*", "true AS is_row")
+            self._write(marked if keys is None else union_all([marked, keys]), change_set)
             conflicts = 0
             if self.definition.key:
-                reader = self._spark.read.schema(f"{self.definition.ddl}, is_row boolean")
-                written = reader.parquet(str(change_set)).where("is_row")
+                written = self._changes(folder).where("is_row")
                 conflicts = count_key_conflicts(written, None, self.definition.key)
             row_count = self._verdict(counts.get, conflicts)
         return StagedWrite(self, folder, self._incoming_files, row_count)
@@ -306,12 +316,12 @@ class StoredTable:
     def _change_sets(self) -> list[str]:
         return (self._live / _CHANGES).names()
 
-    def _changes(self) -> DataFrame:
-        """All change sets: their rows (``is_row``), and a further row for each replaced key."""
-        base = str(self._live / _CHANGES)
+    def _changes(self, folder: Location | None = None) -> DataFrame:
+        """The live or a folder's change sets: their rows (``is_row``) and their cleared keys."""
+        base = (folder or self._live) / _CHANGES
         reader = self._spark.read.schema(f"{self.definition.ddl}, is_row boolean, change_no int")
-        paths = (f"{base}/{name}" for name in self._change_sets())
-        return reader.option("basePath", base).parquet(*paths)
+        paths = (f"{base}/{name}" for name in base.names())
+        return reader.option("basePath", str(base)).parquet(*paths)
 
     @contextmanager
     def _staging(self) -> Iterator[WorkFolder]:
@@ -384,6 +394,11 @@ class StagedWrite:
         """The staged rows, readable until they are published."""
         return self.table._scan(self.folder, None)
 
+    def changed_rows(self) -> DataFrame:
+        """The rows of a staged change set, readable until they are published."""
+        rows = self.table._changes(self.folder).where("is_row")
+        return rows.select(*self.table.definition.columns)
+
     def preview(self, partitions: Iterable[object]) -> DataFrame:
         """Some partitions of the table as they will be once the staged ones are published."""
         wanted, staged = set(map(str, partitions)), set(self.table._partitions_in(self.folder))
@@ -415,6 +430,11 @@ class StagedWrite:
         return self.row_count
 
 
+def _latest(changes: DataFrame, key: list[str]) -> DataFrame:
+    is_latest = F.col("change_no") == F.max("change_no").over(Window.partitionBy(key))
+    return changes.withColumn("is_latest", is_latest).where("is_latest AND is_row")
+
+
 def _expire(retired: Location, retention: timedelta) -> list[Location]:
     deadline = f"{utc_now() - retention:{_STAMP}}"
     expired = (retired / name for name in retired.names() if name.partition("-")[0] <= deadline)

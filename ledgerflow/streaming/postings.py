@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from ledgerflow.plans.turnover import add_turnover, native_turnover
 from ledgerflow.schemas import MONEY, TURNOVER_MART, Field, Table
 from ledgerflow.sources.layers import DetailLayer, TableSource
 from ledgerflow.sources.scratch import materialize, materialize_measured
-from ledgerflow.sources.warehouse import StoredTable, Warehouse
+from ledgerflow.sources.warehouse import StagedWrite, StoredTable, Warehouse
 from ledgerflow.streaming.batches import files_of, for_each_batch
 
 CURRENT_BALANCES = Table(
@@ -45,11 +44,11 @@ POSTING_ARRIVALS = Table(
 
 
 class _TurnoverChange(NamedTuple):
-    """The days and accounts that a batch touches, with their turnover rows before and after it."""
+    """The versions of a batch's accounts, and the turnover it touches: as it was and as staged."""
 
-    keys: DataFrame
+    accounts: DataFrame
     old: DataFrame
-    new: DataFrame
+    staged: StagedWrite
 
 
 def keep_turnover_current(
@@ -65,8 +64,7 @@ def keep_turnover_current(
         mart, receipt = warehouse.table(TURNOVER_MART), f"turnover-{batch_id}"
         if mart.has_receipt(receipt):
             return 0
-        change, days = _turnover_change(mart, source, batch)
-        return mart.stage_changes(change.keys, change.new).covering(days).publish(receipt)
+        return _turnover_change(mart, source, batch).staged.publish(receipt)
 
     return for_each_batch(warehouse, "stream_turnover", postings, apply)
 
@@ -83,7 +81,7 @@ def keep_balances_current(
     """
     derived_from: set[str] | None = None
 
-    def current_accounts() -> DataFrame:
+    def derive_if_stale() -> None:
         nonlocal derived_from
         detail = DetailLayer.read(source, Period.day(period.eve))
         files = files_of(detail.accounts, detail.rates, detail.balances)
@@ -93,22 +91,20 @@ def keep_balances_current(
             rows = balance_plans.closing_balances(detail.accounts, opening, turnover, period)
             warehouse.table(CURRENT_BALANCES).replace(rows, keys_are_unique=True)
             derived_from = files
-        return detail.accounts
 
     def apply(batch: DataFrame, batch_id: int) -> int:
-        accounts, receipt = current_accounts(), f"balances-{batch_id}"
+        derive_if_stale()
+        receipt = f"balances-{batch_id}"
         mart, balances = warehouse.table(TURNOVER_MART), warehouse.table(CURRENT_BALANCES)
         if mart.has_receipt(receipt):
             return 0
-        change, days = _turnover_change(mart, source, batch)
-        change = change._replace(new=materialize(change.new))
+        change = _turnover_change(mart, source, batch)
         # Balances go first: after a stop between the two, they are derived from the old turnover.
-        touched = change.keys.select("account_rk").distinct()
-        theirs = (rows.join(touched, "account_rk", "semi") for rows in (balances.read(), accounts))
-        balances.stage_changes(touched, _moved(*theirs, change, period)).publish()
-        return mart.stage_changes(change.keys, change.new).covering(days).publish(receipt)
+        theirs = balances.read_keys(change.accounts.select("account_rk").distinct())
+        balances.stage_changes(None, _moved(theirs, change, period)).publish()
+        return change.staged.publish(receipt)
 
-    current_accounts()
+    derive_if_stale()
     return for_each_batch(warehouse, "stream_balances", postings, apply)
 
 
@@ -140,23 +136,27 @@ def track_arrivals(warehouse: Warehouse, postings: DataFrame) -> DataStreamWrite
 
 def _turnover_change(
     mart: StoredTable, source: TableSource, postings: DataFrame
-) -> tuple[_TurnoverChange, list[date]]:
+) -> _TurnoverChange:
+    """Stage a batch's turnover. What it looks up is stored, as several later steps need it."""
     added, days = materialize_measured(native_turnover(postings), F.collect_set("on_date"))
     period, keys = Period.around(days), added.select(*TURNOVER_MART.key)
     detail = DetailLayer.read(source, Period.day(period.last))
-    detail = replace(detail, accounts=detail.accounts.join(keys, "account_rk", "left_semi"))
-    old = mart.read(days).join(keys, keys.columns, "left_semi")
-    return _TurnoverChange(keys, old, add_turnover(old, added, detail, period)), days
+    touched = keys.select("account_rk").distinct()
+    accounts = materialize(detail.accounts.join(touched, "account_rk", "left_semi"))
+    old = materialize(mart.read_keys(keys, days))
+    new = add_turnover(old, added, replace(detail, accounts=accounts), period)
+    # Postings can cancel a stored row, so its key is cleared. Other keys have nothing to clear.
+    staged = mart.stage_changes(old.select(*TURNOVER_MART.key), new).covering(days)
+    return _TurnoverChange(accounts, old, staged)
 
 
-def _moved(
-    balances: DataFrame, accounts: DataFrame, change: _TurnoverChange, period: Period
-) -> DataFrame:
+def _moved(balances: DataFrame, change: _TurnoverChange, period: Period) -> DataFrame:
     amounts = (name for name in TURNOVER_MART.columns if name not in TURNOVER_MART.key)
     undone = change.old.withColumns({name: -F.col(name) for name in amounts})
-    stretches = balance_plans.final_stretches(accounts, period)
+    stretches = balance_plans.final_stretches(change.accounts, period)
+    new = change.staged.changed_rows()
     movements = [
         balances.toDF("account_rk", "change", "change_rub"),
-        balance_plans.turnover_movements(stretches, undone.unionByName(change.new)),
+        balance_plans.turnover_movements(stretches, undone.unionByName(new)),
     ]
     return balance_plans.summed_movements(union_all(movements))

@@ -29,13 +29,13 @@ from ledgerflow.schemas import (
 )
 from ledgerflow.sources.layers import SourceFolder
 from ledgerflow.sources.scratch import scratch_folder
-from ledgerflow.sources.warehouse import StagedWrite
+from ledgerflow.sources.warehouse import StagedWrite, StoredTable
 from ledgerflow.streaming import balance_files, postings
 from ledgerflow.streaming.batches import for_each_batch, replay, watch_folder
 from ledgerflow.streaming.loan_holidays import keep_loan_mart_current
 from ledgerflow.streaming.run_alerts import ALERTS, RunAlerts
 from tests import example_bank
-from tests.helpers import arrow_table, assert_same_table, bag, run_sql, write_files
+from tests.helpers import arrow_table, assert_same_table, bag, run_sql, write_files, write_folder
 
 
 def drain(writer):
@@ -143,6 +143,48 @@ def test_a_running_stream_sees_loaded_rates_and_writes_only_what_it_touches(
     assert set(written["account_rk"].to_pylist()) == {1, 2}
 
 
+@pytest.fixture
+def post(spark, warehouse, tmp_path):
+    """Hands a batch to the balance job of the example bank, whose account versions come twice."""
+    tables = example_bank.TABLES | {ACCOUNTS: example_bank.TABLES[ACCOUNTS] * 2}
+    source, inbox = SourceFolder(spark, write_folder(tmp_path / "bank", tables)), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def run(*batch):
+        rows = arrow_table(POSTINGS, [("2020-01-02", *row, "2020-01-02 10:00") for row in batch])
+        pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        arriving = watch_folder(spark, str(inbox), POSTINGS)
+        drain(postings.keep_balances_current(warehouse, source, example_bank.JANUARY, arriving))
+        return bag(warehouse.read(postings.CURRENT_BALANCES))
+
+    return run
+
+
+def test_change_sets_do_not_rescan_the_mart_and_hold_a_new_key_once(warehouse, post, monkeypatch):
+    stage, files = StoredTable.stage_changes, []
+
+    def recording(table, keys, rows):
+        files.extend(rows.inputFiles())
+        return stage(table, keys, rows)
+
+    monkeypatch.setattr(StoredTable, "stage_changes", recording)
+    post((1, 2, 125, 2))
+    post((1, 3, 5, 5))
+    mart = f"{warehouse.root}/{TURNOVER_MART.name}"
+    assert not [file for file in files if mart in file]
+    assert pq.read_table(f"{mart}/_changes/change_no=0").num_rows == 2
+
+
+def test_repeated_null_cancelling_and_empty_batches(warehouse, post, as_if_large):
+    opening = [(1, 100, 100), (2, 10, 600), (3, 500, 500), (4, 7, 7)]
+    moved = Counter([(1, 90, 90), (2, 14, 850), *opening[2:]])
+    assert post((1, 2, 5, 2), (1, 2, 5, 2), (3, 4, None, None)) == moved
+    assert post((8, 9, 0, None)) == post() == moved
+    assert post((1, 2, -10, -4)) == Counter(opening)
+    assert warehouse.read(TURNOVER_MART).isEmpty()
+    assert warehouse.table(TURNOVER_MART).days() == {date(2020, 1, 2)}
+
+
 def test_arrivals(warehouse, feed, assert_equals_sql, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     feed(POSTINGS, partial(postings.track_arrivals, warehouse))

@@ -177,6 +177,25 @@ def test_a_change_set_that_repeats_a_key_is_refused(spark, warehouse):
     assert bag(table.read()) == Counter([(MON, 10), *OLD[1:]])
 
 
+def test_some_keys_are_read_through_the_change_sets_in_one_scan(
+    spark, warehouse, as_if_large, capsys
+):
+    def keys(*days):
+        return frame(spark, FLAT, [(day, None) for day in days]).select("day")
+
+    table, wanted = warehouse.table(replace(FLAT, key=("day",))), keys(MON, TUE, WED, None)
+    table.replace(frame(spark, FLAT, OLD))
+    assert bag(table.read_keys(keys(MON, THU))) == Counter(OLD[:1])
+    table.stage_changes(None, frame(spark, FLAT, [(MON, 10), (THU, 4)])).publish()
+    staged = table.stage_changes(keys(MON, TUE), frame(spark, FLAT, [(MON, 11)]))
+    assert bag(staged.changed_rows()) == Counter([(MON, 11)])
+    staged.publish()
+    assert bag(table.read()) == Counter([(MON, 11), (WED, 3), (THU, 4)])
+    assert bag(table.read_keys(wanted)) == Counter([(MON, 11), (WED, 3)])
+    table.read_keys(wanted).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
 def test_maintenance_merges_scattered_days_and_frees_what_has_expired(spark, warehouse):
     retired = Path(str(warehouse.root), "_retired")
     for rows in (OLD, OLD[:1], OLD[:2]):
